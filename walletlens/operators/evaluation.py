@@ -74,11 +74,11 @@ class Thresholds:
         """The curve from its origin. A point between two equal steps adds nothing and is left out."""
         is_first = "true_positives = positives AND false_positives = negatives"
         corners = self._steps.where(f"{is_first} OR NOT (positives <=> next_positives AND negatives <=> next_negatives)")
-        return self._from_origin(corners).selectExpr(
-            "*",
-            f"false_positives / {self._negatives} AS false_positive_rate",
-            f"true_positives / {self._positives} AS true_positive_rate",
-        )
+        rates = {
+            "false_positive_rate": share("false_positives", self._negatives),
+            "true_positive_rate": share("true_positives", self._positives),
+        }
+        return self._from_origin(corners).selectExpr("*", *aliased(rates))
 
     def pr_curve(self) -> DataFrame:
         """Precision and recall at every threshold, and at the end point where nobody is flagged."""
@@ -86,7 +86,7 @@ class Thresholds:
         figures = {
             "flagged_customers": flagged,
             "precision_rate": f"coalesce({share('true_positives', flagged)}, 1D)",
-            "recall_rate": f"true_positives / {self._positives}",
+            "recall_rate": share("true_positives", self._positives),
             "base_rate": self._base_rate,
         }
         return self._from_origin(self._steps).selectExpr("threshold", *aliased(figures))
