@@ -54,7 +54,8 @@ def boosted_log_odds(features: np.ndarray, labels: np.ndarray, train: np.ndarray
         predicted = 1 / (1 + np.exp(-total))
         drawn = train & (random.random(len(labels)) < 0.85)
         columns = random.permutation(features.shape[1])[: int(0.85 * features.shape[1])]
-        total += 0.05 * _tree(features[:, columns], (predicted - labels) * drawn, predicted * (1 - predicted) * drawn, 4)
+        gradient, curvature = (predicted - labels) * drawn, predicted * (1 - predicted) * drawn
+        total += 0.05 * _tree(features[:, columns], gradient, curvature, depth=4)
     return total
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from walletlens.sources import schemas
 
-GROCERY, ELECTRONICS, GARDEN, GROCERY_FEES = 1, 2, 3, 4
+GROCERY, ELECTRONICS, GARDEN, GROCERY_LOOK_ALIKE = 1, 2, 3, 4
 FOCAL, CASH, DEBIT, OTHER_CARD, WALLET, SECOND_FOCAL, VOUCHER, FOCAL_LOOK_ALIKE = range(1, 9)
 
 MEASURES = ["age", "annual_income", "store_visits", "utilisation", "programme_version", "legacy_index", "never_filled"]
@@ -41,7 +41,12 @@ SCHEMAS = {
 }
 
 FIXED_TABLES = {
-    "category_codes": [(GROCERY, "Grocery"), (ELECTRONICS, "Electronics"), (GARDEN, "Garden"), (GROCERY_FEES, "grocery")],
+    "category_codes": [
+        (GROCERY, "Grocery"),
+        (ELECTRONICS, "Electronics"),
+        (GARDEN, "Garden"),
+        (GROCERY_LOOK_ALIKE, "grocery"),
+    ],
     "payment_codes": [
         (FOCAL, "ABC Bank Credit Card"),
         (CASH, "Cash/UPI"),
@@ -112,10 +117,11 @@ def _spoiled(chance: random.Random, row: dict, faults: dict[str, list], rate: fl
 
 
 def _awkward_transactions(chance: random.Random) -> list[dict]:
+    dates = [None, "", "30-02-2024", "3-4-24", "1-1-2024 ", "1-1-2024\n", "1-1-1677", "٣-4-2024", "0-1-2024"]
     faults = {
         "transaction_id": [None, 7],
         "customer_id": [None, 999],
-        "transaction_date": [None, "", "30-02-2024", "3-4-24", "1-1-2024 ", "1-1-2024\n", "1-1-1677", "٣-4-2024", "0-1-2024"],
+        "transaction_date": dates,
         "transaction_type": [None, None, "", "sale", "Sale ", 'a "note",\r\nwith \\ é'],
         "transaction_amount": [None, Decimal(0), Decimal("-0.01"), Decimal("99999999999.99")],
         "number_of_transactions": [None, 0, 3, -2],
@@ -158,7 +164,8 @@ def _awkward_customers(chance: random.Random) -> list[dict]:
     for number in range(2, 120):
         opened = date(2023, 1, 1) + timedelta(chance.randrange(600))
         closed = chance.choice([None, None, str(opened + timedelta(chance.randrange(-5, 800)))])
-        row = customer(number, str(opened), closed, age=chance.randint(18, 80), gender=chance.choice(["Female", "Male"]))
+        age, gender = chance.randint(18, 80), chance.choice(["Female", "Male"])
+        row = customer(number, str(opened), closed, age=age, gender=gender)
         rows.append(_spoiled(chance, row, faults, 0.06))
     return [customer(1, "2023-1-1"), *rows, *(_spoiled(chance, row, faults, 0.1) for row in chance.choices(rows, k=16))]
 
@@ -183,13 +190,14 @@ def _awkward_affiliate(chance: random.Random) -> dict[str, list]:
         for number in range(400)
     ]
     names = ["Steady", "steady", "Steady ", "Élite, In-Store", None]
+    odd_scores = [*odd, 0.0, -0.0, 1.5]
     lines = [
         (
             line_no,
             number := chance.choice([None, 5, 5, *chance.choices(range(1, 420), k=6)]),
             None if number is None or chance.random() < 0.1 else number % 4,
             chance.choice(names),
-            chance.choice([0.5, 0.5, round(chance.random(), 1), chance.random(), chance.choice([*odd, 0.0, -0.0, 1.5])]),
+            chance.choice([0.5, 0.5, round(chance.random(), 1), chance.random(), chance.choice(odd_scores)]),
         )
         for line_no in chance.sample(range(1, 5000), 900)
     ]

@@ -23,7 +23,7 @@ from walletlens.sources.releases import current_release
 EXPECTED_AUDIT = f"""
 WITH {FEATURE_STEPS}, grains AS ({shares_sql.SHARE_TABLES_RUN})
 SELECT (SELECT last_day::VARCHAR FROM study) AS study_end_date,
-    (SELECT count(*) FROM judged_customers) - count(*) AS customers_dropped,
+    (SELECT count(*) FROM screened_customers) - count(*) AS customers_dropped,
     (SELECT count(*) FROM ({quality_sql.QUARANTINE_TRANSACTIONS})) AS transactions_rejected,
     (SELECT count(*) FROM clean ANTI JOIN cardholders USING (customer_id)) AS transactions_dropped,
     (SELECT count(*) FROM prepared) AS joined_rows,
@@ -134,7 +134,10 @@ def test_a_strict_run_stops_before_it_writes(spark, delivery, tmp_path, capsys):
         ("validate --input {input}", "bad_closed_date"),
         ("merge --input {input} --output {output}", "withdraw"),
         ("stream delivery_quality --input {input} --output {output}", "count"),
-        ("report --base {input}/affiliate_base.parquet --risk {input}/affiliate_scores.parquet --output {output}", "lift"),
+        (
+            "report --base {input}/affiliate_base.parquet --risk {input}/affiliate_scores.parquet --output {output}",
+            "lift_gains",
+        ),
     ],
 )
 def test_the_other_commands_run(spark, delivery, tmp_path, capsys, command, shown):

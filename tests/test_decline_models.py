@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_same_table, by_customer
+from tests.comparing import assert_same_table, by_customer, run_sql
 from walletlens.errors import DataQualityError
 from walletlens.models import logistic
 from walletlens.models.boosting import fit_boosted_trees
@@ -21,6 +21,7 @@ from walletlens.operators import risk, segments
 from walletlens.plans.decline import HoldoutExperiment, RiskModel
 from walletlens.plans.segmentation import Segmentation
 from walletlens.queries.context import playbook_of, study_of
+from walletlens.queries.risk_sql import ENCODE_FEATURES
 from walletlens.settings import DEFAULTS, BoostingSettings
 
 
@@ -124,7 +125,8 @@ def test_each_tree_takes_a_newton_step_on_what_all_earlier_trees_left(spark):
 
 def test_test_rows_and_layout_do_not_affect_the_boosted_model(spark, experiment, features):
     held_out = experiment.split.where("data_split = 'test'").select("customer_id")
-    altered = features.join(held_out, "customer_id").withColumns({"age": features.frequency, "gender": features.trend_status})
+    nonsense = {"age": features.frequency, "gender": features.trend_status}
+    altered = features.join(held_out, "customer_id").withColumns(nonsense)
     rerun = HoldoutExperiment(features.join(held_out, "customer_id", "anti").union(altered).repartition(5).checkpoint())
     assert_same_table(*(run.boosted_scores().where("data_split = 'train'") for run in (rerun, experiment)))
 
@@ -166,6 +168,25 @@ def test_contributions_add_up_to_the_score_and_rank_the_risk_drivers(final_model
     np.testing.assert_allclose(importance.mean_abs_contribution, expected)
 
 
+def test_effects_group_the_contributions_by_band_of_the_encoded_value(final_model, medium_dir):
+    cells = final_model.contributions().toPandas().merge(run_sql(ENCODE_FEATURES, medium_dir).to_pandas())
+    cells["value_band"] = (np.floor(2 * cells.feature_value + 0.5) / 2).clip(-3, 3)
+    expected = cells.groupby(["feature_name", "value_band"]).contribution.agg(["size", "mean", "min", "max"])
+    effects = final_model.effects().toPandas().set_index(["feature_name", "value_band"]).sort_index()
+    assert list(effects.index) == list(expected.index)
+    np.testing.assert_allclose(effects, expected, atol=1e-12)
+
+
+def test_risk_is_summed_by_segment(spark):
+    segmented = spark.sql("""
+        VALUES (1, 'Loyal', 100D, 0.5D), (2, 'Loyal', 400D, 1D), (3, 'Loyal', 50D, 2D), (4, 'Dormant', 0D, NULL)
+        AS customers (customer_id, cluster_segment, monetary, sow_lifetime)
+    """)
+    scores = spark.sql("VALUES (1, 0.5D), (2, 0.25D) AS scores (customer_id, decline_risk_score)")
+    summary = sorted(risk.segment_risk_summary(segmented, scores).collect())
+    assert summary == [("Dormant", 1, 0, None, 0, 0), ("Loyal", 3, 2, 0.375, 0.75, 125)]
+
+
 def test_the_metrics_record_agrees_with_the_scores(experiment, labelled):
     record = experiment.metrics().first().asDict()
     tested = math.ceil(len(labelled) / 5)
@@ -214,7 +235,7 @@ def test_without_both_classes_nothing_is_fitted(features, kept):
     customers = risk.decline_training_set(lopsided).count()
     for scores in (experiment.logistic_scores(), experiment.boosted_scores(), model.scores()):
         assert [set(row[3:]) for row in scores.collect()] == [{None}] * customers
-    for table in (experiment.logistic_coefficients(), experiment.calibration(), model.contributions(), model.importance()):
-        assert table.isEmpty()
+    assert experiment.logistic_coefficients().isEmpty() and experiment.calibration().isEmpty()
+    assert model.contributions().isEmpty() and model.importance().isEmpty() and model.effects().isEmpty()
     record = experiment.metrics().first()
     assert set(record[4:13]) == {None} and record.declining_rows == customers and record.test_top_decile_customers >= 1

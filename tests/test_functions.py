@@ -37,8 +37,13 @@ def test_dates_are_real_days_within_the_accepted_years(spark):
 @pytest.mark.parametrize(("parse", "good"), [(dates.parse_day_first, "3-4-2024"), (dates.parse_year_first, "2024-4-3")])
 def test_dates_allow_nothing_around_or_between_their_digits(spark, parse, good):
     padded = [f" {good}", f"{good} ", f"{good}\n", f"+{good}", f"-{good}", f"{good}T", f"{good}-1", f"{good} 10:00"]
-    swaps = [("-", "/"), ("-", "--"), ("2024", "24"), ("2024", "02024"), ("3", "003"), ("3", "٣"), ("3", "3 "), ("3", "3T")]
-    altered = [good.replace(*swap) for swap in [*swaps, ("-4-", "-"), ("2024", " 2024"), ("2024", "+2024"), ("3", "")]]
+    swaps = {
+        "-": ["/", "--"],
+        "-4-": ["-"],
+        "2024": ["24", "02024", " 2024", "+2024"],
+        "3": ["003", "٣", "3 ", "3T", ""],
+    }
+    altered = [good.replace(part, wrong) for part, wrongs in swaps.items() for wrong in wrongs]
     assert set(evaluate(spark, parse("x"), [None, "", *padded, *altered])) == {None}
 
 

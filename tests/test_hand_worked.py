@@ -61,7 +61,8 @@ def test_a_falling_share_is_declining(base, halves):
 def test_returns_push_shares_out_of_bounds_without_clipping(base):
     assert (base[2].sow_lifetime, base[2].is_cross_channel_return_skewed) == (2.0, True)
     assert (base[3].sow_lifetime, base[3].is_abc_return_dominated) == (-0.25, True)
-    assert {(base[n].lifetime_sow_out_of_bounds, base[n].segment_population) for n in (2, 3)} == {(True, "Measurable-SoW")}
+    for number in (2, 3):
+        assert (base[number].lifetime_sow_out_of_bounds, base[number].segment_population) == (True, "Measurable-SoW")
 
 
 def test_purchases_returned_in_full_leave_exactly_nothing(base):
@@ -89,7 +90,7 @@ def test_a_card_opened_after_the_study_has_an_empty_window(base, halves):
 
 
 def test_the_trend_threshold_applies_to_the_unrounded_difference(base):
-    assert (base[9].trend_status, base[12].trend_status, base[10].trend_status) == ("Stable", "Declining", "Undetermined")
+    assert [base[number].trend_status for number in (9, 12, 10)] == ["Stable", "Declining", "Undetermined"]
 
 
 def test_the_month_panel_has_no_gaps_and_the_fiscal_year_turns_in_august(study):
@@ -109,7 +110,8 @@ def test_another_programme_is_a_matter_of_settings(study):
     )
     cash = WalletStudy(study.inputs, settings)
     first = cash.features.where("customer_id = 1").first()
-    assert (first.trend_status, first.garden_pct, first.other_pct, first.payment_pct_cash_upi) == ("Improving", 0, 1, 0.5)
+    assert first.trend_status == "Improving"
+    assert (first.garden_pct, first.other_pct, first.payment_pct_cash_upi) == (0, 1, 0.5)
     quarters = cash.share_tables()["quarterly_sow"].where("customer_id = 1").orderBy("fiscal_quarter").collect()
     assert [(row.fiscal_year, row.sow_quarter) for row in quarters] == [(2025, s) for s in (0.2, None, None, 0.8)]
 

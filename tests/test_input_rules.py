@@ -61,7 +61,11 @@ def test_strict_mode_accepts_a_sound_delivery(spark, tmp_path):
         ("payment_codes", [(CASH, "Again")], "payment_key failed on 2 rows; payment_code: 2"),
         ("card_customers", [customer(1)], "customer_key failed on 2 rows; customer_id: 1"),
         ("card_transactions", [transaction(1, day="soon")], "duplicate_id failed on 2 rows; transaction_id: 1"),
-        ("card_transactions", [transaction(n, amount=0) for n in range(10, 30)], "bad_amount .* 20 rows; .*: 10, .*, 19$"),
+        (
+            "card_transactions",
+            [transaction(number, amount=0) for number in range(10, 30)],
+            "bad_amount failed on 20 rows; transaction_id: 10, .*, 19$",
+        ),
         ("card_transactions", [transaction(2, category_code=99)], "unknown_category .* category_code: 99"),
         ("card_transactions", [transaction(2, payment=None)], "unknown_payment .* payment_code: null"),
         ("card_transactions", [transaction(2, day="31-02-2025")], "bad_date .* transaction_id: 2"),

@@ -25,16 +25,19 @@ def dimension(spark):
 
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(as_if_large, facts, dimension, how, nulls_match):
+@pytest.mark.parametrize("rows", ["true", "id % 3 = 2 OR id < 30"], ids=["skewed", "even"])
+def test_a_shuffled_join_equals_a_plain_one(as_if_large, facts, dimension, rows, how, nulls_match):
+    facts = facts.where(rows)
     same_key = facts.key.eqNullSafe(dimension.key) if nulls_match else facts.key == dimension.key
     plain = facts.join(dimension, same_key, how).drop(dimension.key)
     assert_same_table(join_dimension(facts, dimension, "key", how, nulls_match=nulls_match), plain)
 
 
 def test_only_hot_keys_are_sliced(facts):
-    slices = dict(hot_keys(facts, "key").collect())
+    slices = hot_keys(facts, "key")
     assert set(slices) == {7, None}
     assert min(slices.values()) >= 8
+    assert hot_keys(facts, "id") == {}
 
 
 def test_a_hot_key_is_spread_over_many_tasks(as_if_large, session_config, facts, dimension):

@@ -90,7 +90,7 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
     assert report.scored.collect() == [(1, 0.9, True)]
     assert set(report.cluster_matrix().where("cluster_id = 1").collect()) == {(1, "Visits p.a.", -1.5), (1, "age", 2)}
     counts = dict(report.publish(f"{tmp_path}/out", "csv").collect())
-    assert (counts["roc_curve"], counts["pr_curve"], counts["lift_gains"], counts["distinguishing_features"]) == (0, 0, 1, 4)
+    assert [counts[name] for name in ("roc_curve", "pr_curve", "lift_gains", "distinguishing_features")] == [0, 0, 1, 4]
 
 
 @pytest.mark.parametrize("missing", report_inputs.REQUIRED_COLUMNS)
@@ -120,5 +120,6 @@ def test_measures_of_four_scores_worked_out_by_hand(spark):
     for only, lift_rows in [("is_positive", 2), ("NOT is_positive", 0)]:
         one_class = evaluation.Thresholds(scored.where(only))
         assert one_class.roc_auc().first().auc_roc is None
-        assert one_class.roc_curve().collect() == one_class.pr_curve().collect() == one_class.roc_by_percent().collect() == []
+        for curve in (one_class.roc_curve(), one_class.pr_curve(), one_class.roc_by_percent()):
+            assert curve.collect() == []
         assert len(evaluation.Ranking(scored.where(only)).lift_gains().collect()) == lift_rows

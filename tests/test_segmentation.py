@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,7 +16,7 @@ from walletlens.operators import segments
 from walletlens.plans.segmentation import Segmentation
 from walletlens.queries.context import playbook_of, study_of
 from walletlens.queries.segments_sql import POPULATION_STEPS, PROFILE_MEASURES
-from walletlens.settings import DEFAULTS, ClusteringSettings
+from walletlens.settings import DEFAULTS, ClusteringSettings, Settings
 
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
@@ -48,13 +46,14 @@ def best_inertia(points):
 
 @pytest.mark.parametrize("sample_size", [10_000, 1000])
 def test_clusters_have_converged_and_are_as_tight_as_the_best_of_50_starts(study, points, best_inertia, sample_size):
-    sweep = Segmentation(study.features, replace(DEFAULTS, clustering=ClusteringSettings(sample_size=sample_size))).sweep()
+    sweep = Segmentation(study.features, Settings(clustering=ClusteringSettings(sample_size=sample_size))).sweep()
     clusterings = dict(list(by_customer(sweep).groupby("k")))
     assert list(clusterings) == [4, 5, 6]
     for k, members in clusterings.items():
         labels = members.cluster_id.to_numpy()
         assert set(labels) == set(range(k))
-        distances = brute_force.squared_distances(points, np.array([points[labels == c].mean(axis=0) for c in range(k)]))
+        centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(k)])
+        distances = brute_force.squared_distances(points, centres)
         np.testing.assert_allclose(members.squared_distance, distances[np.arange(len(points)), labels], atol=1e-9)
         assert (distances.argmin(axis=1) == labels).mean() >= 0.99
         assert members.squared_distance.sum() <= 1.02 * best_inertia[k]
@@ -93,7 +92,8 @@ def test_profiles_strategy_and_spend_mix_match_sql_on_the_learned_segments(spark
     strategy = f"""
         WITH {POPULATION_STEPS}
         SELECT * REPLACE (
-            coalesce(segment_story, 'Review the segment profile manually before assigning a campaign.') AS segment_story,
+            coalesce(segment_story, 'Review the segment profile manually before assigning a campaign.')
+                AS segment_story,
             coalesce(recommended_offer, 'Manual review required.') AS recommended_offer,
             coalesce(strategy_objective, 'Review') AS strategy_objective)
         FROM (SELECT cluster_segment, {PROFILE_MEASURES} FROM features JOIN learned USING (customer_id) GROUP BY 1)
@@ -163,9 +163,11 @@ def test_points_too_rare_for_the_sample_still_get_clusters(spark):
 def test_lone_members_and_coinciding_clusters_score_zero(spark):
     points = np.array([[0.1, 7.3]] * 4 + [[5.0, 1.0], [6.0, 1.0], [40.0, 2.0]])
     labels = np.array([3, 3, 8, 8, 1, 1, 2])
-    assert mean_silhouettes(spark, points, [labels]) == pytest.approx([brute_force.silhouette(points, labels)], abs=1e-12)
+    [score] = mean_silhouettes(spark, points, [labels])
+    assert score == pytest.approx(brute_force.silhouette(points, labels), abs=1e-12)
 
 
 def test_sums_over_many_partitions_are_added_in_a_tree(spark):
     rows = spark.range(100, numPartitions=2 * FAN_IN + 1).where("id < 90")
-    assert sum_batches(rows, lambda batch: np.array([len(batch), batch["id"].to_numpy().sum()])).tolist() == [90, 4005]
+    sums = sum_batches(rows, lambda batch: {"rows": len(batch), "ids": batch["id"].to_numpy().sum()})
+    assert sums == {"rows": 90, "ids": 4005}

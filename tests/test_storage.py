@@ -22,7 +22,7 @@ from walletlens.sources.scratch import shared_folder, stage
 
 def test_csv_files_give_back_every_value(spark, tmp_path):
     chance = random.Random(0)
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r\n", "\r", " ", "\t", "é", "😀", "a", "#", "null", "\u00a0", "\ufeff"]
+    pieces = ['""', '\\"', "\r\n", "null", *'",\\\n\r \té😀a#\0\u00a0\ufeff']
     texts = [*pieces, "x" * 100_000, *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(2000))]
     tables = awkward_tables(seed=3)
     tables["card_transactions"] += [transaction(1, transaction_date=text, transaction_type=text) for text in texts]

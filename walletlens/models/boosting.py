@@ -6,29 +6,25 @@ batches of trees and sets the leaves of the oldest batch, so 34 passes do the sa
 Splits are thereby chosen a few passes before their tree joins the model, but every tree's leaves are
 fitted to what all earlier trees left over, at the stated learning rate.
 
-A pass keeps no state on the executors. Gradients are summed as whole numbers and rows are drawn by
-their key, so the model does not depend on partitioning or on retried tasks.
+A pass keeps no state on the executors. Gradients are summed without rounding error and rows are
+drawn by their key, so the model does not depend on partitioning or on retried tasks.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from walletlens.models.binning import Block, bin_edges, read_blocks, store_blocks
 from walletlens.models.forest import Forest, probability
-from walletlens.models.passes import as_matrix, spread, sum_batches
-from walletlens.operators.sampling import lottery_number, uniform_sample
+from walletlens.models.passes import Sums, add_sums, sum_batches
 from walletlens.settings import BoostingSettings
-from walletlens.sources.scratch import checkpoint
 
-_EDGE_SAMPLE = 10_000
 _NO_SPLIT = np.iinfo(np.uint8).max
 _MIN_GAIN = 1e-6
 # Gradients are multiples of 1 / _RESOLUTION, which doubles add exactly for up to 2 ** 37 rows.
@@ -39,133 +35,125 @@ def fit_boosted_trees(
     encoded: DataFrame, label: str, rows: int, positives: int, settings: BoostingSettings, seed: int
 ) -> Forest:
     """Fit log-loss trees to ``customer_id``, ``features`` and a 0/1 label in which both classes occur."""
-    sample = uniform_sample(encoded, _EDGE_SAMPLE, rows, seed).select("features").toArrow()
-    edges = [_bin_edges(values, settings.bins) for values in as_matrix(sample["features"]).T]
-    drawn = spread(encoded, rows).selectExpr("features", f"{label} AS label", f"{lottery_number('rows', seed)} AS draw")
-    blocks = checkpoint(drawn.mapInArrow(partial(_pack_blocks, edges), "bins binary, labels binary, draws binary"))
+    edges = bin_edges(encoded, rows, settings.bins, seed)
+    blocks = store_blocks(encoded, label, rows, edges, seed)
+    forest = _unsplit_forest(math.log(positives / (rows - positives)), settings)
+    draws = _Draws.make(edges, settings, seed)
 
-    line = _AssemblyLine.start(edges, math.log(positives / (rows - positives)), settings, seed)
     for number in range(math.ceil(settings.trees / settings.trees_per_pass) + settings.depth):
-        line.advance(number, sum_batches(blocks, partial(line.summarize, number)))
+        current = _Pass(number, forest, draws, settings)
+        current.update_forest(sum_batches(blocks, current.summarize))
 
-    limits = np.full((len(edges), _NO_SPLIT + 1), np.inf)
-    for feature, feature_edges in enumerate(edges):
-        limits[feature, : len(feature_edges)] = feature_edges
-    return replace(line.forest, threshold=limits[line.forest.feature, line.forest.threshold])
+    bin_to_value = np.array([np.pad(e, (0, _NO_SPLIT + 1 - len(e)), constant_values=np.inf) for e in edges])
+    return replace(forest, threshold=bin_to_value[forest.feature, forest.threshold])
 
 
-def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Upper bounds of about equally full bins; one more bin takes whatever lies above the last."""
-    distinct = np.unique(values)
-    return distinct if len(distinct) < bins else np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower"))
-
-
-def _pack_blocks(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each batch as one row with a byte per value, which every later pass reads cheaply."""
-    for batch in batches:
-        columns = zip(edges, as_matrix(batch["features"]).T, strict=True)
-        parts = {
-            "bins": np.array([np.searchsorted(*column) for column in columns], np.uint8),
-            "labels": batch["label"].to_numpy().astype(np.uint8),
-            "draws": batch["draw"].to_numpy(),
-        }
-        yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+def _unsplit_forest(base: float, settings: BoostingSettings) -> Forest:
+    """The forest that the passes fill in. Until it is finished, its thresholds are bin numbers."""
+    splits, leaves = (settings.trees, 2**settings.depth - 1), (settings.trees, 2**settings.depth)
+    return Forest(base, np.zeros(splits, int), np.full(splits, _NO_SPLIT, np.uint8), np.zeros(leaves), np.zeros(leaves))
 
 
 @dataclass(frozen=True)
-class _AssemblyLine:
-    """The forest under construction, with thresholds in bins, and each tree's share of rows and columns."""
+class _Draws:
+    """The features that each tree may split on, and the multiplier that picks its share of the rows."""
 
-    forest: Forest
-    settings: BoostingSettings
     bin_counts: np.ndarray
-    tree_columns: np.ndarray
-    row_mixers: np.ndarray
+    features: np.ndarray
+    multipliers: np.ndarray
 
     @classmethod
-    def start(cls, edges: list[np.ndarray], base: float, settings: BoostingSettings, seed: int) -> _AssemblyLine:
+    def make(cls, edges: list[np.ndarray], settings: BoostingSettings, seed: int) -> _Draws:
         random = np.random.default_rng(seed)
-        splits, leaves = (settings.trees, 2**settings.depth - 1), (settings.trees, 2**settings.depth)
-        forest = Forest(base, np.zeros(splits, int), np.full(splits, _NO_SPLIT, np.uint8), np.zeros(leaves), np.zeros(leaves))
         kept = max(1, int(settings.column_fraction * len(edges)))
-        columns = np.sort([random.permutation(len(edges))[:kept] for _ in range(settings.trees)])
-        mixers = random.integers(2**64, size=settings.trees, dtype=np.uint64) | 1
-        return cls(forest, settings, np.array([len(bounds) + 1 for bounds in edges]), columns, mixers)
-
-    def summarize(self, number: int, blocks: pa.RecordBatch) -> np.ndarray:
-        """In a task: the sums that pass ``number`` needs from these rows."""
-        return sum(np.concatenate(list(self._block_sums(number, **block)), axis=None) for block in blocks.to_pylist())
-
-    def advance(self, number: int, sums: np.ndarray) -> None:
-        """Turn the sums over all rows into the next splits and leaves."""
-        for tree, level in self._growing(number):
-            histograms, sums = np.split(sums, [2 ** (level + 1) * self.bin_counts[self.tree_columns[tree]].sum()])
-            self._choose_splits(tree, level, histograms.reshape(2, 2**level, -1))
-        self._fit_leaves(self._batch(number - self.settings.depth), sums)
-
-    def _batch(self, number: int) -> range:
-        size = self.settings.trees_per_pass
-        return range(self.settings.trees)[max(number, 0) * size : max(number + 1, 0) * size]
-
-    def _growing(self, number: int) -> list[tuple[int, int]]:
-        return [(tree, level) for level in range(self.settings.depth) for tree in self._batch(number - level)]
-
-    def _block_sums(self, number: int, bins: bytes, labels: bytes, draws: bytes) -> Iterator[np.ndarray]:
-        forest, depth = self.forest, self.settings.depth
-        columns = np.frombuffer(bins, np.uint8).reshape(len(self.bin_counts), -1)
-        finishing = self._batch(number - depth)
-        predicted = probability(forest.log_odds(columns, finishing.start))
-        derivatives = np.array([predicted - np.frombuffer(labels, np.uint8), predicted * (1 - predicted)])
-        derivatives = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
+        features = np.sort([random.permutation(len(edges))[:kept] for _ in range(settings.trees)])
+        multipliers = random.integers(2**64, size=settings.trees, dtype=np.uint64) | 1
+        return cls(np.array([len(bounds) + 1 for bounds in edges]), features, multipliers)
 
-        def drawn_for(tree: int) -> np.ndarray:
-            mixed = np.frombuffer(draws, np.uint64) * self.row_mixers[tree]
-            return derivatives * (mixed >> 32 < self.settings.row_fraction * 2**32)
 
-        for tree, level in self._growing(number):
-            nodes, weights = forest.positions(columns, tree, level).astype(np.intp), drawn_for(tree)
-            features = self.tree_columns[tree]
-            yield np.dstack([_cross_sums(nodes, 2**level, columns[f], self.bin_counts[f], weights) for f in features])
+@dataclass(frozen=True)
+class _Pass:
+    """One pass over the rows: tasks ``summarize`` their blocks, and the total then updates the forest."""
+
+    number: int
+    forest: Forest
+    draws: _Draws
+    settings: BoostingSettings
+
+    def summarize(self, stored: pa.RecordBatch) -> Sums:
+        return add_sums(map(self._block_sums, read_blocks(stored)))
 
-        leaves = {tree: forest.positions(columns, tree, depth).astype(np.intp) for tree in finishing}
+    def update_forest(self, sums: Sums) -> None:
+        for level in range(self.settings.depth):
+            for tree in self._trees_at(level):
+                self._choose_splits(tree, level, sums["histograms", tree])
+
+        # Newton steps, one tree after the other, each on the gradient that its predecessors leave.
+        finishing = self._trees_at(self.settings.depth)
+        for tree in finishing:
+            rows, gradient, curvature = sums["leaves", tree]
+            for earlier in range(finishing.start, tree):
+                gradient = gradient + sums["shared curvature", tree, earlier] @ self.forest.value[earlier]
+            self.forest.value[tree] = -self.settings.learning_rate * gradient / (curvature + self.settings.leaf_penalty)
+            self.forest.rows[tree] = rows
+
+    def _trees_at(self, level: int) -> range:
+        """The batch of trees that enters this pass with ``level`` levels of splits."""
+        batch, size = self.number - level, self.settings.trees_per_pass
+        return range(self.settings.trees)[max(batch, 0) * size : max(batch + 1, 0) * size]
+
+    def _block_sums(self, block: Block) -> Sums:
+        depth, sums = self.settings.depth, {}
+        finishing = self._trees_at(depth)
+        predicted = probability(self.forest.log_odds(block.bins, trees=finishing.start))
+        derivatives = np.array([predicted - block.labels, predicted * (1 - predicted)])
+        derivatives = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
+
+        def drawn_for(tree: int) -> np.ndarray:
+            ticket = (block.draws * self.draws.multipliers[tree]) >> 32
+            return derivatives * (ticket < self.settings.row_fraction * 2**32)
+
+        for level in range(depth):
+            for tree in self._trees_at(level):
+                nodes, weights = self.forest.positions(block.bins, tree, level), drawn_for(tree)
+                per_feature = [
+                    _cross_sums(nodes, 2**level, block.bins[feature], self.draws.bin_counts[feature], weights)
+                    for feature in self.draws.features[tree]
+                ]
+                sums["histograms", tree] = np.dstack(per_feature)
+
+        leaves, width = {tree: self.forest.positions(block.bins, tree, depth) for tree in finishing}, 2**depth
         for tree in finishing:
             gradient, curvature = drawn_for(tree)
-            yield np.array([np.bincount(leaves[tree], weights, 2**depth) for weights in (None, gradient, curvature)])
+            sums["leaves", tree] = np.array([np.bincount(leaves[tree], w, width) for w in (None, gradient, curvature)])
             for earlier in range(finishing.start, tree):
-                yield _cross_sums(leaves[tree], 2**depth, leaves[earlier], 2**depth, [curvature])
+                [shared] = _cross_sums(leaves[tree], width, leaves[earlier], width, [curvature])
+                sums["shared curvature", tree, earlier] = shared
+        return sums
 
     def _choose_splits(self, tree: int, level: int, histograms: np.ndarray) -> None:
-        features = self.tree_columns[tree]
-        counts = self.bin_counts[features]
+        """``histograms`` holds gradient and curvature, by node, for the bins of one feature after another."""
+        features = self.draws.features[tree]
+        counts = self.draws.bin_counts[features]
         parent = histograms[:, :, : counts[0]].sum(axis=2, keepdims=True)
         # Each feature's bins add up to the parent, so one running sum serves all the features.
         left = histograms.cumsum(axis=2) - parent * np.repeat(np.arange(len(features)), counts)
         right = parent - left
 
         def worth(side: np.ndarray) -> np.ndarray:
-            return np.square(side[0]) / (side[1] + self.settings.leaf_penalty)
+            gradient, curvature = side
+            return np.square(gradient) / (curvature + self.settings.leaf_penalty)
 
         allowed = np.minimum(left[1], right[1]) >= self.settings.min_child_weight
         gain = np.where(allowed, worth(left) + worth(right) - worth(parent), 0)
         best = gain.argmax(axis=1)
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
         best_bin = best - np.repeat(counts.cumsum() - counts, counts)[best]
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
         self.forest.feature[tree, nodes] = np.repeat(features, counts)[best]
         self.forest.threshold[tree, nodes] = np.where(gain.max(axis=1) > _MIN_GAIN, best_bin, _NO_SPLIT)
 
-    def _fit_leaves(self, trees: range, sums: np.ndarray) -> None:
-        """Newton steps, one tree after the other, each on the gradient that its predecessors leave."""
-        width = 2**self.settings.depth
-        rows = iter(sums.reshape(-1, width))
-        for tree in trees:
-            self.forest.rows[tree], gradient, curvature = itertools.islice(rows, 3)
-            for earlier in range(trees.start, tree):
-                shared_curvature = np.array(list(itertools.islice(rows, width)))
-                gradient = gradient + shared_curvature @ self.forest.value[earlier]
-            self.forest.value[tree] = -self.settings.learning_rate * gradient / (curvature + self.settings.leaf_penalty)
-
 
-def _cross_sums(first: np.ndarray, firsts: int, second: np.ndarray, seconds: int, weights) -> np.ndarray:
-    """For each row of ``weights``, its sums in a ``firsts`` by ``seconds`` cross table."""
-    cells = first * seconds + second
-    return np.array([np.bincount(cells, row, firsts * seconds) for row in weights]).reshape(-1, firsts, seconds)
+def _cross_sums(row: np.ndarray, rows: int, column: np.ndarray, columns: int, weights: Sequence) -> np.ndarray:
+    """For each of the ``weights``, its sums in a cross table of ``rows`` by ``columns``."""
+    cells = row * columns + column
+    return np.array([np.bincount(cells, weight, rows * columns) for weight in weights]).reshape(-1, rows, columns)

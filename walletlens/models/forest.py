@@ -39,7 +39,10 @@ class Forest:
         return columns[self.feature[tree]] > self.threshold[tree][:, None]
 
     def positions(self, columns: np.ndarray, tree: int, level: int) -> np.ndarray:
-        """Which of the ``2 ** level`` nodes of a level each row reaches."""
+        """Which of the ``2 ** level`` nodes of a level each row reaches.
+
+        A level's turns are narrowed down with bit masks, which is far faster than indexing row by row.
+        """
         turns = self.turns(columns, tree)
         position, taken = np.zeros(columns.shape[1], np.uint8), []
         for step in range(level):
@@ -49,7 +52,7 @@ class Forest:
                 options = (options[:half] & ~went_right) | (options[half:] & went_right)
             taken.append(options[0])
             position += position + options[0]
-        return position
+        return position.astype(np.intp)
 
     def log_odds(self, columns: np.ndarray, trees: int | None = None) -> np.ndarray:
         """The output of the first ``trees`` trees, by default all of them."""

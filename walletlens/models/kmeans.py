@@ -1,23 +1,26 @@
 """K-means for several k and many starts, in a handful of shared passes over the data.
 
 Fitting each start on its own would read the table thousands of times. Instead the starts run as
-parallel tasks on a fixed-size sample, one pass over all rows judges every one of them, and further
+parallel tasks on a fixed-size sample, one pass over all rows compares every one of them, and further
 passes refine the best start of each k until its clusters stand still.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.models.passes import as_matrix, sum_batches
+from walletlens.models.passes import Sums, as_matrix, sum_batches
 from walletlens.settings import ClusteringSettings
 
+# A start ends once the squared shift of its centres, in standard deviations, is this small.
+_SETTLED_SHIFT = 1e-4
 # Refinement stops once at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
 
@@ -57,47 +60,55 @@ def fit_kmeans(points: DataFrame, sample: np.ndarray, settings: ClusteringSettin
         return {}
 
     starts = _run_starts(points.sparkSession, sample, ks, settings, seed)
-    judged = [clustering for clustering, _ in _lloyd_pass(points, starts)]
-    moving = {k: min((c for c in judged if len(c.centres) == k), key=lambda c: c.inertia) for k in ks}
-    best = dict(moving)
-    for _ in range(settings.max_iterations):
-        if not moving:
-            break
+    compared = [step.clustering for step in _lloyd_pass(points, starts)]
+    best = {k: min((c for c in compared if len(c.centres) == k), key=lambda c: c.inertia) for k in ks}
+    return _refine(points, best, settings.max_iterations)
+
+
+def _refine(points: DataFrame, clusterings: dict[int, Clustering], max_passes: int) -> dict[int, Clustering]:
+    """Lloyd steps over all rows. A clustering is kept once the step after it would move hardly any row."""
+    refined, moving = dict(clusterings), clusterings
+    for _ in range(max_passes):
         steps = _lloyd_pass(points, [c.centres for c in moving.values()], [c.anchors for c in moving.values()])
         moving = {
-            k: step
-            for k, (step, moved_share) in zip(moving, steps, strict=True)
-            if moved_share > _SETTLED_SHARE and step.inertia < best[k].inertia
+            k: step.clustering
+            for k, step in zip(moving, steps, strict=True)
+            if step.moved_share > _SETTLED_SHARE and step.clustering.inertia < refined[k].inertia
         }
-        best |= moving
-    return best
+        if not moving:
+            break
+        refined |= moving
+    return refined
+
+
+class _Step(NamedTuple):
+    clustering: Clustering
+    moved_share: float
 
 
-def _lloyd_pass(
-    points: DataFrame, anchor_sets: list[np.ndarray], earlier: list[np.ndarray] | None = None
-) -> list[tuple[Clustering, float]]:
-    """Assign all rows under each set of anchors, and tell what share sat elsewhere under ``earlier``."""
+def _lloyd_pass(points: DataFrame, anchor_sets: list[np.ndarray], earlier: Sequence[np.ndarray] = ()) -> list[_Step]:
+    """Assign all rows under each set of anchors, and tell what share sat elsewhere under ``earlier``.
 
-    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+    A clustering with an empty cluster gets an infinite inertia, so that it is never chosen.
+    """
+
+    def summarize(batch: pa.RecordBatch) -> Sums:
         matrix = as_matrix(batch["point"])
-        facts = np.column_stack([np.ones(len(matrix)), np.zeros(len(matrix)), np.square(matrix).sum(axis=1), matrix])
-        sums = []
-        for position, anchors in enumerate(anchor_sets):
+        sums = {"squares": np.square(matrix).sum()}
+        for number, anchors in enumerate(anchor_sets):
             labels = _nearest(matrix, anchors)
-            if earlier:
-                facts[:, 1] = labels != _nearest(matrix, earlier[position])
-            sums.append(_members(labels, len(anchors)) @ facts)
-        return np.vstack(sums)
-
-    sizes = [len(anchors) for anchors in anchor_sets]
-    totals = np.split(sum_batches(points, summarize).reshape(sum(sizes), -1), np.cumsum(sizes)[:-1])
-    results = []
-    for anchors, total in zip(anchor_sets, totals, strict=True):
-        rows, moved, squares = total[:, :3].T
-        centres = total[:, 3:] / np.maximum(rows, 1)[:, None]
-        inertia = max(squares.sum() - rows @ np.square(centres).sum(axis=1), 0) if rows.all() else np.inf
-        results.append((Clustering(anchors, centres, float(inertia)), moved.sum() / rows.sum()))
-    return results
+            members = _members(labels, len(anchors))
+            sums["rows", number], sums["points", number] = members.sum(axis=1), members @ matrix
+            sums["moved", number] = (labels != _nearest(matrix, earlier[number])).sum() if earlier else 0
+        return sums
+
+    totals, steps = sum_batches(points, summarize), []
+    for number, anchors in enumerate(anchor_sets):
+        rows = totals["rows", number]
+        centres = totals["points", number] / np.maximum(rows, 1)[:, None]
+        inertia = max(totals["squares"] - rows @ np.square(centres).sum(axis=1), 0) if rows.all() else np.inf
+        steps.append(_Step(Clustering(anchors, centres, float(inertia)), totals["moved", number] / rows.sum()))
+    return steps
 
 
 def _run_starts(
@@ -130,10 +141,9 @@ def _one_start(sample: np.ndarray, k: int, random: np.random.Generator, max_iter
         regrouped = _members(_nearest(sample, means), k)
         if not regrouped.any(axis=1).all():
             break
-        centres = means
-        if np.array_equal(regrouped, members):
+        shift, centres, members = np.square(means - centres).sum(), means, regrouped
+        if shift <= _SETTLED_SHIFT:
             break
-        members = regrouped
     return centres[np.lexsort(centres.T[::-1])]
 
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from walletlens.functions.sql import double_literal
-from walletlens.models.passes import as_matrix, sum_batches
+from walletlens.models.passes import Sums, as_matrix, sum_batches
 from walletlens.sources.scratch import checkpoint
 
 # Newton's method needs about six passes where L-BFGS needs seventy, but each task returns a
@@ -57,31 +57,34 @@ def fit_logistic(encoded: DataFrame, label: str, rows: int, positives: int, widt
 
 
 def _fit_by_newton(weighted: DataFrame, width: int) -> LogisticModel:
+    """Newton steps, halved when they overshoot. The last parameter is the intercept."""
     penalty = np.diag([1.0] * width + [0.0])
     accepted, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
     for _ in range(_MAX_PASSES):
         trial = accepted + step
-        loss, gradient, curvature = np.split(sum_batches(weighted, partial(_loss_sums, trial)), [1, width + 2])
-        objective = loss[0] + trial @ penalty @ trial / 2
+        sums = sum_batches(weighted, partial(_loss_sums, trial))
+        objective = sums["loss"] + trial @ penalty @ trial / 2
         if objective > lowest:
             step /= 2
             continue
-        accepted, lowest, gradient = trial, objective, gradient + penalty @ trial
-        step = -np.linalg.solve(curvature.reshape(penalty.shape) + penalty, gradient)
+        accepted, lowest = trial, objective
+        gradient = sums["gradient"] + penalty @ trial
+        step = -np.linalg.solve(sums["curvature"] + penalty, gradient)
         if -gradient @ step <= _TOLERANCE * lowest:
-            accepted = accepted + step
             break
-    return LogisticModel(accepted[:-1], float(accepted[-1]))
+    *coefficients, intercept = accepted + step
+    return LogisticModel(np.array(coefficients), float(intercept))
 
 
-def _loss_sums(parameters: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """A batch's weighted log loss, followed by its first and second derivatives."""
+def _loss_sums(parameters: np.ndarray, batch: pa.RecordBatch) -> Sums:
+    """A batch's weighted log loss, and its first and second derivatives."""
     design = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
     label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
     log_odds = design @ parameters
     softplus = np.logaddexp(0, log_odds)
     predicted = np.exp(log_odds - softplus)
-    loss = weight @ (softplus - label * log_odds)
-    gradient = (weight * (predicted - label)) @ design
-    curvature = (design.T * (weight * predicted * (1 - predicted))) @ design
-    return np.concatenate([loss, gradient, curvature], axis=None)
+    return {
+        "loss": weight @ (softplus - label * log_odds),
+        "gradient": (weight * (predicted - label)) @ design,
+        "curvature": (design.T * (weight * predicted * (1 - predicted))) @ design,
+    }

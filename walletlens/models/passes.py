@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 
 from walletlens.session import shuffle_partitions
 
+# Named arrays that are added element by element.
+Sums = dict[Hashable, np.ndarray]
+
 # The most partial sums that one task adds up on average, or that are collected.
 FAN_IN = 32
 _MIN_ROWS_PER_TASK = 5_000
@@ -34,26 +38,32 @@ def spread(customers: DataFrame, rows: int) -> DataFrame:
     return customers.repartition(min(slots, rows // _MIN_ROWS_PER_TASK + 1), "customer_id")
 
 
-def sum_batches(table: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The flattened sum of ``summarize`` over all batches of a stored table that has rows.
+def sum_batches(table: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:
+    """The total of ``summarize`` over all Arrow batches of a stored table.
 
     Partial sums are added in a tree, so what is collected does not grow with the table.
     """
-    partials, count = table.mapInArrow(_adding(summarize), "sums binary"), table.rdd.getNumPartitions()
+    partials, count = _sum_per_task(table, summarize), table.rdd.getNumPartitions()
     while count > FAN_IN:
         count = math.ceil(count / FAN_IN)
-        partials = partials.repartition(count).mapInArrow(_adding(_add_partials), "sums binary")
+        partials = _sum_per_task(partials.repartition(count), _add_partials)
     return _add_partials(partials.toArrow())
 
 
-def _adding(summarize: Callable[[pa.RecordBatch], np.ndarray]):
+def add_sums(parts: Iterable[Sums]) -> Sums:
+    total: Sums = {}
+    for part in parts:
+        for name, value in part.items():
+            total[name] = total[name] + value if name in total else value
+    return total
+
+
+def _sum_per_task(table: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summarize(batch) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"sums": [total.astype(np.float64, copy=False).tobytes()]})
+        yield pa.record_batch({"sums": [pickle.dumps(add_sums(map(summarize, batches)))]})
 
-    return add_up
+    return table.mapInArrow(add_up, "sums binary")
 
 
-def _add_partials(partials: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(partial.as_buffer()) for partial in partials["sums"])
+def _add_partials(partials: pa.RecordBatch | pa.Table) -> Sums:
+    return add_sums(pickle.loads(partial.as_buffer()) for partial in partials["sums"])

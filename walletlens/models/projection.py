@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.errors import InputError
@@ -32,11 +32,11 @@ class Projection:
     loadings: np.ndarray
 
     def with_coordinates(self, table: DataFrame) -> DataFrame:
-        def coordinate(component: np.ndarray) -> str:
+        def coordinate(component: np.ndarray) -> Column:
             terms = zip(component, self.space.z_scores.values(), strict=True)
-            return " + ".join(f"{double_literal(loading)} * {z_score}" for loading, z_score in terms)
+            return F.expr(" + ".join(f"{double_literal(loading)} * {z_score}" for loading, z_score in terms))
 
-        return table.withColumns({name: F.expr(coordinate(c)) for name, c in zip(DIMENSIONS, self.loadings.T, strict=True)})
+        return table.withColumns(dict(zip(DIMENSIONS, map(coordinate, self.loadings.T), strict=True)))
 
 
 def fit_projection(table: DataFrame, measures: Sequence[str]) -> Projection:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from walletlens.models.passes import sum_batches
+from walletlens.models.passes import Sums, sum_batches
 
 _STRIP_ROWS = 100
 # Squared distances below this share of the squared lengths are rounding noise between equal points.
@@ -28,7 +28,7 @@ def mean_silhouettes(spark: SparkSession, sample: np.ndarray, labelings: Sequenc
     clusters = [np.unique(labels, return_inverse=True)[1] for labels in labelings]
     lengths = np.square(sample).sum(axis=1)
 
-    def score_strips(batch: pa.RecordBatch) -> np.ndarray:
+    def score_strips(batch: pa.RecordBatch) -> Sums:
         totals = np.zeros(len(clusters))
         for first in batch["id"].to_pylist():
             strip = slice(first, first + _STRIP_ROWS)
@@ -36,10 +36,11 @@ def mean_silhouettes(spark: SparkSession, sample: np.ndarray, labelings: Sequenc
             squared = scale - 2 * sample[strip] @ sample.T
             distances = np.sqrt(np.where(squared > _NOISE * scale, squared, 0))
             totals += [_silhouettes(distances, labels[strip], labels).sum() for labels in clusters]
-        return totals
+        return {"silhouettes": totals}
 
     tasks = min(math.ceil(len(sample) / _STRIP_ROWS), spark.sparkContext.defaultParallelism)
-    return (sum_batches(spark.range(0, len(sample), _STRIP_ROWS, tasks), score_strips) / len(sample)).tolist()
+    strips = spark.range(0, len(sample), _STRIP_ROWS, numPartitions=tasks)
+    return (sum_batches(strips, score_strips)["silhouettes"] / len(sample)).tolist()
 
 
 def _silhouettes(distances: np.ndarray, own: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -25,13 +25,12 @@ TRANSACTION_RULES = {
     "missing_count": "number_of_transactions IS NULL AND NOT transaction_type <=> 'Return'",
     "bad_type": "coalesce(transaction_type NOT IN ('Sale', 'Return'), false)",
 }
-BREAKS_A_RULE = " OR ".join(f"({rule})" for rule in TRANSACTION_RULES.values())
 
-OPEN_DATE = parse_year_first("credit_card_open_date")
-CLOSED_DATE = parse_year_first("credit_card_closed_date")
+_OPEN_DATE = parse_year_first("credit_card_open_date")
+_CLOSED_DATE = parse_year_first("credit_card_closed_date")
 CARD_DATE_RULES = {
-    "bad_open_date": f"credit_card_open_date IS NOT NULL AND {OPEN_DATE} IS NULL",
-    "bad_closed_date": f"credit_card_closed_date IS NOT NULL AND {CLOSED_DATE} IS NULL",
+    "bad_open_date": f"credit_card_open_date IS NOT NULL AND {_OPEN_DATE} IS NULL",
+    "bad_closed_date": f"credit_card_closed_date IS NOT NULL AND {_CLOSED_DATE} IS NULL",
 }
 CARDHOLDER_RULES = {
     "missing_id": "customer_id IS NULL",
@@ -40,24 +39,28 @@ CARDHOLDER_RULES = {
 }
 
 
+def passes(rules: Mapping[str, str]) -> str:
+    return " AND ".join(f"NOT ({rule})" for rule in rules.values())
+
+
 def reasons(rules: Mapping[str, str]) -> str:
     """The names of the rules that a row breaks, joined by commas; empty for a sound row."""
     names = ", ".join(f"if({rule}, '{name}', NULL)" for name, rule in rules.items())
     return f"concat_ws(',', {names})"
 
 
-def version_range(values: Sequence[str]) -> dict[str, str]:
-    """Aggregates that are equal exactly when all rows of a group are copies, nulls included."""
+def version_range(values: Sequence[str]) -> tuple[str, str]:
+    """Two aggregates that are equal exactly when all rows of a group are copies, nulls included."""
     row = f"struct({', '.join(values)})"
-    return {"least_version": f"min({row})", "greatest_version": f"max({row})"}
+    return f"min({row})", f"max({row})"
 
 
 def inspect_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add what the row rules look at, and their verdict ``is_valid``. Works on streams too."""
+    """Add what the row rules look at, and their result ``is_valid``. Works on streams too."""
     flagged = lookups.categories.flag_known(transactions, "known_category")
     flagged = lookups.payments.flag_known(flagged, "known_payment")
     dated = flagged.selectExpr("*", f"{parse_day_first('transaction_date')} AS parsed_date")
-    return dated.selectExpr("*", f"NOT ({BREAKS_A_RULE}) AS is_valid")
+    return dated.selectExpr("*", f"{passes(TRANSACTION_RULES)} AS is_valid")
 
 
 def typed_transactions(valid: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +87,8 @@ def clean_transactions(transactions: DataFrame, lookups: Lookups, settings: Sett
         1000 * length(transaction_date) + 100 * instr(transaction_date, '-')
         + 10 * int(customer_id IS NULL) + int(number_of_transactions IS NULL)
     """
-    typed = ["customer_id", "parsed_date", "transaction_amount", "number_of_transactions", "category_code", "payment_code"]
+    codes = ["category_code", "payment_code"]
+    typed = ["customer_id", "parsed_date", "transaction_amount", "number_of_transactions", *codes]
     packed = inspect_transactions(transactions, lookups).selectExpr(
         "transaction_id",
         *typed,
@@ -102,41 +106,48 @@ def clean_transactions(transactions: DataFrame, lookups: Lookups, settings: Sett
 
 def clean_customers(customers: DataFrame) -> DataFrame:
     """One typed row per cardholder: a customer with an undisputed id, valid dates and a card."""
-    versions = customers.groupBy("customer_id").agg(*as_columns(version_range(CUSTOMERS.names[1:])))
-    undisputed = versions.where("least_version = greatest_version").selectExpr("customer_id", "least_version.*")
+    least, greatest = version_range(CUSTOMERS.names[1:])
+    versions = customers.groupBy("customer_id").agg(*as_columns({"row": least, "all_copies": f"{least} = {greatest}"}))
+    undisputed = versions.where("all_copies").select("customer_id", "row.*")
     columns = {name: name for name in CUSTOMERS.names} | {
-        "credit_card_open_date": OPEN_DATE,
-        "credit_card_closed_date": CLOSED_DATE,
+        "credit_card_open_date": _OPEN_DATE,
+        "credit_card_closed_date": _CLOSED_DATE,
         "credit_card_limit": finite("credit_card_limit"),
         "credit_card_apr": finite("credit_card_apr"),
     }
-    return undisputed.where(f"{reasons(CARDHOLDER_RULES)} = ''").selectExpr(*aliased(columns))
+    return undisputed.where(passes(CARDHOLDER_RULES)).selectExpr(*aliased(columns))
 
 
 def quarantine_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """Every distinct row that ``clean_transactions`` leaves out, with its ``reasons`` and ``copies``."""
-    flagged = _flag_disputed(transactions, TRANSACTION_VALUES)
-    return set_aside(inspect_transactions(flagged, lookups), TRANSACTION_VALUES, TRANSACTION_RULES)
+    inspected = inspect_transactions(transactions, lookups)
+    return _quarantine(inspected, TRANSACTION_VALUES, TRANSACTION_RULES, nulls_match=True)
 
 
 def quarantine_customers(customers: DataFrame) -> DataFrame:
     """Every distinct row that ``clean_customers`` leaves out, with its ``reasons`` and ``copies``."""
-    flagged = _flag_disputed(customers, CUSTOMERS.names, nulls_match=False)
-    return set_aside(flagged, CUSTOMERS.names, CARDHOLDER_RULES)
-
+    return _quarantine(customers, CUSTOMERS.names, CARDHOLDER_RULES, nulls_match=False)
 
-def _flag_disputed(rows: DataFrame, columns: Sequence[str], nulls_match: bool = True) -> DataFrame:
-    """Mark the rows whose key, the first column, is shared with a different row."""
-    key, *values = columns
-    versions = rows.groupBy(key).agg(*as_columns(version_range(values)))
-    disputed = versions.where("least_version != greatest_version").selectExpr(key, "true AS is_disputed")
-    return join_dimension(rows, checkpoint(disputed), key, "left", nulls_match=nulls_match)
 
+def _quarantine(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, str], nulls_match: bool) -> DataFrame:
+    """The distinct rows that break a rule or share their key, the first column, with a different row.
 
-def set_aside(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
-    """The distinct rows that are flagged ``is_disputed`` or break a rule, with ``reasons`` and ``copies``."""
-    judged = rows.withColumn("reasons", F.expr(reasons({"duplicate_id": "is_disputed", **rules})))
-    return judged.where("reasons != ''").groupBy(*columns, "reasons").agg(F.expr("count(*) AS copies"))
+    Counting keys alone clears most rows; only the remaining suspects are compared value by value.
+    """
+    key = columns[0]
+
+    def flag_repeated(table: DataFrame, flag: str) -> DataFrame:
+        repeated = table.groupBy(key).count().where("count > 1").selectExpr(key, f"true AS {flag}")
+        return join_dimension(table, checkpoint(repeated), key, "left", nulls_match=nulls_match)
+
+    suspects = flag_repeated(rows, "is_repeated").selectExpr("*", f"nullif({reasons(rules)}, '') AS faults")
+    versions = suspects.where("is_repeated OR faults IS NOT NULL").groupBy(*columns, "faults").count()
+    return (
+        flag_repeated(checkpoint(versions), "is_disputed")
+        .withColumn("reasons", F.expr("concat_ws(',', if(is_disputed, 'duplicate_id', NULL), faults)"))
+        .where("reasons != ''")
+        .selectExpr(*columns, "reasons", "count AS copies")
+    )
 
 
 def fiscal_calendar(rows: DataFrame, date_column: str, start_month: int = DEFAULTS.fiscal_start_month) -> DataFrame:

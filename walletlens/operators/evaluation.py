@@ -73,7 +73,8 @@ class Thresholds:
     def roc_curve(self) -> DataFrame:
         """The curve from its origin. A point between two equal steps adds nothing and is left out."""
         is_first = "true_positives = positives AND false_positives = negatives"
-        corners = self._steps.where(f"{is_first} OR NOT (positives <=> next_positives AND negatives <=> next_negatives)")
+        equals_next = "positives <=> next_positives AND negatives <=> next_negatives"
+        corners = self._steps.where(f"({is_first}) OR NOT ({equals_next})")
         rates = {
             "false_positive_rate": share("false_positives", self._negatives),
             "true_positive_rate": share("true_positives", self._positives),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,12 @@ def join_dimension(
     if size <= limit:
         return facts.join(F.broadcast(dimension), F.expr(same_key), how).drop("_key")
 
-    hot = F.broadcast(hot_keys(facts if key_source is None else key_source, key))
+    slices = hot_keys(facts if key_source is None else key_source, key)
+    if not slices:
+        return facts.join(dimension.hint("merge"), F.expr(same_key), how).drop("_key")
+
+    schema = StructType().add("hot_key", dimension.schema["_key"].dataType).add("slices", "integer")
+    hot = F.broadcast(small_table(facts.sparkSession, slices.items(), schema))
     # The salt follows the input partition: a retried task repeats it, and it parts identical rows too.
     salted = (
         facts.join(hot, F.expr(f"{quoted(key)} <=> hot_key"), "left")
@@ -71,8 +76,8 @@ def join_dimension(
     return joined.drop("_key", "_salt", "_slice")
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys too frequent for one task, as ``hot_key`` and the number of ``slices`` each one needs.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The keys too frequent for one task, each with the number of slices that it needs.
 
     Every such key holds more than one slice of the rows, so there are fewer of them than slices.
     They are found from a sample, which can affect the balance of a join but never its result.
@@ -81,8 +86,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     wanted = shuffle_partitions(spark) * _SLICES_PER_PARTITION * _SAMPLED_ROWS_PER_SLICE
     sampled = rows.select(key).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
     frequent = sampled.groupBy(key).count().where(f"count > {_SAMPLED_ROWS_PER_SLICE}").collect()
-    schema = StructType().add("hot_key", rows.schema[key].dataType).add("slices", "integer")
-    return small_table(spark, [(value, math.ceil(n / _SAMPLED_ROWS_PER_SLICE)) for value, n in frequent], schema)
+    return {value: math.ceil(count / _SAMPLED_ROWS_PER_SLICE) for value, count in frequent}
 
 
 def require_unique(table: DataFrame, keys: Sequence[str], description: str) -> None:

@@ -107,9 +107,10 @@ def approx_method_reach(enriched: DataFrame) -> DataFrame:
 
 
 def sow_ecdf(cardholders: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The fraction of Prime and other cardholders at or below each share, judged on their exact sums."""
+    """The fraction of Prime and other cardholders at or below each share, by their exact sums."""
     columns = {"is_prime": "membership_type <=> 'Prime'", "total": "total", "focal": "focal"}
-    measurable = features.build_features(cardholders, enriched, features.FeatureBlock(SPEND, columns)).where("total > 0")
+    exact_sums = features.FeatureBlock(SPEND, columns)
+    measurable = features.build_features(cardholders, enriched, exact_sums).where("total > 0")
     levels = ", ".join(f"{percent}L, count_if(100 * focal <= {percent} * total)" for percent in ECDF_PERCENTS)
     groups = measurable.groupBy("is_prime").agg(*as_columns({"size": "count(*)", "levels": f"map({levels})"}))
     steps = groups.selectExpr("is_prime", "size", "explode(levels) AS (sow_percent, customers_at_or_below)")

@@ -80,7 +80,8 @@ def normalize_target(customers: DataFrame) -> DataFrame:
         positive = is_positive_outcome("string(target)")
         uses_words = customers.selectExpr(f"bool_or({positive})").scalar()
         value = F.when(uses_words, F.expr(f"bigint({positive})")).otherwise(F.expr(whole_number("string(target)")))
-    return customers.where("score IS NOT NULL").select("customer_id", F.nvl(value, F.lit(0)).alias("target_value"), "score")
+    target_value = F.coalesce(value, F.lit(0)).alias("target_value")
+    return customers.where("score IS NOT NULL").select("customer_id", target_value, "score")
 
 
 def scored_customers(customers: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def long_cluster_matrix(matrix: DataFrame) -> DataFrame:
     if "mean_z_score" not in _names(matrix):
         numeric = [f.name for f in matrix.drop("cluster_id").schema if isinstance(f.dataType, NumericType)]
         matrix = matrix.unpivot("cluster_id", list(map(quoted, numeric)), "feature_name", "mean_z_score")
-    return matrix.selectExpr("bigint(cluster_id) AS cluster_id", "feature_name", f"{finite('mean_z_score')} AS mean_z_score")
+    cells = {"cluster_id": "bigint(cluster_id)", "feature_name": "feature_name", "mean_z_score": finite("mean_z_score")}
+    return matrix.selectExpr(*aliased(cells))
 
 
 def _has_numeric_target(customers: DataFrame) -> bool:

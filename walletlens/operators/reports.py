@@ -49,7 +49,8 @@ def approx_segment_quartiles(customers: DataFrame) -> DataFrame:
 
 
 def _segment_shares(customers: DataFrame) -> DataFrame:
-    return customers.where("segment_name IS NOT NULL").selectExpr("customer_id", "segment_name", "share_of_wallet AS value")
+    members = customers.where("segment_name IS NOT NULL")
+    return members.selectExpr("customer_id", "segment_name", "share_of_wallet AS value")
 
 
 def _with_quartiles(customers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.sql import aliased, text_array
+from walletlens.functions.sql import aliased, as_columns, text_array
 from walletlens.operators.evaluation import top_tenth
 from walletlens.operators.features import UNDETERMINED
 from walletlens.operators.joins import guarded_join
@@ -52,6 +52,41 @@ def driver_importance(explained: DataFrame, names: Sequence[str], count: int = 1
     return means.selectExpr(f"{rank} AS importance_rank", "*").where(f"importance_rank <= {count}")
 
 
+def driver_effects(explained: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Which way each feature pushes risk: its contributions by band of its encoded value.
+
+    Bands are half a standard deviation wide, and the outer ones at -3 and 3 take the tails. An
+    indicator has the bands 0 and 1.
+    """
+    keys = {
+        "position": "position",
+        "value_band": "greatest(-3D, least(3D, floor(2 * features[position] + 0.5D) / 2))",
+    }
+    figures = {
+        "customers": "count(*)",
+        "mean_contribution": "avg(contribution)",
+        "min_contribution": "min(contribution)",
+        "max_contribution": "max(contribution)",
+    }
+    cells = explained.selectExpr("features", "posexplode(contributions) AS (position, contribution)")
+    bands = cells.groupBy(*as_columns(keys)).agg(*as_columns(figures))
+    return bands.selectExpr(f"{text_array(names)}[position] AS feature_name", "value_band", *figures)
+
+
+def segment_risk_summary(segmented: DataFrame, scores: DataFrame) -> DataFrame:
+    """Where decline risk is concentrated: each segment's expected decliners and the focal spend they hold."""
+    focal_spend = "monetary * sow_lifetime"
+    figures = {
+        "customers": "count(*)",
+        "scored_customers": "count(decline_risk_score)",
+        "mean_risk_score": "avg(decline_risk_score)",
+        "expected_decliners": "coalesce(sum(decline_risk_score), 0)",
+        "abc_spend_at_risk": f"coalesce(sum(decline_risk_score * {focal_spend}), 0)",
+    }
+    scored = segmented.join(scores.select("customer_id", "decline_risk_score"), "customer_id", "left")
+    return scored.groupBy("cluster_segment").agg(*as_columns(figures))
+
+
 def segment_and_risk(segments: DataFrame, scores: DataFrame) -> DataFrame:
     """Every customer's segment with their score and risk drivers, if any. Stops on a repeated customer."""
     return guarded_join(segments, scores.drop("trend_status", LABEL), ["customer_id"], cardinality="one_to_one")

@@ -15,14 +15,21 @@ from walletlens.models.shapley import explain
 from walletlens.operators import evaluation, risk
 from walletlens.operators.risk import LABEL
 from walletlens.operators.sampling import stratified_split
-from walletlens.session import in_parallel, small_table
+from walletlens.session import in_parallel, side_by_side, small_table
 from walletlens.settings import CATEGORICAL_FEATURES, DEFAULTS, Settings
 from walletlens.sources.scratch import checkpoint
 
 # The holdout measures that the metrics record reports for each model.
 REPORTED_MEASURES = {
     "logistic": ["auc_roc", "average_precision", "top_decile_precision"],
-    "gbt": ["auc_roc", "average_precision", "precision_at_0_5", "recall_at_0_5", "top_decile_precision", "brier_score"],
+    "gbt": [
+        "auc_roc",
+        "average_precision",
+        "precision_at_0_5",
+        "recall_at_0_5",
+        "top_decile_precision",
+        "brier_score",
+    ],
 }
 
 
@@ -55,7 +62,7 @@ class Training:
 
 
 class HoldoutExperiment:
-    """Both models and their encoding are fitted on the train rows only, and judged on the test rows."""
+    """Both models and their encoding are fitted on the train rows only, and measured on the test rows."""
 
     def __init__(self, features: DataFrame, settings: Settings = DEFAULTS):
         self.spark = features.sparkSession
@@ -87,8 +94,8 @@ class HoldoutExperiment:
 
     def metrics(self) -> DataFrame:
         """One row of split sizes and holdout measures, which are null if train or test rows lack a class."""
-        training = self.training
-        tested, tested_positives = self.split.where("data_split = 'test'").selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+        training, held_out = self.training, self.split.where("data_split = 'test'")
+        tested, tested_positives = held_out.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
         measures = {"logistic": {}, "gbt": {}}
         if training.has_both_classes and 0 < tested_positives < tested:
             measures["logistic"], measures["gbt"] = in_parallel(
@@ -127,15 +134,14 @@ def _test_rows(scores: DataFrame, score: str) -> DataFrame:
 def _all_measures(scored: DataFrame) -> dict[str, float]:
     spark = scored.sparkSession
     steps, ranking = in_parallel(spark, lambda: evaluation.Thresholds(scored), lambda: evaluation.Ranking(scored))
-    summaries = (
+    measures = side_by_side(
         steps.roc_auc(),
         steps.average_precision(),
-        ranking.top_decile_precision(),
+        ranking.top_decile_precision().drop("scored_customers"),
         evaluation.precision_recall_at(scored),
-        evaluation.brier_score(scored),
+        evaluation.brier_score(scored).drop("scored_customers"),
     )
-    rows = in_parallel(spark, *(summary.first for summary in summaries))
-    return {name: value for row in rows for name, value in row.asDict().items()}
+    return measures.first().asDict()
 
 
 class RiskModel:
@@ -151,7 +157,7 @@ class RiskModel:
 
     def scores(self) -> DataFrame:
         """Each labelled customer's risk and their three main risk drivers."""
-        return risk.top_risk_drivers(self._explained.drop("base_log_odds"), self._names)
+        return risk.top_risk_drivers(self._explained.drop("features", "base_log_odds"), self._names)
 
     def contributions(self) -> DataFrame:
         """Each feature's Shapley value for each customer, in log-odds."""
@@ -161,11 +167,14 @@ class RiskModel:
     def importance(self) -> DataFrame:
         return risk.driver_importance(self._explained, self._names)
 
+    def effects(self) -> DataFrame:
+        return risk.driver_effects(self._explained, self._names)
+
     @cached_property
     def _explained(self) -> DataFrame:
-        kept = ["customer_id", "trend_status", LABEL]
+        customers = spread(self._labelled, self.training.rows)
+        encoded = self.training.encoding.encode(customers, "customer_id", "trend_status", LABEL)
         if self.training.forest is None:
-            nothing = {"decline_risk_score": "double", "base_log_odds": "double", "contributions": "array<double>"}
-            return self._labelled.selectExpr(*kept, *(f"CAST(NULL AS {t}) AS {name}" for name, t in nothing.items()))
-        encoded = self.training.encoding.encode(spread(self._labelled, self.training.rows), *kept)
+            missing = {"decline_risk_score": "double", "base_log_odds": "double", "contributions": "array<double>"}
+            return encoded.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in missing.items()))
         return explain(encoded, self.training.forest).withColumnRenamed("score", "decline_risk_score")

@@ -40,7 +40,8 @@ class Report:
     @classmethod
     def read(cls, spark: SparkSession, paths: ReportPaths, measures: Sequence[str] | None = None) -> Report:
         def load(reader: Callable[..., DataFrame], path: str | None) -> DataFrame | None:
-            return reader(spark, path, paths.file_format, report_inputs.COLUMN_ALIASES["segment_name"]) if path else None
+            labels = report_inputs.COLUMN_ALIASES["segment_name"]
+            return reader(spark, path, paths.file_format, labels) if path else None
 
         base, risk, matrix = in_parallel(
             spark,
@@ -74,7 +75,7 @@ class Report:
         return reports.cluster_feature_matrix(self.customers, self.measures)
 
     def silhouette(self, settings: Settings = DEFAULTS) -> DataFrame:
-        """One row on how well the delivered clusters separate customers, judged on a uniform sample."""
+        """One row on how well the delivered clusters separate customers, from a uniform sample."""
         point = measure_space(self._base, self.measures).vector
         members = self.customers.where("cluster_id IS NOT NULL")
         points = checkpoint(members.selectExpr("customer_id", "cluster_id", f"{point} AS point"))

@@ -53,8 +53,12 @@ class Segmentation:
     def sweep(self) -> DataFrame:
         """Each customer's cluster and squared distance to its centre, for every possible k."""
         if not self.clusterings:
-            return small_table(self.spark, [], "k bigint, customer_id bigint, cluster_id bigint, squared_distance double")
-        per_k = [F.struct(F.expr(f"{k}L AS k"), c.membership("point").alias("own")) for k, c in self.clusterings.items()]
+            schema = "k bigint, customer_id bigint, cluster_id bigint, squared_distance double"
+            return small_table(self.spark, [], schema)
+        per_k = [
+            F.struct(F.expr(f"{k}L AS k"), clustering.membership("point").alias("own"))
+            for k, clustering in self.clusterings.items()
+        ]
         return self._points.select("customer_id", F.inline(F.array(per_k))).select("k", "customer_id", "own.*")
 
     @cached_property

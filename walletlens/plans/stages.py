@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from walletlens.functions.sql import aliased
 from walletlens.operators import cleaning, risk, segments, shares
 from walletlens.operators.enrichment import ELIGIBLE, FOCAL, prepare_transactions
 from walletlens.operators.features import verify_features
@@ -17,7 +18,7 @@ from walletlens.operators.joins import require_unique
 from walletlens.plans.decline import HoldoutExperiment, RiskModel
 from walletlens.plans.segmentation import Segmentation
 from walletlens.plans.study import WalletStudy
-from walletlens.session import in_parallel, small_table
+from walletlens.session import in_parallel, side_by_side
 from walletlens.sources.releases import Release
 from walletlens.sources.scratch import checkpoint
 
@@ -35,34 +36,42 @@ SHARE_GRAINS = {
 
 def write_prepared(study: WalletStudy, release: Release) -> Tables:
     """The cleaned and eligible rows of a detailed study, both quarantines, and an account of what was dropped."""
-    spark, inputs, lookups = study.spark, study.inputs, study.lookups
-    prepared, rejected_transactions, rejected_customers = in_parallel(
-        spark,
-        lambda: prepare_transactions(study.ledger, study.period),
-        lambda: release.write("quarantined_transactions", cleaning.quarantine_transactions(inputs.transactions, lookups)),
-        lambda: release.write("quarantined_customers", cleaning.quarantine_customers(inputs.customers)),
-    )
-    kept = prepared.selectExpr("count(*)", f"count_if({ELIGIBLE})", f"count_if({ELIGIBLE} AND {FOCAL})")
-    written, customers_dropped, rejected, clean_rows, (joined, eligible, focal), _ = in_parallel(
-        spark,
-        lambda: release.write_all({"cleaned_transactions": prepared, "eligible_transactions": prepared.where(ELIGIBLE)}),
-        rejected_customers.count,
-        rejected_transactions.count,
-        study.clean.count,
-        kept.first,
-        lambda: require_unique(prepared, ["transaction_id"], "the enriched transactions"),
-    )
-    audit = small_table(
-        spark,
-        [(study.period.end, customers_dropped, rejected, clean_rows - joined, joined, eligible, focal)],
-        "study_end_date date, customers_dropped bigint, transactions_rejected bigint, transactions_dropped bigint, "
-        "joined_rows bigint, eligible_rows bigint, focal_rows bigint",
-    )
-    return written | {
-        "quarantined_transactions": rejected_transactions,
-        "quarantined_customers": rejected_customers,
-        "preparation_audit": release.write("preparation_audit", audit),
+    inputs, lookups = study.inputs, study.lookups
+
+    def write_kept() -> Tables:
+        prepared = prepare_transactions(study.ledger, study.period)
+        require_unique(prepared, ["transaction_id"], "the enriched transactions")
+        return release.write_all({"cleaned_transactions": prepared, "eligible_transactions": prepared.where(ELIGIBLE)})
+
+    def write_rejected() -> Tables:
+        transactions = cleaning.quarantine_transactions(inputs.transactions, lookups)
+        customers = cleaning.quarantine_customers(inputs.customers)
+        return release.write_all({"quarantined_transactions": transactions, "quarantined_customers": customers})
+
+    kept, rejected = in_parallel(study.spark, write_kept, write_rejected)
+    return kept | rejected | release.write_all({"preparation_audit": _preparation_audit(study, rejected)})
+
+
+def _preparation_audit(study: WalletStudy, rejected: Tables) -> DataFrame:
+    """Every delivered id is either quarantined, joined to a cardholder, or dropped for lack of one."""
+
+    def distinct_ids(table: DataFrame, name: str) -> DataFrame:
+        return table.select("transaction_id").distinct().selectExpr(f"count(*) AS {name}")
+
+    kept = {
+        "joined_rows": "count(*)",
+        "eligible_rows": f"count_if({ELIGIBLE})",
+        "focal_rows": f"count_if({ELIGIBLE} AND {FOCAL})",
     }
+    counts = side_by_side(
+        study.ledger.selectExpr("max(transaction_date) AS study_end_date", *aliased(kept)),
+        rejected["quarantined_customers"].selectExpr("count(*) AS customers_dropped"),
+        rejected["quarantined_transactions"].selectExpr("count(*) AS transactions_rejected"),
+        distinct_ids(rejected["quarantined_transactions"], "rejected_ids"),
+        distinct_ids(study.inputs.transactions, "delivered_ids"),
+    )
+    dropped = "delivered_ids - rejected_ids - joined_rows AS transactions_dropped"
+    return counts.selectExpr("study_end_date", "customers_dropped", "transactions_rejected", dropped, *kept)
 
 
 def write_share_tables(study: WalletStudy, release: Release) -> Tables:
@@ -94,12 +103,14 @@ def write_strategy(profiles: DataFrame, playbook: DataFrame, release: Release) -
 
 def write_model_quality(experiment: HoldoutExperiment, release: Release) -> Tables:
     """The metrics record as JSON, the logistic coefficients and the boosted model's calibration."""
-    metrics = {"decline_model_metrics": release.write("decline_model_metrics", experiment.metrics().coalesce(1), "json")}
-    return metrics | release.write_all(
-        {"logistic_coefficients": experiment.logistic_coefficients(), "calibration_table": experiment.calibration()}
-    )
+    record = release.write("decline_model_metrics", experiment.metrics(), "json")
+    tables = {
+        "logistic_coefficients": experiment.logistic_coefficients(),
+        "calibration_table": experiment.calibration(),
+    }
+    return {"decline_model_metrics": record, **release.write_all(tables)}
 
 
 def write_segment_and_risk(segmentation: Segmentation, model: RiskModel, release: Release) -> Tables:
-    customers, scores = in_parallel(segmentation.spark, segmentation.customer_segments, lambda: checkpoint(model.scores()))
-    return release.write_all({"segment_and_risk": risk.segment_and_risk(customers, scores)})
+    customers, scores = in_parallel(segmentation.spark, segmentation.customer_segments, model.scores)
+    return release.write_all({"segment_and_risk": risk.segment_and_risk(customers, checkpoint(scores))})

@@ -64,21 +64,14 @@ class WalletStudy:
         return cleaning.clean_transactions(self.inputs.transactions, self.lookups, self.settings)
 
     def enrich(self, clean: DataFrame) -> DataFrame:
-        """Enrich any clean rows, or a stream of them. The raw tables tell how to plan the join."""
-        return enrich_transactions(
-            clean,
-            self.lookups,
-            self.cardholders.select(self._customer_columns),
-            self.settings,
-            size_bound=self._customer_bytes,
-            key_source=self.inputs.transactions,
-        )
+        """Enrich any clean rows, or a stream of them."""
+        cardholders = self._cardholders_for(clean, self._customer_columns)
+        return enrich_transactions(clean, self.lookups, cardholders, self.settings, **self._join_planning)
 
     def flag_cardholders(self, rows: DataFrame) -> DataFrame:
         """Add ``is_cardholder`` to any transactions, or a stream of them: true, or else null."""
-        known = self.cardholders.selectExpr("customer_id", "true AS is_cardholder")
-        planning = {"size_bound": self._customer_bytes, "key_source": self.inputs.transactions}
-        return join_dimension(rows, known, "customer_id", "left", **planning)
+        known = self._cardholders_for(rows, ["customer_id", "true AS is_cardholder"])
+        return join_dimension(rows, known, "customer_id", "left", **self._join_planning)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -111,6 +104,16 @@ class WalletStudy:
             "quarterly_sow": shares.quarterly_sow(self.ledger, self.period, self.settings),
         }
 
+    def _cardholders_for(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        """A stream would clean the customer file again for every batch, so it gets a stored copy."""
+        cardholders = self.cardholders.selectExpr(*columns)
+        return checkpoint(cardholders) if rows.isStreaming else cardholders
+
+    @property
+    def _join_planning(self) -> dict:
+        """The raw tables tell a join's size and hot keys far more cheaply than the cleaned ones would."""
+        return {"size_bound": self._customer_bytes, "key_source": self.inputs.transactions}
+
     @property
     def _customer_columns(self) -> list[str]:
         return self.inputs.customers.columns if self.detailed else CARD_COLUMNS

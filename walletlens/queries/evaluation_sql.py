@@ -19,7 +19,8 @@ thresholds AS (
 ROC_AUC = f"""
 WITH {_STEPS},
 midranks AS (
-    SELECT is_positive, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS midrank FROM scored
+    SELECT is_positive, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS midrank
+    FROM scored
 )
 SELECT count(*) FILTER (is_positive) AS positives, count(*) FILTER (NOT is_positive) AS negatives,
     (sum(midrank) FILTER (is_positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc_roc
@@ -60,7 +61,9 @@ CALIBRATION_TABLE = f"""
 WITH {_STEPS},
 ascending AS (SELECT score, n - score_rank AS place, lead(score, 1, score) OVER (ORDER BY place) AS above FROM ranked),
 positions AS (SELECT unnest(range(1, 10)) * (count(*) - 1) AS tenths FROM scored),
-edges AS (SELECT score + (above - score) * (tenths % 10) / 10 AS edge FROM positions JOIN ascending ON place = tenths // 10),
+edges AS (
+    SELECT score + (above - score) * (tenths % 10) / 10 AS edge FROM positions JOIN ascending ON place = tenths // 10
+),
 binned AS (SELECT *, 1 + (SELECT count(*) FROM edges WHERE edge < score) AS score_bin FROM scored)
 SELECT score_bin, count(*) AS customers, avg(score) AS mean_predicted_probability,
     avg(is_positive::INT) AS observed_decline_rate

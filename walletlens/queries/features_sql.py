@@ -7,9 +7,9 @@ _METHODS = ("abc_bank_credit_card", "cash_upi", "debit_card", "other_bank_credit
 
 
 def _mix(conditions: dict[str, str]) -> str:
+    total = "CASE WHEN sum(net_amount) > 0 THEN sum(net_amount)::DOUBLE END"
     shares = ", ".join(
-        f"CASE WHEN sum(net_amount) > 0 THEN sum(if({rows}, net_amount, 0))::DOUBLE / sum(net_amount)::DOUBLE END AS {name}"
-        for name, rows in conditions.items()
+        f"sum(if({condition}, net_amount, 0))::DOUBLE / {total} AS {name}" for name, condition in conditions.items()
     )
     return f"SELECT customer_id, {shares} FROM cardholders LEFT JOIN eligible USING (customer_id) GROUP BY customer_id"
 

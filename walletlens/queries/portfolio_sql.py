@@ -65,7 +65,8 @@ WITH {SHARE_STEPS}
 SELECT is_prime, sow_percent, count(*) FILTER (100 * focal <= sow_percent * total) AS customers_at_or_below,
     customers_at_or_below / count(*) AS cumulative_share
 FROM (
-    SELECT membership_type IS NOT DISTINCT FROM 'Prime' AS is_prime, unnest(range(0, 101, 5)) AS sow_percent, total, focal
+    SELECT membership_type IS NOT DISTINCT FROM 'Prime' AS is_prime,
+        unnest(range(0, 101, 5)) AS sow_percent, total, focal
     FROM lifetime_sums JOIN cardholders USING (customer_id) WHERE total > 0
 ) GROUP BY is_prime, sow_percent
 """

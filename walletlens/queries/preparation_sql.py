@@ -1,8 +1,8 @@
 """Cleaning and enrichment in DuckDB SQL. ``PREPARED_STEPS`` adds the steps that later modules build on."""
 
-from walletlens.queries.quality_sql import JUDGED_STEPS
+from walletlens.queries.quality_sql import SCREENED_STEPS
 
-PREPARED_STEPS = f"""{JUDGED_STEPS},
+PREPARED_STEPS = f"""{SCREENED_STEPS},
 typed AS (
     SELECT transaction_id, customer_id, day AS transaction_date, transaction_type, transaction_amount,
         CASE WHEN transaction_type = 'Return' THEN 0 ELSE number_of_transactions END AS number_of_transactions,
@@ -10,7 +10,7 @@ typed AS (
         CASE WHEN transaction_type = 'Sale' THEN transaction_amount ELSE -transaction_amount END AS net_amount,
         (month(day) + 4) % 12 + 1 AS fiscal_month, year(day) + (month(day) >= 8)::INT AS fiscal_year,
         first_delivery_date, last_delivery_date, duplicate_id
-    FROM judged WHERE NOT is_bad
+    FROM screened WHERE NOT is_bad
 ),
 clean AS (SELECT * EXCLUDE (first_delivery_date, last_delivery_date, duplicate_id) FROM typed WHERE NOT duplicate_id),
 joined AS (
@@ -29,7 +29,7 @@ eligible AS (
 
 CLEAN_TRANSACTIONS = f"WITH {PREPARED_STEPS} SELECT * FROM clean"
 
-CLEAN_CUSTOMERS = f"WITH {JUDGED_STEPS} SELECT * FROM cardholders"
+CLEAN_CUSTOMERS = f"WITH {SCREENED_STEPS} SELECT * FROM cardholders"
 
 FISCAL_CALENDAR = f"""
 WITH {PREPARED_STEPS}

@@ -1,4 +1,4 @@
-"""The input checks in DuckDB SQL. ``JUDGED_STEPS`` holds the named steps that later modules build on."""
+"""The input checks in DuckDB SQL. ``SCREENED_STEPS`` holds the named steps that later modules build on."""
 
 _VALUES = """transaction_id, customer_id, transaction_date, transaction_type, transaction_amount,
     number_of_transactions, category_code, payment_code"""
@@ -6,14 +6,15 @@ _VALUES = """transaction_id, customer_id, transaction_date, transaction_type, tr
 
 def _date(column: str, pattern: str, layout: str) -> str:
     parsed = f"try_strptime({column}, '{layout}')::DATE"
-    return f"CASE WHEN regexp_full_match({column}, '{pattern}') AND year({parsed}) BETWEEN 1678 AND 2261 THEN {parsed} END"
+    in_range = f"year({parsed}) BETWEEN 1678 AND 2261"
+    return f"CASE WHEN regexp_full_match({column}, '{pattern}') AND {in_range} THEN {parsed} END"
 
 
 _DAY = _date("transaction_date", r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y")
 _OPENED = _date("credit_card_open_date", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d")
 _CLOSED = _date("credit_card_closed_date", r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d")
 
-JUDGED_STEPS = f"""
+SCREENED_STEPS = f"""
 delivered AS (
     SELECT *, {_DAY} AS day,
         transaction_amount IS NULL OR transaction_amount <= 0 AS bad_amount,
@@ -33,8 +34,8 @@ versions AS (
         min(delivery_date) AS first_delivery_date, max(delivery_date) AS last_delivery_date
     FROM checked GROUP BY ALL
 ),
-judged AS (SELECT *, count(*) OVER (PARTITION BY transaction_id) > 1 AS duplicate_id FROM versions),
-judged_customers AS (
+screened AS (SELECT *, count(*) OVER (PARTITION BY transaction_id) > 1 AS duplicate_id FROM versions),
+screened_customers AS (
     SELECT *, {_OPENED} AS opened, {_CLOSED} AS closed,
         count(customer_id) OVER (PARTITION BY customer_id) > 1 AS duplicate_id,
         credit_card_open_date IS NOT NULL AND opened IS NULL AS bad_open_date,
@@ -46,7 +47,7 @@ cardholders AS (
         opened AS credit_card_open_date, closed AS credit_card_closed_date,
         CASE WHEN isfinite(credit_card_limit) THEN credit_card_limit END AS credit_card_limit,
         CASE WHEN isfinite(credit_card_apr) THEN credit_card_apr END AS credit_card_apr
-    FROM judged_customers
+    FROM screened_customers
     WHERE customer_id IS NOT NULL AND NOT duplicate_id AND opened IS NOT NULL AND NOT bad_closed_date
 )"""
 
@@ -67,7 +68,7 @@ FROM card_transactions GROUP BY transaction_id HAVING count(*) > 1
 """
 
 VALIDATION_GATE = f"""
-WITH {JUDGED_STEPS}, bad_keys AS ({CHECK_PRIMARY_KEYS}),
+WITH {SCREENED_STEPS}, bad_keys AS ({CHECK_PRIMARY_KEYS}),
 failures (check_order, check_name, n) AS (
     SELECT 1, 'category_key', sum(row_count) FROM bad_keys WHERE table_name = 'category_codes'
     UNION ALL SELECT 2, 'payment_key', sum(row_count) FROM bad_keys WHERE table_name = 'payment_codes'
@@ -79,8 +80,8 @@ failures (check_order, check_name, n) AS (
     UNION ALL SELECT 8, 'bad_date', count(*) FROM checked WHERE bad_date
     UNION ALL SELECT 9, 'missing_count', count(*) FROM checked WHERE missing_count
     UNION ALL SELECT 10, 'bad_type', count(*) FROM checked WHERE bad_type
-    UNION ALL SELECT 11, 'bad_open_date', sum(copies) FROM judged_customers WHERE bad_open_date
-    UNION ALL SELECT 12, 'bad_closed_date', sum(copies) FROM judged_customers WHERE bad_closed_date
+    UNION ALL SELECT 11, 'bad_open_date', sum(copies) FROM screened_customers WHERE bad_open_date
+    UNION ALL SELECT 12, 'bad_closed_date', sum(copies) FROM screened_customers WHERE bad_closed_date
 )
 SELECT check_order::BIGINT AS check_order, check_name, coalesce(n, 0)::BIGINT AS failing_rows,
     failing_rows = 0 AS passed
@@ -88,7 +89,7 @@ FROM failures
 """
 
 QUARANTINE_TRANSACTIONS = f"""
-WITH {JUDGED_STEPS}
+WITH {SCREENED_STEPS}
 SELECT {_VALUES},
     concat_ws(',',
         if(duplicate_id, 'duplicate_id', NULL), if(bad_amount, 'bad_amount', NULL),
@@ -96,11 +97,11 @@ SELECT {_VALUES},
         if(bad_date, 'bad_date', NULL), if(missing_count, 'missing_count', NULL), if(bad_type, 'bad_type', NULL)
     ) AS reasons,
     copies
-FROM judged WHERE duplicate_id OR is_bad
+FROM screened WHERE duplicate_id OR is_bad
 """
 
 QUARANTINE_CUSTOMERS = f"""
-WITH {JUDGED_STEPS}
+WITH {SCREENED_STEPS}
 SELECT * EXCLUDE (copies, opened, closed, duplicate_id, bad_open_date, bad_closed_date),
     concat_ws(',',
         if(duplicate_id, 'duplicate_id', NULL), if(customer_id IS NULL, 'missing_id', NULL),
@@ -108,7 +109,7 @@ SELECT * EXCLUDE (copies, opened, closed, duplicate_id, bad_open_date, bad_close
         if(credit_card_open_date IS NULL, 'no_card', NULL)
     ) AS reasons,
     copies
-FROM judged_customers ANTI JOIN cardholders USING (customer_id)
+FROM screened_customers ANTI JOIN cardholders USING (customer_id)
 """
 
 CHECK_POSITIVE_AMOUNT = "SELECT * FROM card_transactions WHERE transaction_amount IS NULL OR transaction_amount <= 0"
@@ -143,7 +144,7 @@ SELECT transaction_type, count(*) AS row_count
 FROM card_transactions WHERE transaction_type NOT IN ('Sale', 'Return') GROUP BY ALL
 """
 
-CHECK_JOIN_CARDINALITY = f"WITH {JUDGED_STEPS}" + " UNION ALL ".join(
+CHECK_JOIN_CARDINALITY = f"WITH {SCREENED_STEPS}" + " UNION ALL ".join(
     f"""
     SELECT *, repeated_keys = 0 AS is_many_to_one FROM (
         SELECT '{name}' AS join_name,
@@ -167,7 +168,9 @@ INPUT_MISSINGNESS = " UNION ALL ".join(
         missing_count / nullif(row_count, 0) AS missing_share, figures[3] AS distinct_count
     FROM (
         SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
-        FROM (SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', NULL, COLUMNS(*)) FROM {table})
+        FROM (
+            SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', NULL, COLUMNS(*)) FROM {table}
+        )
     ) UNPIVOT (figures FOR column_name IN (COLUMNS(*)))
     """
     for table in ("card_transactions", "card_customers")

@@ -14,8 +14,9 @@ from walletlens.sources.report_files import ReportPaths
 
 def attach_segment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table with each customer's first segment-and-risk line, under the standard column names."""
-    columns = ["customer_id", "segment_name", "cluster_id", "share_of_wallet", "sow_delta", "target AS target_text", "score"]
-    return report_of(spark, data_dir).customers.selectExpr(*columns)
+    return report_of(spark, data_dir).customers.selectExpr(
+        "customer_id", "segment_name", "cluster_id", "share_of_wallet", "sow_delta", "target AS target_text", "score"
+    )
 
 
 def normalize_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The segment reports in DuckDB SQL. ``ATTACHED_STEPS`` holds the steps that the evaluation builds on."""
 
 ATTACHED_STEPS = r"""
-first_lines AS (SELECT * FROM affiliate_scores QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1),
+first_lines AS (FROM affiliate_scores QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY line_no) = 1),
 attached AS (
     SELECT customer_id, cluster_segment AS segment_name, cluster_id,
         CASE WHEN isfinite(sow) THEN sow END AS share_of_wallet,

@@ -74,6 +74,11 @@ def driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_model(spark, data_dir).importance()
 
 
+def driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way each feature pushes decline risk, from its low values to its high ones."""
+    return _final_model(spark, data_dir).effects()
+
+
 def segment_and_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the final customer table: every cardholder's segment, risk and three main risk drivers."""
     features = study_of(spark, data_dir).features
@@ -83,9 +88,17 @@ def segment_and_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outreach list: the riskiest tenth of scored customers, with segment, main risk driver and offer."""
+    return risk.retention_target_list(*_segments_and_scores(spark, data_dir), playbook_of(spark, data_dir))
+
+
+def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's mean risk, its expected decliners, and the focal-card spend that they stand for."""
+    return risk.segment_risk_summary(*_segments_and_scores(spark, data_dir))
+
+
+def _segments_and_scores(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     features = study_of(spark, data_dir).features
-    segmented, scores = in_parallel(spark, lambda: Segmentation(features).segmented, lambda: RiskModel(features).scores())
-    return risk.retention_target_list(segmented, scores, playbook_of(spark, data_dir))
+    return in_parallel(spark, lambda: Segmentation(features).segmented, lambda: RiskModel(features).scores())
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> HoldoutExperiment:

@@ -14,9 +14,13 @@ from pyspark.sql.types import StructType
 
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs a few hundred stages. These let equal stages share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A transaction takes about ten bytes of Parquet, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -42,3 +46,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Compute several one-row tables and put their columns into a single row."""
+    spark = summaries[0].sparkSession
+    values = [value for row in in_parallel(spark, *(summary.first for summary in summaries)) for value in row]
+    return small_table(spark, [values], StructType([field for summary in summaries for field in summary.schema]))

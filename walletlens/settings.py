@@ -55,6 +55,10 @@ class BoostingSettings:
     bins: int = 64
     trees_per_pass: int = 10
 
+    def __post_init__(self) -> None:
+        if not (1 <= self.depth <= 6 and 2 <= self.bins <= 255 and self.leaf_penalty > 0):
+            raise ValueError("Boosting needs a depth from 1 to 6, from 2 to 255 bins and a leaf penalty above 0.")
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -11,11 +11,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from walletlens.errors import InputError
 
-# Standard CSV (RFC 4180). Spark's own defaults escape with backslashes and trim values on writing.
+# Standard CSV (RFC 4180). Spark's own defaults escape with backslashes, trim values and drop NUL characters.
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

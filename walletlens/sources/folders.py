@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
     def children_holding(self, file_name: str) -> list[str]:
         """The sorted names of the subfolders that contain a file of this name."""
         if not self.exists():

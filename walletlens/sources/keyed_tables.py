@@ -48,8 +48,7 @@ class KeyedStore:
         parts = (read_table(self.spark, path, schema=table.schema) for path in paths)
         rows = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
         if only_keys is not None:
-            wanted = only_keys.selectExpr(*(f"{key} AS _wanted_{key}" for key in table.keys))
-            rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in table.keys)), "semi")
+            rows = _with_keys(rows, only_keys, table.keys)
         values = [name for name in table.schema.names if name not in table.keys]
         if len(paths) > 1:
             rows = rows.groupBy(*table.keys).agg(*(F.expr(f"min_by({name}, _age) AS {name}") for name in values))
@@ -73,3 +72,11 @@ class KeyedStore:
             if Folder(self.spark, f"{release}/{SNAPSHOT_MARKER}").exists():
                 break
         return live
+
+
+def _with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join. Where keys grow over time, their range also lets Parquet skip most old releases."""
+    lowest, highest = wanted.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+    in_range = rows.where(F.col(keys[0]).between(lowest, highest) | F.isnull(keys[0]))
+    distinct = wanted.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys)).distinct()
+    return in_range.join(distinct, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), "semi")

@@ -43,8 +43,11 @@ def read_risk_file(spark: SparkSession, path: str, file_format: str, labels: Col
 
 def _typed_columns(texts: DataFrame, labels: Collection[str]) -> list[str]:
     def narrowest_type(name: str) -> str:
-        fits = (f"WHEN count(try_cast({name} AS {kind})) = count({name}) THEN '{kind}'" for kind in ("bigint", "double"))
-        return f"CASE {' '.join(fits)} ELSE 'string' END"
+        return f"""
+            CASE count({name}) WHEN count(try_cast({name} AS bigint)) THEN 'bigint'
+                               WHEN count(try_cast({name} AS double)) THEN 'double'
+                               ELSE 'string' END
+        """
 
     tests = ["'string'" if name.lower() in labels else narrowest_type(quoted(name)) for name in texts.columns]
     kinds = zip(texts.columns, texts.selectExpr(*tests).first(), strict=True)

@@ -57,7 +57,8 @@ class TransactionStore:
         """Backfill a history as one load per calendar year of delivery."""
         years = transactions.selectExpr("trunc(delivery_date, 'year')").distinct().collect()
         for [first_day] in sorted(years):
-            self.merge(transactions.where(F.col("delivery_date").between(first_day, first_day.replace(month=12, day=31))))
+            last_day = first_day.replace(month=12, day=31)
+            self.merge(transactions.where(F.col("delivery_date").between(first_day, last_day)))
 
     def clean(self) -> DataFrame:
         undisputed = self._store.read(_IDS).where("NOT is_disputed")
@@ -69,9 +70,15 @@ class TransactionStore:
 
     def _merged_ids(self, load: DataFrame) -> DataFrame:
         """The load is reduced to a row per id before it meets the store, so no id can skew the join."""
-        summary = cleaning.version_range(_VALUES) | {"earliest": "min(delivery_date)", "latest": "max(delivery_date)"}
+        least, greatest = cleaning.version_range(_VALUES)
+        summary = {
+            "least_version": least,
+            "greatest_version": greatest,
+            "earliest": "min(delivery_date)",
+            "latest": "max(delivery_date)",
+        }
         incoming = load.groupBy(F.col(_ID).alias("incoming_id")).agg(*as_columns(summary))
-        known = self._store.read(_IDS, only_keys=load.select(_ID).distinct())
+        known = self._store.read(_IDS, only_keys=load)
         known = known.selectExpr(_ID, f"struct({', '.join(_VALUES)}) AS stored", *_DELIVERED, "is_disputed")
 
         kept = "coalesce(stored, least_version)"
@@ -91,4 +98,5 @@ class TransactionStore:
         flagged = join_dimension(load, disputed.select(_ID, "is_disputed"), _ID, "left", nulls_match=True)
         columns = [*TRANSACTION_VALUES, "is_disputed"]
         rows = cleaning.inspect_transactions(flagged.select(columns).union(disputed.select(columns)), self._lookups)
-        return cleaning.set_aside(rows, TRANSACTION_VALUES, cleaning.TRANSACTION_RULES).drop("copies")
+        reasons = cleaning.reasons({"duplicate_id": "is_disputed", **cleaning.TRANSACTION_RULES})
+        return rows.selectExpr(*TRANSACTION_VALUES, f"{reasons} AS reasons").where("reasons != ''").distinct()

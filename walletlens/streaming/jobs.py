@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from walletlens.operators.cleaning import typed_transactions
 from walletlens.plans.study import WalletStudy
 from walletlens.sources.files import READ_OPTIONS, read_table
+from walletlens.sources.folders import Folder
 from walletlens.sources.keyed_tables import KeyedStore, KeyedTable
 from walletlens.sources.schemas import TRANSACTION_VALUES, TRANSACTIONS
 from walletlens.streaming import live_tables
@@ -36,11 +37,12 @@ LIVE_TABLES = ["clean_transactions", *UPSERTED_TABLES]
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 1000) -> DataFrame:
     """The transaction files at ``path``, a folder or one file, as a stream under the declared schema."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # Spark streams a single file only when it is named by a pattern.
-    pattern = f"{parent}{slash}{{{name}}}"
+    if Folder(spark, path).is_file():
+        # Spark streams a single file only when it is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     options = {**READ_OPTIONS[file_format], "maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-    return spark.readStream.load(pattern, format=file_format, schema=TRANSACTIONS, **options)
+    return spark.readStream.load(path, format=file_format, schema=TRANSACTIONS, **options)
 
 
 class StreamJob(ABC):

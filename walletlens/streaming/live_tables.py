@@ -36,22 +36,22 @@ def without_resends(feed: DataFrame) -> DataFrame:
 
 def screened_transactions(feed: DataFrame, study: WalletStudy) -> DataFrame:
     """Each distinct row with its parsed date, its ``reasons`` for rejection and its ``outcome``."""
-    verdict = {
+    findings = {
         "reasons": cleaning.reasons(cleaning.TRANSACTION_RULES),
         "outcome": "if(is_valid, 'clean', 'quarantined')",
     }
     inspected = cleaning.inspect_transactions(without_resends(feed), study.lookups)
-    return inspected.selectExpr(*TRANSACTION_VALUES, "parsed_date", *aliased(verdict))
+    return inspected.selectExpr(*TRANSACTION_VALUES, "parsed_date", *aliased(findings))
 
 
 def duplicate_ids(feed: DataFrame) -> DataFrame:
     """The ids seen more than once, when they were first and last delivered, and whether their rows differ."""
-    versions = cleaning.version_range(TRANSACTION_VALUES[1:])
+    least, greatest = cleaning.version_range(TRANSACTION_VALUES[1:])
     figures = {
         "row_count": "count(*)",
         "first_delivery_date": "min(delivery_date)",
         "last_delivery_date": "max(delivery_date)",
-        "is_conflict": f"{versions['least_version']} != {versions['greatest_version']}",
+        "is_conflict": f"{least} != {greatest}",
     }
     return feed.groupBy("transaction_id").agg(*as_columns(figures)).where("row_count > 1")
 
