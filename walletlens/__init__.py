@@ -4,7 +4,30 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+from walletlens.plans.analytics import run_analytics
+from walletlens.plans.decline import HoldoutExperiment, RiskModel
+from walletlens.plans.report import Report, run_report
+from walletlens.plans.segmentation import Segmentation
+from walletlens.plans.study import WalletStudy
+from walletlens.settings import Settings
+from walletlens.sources.inputs import InputPaths, read_inputs
+from walletlens.sources.releases import current_release
+from walletlens.sources.report_files import ReportPaths
+
+__all__ = [
+    "HoldoutExperiment",
+    "InputPaths",
+    "Report",
+    "ReportPaths",
+    "RiskModel",
+    "Segmentation",
+    "Settings",
+    "WalletStudy",
+    "current_release",
+    "read_inputs",
+    "run_analytics",
+    "run_report",
+]
 
 # The few functions that run inside Python tasks travel with them, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

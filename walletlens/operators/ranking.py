@@ -14,7 +14,7 @@ from walletlens.session import shuffle_partitions
 from walletlens.sources.scratch import checkpoint
 
 ROWS_PER_RANGE_SETTING = "spark.walletlens.minRowsPerRange"
-DEFAULT_ROWS_PER_RANGE = 50_000
+DEFAULT_ROWS_PER_RANGE = 2_000
 
 _RANGES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_RANGE = 32
