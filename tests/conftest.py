@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return deliveries.write_tables(tmp_path_factory.mktemp("awkward"), **deliveries.awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def single_customer_dir(tmp_path_factory) -> str:
+    return deliveries.write_tables(tmp_path_factory.mktemp("single"), **deliveries.single_customer_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return deliveries.write_tables(tmp_path_factory.mktemp("empty"))

@@ -102,6 +102,18 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def single_customer_tables() -> dict[str, list]:
+    """One customer, who spans all accepted years and whose spend in cents does not fit 64 bits."""
+    largest = Decimal("9999999999999999.99")
+    splurge = [transaction(number, transaction_amount=largest) for number in range(12)]
+    return {
+        "card_transactions": [transaction(-1, day="1-1-1678"), transaction(-2, day="31-12-2261"), *splurge],
+        "card_customers": [customer(1, "1678-1-1", age=None, gender=None)],
+        "affiliate_base": [{"customer_id": 1, "sow": 0.5, "is_target": "yes", "age": 30}],
+        "affiliate_scores": [(1, 1, 0, "Only", 0.3)],
+    }
+
+
 def awkward_tables(seed: int) -> dict[str, list]:
     """Small tables that are dense with nulls, copies, conflicts, ties, hot keys and malformed text."""
     chance = random.Random(seed)

@@ -92,7 +92,7 @@ class Report:
 
         A table whose precondition fails, such as a curve without both classes, is written empty.
         """
-        self.customers = stage(self.customers)
+        self._base = self.customers = stage(self.customers)
         steps, ranking, projected, boxes, heatmap = in_parallel(
             self.spark,
             lambda: Thresholds(self.scored),
