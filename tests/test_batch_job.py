@@ -100,6 +100,13 @@ def test_the_audit_agrees_with_the_written_tables(release):
     assert set(read_csv(release / "segment_strategy").strategy_objective) == {"Activation", "Review"}
 
 
+def test_summary_tables_are_single_files_in_reading_order(release):
+    for name in ("k_selection", "logistic_coefficients", "calibration_table", "segment_strategy"):
+        assert len(list((release / name).glob("*.csv"))) == 1
+    assert read_csv(release / "calibration_table").score_bin.is_monotonic_increasing
+    assert read_csv(release / "segment_strategy").customer_count.is_monotonic_decreasing
+
+
 def test_the_report_job_reads_what_the_batch_job_wrote(spark, release, tmp_path):
     audit = read_csv(release / "run_audit").iloc[0]
     counts = dict(report_on_analytics(spark, str(release.parent), str(tmp_path)).collect())

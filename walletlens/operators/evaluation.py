@@ -119,7 +119,7 @@ class Thresholds:
             "observed_decline_rate": "sum(positives) / sum(positives + negatives)",
         }
         bins = as_columns({"score_bin": decile_of_rank(first_rank, self._customers)})
-        return self._steps.groupBy(*bins).agg(*as_columns(figures))
+        return self._steps.groupBy(*bins).agg(*as_columns(figures)).orderBy("score_bin")
 
     def _from_origin(self, steps: DataFrame) -> DataFrame:
         points = steps.selectExpr("score AS threshold", "false_positives", "true_positives")
@@ -161,7 +161,8 @@ class Ranking:
             "lift": f"max({gains} / {population})",
             "lift_at_cutoff": f"max({gains}) / max({population})",
         }
-        return self._ranked.where(f"{self._positives}L > 0").groupBy("decile").agg(*as_columns(figures))
+        with_positives = self._ranked.where(f"{self._positives}L > 0")
+        return with_positives.groupBy("decile").agg(*as_columns(figures)).orderBy("decile")
 
 
 def top_tenth(customers: int) -> int:

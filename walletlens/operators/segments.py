@@ -110,8 +110,11 @@ def _largest(labels: Mapping[str, str]) -> str:
 
 def segment_profiles(segmented: DataFrame, by: str = "cluster_segment") -> DataFrame:
     """Size, value, share of wallet, decline and membership of each group, largest first."""
-    profiles = segmented.groupBy(by).agg(*as_columns(PROFILE_MEASURES))
-    return profiles.orderBy(["customer_count", by], ascending=[False, True])
+    return largest_first(segmented.groupBy(by).agg(*as_columns(PROFILE_MEASURES)), by)
+
+
+def largest_first(profiles: DataFrame, name: str = "cluster_segment") -> DataFrame:
+    return profiles.orderBy(["customer_count", name], ascending=[False, True])
 
 
 def segment_strategy(profiles: DataFrame, playbook: DataFrame) -> DataFrame:

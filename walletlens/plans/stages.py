@@ -40,7 +40,6 @@ def write_prepared(study: WalletStudy, release: Release) -> Tables:
 
     def write_kept() -> Tables:
         prepared = prepare_transactions(study.ledger, study.period)
-        require_unique(prepared, ["transaction_id"], "the enriched transactions")
         return release.write_all({"cleaned_transactions": prepared, "eligible_transactions": prepared.where(ELIGIBLE)})
 
     def write_rejected() -> Tables:
@@ -48,7 +47,11 @@ def write_prepared(study: WalletStudy, release: Release) -> Tables:
         customers = cleaning.quarantine_customers(inputs.customers)
         return release.write_all({"quarantined_transactions": transactions, "quarantined_customers": customers})
 
-    kept, rejected = in_parallel(study.spark, write_kept, write_rejected)
+    def check_grain() -> None:
+        """The lookups check their own codes, so with unique cardholders enrichment multiplies no row."""
+        require_unique(study.cardholders, ["customer_id"], "the cardholders")
+
+    kept, rejected, _ = in_parallel(study.spark, write_kept, write_rejected, check_grain)
     return kept | rejected | release.write_all({"preparation_audit": _preparation_audit(study, rejected)})
 
 
@@ -98,7 +101,8 @@ def write_segments(segmentation: Segmentation, release: Release) -> Tables:
 
 
 def write_strategy(profiles: DataFrame, playbook: DataFrame, release: Release) -> Tables:
-    return release.write_all({"segment_strategy": segments.segment_strategy(profiles, playbook)})
+    strategy = segments.largest_first(segments.segment_strategy(profiles, playbook))
+    return release.write_all({"segment_strategy": strategy})
 
 
 def write_model_quality(experiment: HoldoutExperiment, release: Release) -> Tables:

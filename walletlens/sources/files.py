@@ -35,7 +35,9 @@ WRITE_OPTIONS = {
 
 def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a table into a folder that does not exist yet. CSV has a header and null as an empty field."""
-    table.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
+    # A table built from a few collected figures would otherwise become one file per row.
+    rows = table.coalesce(1) if table.isLocal() else table
+    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
 
 
 def read_table(

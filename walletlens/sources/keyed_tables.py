@@ -49,9 +49,9 @@ class KeyedStore:
         rows = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
         if only_keys is not None:
             rows = _with_keys(rows, only_keys, table.keys)
-        values = [name for name in table.schema.names if name not in table.keys]
         if len(paths) > 1:
-            rows = rows.groupBy(*table.keys).agg(*(F.expr(f"min_by({name}, _age) AS {name}") for name in values))
+            values = F.struct([name for name in table.schema.names if name not in table.keys])
+            rows = rows.groupBy(*table.keys).agg(F.min_by(values, "_age").alias("row")).select(*table.keys, "row.*")
         return rows.select(table.schema.names)
 
     @contextmanager

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +26,7 @@ STATE_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING_STREAM = threading.Lock()
 
 # The live tables that are kept by upserts: how each is computed, and its key.
 UPSERTED_TABLES = {
@@ -45,6 +48,20 @@ def read_feed(spark: SparkSession, path: str, file_format: str = "parquet", file
     return spark.readStream.load(path, format=file_format, schema=TRANSACTIONS, **options)
 
 
+@contextmanager
+def _state_config(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STATE_CONFIG`` where the session has no setting, just long enough for a stream to copy it."""
+    with _STARTING_STREAM:
+        unset = [name for name in STATE_CONFIG if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_CONFIG[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 class StreamJob(ABC):
     """A stream with a folder for its checkpoint and results. Starting it there again resumes it."""
 
@@ -55,15 +72,8 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, as in '5 minutes'."""
         writer = self._sink(self.rows.writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        # A stream copies the session's settings as it starts, so the session itself is left as it was.
-        unset = [name for name in STATE_CONFIG if self.spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                self.spark.conf.set(name, STATE_CONFIG[name])
+        with _state_config(self.spark):
             return writer.start()
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> None:
         self.start().awaitTermination()
