@@ -139,6 +139,7 @@ def test_a_strict_run_stops_before_it_writes(spark, delivery, tmp_path, capsys):
     ("command", "shown"),
     [
         ("validate --input {input}", "bad_closed_date"),
+        ("query quality.check_orphan_codes --input {input} --output {output}", "orphan_code"),
         ("merge --input {input} --output {output}", "withdraw"),
         ("stream delivery_quality --input {input} --output {output}", "count"),
         (
@@ -150,3 +151,9 @@ def test_a_strict_run_stops_before_it_writes(spark, delivery, tmp_path, capsys):
 def test_the_other_commands_run(spark, delivery, tmp_path, capsys, command, shown):
     assert main([word.format(input=delivery, output=tmp_path) for word in command.split()]) == 0
     assert shown in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["shares", "shares.nothing", "nothing.lifetime_sow"])
+def test_an_unknown_query_is_refused(spark, tmp_path, capsys, name):
+    assert main(["query", name, "--output", str(tmp_path)]) == 1
+    assert f"There is no query {name}." in capsys.readouterr().err

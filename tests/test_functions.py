@@ -26,6 +26,7 @@ def test_dates_are_real_days_within_the_accepted_years(spark):
             return None
 
     parts = [(y, m, d) for y in (1, 1677, 1678, 1900, 2000, 2024, 2261, 2262) for m in range(14) for d in range(33)]
+    parts += [(year, 1, 1) for year in range(10_000)]
     expected = [real_day(*part) for part in parts]
     for width in ("", "02"):
         day_first = [f"{d:{width}}-{m:{width}}-{y:04}" for y, m, d in parts]

@@ -116,6 +116,15 @@ def test_another_programme_is_a_matter_of_settings(study):
     assert [(row.fiscal_year, row.sow_quarter) for row in quarters] == [(2025, s) for s in (0.2, None, None, 0.8)]
 
 
+def test_spend_can_be_summed_at_any_grain(study):
+    first_customer = study.ledger.where("customer_id = 1")
+    assert shares.summarize_spend(first_customer, []).collect() == [(4, 200, 100, 0.5)]
+    assert sorted(shares.summarize_spend(first_customer, ["payment_method", "category"]).collect()) == [
+        ("ABC Bank Credit Card", "Grocery", 2, 100, 100, 1),
+        ("Cash/UPI", "Grocery", 2, 100, 0, 0),
+    ]
+
+
 def test_flags_can_be_added_to_any_spend_table(spark):
     spend = spark.sql("VALUES (1, 4), (5, 4), (-1, 4), (-1, 0) AS spend (card, everything)")
     assert [tuple(row)[2:] for row in shares.share_with_flags(spend, "card", "everything").collect()] == [

@@ -93,6 +93,22 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
     assert [counts[name] for name in ("roc_curve", "pr_curve", "lift_gains", "distinguishing_features")] == [0, 0, 1, 4]
 
 
+def test_a_risk_file_overrides_the_base_table_unless_it_lacks_the_key(spark):
+    base = spark.sql("""
+        VALUES (1L, 'Old', 0, 0.5, true, 0.1, 1, 5), (2L, 'Old', 0, 0.5, false, 0.2, 3, 5)
+        AS base (customer_id, cluster_segment, cluster_id, sow, target, decline_risk_score, `Visits p.a.`, `a``b`)
+    """)
+    risk = spark.sql("""
+        VALUES (2, 1L, 8, 0.8), (1, 1L, 7, NULL) AS risk (line_no, customer_id, cluster_id, decline_risk_score)
+    """)
+    report = Report(base, risk)
+    attached = report.customers.select("customer_id", "cluster_id", "score")
+    assert sorted(attached.collect()) == [(1, 7, None), (2, None, None)]
+    assert sorted(report.cluster_matrix().collect()) == [(7, "Visits p.a.", -1), (7, "a`b", 0)]
+    assert sorted(report.projected.select("pca_dim1", "pca_dim2").collect()) == [(-1, 0), (1, 0)]
+    assert Report(base, risk.drop("customer_id")).scored.collect() == [(1, 0.1, True), (2, 0.2, False)]
+
+
 @pytest.mark.parametrize("missing", report_inputs.REQUIRED_COLUMNS)
 def test_a_missing_standard_column_stops_the_report(spark, missing):
     base = spark.range(1).selectExpr(*(f"id AS {name}" for name in report_inputs.REQUIRED_COLUMNS))

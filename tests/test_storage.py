@@ -42,6 +42,14 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert read_delivered(spark, str(path), "csv", schemas.PAYMENTS).collect() == [(4, "Cash, coins"), (5, None)]
 
 
+def test_a_csv_file_without_line_breaks_in_values_is_split(spark, tmp_path, session_config):
+    rows = [(code, f"Method, no. {code}") for code in range(500)]
+    (tmp_path / "codes.csv").write_text("payment_code,payment_method\n" + "".join(f'{c},"{m}"\n' for c, m in rows))
+    session_config({"spark.sql.files.maxPartitionBytes": "2000"})
+    table = read_delivered(spark, str(tmp_path), "csv", schemas.PAYMENTS, line_breaks=False)
+    assert table.rdd.getNumPartitions() > 1 and sorted(table.collect()) == rows
+
+
 def test_a_missing_file_or_column_stops_the_read(spark, tmp_path, awkward_dir):
     with pytest.raises(InputError, match="No csv table"):
         read_inputs(spark, InputPaths.in_folder(str(tmp_path), "csv"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.errors import WalletLensError
+from walletlens.errors import InputError, WalletLensError
 from walletlens.operators import validation
 from walletlens.plans.analytics import run_analytics
 from walletlens.plans.report import run_report
@@ -17,6 +18,7 @@ from walletlens.plans.study import WalletStudy
 from walletlens.session import start_session
 from walletlens.settings import DEFAULTS, Settings
 from walletlens.sources.inputs import InputPaths, read_inputs
+from walletlens.sources.releases import publishing
 from walletlens.sources.report_files import ReportPaths
 from walletlens.streaming.deliveries import TransactionStore
 from walletlens.streaming.jobs import LIVE_TABLES, read_feed, stream_job
@@ -69,9 +71,22 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store.merge(study.inputs.transactions).groupBy("change").count()
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    topic, _, name = options.name.partition(".")
+    try:
+        query = pkgutil.resolve_name(f"walletlens.queries.{topic}:{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not callable(query):
+        raise InputError(f"There is no query {options.name}.")
+    with publishing(spark, options.output, options.output_format) as release:
+        return release.write(name, query(spark, options.input))
+
+
 def _input_paths(options: argparse.Namespace) -> InputPaths:
     elsewhere = {name: getattr(options, name) for name in _INPUTS if getattr(options, name)}
-    return replace(InputPaths.in_folder(options.input, options.input_format), **elsewhere)
+    usual = InputPaths.in_folder(options.input, options.input_format)
+    return replace(usual, line_breaks=not options.no_line_breaks, **elsewhere)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -89,6 +104,7 @@ def _commands() -> argparse.ArgumentParser:
     delivery.add_argument("--input", default=".", help="folder with the input tables under their usual names")
     for name in _INPUTS:
         delivery.add_argument(f"--{name}", help=f"path of the {name}, if not in the input folder")
+    delivery.add_argument("--no-line-breaks", action="store_true", help="split CSV files; no value spans lines")
     delivery.add_argument("--focal-method", default=DEFAULTS.focal_method, help="the payment method being measured")
     delivery.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=DEFAULTS.fiscal_start_month)
 
@@ -96,24 +112,27 @@ def _commands() -> argparse.ArgumentParser:
     commands = program.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=[reading, *shared])
+        added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.set_defaults(run=run)
         return added
 
-    validate = command("validate", _validate, "run the twelve input checks", delivery)
-    analyze = command("analyze", _analyze, "publish shares, features, segments and risk", delivery, writing)
-    report = command("report", _report, "publish the tables behind the executive charts", writing)
-    stream = command("stream", _stream, "keep a table current as transaction files arrive", delivery, writing)
-    command("merge", _merge, "merge one load into the stored clean transactions", delivery, writing)
+    validate = command("validate", _validate, "run the twelve input checks", reading, delivery)
+    analyze = command("analyze", _analyze, "publish shares, features, segments and risk", reading, delivery, writing)
+    report = command("report", _report, "publish the tables behind the executive charts", reading, writing)
+    stream = command("stream", _stream, "keep a table current as transaction files arrive", reading, delivery, writing)
+    command("merge", _merge, "merge one load into the stored clean transactions", reading, delivery, writing)
+    query = command("query", _query, "publish the result of one ready-made query", writing)
 
     for checking in (validate, analyze):
         checking.add_argument("--strict", action="store_true", help="stop at the first failed input check")
-    for publishing in (analyze, report):
-        publishing.add_argument("--output-format", choices=_FORMATS, default="csv")
+    for releasing in (analyze, report, query):
+        releasing.add_argument("--output-format", choices=_FORMATS, default="csv")
     analyze.add_argument("--playbook", help="marketing's story, offer and objective per segment name")
     report.add_argument("--base", required=True, help="table with one row per customer")
     report.add_argument("--risk", help="table with each customer's segment, cluster and risk score")
     report.add_argument("--cluster-matrix", help="cluster-by-feature matrix to use for the heatmap")
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    query.add_argument("name", help="module and function in walletlens.queries, such as shares.lifetime_sow")
+    query.add_argument("--input", default=".", help="folder with the Parquet tables under their usual names")
     return program

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-# The whole years that nanosecond timestamps can hold, so every accepted date also loads into pandas.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
+# 1678 to 2261: the whole years that nanosecond timestamps can hold, so every date also loads into pandas.
+_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 
 
 def date_literal(day: date | None) -> str:
@@ -17,17 +17,17 @@ def parse_day_first(text: str) -> str:
     day = f"substring_index({text}, '-', 1)"
     month = f"substring_index(substring_index({text}, '-', 2), '-', -1)"
     year = f"substring_index({text}, '-', -1)"
-    return _parse(text, "[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}", year, f"concat_ws('-', {year}, {month}, {day})")
+    return _parse(text, rf"\d\d?-\d\d?-{_YEAR}", f"concat_ws('-', {year}, {month}, {day})")
 
 
 def parse_year_first(text: str) -> str:
     """A date written as 2025-3-7 or 2025-03-07; null for any other text and for impossible days."""
-    return _parse(text, "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", f"substring({text}, 1, 4)", text)
+    return _parse(text, rf"{_YEAR}-\d\d?-\d\d?", text)
 
 
-def _parse(text: str, layout: str, year: str, iso_text: str) -> str:
-    well_formed = rf"{text} RLIKE r'\A{layout}\z' AND {year} >= '{FIRST_YEAR}' AND {year} <= '{LAST_YEAR}'"
-    return f"if({well_formed}, try_cast({iso_text} AS date), NULL)"
+def _parse(text: str, layout: str, iso_text: str) -> str:
+    """The pattern decides what is well formed, as the cast alone accepts more; the cast knows the calendar."""
+    return rf"if({text} RLIKE r'\A{layout}\z', try_cast({iso_text} AS date), NULL)"
 
 
 def fiscal_month(day: str, start_month: int) -> str:

@@ -10,14 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from walletlens.session import shuffle_partitions
-
 # Named arrays that are added element by element.
 Sums = dict[Hashable, np.ndarray]
 
 # The most partial sums that one task adds up on average, or that are collected.
 FAN_IN = 32
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 1_000_000
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -32,10 +30,13 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
 
 
 def spread(customers: DataFrame, rows: int) -> DataFrame:
-    """Share customers evenly among the cores, for work that costs much more than their bytes suggest."""
-    spark = customers.sparkSession
-    slots = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return customers.repartition(min(slots, rows // _MIN_ROWS_PER_TASK + 1), "customer_id")
+    """Share customers evenly among the cores, for work that costs much more than their bytes suggest.
+
+    Each task also returns sums of a fixed size, so there are more tasks than cores only where they would grow long.
+    """
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, rows // _MIN_ROWS_PER_TASK + 1), math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return customers.repartition(tasks, "customer_id")
 
 
 def sum_batches(table: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:

@@ -26,6 +26,16 @@ TRANSACTION_RULES = {
     "bad_type": "coalesce(transaction_type NOT IN ('Sale', 'Return'), false)",
 }
 
+# What a valid row's typed values do not tell, as bits: its type, its date's padding and its optional nulls.
+_ROW_TRAITS = (
+    "transaction_type = 'Sale'",
+    "transaction_type = 'Return'",
+    "startswith(transaction_date, '0')",
+    "contains(transaction_date, '-0')",
+    "customer_id IS NULL",
+    "number_of_transactions IS NULL",
+)
+
 _OPEN_DATE = parse_year_first("credit_card_open_date")
 _CLOSED_DATE = parse_year_first("credit_card_closed_date")
 CARD_DATE_RULES = {
@@ -82,24 +92,16 @@ def clean_transactions(transactions: DataFrame, lookups: Lookups, settings: Sett
     value's minimum equals its maximum. That makes this one hash aggregation: it is combined before
     the shuffle, so an id or a resend that fills much of the feed leaves each task as a single row.
     """
-    # What the typed values do not tell: how the date was padded, and which optional values are null.
-    spelling = """
-        1000 * length(transaction_date) + 100 * instr(transaction_date, '-')
-        + 10 * int(customer_id IS NULL) + int(number_of_transactions IS NULL)
-    """
     codes = ["category_code", "payment_code"]
     typed = ["customer_id", "parsed_date", "transaction_amount", "number_of_transactions", *codes]
+    traits = " | ".join(f"if({trait}, {1 << bit}, 0)" for bit, trait in enumerate(_ROW_TRAITS))
     packed = inspect_transactions(transactions, lookups).selectExpr(
-        "transaction_id",
-        *typed,
-        "CASE transaction_type WHEN 'Sale' THEN 1 WHEN 'Return' THEN 2 ELSE 0 END AS type_code",
-        f"if(is_valid, {spelling}, -1) AS spelling",
+        "transaction_id", *typed, f"if(is_valid, {traits}, -1) AS traits"
     )
-    values = [*typed, "type_code", "spelling"]
-    all_copies = " AND ".join(f"min({name}) <=> max({name})" for name in values)
+    all_copies = " AND ".join(f"min({name}) <=> max({name})" for name in [*typed, "traits"])
     per_id = {name: f"min({name})" for name in typed} | {
-        "transaction_type": "CASE min(type_code) WHEN 1 THEN 'Sale' WHEN 2 THEN 'Return' END",
-        "is_clean": f"if(min(spelling) < 0, false, {all_copies})",
+        "transaction_type": "CASE min(traits) & 3 WHEN 1 THEN 'Sale' WHEN 2 THEN 'Return' END",
+        "is_clean": f"if(min(traits) < 0, false, {all_copies})",
     }
     return typed_transactions(packed.groupBy("transaction_id").agg(*as_columns(per_id)).where("is_clean"), settings)
 

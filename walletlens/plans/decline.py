@@ -1,4 +1,7 @@
-"""The decline models: a holdout experiment that measures them, and the final model that scores everyone."""
+"""The decline models: a holdout experiment that measures them, and the final model that scores everyone.
+
+Both read the feature table several times, so give them a stored one, such as ``WalletStudy.features``.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""From the feature table to named customer segments."""
+"""From a stored feature table, such as ``WalletStudy.features``, to named customer segments."""
 
 from __future__ import annotations
 

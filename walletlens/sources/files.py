@@ -20,7 +20,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Values may hold line breaks, so each CSV file is read by one task: deliver large tables as many files.
+# Where values may hold line breaks, a CSV file cannot be split and is read by one task.
 READ_OPTIONS = {
     "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
     "json": {"mode": "FAILFAST"},
@@ -41,11 +41,11 @@ def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> No
 
 
 def read_table(
-    spark: SparkSession, path: str | list[str], file_format: str = "parquet", schema: StructType | None = None
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None, **options: object
 ) -> DataFrame:
     """Open a file or folder. Without a schema, Parquet brings its own and all CSV columns are text."""
     try:
-        return spark.read.load(path, format=file_format, schema=schema, **READ_OPTIONS[file_format])
+        return spark.read.load(path, format=file_format, schema=schema, **READ_OPTIONS[file_format] | options)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise InputError(f"No {file_format} table at {path}.") from error
@@ -53,12 +53,17 @@ def read_table(
 
 
 def read_delivered(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Read a table that someone else wrote under a declared schema, and stop if a column is missing.
 
     Columns are found by name, in any order and case. Extra ones are ignored, and missing ``optional``
-    ones are null.
+    ones are null. CSV files known to have no ``line_breaks`` within values are split over many tasks.
     """
     delivered = read_table(spark, path, file_format)
     header = [name.lower() for name in delivered.columns]
@@ -67,7 +72,7 @@ def read_delivered(
         raise InputError(f"{path} lacks the required columns: {', '.join(missing)}.")
     if file_format == "csv":
         in_file_order = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-        delivered = read_table(spark, path, file_format, StructType(in_file_order))
+        delivered = read_table(spark, path, file_format, StructType(in_file_order), multiLine=line_breaks)
     return delivered.select(
         [(F.col(f.name) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from walletlens.session import in_parallel, small_table
 from walletlens.sources import schemas
@@ -14,7 +16,10 @@ from walletlens.sources.files import read_delivered, read_table, write_table
 
 @dataclass(frozen=True)
 class InputPaths:
-    """Where the inputs lie. Each path is a file or a folder of files, all Parquet or all CSV."""
+    """Where the inputs lie. Each path is a file or a folder of files, all Parquet or all CSV.
+
+    Turn ``line_breaks`` off if no CSV value spans lines, so that a large file is read by many tasks.
+    """
 
     transactions: str
     customers: str
@@ -22,6 +27,7 @@ class InputPaths:
     payments: str
     playbook: str | None = None
     file_format: str = "parquet"
+    line_breaks: bool = True
 
     @classmethod
     def in_folder(cls, folder: str, file_format: str = "parquet") -> InputPaths:
@@ -47,8 +53,9 @@ class Inputs:
 def read_inputs(spark: SparkSession, paths: InputPaths) -> Inputs:
     """Read a delivery, and stop if a file or a required column is missing."""
 
-    def reading(path, schema):
-        return partial(read_delivered, spark, path, paths.file_format, schema, optional=["delivery_date"])
+    def reading(path: str, schema: StructType) -> Callable[[], DataFrame]:
+        options = {"optional": ["delivery_date"], "line_breaks": paths.line_breaks}
+        return partial(read_delivered, spark, path, paths.file_format, schema, **options)
 
     return Inputs(
         *in_parallel(
