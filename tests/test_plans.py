@@ -56,5 +56,5 @@ def test_evaluation_reads_only_the_columns_it_needs(spark, small_dir, plan_of):
 
 def test_customers_are_ranked_within_ranges(spark, medium_dir, plan_of):
     plan = plan_of(Ranking(report_of(spark, medium_dir).scored).score_deciles())
-    over_customers = [window for window in re.findall(r"windowspecdefinition\(([^(]*)", plan) if "_order" in window]
+    over_customers = [window for window in re.findall(r"windowspecdefinition\(([^(]*)", plan) if "_key0" in window]
     assert over_customers and all(window.startswith("_range") for window in over_customers)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from walletlens.functions.sql import aliased, as_columns, text_literal
 from walletlens.session import shuffle_partitions
-from walletlens.sources.scratch import checkpoint
+from walletlens.sources.scratch import stage
 
 ROWS_PER_RANGE_SETTING = "spark.walletlens.minRowsPerRange"
 DEFAULT_ROWS_PER_RANGE = 2_000
@@ -38,21 +38,23 @@ def running_totals(
 
     The rows are cut into ranges of the whole sort key, so a run of tied scores or a large partition
     spreads over many tasks. Each range is summed on its own and shifted by the total of the earlier
-    ones. For each column in ``following``, ``next_<column>`` holds its value in the next row.
+    ones. For each non-null column in ``following``, ``next_<column>`` holds its value in the next row.
     """
-    fields = ", ".join(f"'f{position}', {part}" for position, part in enumerate([*partition_by, *order]))
-    keyed = checkpoint(table).selectExpr("*", f"named_struct({fields}) AS _order")
+    sort_keys = {f"_key{position}": key for position, key in enumerate(order)}
+    keyed = stage(table).selectExpr("*", *aliased(sort_keys))
     summed = {name: f"coalesce(sum({value}), 0)" for name, value in sums.items()}
     totals = keyed.selectExpr("count(*) AS _rows", *aliased(summed)).first()
 
     ranges = _range_count(table, totals["_rows"])
     scope = [*partition_by, "_range"] if ranges > 1 else partition_by
-    columns = {name: f"sum({value}) {_over(scope, '_order', 'CURRENT ROW')}" for name, value in sums.items()}
-    columns |= {f"next_{name}": f"lead({name}) {_over(scope, '_order')}" for name in following}
+    columns = {name: f"sum({value}) {_over(scope, sort_keys, 'CURRENT ROW')}" for name, value in sums.items()}
+    columns |= {f"next_{name}": f"lead({name}) {_over(scope, sort_keys)}" for name in following}
     if ranges > 1:
-        keyed = keyed.selectExpr("*", f"{_range_number(keyed, totals['_rows'], ranges)} AS _range")
-        keyed = _with_neighbouring_ranges(keyed, partition_by, summed, following)
-        columns |= {name: f"{columns[name]} + _before_{name}" for name in sums}
+        whole_key = f"struct({', '.join([*partition_by, *sort_keys])})"
+        firsts = {name: f"min_by({name}, {whole_key})" for name in following}
+        keyed = _with_range(keyed, whole_key, totals["_rows"], ranges)
+        keyed = _with_neighbouring_ranges(keyed, partition_by, summed, firsts)
+        columns |= {name: f"{columns[name]} + coalesce(_before_{name}, 0)" for name in sums}
         columns |= {f"next_{name}": f"coalesce({columns[f'next_{name}']}, _after_{name})" for name in following}
     return RunningTotals(keyed.selectExpr(*table.columns, *aliased(columns)), totals)
 
@@ -68,33 +70,44 @@ def _range_count(table: DataFrame, rows: int) -> int:
     return min(math.ceil(rows / smallest), _RANGES_PER_PARTITION * shuffle_partitions(spark))
 
 
-def _range_number(keyed: DataFrame, rows: int, ranges: int) -> str:
-    """A binary search among sampled keys. Any boundaries give the right sums; these also balance them."""
+def _with_range(table: DataFrame, key: str, rows: int, ranges: int) -> DataFrame:
+    """Number the ranges between sampled keys. Any boundaries give the right sums; these also balance them.
+
+    The binary search is unrolled into one projection per level, which Spark compiles with the scan.
+    """
     step = _SAMPLED_ROWS_PER_RANGE
-    sample = keyed.sample(min(1.0, ranges * step / rows), seed=0)
-    thinned = f"filter(sort_array(collect_list(_order)), (key, position) -> position % {step} = {step - 1})"
-    boundaries, count = sample.selectExpr(f"to_json({thinned})", f"size({thinned})").first()
-    edges = f"from_json({text_literal(boundaries)}, 'array<{keyed.schema['_order'].dataType.simpleString()}>')"
-    jumps = ", ".join(str(1 << power) for power in reversed(range(max(count, 1).bit_length())))
-    return f"aggregate(array({jumps}), 0, (at, jump) -> if(get({edges}, at + jump - 1) <= _order, at + jump, at))"
+    sample = table.sample(min(1.0, ranges * step / rows), seed=0).selectExpr(f"{key} AS key")
+    thinned = f"filter(sort_array(collect_list(key)), (_, position) -> position % {step} = {step - 1})"
+    [boundaries] = sample.selectExpr(f"transform({thinned}, boundary -> to_json(boundary))").first()
+
+    array_type = f"array<{sample.schema['key'].dataType.simpleString()}>"
+    table = table.withColumn("_range", F.lit(0))
+    for level in reversed(range(len(boundaries).bit_length())):
+        pivots = text_literal(f"[{', '.join(boundaries[2**level - 1 :: 2 ** (level + 1)])}]")
+        is_past_pivot = f"get(from_json({pivots}, '{array_type}'), _range) <= {key}"
+        table = table.withColumn("_range", F.expr(f"shiftleft(_range, 1) | if({is_past_pivot}, 1, 0)"))
+    return table
 
 
 def _with_neighbouring_ranges(
-    keyed: DataFrame, partition_by: Sequence[str], summed: Mapping[str, str], following: Sequence[str]
+    table: DataFrame, partition_by: Sequence[str], summed: Mapping[str, str], firsts: Mapping[str, str]
 ) -> DataFrame:
-    """Attach the total of all earlier ranges and the first values of the next one."""
+    """Attach the total of the partition's earlier ranges and the first values of its next one.
+
+    Only a partition that crosses a boundary has any, so at most two rows per range are broadcast.
+    """
     scope = [*partition_by, "_range"]
-    firsts = {name: f"min_by({name}, _order)" for name in following}
-    per_range = keyed.groupBy(*scope).agg(*as_columns({**summed, **firsts}))
-    earlier, in_order = _over(partition_by, "_range", "1 PRECEDING"), _over(partition_by, "_range")
-    context = {f"_before_{name}": f"coalesce(sum({name}) {earlier}, 0)" for name in summed}
-    context |= {f"_after_{name}": f"lead({name}) {in_order}" for name in following}
+    earlier, in_order = _over(partition_by, ["_range"], "1 PRECEDING"), _over(partition_by, ["_range"])
+    context = {f"_before_{name}": f"sum({name}) {earlier}" for name in summed}
+    context |= {f"_after_{name}": f"lead({name}) {in_order}" for name in firsts}
     context |= {f"_of_{name}": name for name in scope}
-    same_range = " AND ".join(f"{name} = _of_{name}" for name in scope)
-    return keyed.join(per_range.selectExpr(*aliased(context)), F.expr(same_range))
+    context |= {"_neighbour": f"coalesce(lag(_range) {in_order}, lead(_range) {in_order})"}
+    per_range = table.groupBy(*scope).agg(*as_columns({**summed, **firsts})).selectExpr(*aliased(context))
+    same_range = " AND ".join(f"{name} <=> _of_{name}" for name in scope)
+    return table.join(F.broadcast(per_range.where("_neighbour IS NOT NULL")), F.expr(same_range), "left")
 
 
-def _over(partition_by: Sequence[str], order: str, until: str | None = None) -> str:
+def _over(partition_by: Sequence[str], order: Iterable[str], until: str | None = None) -> str:
     partition = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}" if until else ""
-    return f"OVER ({partition} ORDER BY {order} {frame})"
+    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
