@@ -54,6 +54,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, study, awkward
     pq.write_table(rows[:500], inbox / "third.parquet")
 
     assert_same_table(restarted().current(), expected_table(table, awkward_dir))
+    assert any((tmp_path / "job/checkpoint/state").rglob("*.changelog"))
     assert not set(STATE_CONFIG) & set(spark.conf.getAll)
 
 

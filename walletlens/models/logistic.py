@@ -16,7 +16,7 @@ from walletlens.functions.sql import double_literal
 from walletlens.models.passes import Sums, as_matrix, sum_batches
 from walletlens.sources.scratch import checkpoint
 
-# Newton's method needs about six passes where L-BFGS needs seventy, but each task returns a
+# Newton's method needs about seven passes where L-BFGS needs seventy, but each task returns a
 # features-by-features matrix. Wider encodings are therefore left to MLlib's L-BFGS.
 MAX_NEWTON_FEATURES = 256
 _MAX_PASSES = 2000
