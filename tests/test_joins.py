@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table
 from walletlens.errors import DataQualityError
-from walletlens.operators.joins import guarded_join, hot_keys, join_dimension, measured_bytes
+from walletlens.operators.joins import guarded_join, hot_keys, join_dimension, measured_bytes, with_group_totals
+from walletlens.operators.key_filter import KeyFilter
 
 ROWS = 24_000
 
@@ -33,19 +34,38 @@ def test_a_shuffled_join_equals_a_plain_one(as_if_large, facts, dimension, rows,
     assert_same_table(join_dimension(facts, dimension, "key", how, nulls_match=nulls_match), plain)
 
 
-def test_only_hot_keys_are_sliced(facts):
-    slices = hot_keys(facts, "key")
-    assert set(slices) == {7, None}
-    assert min(slices.values()) >= 8
-    assert hot_keys(facts, "id") == {}
+def test_only_frequent_keys_are_hot(facts):
+    assert set(hot_keys(facts, "key")) == {7, None}
+    assert hot_keys(facts, "id") == []
 
 
-def test_a_hot_key_is_spread_over_many_tasks(as_if_large, session_config, facts, dimension):
+@pytest.mark.parametrize("hot_id", ["0L", "id"], ids=["copies", "distinct rows"])
+def test_a_hot_key_in_one_split_is_spread_over_all_tasks(spark, as_if_large, session_config, dimension, hot_id):
     session_config({"spark.sql.adaptive.enabled": "false"})
-    placed = join_dimension(facts, dimension, "key", "left").withColumn("task", F.spark_partition_id())
-    per_task = [row["count"] for row in placed.where("key = 7").groupBy("task").count().collect()]
-    assert len(per_task) >= 4
-    assert max(per_task) < sum(per_task) / 2
+    hot = spark.range(ROWS // 3, numPartitions=1).selectExpr(f"{hot_id} AS id", "7L AS key")
+    others = spark.range(ROWS // 3, ROWS, numPartitions=16).selectExpr("id", "id % 1000 AS key")
+    placed = join_dimension(hot.union(others), dimension, "key", "left").withColumn("task", F.spark_partition_id())
+    per_task = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(per_task) == ROWS
+    assert max(per_task) <= 2 * ROWS / len(per_task)
+
+
+def test_group_totals_equal_a_window_but_leave_hot_groups_spread(session_config, facts):
+    session_config({"spark.sql.adaptive.enabled": "false"})
+    totalled = with_group_totals(facts, ["key"], {"lowest": "min(id)", "size": "count(*)"})
+    over = "OVER (PARTITION BY key)"
+    assert_same_table(totalled, facts.selectExpr("*", f"min(id) {over} AS lowest", f"count(*) {over} AS size"))
+    per_task = totalled.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("lowest")).collect()
+    assert max(rows for _, rows in per_task) < ROWS / 8
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    keys = spark.range(0, 300_000, 100).selectExpr("nullif(id, 0) AS key")
+    rows = spark.range(300_000).selectExpr("nullif(id, 0) AS key")
+    possible, impossible = KeyFilter(keys, ["key"]).split(rows)
+    assert keys.exceptAll(possible).isEmpty()
+    assert possible.count() < 3_100
+    assert possible.count() + impossible.count() == 300_000
 
 
 def test_a_dimension_is_broadcast_only_within_the_limit(as_if_large, session_config, facts, dimension, capsys):

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from walletlens.errors import DataQualityError
 from walletlens.functions.numbers import sum_where
 from walletlens.functions.sql import aliased, as_columns, quoted
-from walletlens.session import shuffle_partitions, small_table
+from walletlens.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.walletlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 OFFENDERS_SHOWN = 10
 
-# A hot key is cut into slices no larger than a quarter of an average shuffle partition.
-_SLICES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_SLICE = 200
+_HOT_KEYS_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -44,49 +42,79 @@ def join_dimension(
     """Join facts to a table with one row per key, however unevenly the facts are spread over the keys.
 
     The dimension is broadcast if its size is within ``spark.walletlens.broadcastLimitBytes``. The
-    size is measured unless the caller knows a ``size_bound``. A larger dimension is shuffled, and
-    each hot key is salted over as many tasks as its share calls for. Hot keys are looked for in
-    ``key_source``, a table with the facts' keys that is cheaper to scan than the facts themselves.
+    size is measured unless the caller knows a ``size_bound``. A larger one takes ``balanced_join``.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = measured_bytes(dimension) if size_bound is None else size_bound
-    dimension = dimension.withColumnRenamed(key, "_key")
-    same_key = f"{quoted(key)} {'<=>' if nulls_match else '='} _key"
-    if size <= limit:
-        return facts.join(F.broadcast(dimension), F.expr(same_key), how).drop("_key")
-
-    slices = hot_keys(facts if key_source is None else key_source, key)
-    if not slices:
-        return facts.join(dimension.hint("merge"), F.expr(same_key), how).drop("_key")
-
-    schema = StructType().add("hot_key", dimension.schema["_key"].dataType).add("slices", "integer")
-    hot = F.broadcast(small_table(facts.sparkSession, slices.items(), schema))
-    # The salt follows the input partition: a retried task repeats it, and it parts identical rows too.
-    salted = (
-        facts.join(hot, F.expr(f"{quoted(key)} <=> hot_key"), "left")
-        .withColumn("_salt", F.expr("spark_partition_id() % coalesce(slices, 1)"))
-        .drop("hot_key", "slices")
-    )
-    replicated = (
-        dimension.join(hot, F.expr("_key <=> hot_key"), "left")
-        .withColumn("_slice", F.expr("explode(sequence(0, coalesce(slices, 1) - 1))"))
-        .drop("hot_key", "slices")
-    )
-    joined = salted.join(replicated.hint("merge"), F.expr(f"{same_key} AND _salt = _slice"), how)
-    return joined.drop("_key", "_salt", "_slice")
+    if fits_broadcast(dimension, size_bound):
+        return _join_on(facts, F.broadcast(dimension), key, how, nulls_match)
+    return balanced_join(facts, dimension, key, how, nulls_match=nulls_match, key_source=key_source)
+
 
+def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (measured_bytes(table) if size_bound is None else size_bound) <= limit
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
-    """The keys too frequent for one task, each with the number of slices that it needs.
 
-    Every such key holds more than one slice of the rows, so there are fewer of them than slices.
-    They are found from a sample, which can affect the balance of a join but never its result.
+def balanced_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: Literal["inner", "left"] = "inner",
+    *,
+    nulls_match: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Join facts to a table of any size that has one row per key, without gathering a hot key in one task.
+
+    Ordinary keys are shuffled. The facts of hot keys are dealt out row by row, which parts identical
+    rows too and which Spark repeats exactly on a retry, and the few rows that they match are broadcast.
+    Hot keys are looked for in ``key_source``, a table with the facts' keys that is cheaper to scan.
+    """
+    hot = hot_keys(facts if key_source is None else key_source, key)
+    if not hot:
+        return _join_on(facts, dimension.hint("merge"), key, how, nulls_match)
+    is_hot = _is_among(key, hot)
+    dealt = facts.where(is_hot).repartition(shuffle_partitions(facts.sparkSession))
+    ordinary = _join_on(facts.where(~is_hot), dimension.hint("merge"), key, how, nulls_match)
+    return ordinary.union(_join_on(dealt, F.broadcast(dimension.where(is_hot)), key, how, nulls_match))
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Add aggregates over each row's group to a stored table, at the price of one shuffle.
+
+    Ordinary groups use a window. Hot groups stay where they lie: they are aggregated on the map side
+    and their totals are broadcast. The first key must be about as selective as all of them together.
     """
-    spark = rows.sparkSession
-    wanted = shuffle_partitions(spark) * _SLICES_PER_PARTITION * _SAMPLED_ROWS_PER_SLICE
+    window = f"OVER (PARTITION BY {', '.join(map(quoted, keys))})"
+    windowed = aliased({name: f"{total} {window}" for name, total in totals.items()})
+    hot = hot_keys(rows, keys[0])
+    if not hot:
+        return rows.selectExpr("*", *windowed)
+    is_hot = _is_among(keys[0], hot)
+    crowded = rows.where(is_hot).withColumn("_group", F.struct(*keys))
+    summed = crowded.groupBy("_group").agg(*as_columns(totals))
+    ordinary = rows.where(~is_hot).selectExpr("*", *windowed)
+    return ordinary.unionByName(crowded.join(F.broadcast(summed), "_group").drop("_group"))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The keys that would fill more than a quarter of an average shuffle partition.
+
+    There are at most about four of them per partition, whatever the size of the table. They are found
+    from a sample, which can affect the balance of a join but never its result.
+    """
+    wanted = shuffle_partitions(rows.sparkSession) * _HOT_KEYS_PER_PARTITION * _SAMPLED_ROWS_PER_HOT_KEY
     sampled = rows.select(key).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
-    frequent = sampled.groupBy(key).count().where(f"count > {_SAMPLED_ROWS_PER_SLICE}").collect()
-    return {value: math.ceil(count / _SAMPLED_ROWS_PER_SLICE) for value, count in frequent}
+    return [row[0] for row in sampled.groupBy(key).count().where(f"count > {_SAMPLED_ROWS_PER_HOT_KEY}").collect()]
+
+
+def _is_among(key: str, values: Sequence[Any]) -> Column:
+    listed = F.col(quoted(key)).isin([value for value in values if value is not None])
+    return F.when(F.col(quoted(key)).isNull(), None in values).otherwise(listed)
+
+
+def _join_on(facts: DataFrame, dimension: DataFrame, key: str, how: str, nulls_match: bool) -> DataFrame:
+    same_key = F.expr(f"{quoted(key)} {'<=>' if nulls_match else '='} _key")
+    return facts.join(dimension.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
 def require_unique(table: DataFrame, keys: Sequence[str], description: str) -> None:
