@@ -8,12 +8,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.models.passes import as_matrix, spread
-from walletlens.operators.sampling import lottery_number, uniform_sample
+from walletlens.operators.sampling import lottery_number
 from walletlens.sources.scratch import checkpoint
 
-_EDGE_SAMPLE = 10_000
+_CELLS_PER_OCTAVE = 512
+_OCTAVES_BELOW_ONE = 1075
 
 
 class Block(NamedTuple):
@@ -24,20 +26,24 @@ class Block(NamedTuple):
     draws: np.ndarray
 
 
-def bin_edges(encoded: DataFrame, rows: int, bins: int, seed: int) -> list[np.ndarray]:
-    """For each feature, the upper bounds of about equally full bins. One more bin takes what lies above."""
+def bin_edges(encoded: DataFrame, bins: int) -> list[np.ndarray]:
+    """For each feature, the upper bounds of about equally full bins. One more bin takes what lies above.
 
-    def edges_of(values: np.ndarray) -> np.ndarray:
-        distinct = np.unique(values)
-        if len(distinct) < bins:
-            return distinct
-        return np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower"))
+    All rows are counted in the cells of a fixed logarithmic grid, so the edges do not depend on layout.
+    A feature with fewer cells than bins gets a bin for each.
+    """
+    cell = f"sign(value) * floor((log2(abs(value)) + {_OCTAVES_BELOW_ONE}) * {_CELLS_PER_OCTAVE}) AS cell"
+    values = encoded.selectExpr("posexplode(features) AS (feature, value)")
+    cells = values.groupBy("feature", F.expr(cell)).agg(F.count("*").alias("rows"), F.max("value").alias("top"))
 
-    sample = uniform_sample(encoded, _EDGE_SAMPLE, rows, seed).select("features").toArrow()
-    return [edges_of(values) for values in as_matrix(sample["features"]).T]
+    whole, so_far = "OVER (PARTITION BY feature)", "OVER (PARTITION BY feature ORDER BY top)"
+    by_share = f"(sum(rows) {so_far} - rows) * {bins - 1} div sum(rows) {whole}"
+    binned = cells.selectExpr("*", f"if(count(*) {whole} < {bins}, row_number() {so_far}, {by_share}) AS bin")
+    tops = binned.groupBy("feature", "bin").agg(F.max("top").alias("top"))
+    return [np.sort(edges) for _, edges in sorted(tops.groupBy("feature").agg(F.collect_list("top")).collect())]
 
 
-def store_blocks(encoded: DataFrame, label: str, rows: int, edges: list[np.ndarray], seed: int) -> DataFrame:
+def store_blocks(encoded: DataFrame, key: str, label: str, rows: int, edges: list[np.ndarray], seed: int) -> DataFrame:
     """Bin all rows and store them, one ``Block`` to a row."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,8 +53,8 @@ def store_blocks(encoded: DataFrame, label: str, rows: int, edges: list[np.ndarr
             block = Block(bins, batch["label"].to_numpy().astype(np.uint8), batch["draw"].to_numpy())
             yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
 
-    drawn = spread(encoded, rows).selectExpr("features", f"{label} AS label", f"{lottery_number('rows', seed)} AS draw")
-    return checkpoint(drawn.mapInArrow(pack, "bins binary, labels binary, draws binary"))
+    drawn = encoded.selectExpr("features", f"{label} AS label", f"{lottery_number('rows', seed, key)} AS draw")
+    return checkpoint(spread(drawn, rows, "draw").mapInArrow(pack, "bins binary, labels binary, draws binary"))
 
 
 def read_blocks(stored: pa.RecordBatch) -> Iterator[Block]:

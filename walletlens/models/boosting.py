@@ -32,11 +32,17 @@ _RESOLUTION = 2.0**16
 
 
 def fit_boosted_trees(
-    encoded: DataFrame, label: str, rows: int, positives: int, settings: BoostingSettings, seed: int
+    encoded: DataFrame,
+    label: str,
+    rows: int,
+    positives: int,
+    settings: BoostingSettings,
+    seed: int,
+    key: str = "customer_id",
 ) -> Forest:
-    """Fit log-loss trees to ``customer_id``, ``features`` and a 0/1 label in which both classes occur."""
-    edges = bin_edges(encoded, rows, settings.bins, seed)
-    blocks = store_blocks(encoded, label, rows, edges, seed)
+    """Fit log-loss trees to a ``key``, ``features`` and a 0/1 label in which both classes occur."""
+    edges = bin_edges(encoded, settings.bins)
+    blocks = store_blocks(encoded, key, label, rows, edges, seed)
     forest = _unsplit_forest(math.log(positives / (rows - positives)), settings)
     draws = _Draws.make(edges, settings, seed)
 

@@ -29,14 +29,14 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
 
 
-def spread(customers: DataFrame, rows: int) -> DataFrame:
-    """Share customers evenly among the cores, for work that costs much more than their bytes suggest.
+def spread(table: DataFrame, rows: int, key: str = "customer_id") -> DataFrame:
+    """Share rows evenly among the cores, for work that costs much more than their bytes suggest.
 
     Each task also returns sums of a fixed size, so there are more tasks than cores only where they would grow long.
     """
-    cores = customers.sparkSession.sparkContext.defaultParallelism
+    cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, rows // _MIN_ROWS_PER_TASK + 1), math.ceil(rows / _MAX_ROWS_PER_TASK))
-    return customers.repartition(tasks, "customer_id")
+    return table.repartition(tasks, key)
 
 
 def sum_batches(table: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from walletlens.operators.ranking import running_totals
 
 
-def lottery_number(purpose: str, seed: int) -> str:
-    """A customer's uniform 64-bit number. Draws for different purposes are independent."""
-    return f"xxhash64('{purpose}', {seed}L, customer_id)"
+def lottery_number(purpose: str, seed: int, key: str = "customer_id") -> str:
+    """A key's uniform 64-bit number. Draws for different purposes are independent."""
+    return f"xxhash64('{purpose}', {seed}L, {key})"
 
 
 def uniform_sample(customers: DataFrame, size: int, population: int, seed: int) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from walletlens.errors import InputError
 from walletlens.sources.folders import Folder, OwnFolder
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _local_stand_in(spark: SparkSession) -> str:
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     folder = OwnFolder(Folder(spark, tempfile.gettempdir()), "walletlens")
     folder.remove_at_exit()
@@ -42,13 +43,13 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, for large tables whose readers each want a few columns.
 
-    The files are removed when the application ends.
+    The files are read back under ``schema`` if one is given, and are removed when the application ends.
     """
     spark = table.sparkSession
     folder = new_shared_folder(spark, "staged")
     folder.remove_at_exit()
     table.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(table.schema).parquet(f"{folder.path}/rows")
+    return spark.read.schema(schema or table.schema).parquet(f"{folder.path}/rows")
