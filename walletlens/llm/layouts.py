@@ -31,6 +31,7 @@ class _Site:
         self._random = random.Random(seed)
         self._semantic, self._named = self._chance(0.55), self._chance(0.75)
         self._paragraph_tag = "p" if self._chance(0.85) else "div"
+        self._paragraph_words = self._pick(6, 20, 35, 35, 35, 60, 600)
 
     def page(self) -> str:
         after = self._some(self._comments, self._teasers, self._menu, self._form, self._advert, chance=0.3)
@@ -38,10 +39,11 @@ class _Site:
         if self._chance(0.6):
             column = self._box(column, self._pick("content", "main", "column"), "main")
         columns = self._random.sample([column, self._some(self._sidebar), self._some(self._sidebar, chance=0.1)], 3)
-        if not self._semantic and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         top = self._some(self._header, self._menu, chance=0.6) + self._some(self._notice, self._advert, chance=0.3)
         bottom = self._some(self._comments, self._notice, chance=0.15) + self._some(self._footer, chance=0.85)
+        if not self._semantic and self._chance(0.25):
+            rows = [[self._pick(top, self._plain(4))], columns, [self._pick(bottom, self._plain(6))]]
+            return self._wrapped(f"<table>{''.join('<tr><td>' + '<td>'.join(cells) for cells in rows)}</table>")
         body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         return f"<form>{body}</form>" if "<h1" in column and self._chance(0.05) else body
 
@@ -51,7 +53,7 @@ class _Site:
         title = self._main("h1" if self._chance(0.9) else "h2", self._words(7)) * self._chance(0.88)
         inserts = [self._menu, self._form, *[self._advert, self._notice, self._teasers] * self._named]
         inserts += [self._sidebar] * self._semantic
-        blocks = [self._main(self._paragraph_tag, self._prose())]
+        blocks = [self._main(self._paragraph_tag, self._prose(self._paragraph_words))]
         for _ in range(int(self._random.lognormvariate(1.2, 1))):
             blocks.append(self._pick(*inserts)() if self._chance(0.1) else self._article_block())
         if self._chance(0.15):
@@ -61,7 +63,7 @@ class _Site:
             title = self._box(title, "entry-header", "header")
         ending = self._some(self._footer, self._comments, chance=0.2 * (self._named or self._semantic))
         whole = title + text + (ending if self._named or ending.startswith("<footer") else "")
-        if self._chance(0.06):
+        if self._chance(0.04 if self._semantic else 0.15):
             return whole
         names = ("post", "story", "", *["post comments-open"] * ("<h1" in title))
         return self._box(whole, self._pick(*names), "article")
@@ -74,10 +76,10 @@ class _Site:
             row = f"<tr>{self._times(lambda: self._main('td', self._words(2)), 2, 4)}</tr>"
             return f"<table>{row * self._random.randint(1, 3)}</table>"
         if kind == "blockquote":
-            return f"<blockquote>{self._main('p', self._prose())}</blockquote>"
+            return f"<blockquote>{self._main('p', self._prose(self._paragraph_words))}</blockquote>"
         if kind == "figure":
             return f"<figure><img>{self._main('figcaption', self._words(8))}</figure>"
-        return self._main("h2", self._words(4)) if kind == "h2" else self._main(self._paragraph_tag, self._prose())
+        return self._main("h2", self._words(4)) if kind == "h2" else self._main(self._paragraph_tag, self._prose(self._paragraph_words))
 
     def _header(self) -> str:
         logo = self._pick("<h1><a>{}</a></h1>", "<div><a>{}</a></div>", "<div>{}</div>", "<h1>{}</h1>", "{}")
@@ -145,7 +147,7 @@ class _Site:
     def _plain(self, typical: int) -> str:
         return self._pick("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}").format(self._prose(typical))
 
-    def _prose(self, typical: int = 35) -> str:
+    def _prose(self, typical: int) -> str:
         return self._words(typical, 1.1) + f" <a>{self._words(2)}</a> {self._words(typical / 2)}" * self._chance(0.2)
 
     def _words(self, typical: float, spread: float = 0.4) -> str:

@@ -46,6 +46,7 @@ IDENTITY_GROUPS = (
 _PREFIX_LENGTHS = (3, 4, 5, 6, 8)
 # The intercept is a feature, so that differences lack it. It is large, so that its penalty is negligible.
 _BIAS = 10.0
+_TYPICAL_WORDS, _FEW_WORDS, _DILUTION = 200, 50, 0.75
 
 
 @dataclass(frozen=True)
@@ -56,11 +57,11 @@ class ToxicitySettings:
     """
 
     documents_per_class: int = 3_000
-    terms: int = 1_000
+    terms: int = 500
     fairness: float = 1.0
     identity_groups: tuple[tuple[str, ...], ...] = IDENTITY_GROUPS
-    penalty: float = 0.3
-    iterations: int = 60
+    penalty: float = 0.1
+    iterations: int = 50
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,7 @@ def fit_toxicity_model(
         fitIntercept=False,
         standardization=False,
         regParam=settings.penalty / (toxic + clean),
-        elasticNetParam=0.9,
+        elasticNetParam=0.5,
         maxIter=settings.iterations,
     )
     *weights, bias = estimator.fit(_differences(examples.union(penalties).union(blank), terms)).coefficients.toArray()
@@ -146,10 +147,14 @@ def _term_counts(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and value of all features that are not 0."""
+    """Text, term and value of all features that are not 0.
+
+    A count is diluted by the length of its text, but less than in proportion, so that an abusive
+    passage in a long document still shows.
+    """
     words = Words.split_folded(texts, LETTERS)
     rows, features, counts = _term_counts(words, pc.index_in(_terms_of(words.vocabulary), terms))
-    return rows, features, np.log1p(counts)
+    return rows, features, np.log1p(counts * (_TYPICAL_WORDS / (words.per_text[rows] + _FEW_WORDS)) ** _DILUTION)
 
 
 def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> pa.Array:
