@@ -61,7 +61,7 @@ class ToxicitySettings:
     fairness: float = 1.0
     identity_groups: tuple[tuple[str, ...], ...] = IDENTITY_GROUPS
     penalty: float = 0.1
-    iterations: int = 50
+    iterations: int = 100
 
 
 @dataclass(frozen=True)
@@ -98,19 +98,23 @@ def fit_toxicity_model(
 
     terms = _telling_terms(sample, toxic, clean, settings.terms)
     pairs = stage(counterfactual_pairs(sample, settings.identity_groups))
-    pair_weight = double_literal(settings.fairness * weight / max(2 * pairs.count(), 1))
-    examples = sample.selectExpr("text", "'' AS swapped", f"{_BIAS}D AS bias", "double(label)", "double(weight)")
+    pair_count = pairs.count()
+    pair_weight = double_literal(settings.fairness / max(2 * pair_count, 1))
+    share = f"weight / {double_literal(weight)} AS weight"
+    examples = sample.selectExpr("text", "'' AS swapped", f"{_BIAS}D AS bias", "double(label)", share)
     penalties = pairs.selectExpr("text", "swapped", "0D", "explode(array(0D, 1D))", pair_weight)
-    # MLlib ignores a feature that never varies, as the bias would not without one empty difference.
-    blank = small_table(docs.sparkSession, [("", "", 0.0, 0.0, weight / 100)], examples.schema)
+    # MLlib scales each feature by its spread. An empty difference, whose loss is constant, gives the bias one.
+    blank = small_table(docs.sparkSession, [("", "", 0.0, 0.0, 1.0)], examples.schema)
+    total_weight = 2 + settings.fairness * (pair_count > 0)
 
     estimator = LogisticRegression(
         weightCol="weight",
         fitIntercept=False,
         standardization=False,
-        regParam=settings.penalty / (toxic + clean),
+        regParam=settings.penalty / (toxic + clean) / total_weight,
         elasticNetParam=0.5,
         maxIter=settings.iterations,
+        tol=1e-9,
     )
     *weights, bias = estimator.fit(_differences(examples.union(penalties).union(blank), terms)).coefficients.toArray()
     return ToxicityModel(terms, np.array(weights), float(bias * _BIAS))
@@ -169,9 +173,10 @@ def _telling_terms(sample: DataFrame, toxic: int, clean: int, limit: int) -> pa.
             yield pa.record_batch({"term": numbered.dictionary, "toxic": in_toxic, "all": np.bincount(terms)})
 
     counts = sample.mapInArrow(count_documents, "term string, toxic long, all long")
-    shares = {"gap": f"sum(toxic) / {toxic} - sum(all - toxic) / {clean}", "share": f"sum(all) / {toxic + clean}"}
-    telling = counts.groupBy("term").agg(*as_columns(shares)).where("gap > 0")
-    best = telling.orderBy(F.expr("gap / sqrt(share * (1 - share))").desc(), "term").limit(limit)
+    shares = {"gap": f"sum(toxic) / {toxic} - sum(all - toxic) / {clean}", "share": f"sum(all) / {toxic + clean + 1}"}
+    z_score = F.expr(f"gap / sqrt(share * (1 - share) * (1 / {toxic} + 1 / {clean}))")
+    telling = counts.groupBy("term").agg(*as_columns(shares)).where(z_score > 1)
+    best = telling.orderBy(z_score.desc(), "term").limit(limit)
     return pa.array([row.term for row in best.collect()], pa.string())
 
 
@@ -192,4 +197,4 @@ def _differences(rows: DataFrame, terms: pa.Array) -> DataFrame:
         return (subtract(batch[chunk]) for batch in batches for chunk in chunks(batch["text"]))
 
     vectors = rows.mapInArrow(subtract_all, "label double, weight double, indices array<int>, values array<double>")
-    return stage_sparse_vectors(vectors.hint("rebalance"), len(terms) + 1)
+    return stage_sparse_vectors(vectors, len(terms) + 1)
