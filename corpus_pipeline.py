@@ -25,9 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The languages are learned from the documents' own ``lang``, and a null ``lang`` is filled in.
     """
-    judged = docs.select(*COLUMNS, language_model(docs).identify("text").alias("found"))
-    accepted = judged.where((F.col("found.language") != UNDETERMINED) & ~F.col("found.ambiguous"))
-    return accepted.withColumn("lang", F.coalesce("lang", "found.language")).select(*COLUMNS)
+    # Unpacked by a generator, the verdict is computed once rather than again for the filter.
+    judged = docs.select(*COLUMNS, F.inline(F.array(language_model(docs).identify("text"))))
+    accepted = judged.where((F.col("language") != UNDETERMINED) & ~F.col("ambiguous"))
+    return accepted.withColumn("lang", F.coalesce("lang", "language")).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
