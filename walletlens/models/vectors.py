@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from walletlens.sources.scratch import stage
 
+_VALUES_PER_TASK = 3_000_000
+
 
 def stage_sparse_vectors(table: DataFrame, width: int) -> DataFrame:
     """Store a table, with its ascending ``indices`` and their ``values`` turned into ``features``.
 
-    The arrays are written in the Parquet layout of a vector, and read back as one.
+    The arrays are written in the Parquet layout of a vector, and read back as one. A fit runs a job
+    per iteration, so the table is read in no more tasks than its size calls for.
     """
     vector = f"named_struct('type', 0Y, 'size', {width}, 'indices', indices, 'values', `values`) AS features"
     laid_out = table.selectExpr("* EXCEPT (indices, `values`)", vector)
-    return stage(laid_out, StructType([*laid_out.schema[:-1], StructField("features", VectorUDT())]))
+    stored = stage(laid_out, StructType([*laid_out.schema[:-1], StructField("features", VectorUDT())]))
+    [values] = stored.select(F.sum(F.size(F.unwrap_udt("features").indices))).first()
+    return stored.coalesce((values or 0) // _VALUES_PER_TASK + 1)
