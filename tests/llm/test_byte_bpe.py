@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import SYLLABLES, Writer, awkward_rows, documents
 from walletlens.errors import InputError
 from walletlens.llm.byte_bpe import SPLIT_PATTERN
-from walletlens.llm.last_tokens import LastTokens
+from walletlens.llm.last_tokens import LastTokens, Vocabulary
 from walletlens.llm.queries import RANK_FILE, multilingual_tokenizer
 
 BYTES = [bytes([value]) for value in range(256)]
@@ -38,7 +38,7 @@ def library(tokens) -> tiktoken.Encoding:
 
 
 def test_one_table_holds_the_encoding_of_every_prefix(tokens, library):
-    last_tokens = LastTokens(tokens)
+    last_tokens = LastTokens(Vocabulary.of(tokens))
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.sampled_from(tokens) | st.sampled_from([b"a", b"aa", b".", b"0", b"ha"]), max_size=12))
@@ -103,6 +103,6 @@ def test_null_ids_and_empty_tables(spark):
 
 def test_a_vocabulary_that_merges_cannot_make_is_refused():
     with pytest.raises(InputError, match="no merge"):
-        LastTokens([*BYTES, b"abc"])
+        Vocabulary.of([*BYTES, b"abc"])
     with pytest.raises(InputError, match="256 bytes"):
-        LastTokens(BYTES[1:])
+        Vocabulary.of(BYTES[1:])

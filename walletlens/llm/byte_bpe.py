@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.errors import InputError
-from walletlens.llm.last_tokens import LastTokens
+from walletlens.llm.last_tokens import LastTokens, Vocabulary
 from walletlens.llm.text import as_lists, chunks, text_of
 
 # The split pattern of the GPT-2 family: contractions, then letters, numbers, other signs and white space.
@@ -31,14 +31,15 @@ EDITABLE = "text string, token_ids array<int>, last_tokens array<int>, piece_sta
 
 # The pattern never looks back, and looks ahead so little that an edit changes at most this many earlier pieces.
 _PIECES_BEFORE_AN_EDIT = 2
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 200_000, 48
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 500_000, 48
+_ROWS_AT_ONCE = 256
 
 
 class ByteBpe:
     """A tokenizer whose vocabulary is broadcast once. Its methods turn columns into columns."""
 
     def __init__(self, spark: SparkSession, tokens: list[bytes]):
-        self._vocabulary = spark.sparkContext.broadcast((tokens, LastTokens(tokens).parts))
+        self._vocabulary = spark.sparkContext.broadcast(tuple(Vocabulary.of(tokens)))
 
     @classmethod
     def from_rank_file(cls, spark: SparkSession, path: str) -> ByteBpe:
@@ -54,7 +55,7 @@ class ByteBpe:
         vocabulary = self._vocabulary
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(LastTokens(*vocabulary.value))
+            encoder = _Encoder(Vocabulary(*vocabulary.value))
             for texts in batches:
                 yield pa.concat_arrays([encoder.encode(texts[chunk]) for chunk in chunks(texts)])
 
@@ -82,10 +83,11 @@ class ByteBpe:
             tokens = pa.array(vocabulary.value[0])
             for batch in batches:
                 ids = _without_nulls(batch)
+                decoded = (_decode(ids.slice(at, _ROWS_AT_ONCE), tokens) for at in range(0, len(ids), _ROWS_AT_ONCE))
                 columns = {
                     "n_tokens": ids.value_lengths().cast(pa.int64()),
                     "ids_sha256": [_sha256(row.values.to_numpy().astype("<u4")) for row in ids],
-                    "decoded_sha256": [_sha256(_decode(ids[n : n + 1], tokens)[0].as_buffer()) for n in range(len(ids))],
+                    "decoded_sha256": [_sha256(text) for texts in decoded for text in texts.to_pylist()],
                 }
                 yield pa.record_batch(columns | ({"token_ids": ids} if with_ids else {})).to_struct_array()
 
@@ -108,7 +110,7 @@ class ByteBpe:
         vocabulary = self._vocabulary
 
         def edit(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            encoder = _Encoder(LastTokens(*vocabulary.value))
+            encoder = _Encoder(Vocabulary(*vocabulary.value))
             for columns in batches:
                 rows = (encoder.edit(*(value.as_py() for value in row)) for row in zip(*columns, strict=True))
                 yield pa.concat_arrays([pa.array([row], columns[0].type) for row in rows])
@@ -120,9 +122,9 @@ class ByteBpe:
 class _Encoder(dict):
     """One task's encoder. As a mapping it remembers the packed ids of a bounded number of recent pieces."""
 
-    def __init__(self, last_tokens: LastTokens):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._last_tokens, self._pattern = last_tokens, regex.compile(SPLIT_PATTERN)
+        self._last_tokens, self._pattern = LastTokens(vocabulary), regex.compile(SPLIT_PATTERN)
 
     def __missing__(self, piece: str) -> bytes:
         packed = self._last_tokens.encoding(self._last_tokens.table(piece.encode())).tobytes()

@@ -8,59 +8,42 @@ last tokens holds the encoding of every prefix, and appending bytes never change
 
 from __future__ import annotations
 
-import math
 from array import array
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from walletlens.errors import InputError
 
-_REMEMBERED_PREFIXES = 400_000
-_LONGEST_REMEMBERED = 48
+_NO_TOKEN = 2**30 - 1
+_REMEMBERED_PAIRS = 300_000
 
 
-class LastTokens:
-    """``tokens`` are the byte strings in order of rank, and ``parts`` the two tokens that each is merged from."""
-
-    def __init__(self, tokens: Sequence[bytes], parts: list[tuple[int, int] | None] | None = None):
-        self.tokens, self.parts = tokens, parts or [None] * len(tokens)
-        self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        self._longest = max(map(len, tokens))
-        self._of_prefix: dict[bytes, int] = {}
-        if parts is None:
-            self._derive_parts()
-
-    def table(self, piece: bytes, known: Sequence[int] = ()) -> array:
-        """The last token of each prefix of a piece, going on from the ``known`` entries of its first bytes."""
-        if len(self._of_prefix) > _REMEMBERED_PREFIXES:
-            self._of_prefix.clear()
-        table = array("i", known)
-        for end in range(len(table) + 1, len(piece) + 1):
-            if end > _LONGEST_REMEMBERED:
-                token = self._last_token(piece, end, table)
-            elif (token := self._of_prefix.get(prefix := piece[:end])) is None:
-                token = self._of_prefix[prefix] = self._last_token(piece, end, table)
-            table.append(token)
-        return table
+class Vocabulary(NamedTuple):
+    """``tokens`` in order of rank, and the two ``parts`` that each is merged from, or None for a single byte."""
 
-    def encoding(self, table: Sequence[int]) -> array:
-        """Read the tokens off a table, from its end backwards."""
-        ids, end = array("i"), len(table)
-        while end:
-            ids.append(table[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
-
-    def _last_token(self, piece: bytes, end: int, table: array) -> int:
-        for start in range(max(end - self._longest, 0), end - 1):
-            token = self._ranks.get(piece[start:end])
-            if token is not None and (start == 0 or self._stay_apart(table[start - 1], token)):
-                return token
-        return self._ranks[piece[end - 1 : end]]
-
-    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
+    tokens: Sequence[bytes]
+    parts: list[tuple[int, int] | None]
+    ranks: dict[bytes, int]
+
+    @classmethod
+    def of(cls, tokens: Sequence[bytes]) -> Vocabulary:
+        made = {token: rank for rank, token in enumerate(tokens) if len(token) == 1}
+        if len(made) < 256:
+            raise InputError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        vocabulary = cls(tokens, [None] * len(tokens), {token: rank for rank, token in enumerate(tokens)})
+        for rank, token in enumerate(tokens):
+            if len(token) > 1:
+                splits = ((made.get(token[:cut]), made.get(token[cut:])) for cut in range(1, len(token)))
+                merges = (pair for pair in splits if None not in pair and vocabulary.stay_apart(*pair, until=rank))
+                vocabulary.parts[rank], made[token] = next(merges, None), rank
+                if vocabulary.parts[rank] is None:
+                    raise InputError(f"The token {token!r} is no merge of two tokens of lower rank.")
+        return vocabulary
+
+    def stay_apart(self, left: int, right: int, until: int = _NO_TOKEN) -> bool:
         """Undo the merges that made two tokens, latest first, and see that none across their border came sooner."""
-        tokens, parts = self.tokens, self.parts
-        while self._ranks.get(tokens[left] + tokens[right], math.inf) >= until:
+        tokens, parts, ranks = self
+        while ranks.get(tokens[left] + tokens[right], _NO_TOKEN) >= until:
             if parts[left] and (left > right or not parts[right]):
                 until, left = left, parts[left][1]
             elif parts[right]:
@@ -70,14 +53,41 @@ class LastTokens:
                 return True
         return False
 
-    def _derive_parts(self) -> None:
-        made = {token: rank for token, rank in self._ranks.items() if len(token) == 1}
-        if len(made) < 256:
-            raise InputError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        for rank, token in enumerate(self.tokens):
-            if len(token) > 1:
-                splits = ((made.get(token[:cut]), made.get(token[cut:])) for cut in range(1, len(token)))
-                merges = (pair for pair in splits if None not in pair and self._stay_apart(*pair, until=rank))
-                self.parts[rank], made[token] = next(merges, None), rank
-                if self.parts[rank] is None:
-                    raise InputError(f"The token {token!r} is no merge of two tokens of lower rank.")
+
+class LastTokens:
+    """Fills tables of last tokens, and remembers for a bounded number of pairs whether they stay apart."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._apart: dict[int, bool] = {}
+
+    def table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
+        """The last token of each prefix of a piece, going on from the ``known`` entries of its first bytes.
+
+        Ever longer suffixes are tried. If no proper one is valid, the whole prefix is a token.
+        """
+        table, ranks, apart = list(known), self._vocabulary.ranks, self._apart
+        for end in range(len(table) + 1, len(piece) + 1):
+            for start in range(end - 1, 0, -1):
+                if (token := ranks.get(piece[start:end])) is not None:
+                    is_valid = apart.get(table[start - 1] * _NO_TOKEN + token)
+                    if is_valid or (is_valid is None and self._judge(table[start - 1], token)):
+                        break
+            else:
+                token = ranks[piece[:end]]
+            table.append(token)
+        return table
+
+    def encoding(self, table: Sequence[int]) -> array:
+        """Read the tokens off a table, from its end backwards."""
+        ids, end, tokens = [], len(table), self._vocabulary.tokens
+        while end:
+            ids.append(token := table[end - 1])
+            end -= len(tokens[token])
+        return array("i", ids[::-1])
+
+    def _judge(self, left: int, right: int) -> bool:
+        if len(self._apart) >= _REMEMBERED_PAIRS:
+            self._apart.clear()
+        self._apart[left * _NO_TOKEN + right] = is_valid = self._vocabulary.stay_apart(left, right)
+        return is_valid
