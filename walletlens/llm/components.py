@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from walletlens.operators.joins import balanced_join, with_group_totals
 from walletlens.sources.scratch import stage
 
+_LINKS_PER_FILE = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node that it reaches, for all linked nodes but the roots themselves.
@@ -15,25 +17,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Each link points from its larger node to a parent. In every
     pass a node moves up to its lowest parent's lowest parent, and its other parents are tied to the
     lowest, so that paths halve until only stars are left (after Kiveris and others, "Connected
-    Components in MapReduce and Beyond", 2014). Each pass is stored in the shared folder.
+    Components in MapReduce and Beyond", 2014). No pass adds links, and each is stored in the shared folder.
     """
     edges, _ = _store(links.toDF("one", "other").withColumn("moved", F.lit(True)))
+    files = edges.count() // _LINKS_PER_FILE + 1
     while True:
         lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         parents = with_group_totals(edges, ["node"], {"lowest": "min(parent)"})
-        edges, moved = _store(
-            balanced_join(parents, lowest, "parent", "left", key_source=edges).selectExpr(
-                "if(parent = lowest, node, lowest) AS one",
-                "coalesce(grandparent, parent) AS other",
-                "parent > lowest OR grandparent IS NOT NULL AS moved",
-            )
+        moved_up = balanced_join(parents, lowest, "parent", "left", key_source=edges).selectExpr(
+            "if(parent = lowest, node, lowest) AS one",
+            "coalesce(grandparent, parent) AS other",
+            "parent > lowest OR grandparent IS NOT NULL AS moved",
         )
+        edges, moved = _store(moved_up, files)
         if not moved:
             return edges.toDF("node", "root")
 
 
-def _store(links: DataFrame) -> tuple[DataFrame, bool]:
+def _store(links: DataFrame, files: int | None = None) -> tuple[DataFrame, bool]:
     """The distinct links as ``node`` and ``parent``, and whether any of them is marked as ``moved``."""
     ends = F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")
-    stored = stage(links.groupBy(*ends).agg(F.bool_or("moved").alias("moved")))
+    distinct = links.groupBy(*ends).agg(F.bool_or("moved").alias("moved"))
+    stored = stage(distinct.coalesce(files) if files else distinct)
     return stored.where("node > parent").drop("moved"), stored.selectExpr("bool_or(moved)").first()[0]
