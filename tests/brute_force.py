@@ -101,3 +101,20 @@ def shapley_values(forest, row: np.ndarray, training: np.ndarray) -> np.ndarray:
         for place, player in enumerate(order):
             values[player] += worths[frozenset(order[: place + 1])] - worths[frozenset(order[:place])]
     return values / math.factorial(len(row))
+
+
+def logistic_objectives(design: np.ndarray, labels: np.ndarray, fitted: np.ndarray) -> tuple[float, float]:
+    """The balanced, penalised loss at ``fitted`` and at its minimum by Newton's method. The intercept is last."""
+    weights = len(labels) / (2 * np.bincount(labels)[labels])
+    penalty = np.diag([1.0] * (len(fitted) - 1) + [0.0])
+
+    def objective(parameters: np.ndarray) -> float:
+        log_odds = design @ parameters
+        return weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + parameters @ penalty @ parameters / 2
+
+    best = np.zeros(len(fitted))
+    for _ in range(30):
+        predicted = 1 / (1 + np.exp(-design @ best))
+        curvature = (design.T * (weights * predicted * (1 - predicted))) @ design + penalty
+        best = best - np.linalg.solve(curvature, (weights * (predicted - labels)) @ design + penalty @ best)
+    return objective(fitted), objective(best)

@@ -12,17 +12,16 @@ import pytest
 from tests import brute_force
 from tests.comparing import assert_same_table, by_customer, run_sql
 from walletlens.errors import DataQualityError
-from walletlens.models import logistic
 from walletlens.models.boosting import fit_boosted_trees
 from walletlens.models.encoding import fit_encoding
-from walletlens.models.passes import as_vectors
+from walletlens.models.passes import as_vectors, sum_batches
 from walletlens.models.shapley import explain
 from walletlens.operators import risk, segments
-from walletlens.plans.decline import HoldoutExperiment, RiskModel
+from walletlens.plans.decline import HoldoutExperiment, RiskModel, RiskScorer, Training
 from walletlens.plans.segmentation import Segmentation
 from walletlens.queries.context import playbook_of, study_of
 from walletlens.queries.risk_sql import ENCODE_FEATURES
-from walletlens.settings import DEFAULTS, BoostingSettings
+from walletlens.settings import DEFAULTS, BoostingSettings, Settings
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +68,8 @@ def test_an_encoding_applies_to_rows_it_has_not_seen(spark):
     encoding = fit_encoding(fitted, ["size", "flat"], ["kind"])
     assert encoding.names == ["size", "flat", "kind=a", "kind=a ", "kind=nan"]
     others = spark.sql("VALUES (5D, 9D, 'A'), (NULL, NULL, NULL) AS t (size, flat, kind)")
-    assert [row.features for row in encoding.encode(others).collect()] == [[3, 0, 0, 0, 0], [0, 0, 0, 0, 1]]
+    assert encoding.encode(others).collect() == [([3, 0], [-1]), ([0, 0], [4])]
+    assert [row.feature_value for row in encoding.long_form(others).collect()] == [3, 0, 0, 0, 0, 0, 0, 0, 0, 1]
 
 
 def test_the_logistic_model_minimises_its_objective(experiment, labelled, matrix):
@@ -83,17 +83,27 @@ def test_the_logistic_model_minimises_its_objective(experiment, labelled, matrix
     np.testing.assert_allclose(scores, 1 / (1 + np.exp(-intercept - matrix @ coefficients)), rtol=1e-9)
 
     labels = labelled.is_declining[labelled.data_split == "train"]
-    errors = (scores[labels.index] - labels) * len(labels) / (2 * labels.map(labels.value_counts()))
-    assert abs(errors.sum()) < 1e-6
-    assert (errors @ matrix.loc[labels.index] + coefficients).abs().max() < 1e-6
-
-
-def test_wide_encodings_reach_the_same_logistic_model(spark, monkeypatch):
-    table, values, labels = planted_signal(spark, 400)
-    by_newton = logistic.fit_logistic(table, "label", 400, labels.sum(), 5)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 4)
-    by_mllib = logistic.fit_logistic(table, "label", 400, labels.sum(), 5)
-    np.testing.assert_allclose(*(values @ m.coefficients + m.intercept for m in (by_newton, by_mllib)), atol=1e-2)
+    design = np.column_stack([matrix.loc[labels.index], np.ones(len(labels))])
+    reached, least = brute_force.logistic_objectives(design, labels.to_numpy(), np.append(coefficients, intercept))
+    assert least <= reached <= 1.0001 * least
+
+
+def test_more_than_ten_thousand_levels_are_encoded_fitted_and_explained(spark):
+    numbers = [f"double(pmod(xxhash64(id, '{name}'), 50)) AS {name}" for name in DEFAULTS.numeric_features]
+    labelled = spark.range(16_000).selectExpr(
+        "id AS customer_id",
+        "'Stable' AS trend_status",
+        "bigint(id % 4 = 0) AS is_declining",
+        *numbers,
+        "'Female' AS gender",
+        "if(id % 4 = 0, 'trial', concat('note ', id)) AS membership_type",
+    )
+    training = Training(labelled, Settings(boosting=BoostingSettings(trees=10)))
+    assert len(training.encoding.names) == 17 + 1 + 12_001
+    assert training.logistic_model.ranked_coefficients(training.encoding.names)[0][0] == "membership_type=trial"
+    scores = by_customer(RiskScorer(training.encoding, training.forest).scores(labelled))
+    assert set(scores.top_shap_driver_1) == {"membership_type=trial"}
+    assert ((scores.decline_risk_score > 0.25) == scores.is_declining).all()
 
 
 def test_boosted_trees_do_as_well_on_held_out_customers_as_a_textbook_fit(experiment, labelled, matrix):
@@ -139,11 +149,27 @@ def test_the_number_of_tasks_does_not_affect_the_boosted_model(spark, monkeypatc
     np.testing.assert_equal(vars(fit_boosted_trees(*arguments)), vars(in_one_task))
 
 
+def test_stored_log_odds_spare_scoring_but_do_not_change_the_model(spark, monkeypatch):
+    table, _, labels = planted_signal(spark, 600)
+    arguments = (table, "label", 600, labels.sum(), BoostingSettings(trees=10, depth=1, trees_per_pass=2), 1)
+    never_stored = fit_boosted_trees(*arguments)
+    rescored = []
+
+    def record(blocks, summarize):
+        rescored.append(len(summarize.__self__.newer_trees))
+        return sum_batches(blocks, summarize)
+
+    monkeypatch.setattr("walletlens.models.boosting._PASSES_PER_STORED_LOG_ODDS", 2)
+    monkeypatch.setattr("walletlens.models.boosting.sum_batches", record)
+    np.testing.assert_equal(vars(fit_boosted_trees(*arguments)), vars(never_stored))
+    assert max(rescored) == 2
+
+
 @pytest.mark.parametrize("depth", [1, 3, 4])
 def test_contributions_are_exact_shapley_values(spark, depth):
     table, values, labels = planted_signal(spark, 300)
     forest = fit_boosted_trees(table, "label", 300, labels.sum(), BoostingSettings(trees=6, depth=depth), seed=1)
-    for row in explain(table.where("customer_id < 8"), forest).collect():
+    for row in explain(table.where("customer_id < 8").selectExpr("*", "array(-1) AS levels"), forest, range(5)).collect():
         own = values[row.customer_id]
         np.testing.assert_allclose(row.contributions, brute_force.shapley_values(forest, own, values), atol=1e-12)
         assert row.base_log_odds == pytest.approx(brute_force.worth(forest, own, set(), values))

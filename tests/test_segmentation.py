@@ -16,6 +16,7 @@ from walletlens.operators import segments
 from walletlens.plans.segmentation import Segmentation
 from walletlens.queries.context import playbook_of, study_of
 from walletlens.queries.segments_sql import POPULATION_STEPS, PROFILE_MEASURES
+from walletlens.session import in_parallel
 from walletlens.settings import DEFAULTS, ClusteringSettings, Settings
 
 
@@ -39,14 +40,7 @@ def points(segmentation):
     return by_customer(segmentation.standardized_features()).to_numpy()
 
 
-@pytest.fixture(scope="module")
-def best_inertia(points):
-    return {k: brute_force.best_inertia(points, k) for k in (4, 5, 6)}
-
-
-@pytest.mark.parametrize("sample_size", [10_000, 1000])
-def test_clusters_have_converged_and_are_as_tight_as_the_best_of_50_starts(study, points, best_inertia, sample_size):
-    sweep = Segmentation(study.features, Settings(clustering=ClusteringSettings(sample_size=sample_size))).sweep()
+def assert_converged_and_tight(sweep, points: np.ndarray) -> None:
     clusterings = dict(list(by_customer(sweep).groupby("k")))
     assert list(clusterings) == [4, 5, 6]
     for k, members in clusterings.items():
@@ -56,7 +50,20 @@ def test_clusters_have_converged_and_are_as_tight_as_the_best_of_50_starts(study
         distances = brute_force.squared_distances(points, centres)
         np.testing.assert_allclose(members.squared_distance, distances[np.arange(len(points)), labels], atol=1e-9)
         assert (distances.argmin(axis=1) == labels).mean() >= 0.99
-        assert members.squared_distance.sum() <= 1.02 * best_inertia[k]
+        assert members.squared_distance.sum() <= 1.02 * brute_force.best_inertia(points, k)
+
+
+def test_clusters_have_converged_and_are_as_tight_as_the_best_of_50_starts(segmentation, points):
+    assert_converged_and_tight(segmentation.sweep(), points)
+
+
+def test_many_customers_are_all_clustered_whatever_the_sample_size(spark, large_dir):
+    features = study_of(spark, large_dir).features.where("pmod(xxhash64(customer_id), 5) < 2")
+    usual, sampled = Segmentation(features), Segmentation(features, Settings(clustering=ClusteringSettings(sample_size=50)))
+    points = by_customer(usual.standardized_features()).to_numpy()
+    assert len(points) > 10_000
+    assert_same_table(*in_parallel(spark, usual.sweep, sampled.sweep))
+    assert_converged_and_tight(usual.sweep(), points)
 
 
 def test_the_k_with_the_highest_silhouette_is_selected(segmentation, points):
@@ -152,10 +159,10 @@ def test_k_must_lie_below_the_number_of_different_customers(spark, tmp_path, kin
     assert {row.cluster_id for row in assigned} == {None, *range(segmentation.selected_k or min(kinds, 1))}
 
 
-def test_points_too_rare_for_the_sample_still_get_clusters(spark):
+def test_rare_points_get_clusters_of_their_own(spark):
     points = np.vstack([np.zeros((500, 2)), [[9, 0], [0, 9], [-9, 0], [0, -9], [0, -8]]])
-    table = spark.createDataFrame(pa.table({"point": as_vectors(points)}))
-    clusterings = fit_kmeans(table, points[:50], ClusteringSettings(), seed=1)
+    table = spark.createDataFrame(pa.table({"customer_id": np.arange(len(points)), "point": as_vectors(points)}))
+    clusterings = fit_kmeans(table, ClusteringSettings(), seed=1)
     assert list(clusterings) == [4, 5]
     assert clusterings[5].inertia == pytest.approx(0.5)
 

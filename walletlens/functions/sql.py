@@ -22,6 +22,10 @@ def text_array(values: Iterable[str]) -> str:
     return f"array({', '.join(map(text_literal, values))})"
 
 
+def double_array(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double_literal, values))})"
+
+
 def double_literal(value: float) -> str:
     """A double constant with all its digits; a bare number would be read as a decimal."""
     return f"double('{float(value)!r}')"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,20 +10,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.models.passes import as_matrix, spread
+from walletlens.models.forest import Columns
+from walletlens.models.passes import spread
 from walletlens.operators.sampling import lottery_number
 from walletlens.sources.scratch import checkpoint
 
 _CELLS_PER_OCTAVE = 512
 _OCTAVES_BELOW_ONE = 1075
+_STORED = "bins binary, levels binary, labels binary, draws binary, log_odds binary"
 
 
 class Block(NamedTuple):
-    """One Arrow batch of customers: a row of ``bins`` per feature, their labels and their lottery numbers."""
+    """One Arrow batch of rows: their bins and levels, labels and lottery numbers, and their log-odds so far."""
 
-    bins: np.ndarray
+    columns: Columns
     labels: np.ndarray
     draws: np.ndarray
+    log_odds: np.ndarray
+
+    def packed(self) -> pa.RecordBatch:
+        arrays = {"bins": self.columns.dense, "levels": self.columns.levels} | dict(zip(self._fields[1:], self[1:]))
+        return pa.record_batch({name: [values.tobytes()] for name, values in arrays.items()})
 
 
 def bin_edges(encoded: DataFrame, bins: int) -> list[np.ndarray]:
@@ -43,22 +50,42 @@ def bin_edges(encoded: DataFrame, bins: int) -> list[np.ndarray]:
     return [np.sort(edges) for _, edges in sorted(tops.groupBy("feature").agg(F.collect_list("top")).collect())]
 
 
-def store_blocks(encoded: DataFrame, key: str, label: str, rows: int, edges: list[np.ndarray], seed: int) -> DataFrame:
-    """Bin all rows and store them, one ``Block`` to a row."""
+def frequent_levels(encoded: DataFrame, least_rows: float) -> np.ndarray:
+    """The indicators that are 1 in at least so many rows, in order."""
+    counted = encoded.selectExpr("explode(array_remove(levels, -1)) AS level").groupBy("level").count()
+    return np.sort(counted.where(F.col("count") >= least_rows).toArrow()["level"].to_numpy())
+
+
+def store_blocks(
+    encoded: DataFrame, key: str, label: str, rows: int, edges: list[np.ndarray], base: float, seed: int
+) -> DataFrame:
+    """Bin all rows and store them, one ``Block`` to a row, with ``base`` as their log-odds."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = zip(edges, as_matrix(batch["features"]).T, strict=True)
-            bins = np.array([np.searchsorted(bounds, values) for bounds, values in columns], np.uint8)
-            block = Block(bins, batch["label"].to_numpy().astype(np.uint8), batch["draw"].to_numpy())
-            yield pa.record_batch({name: [part.tobytes()] for name, part in block._asdict().items()})
+            columns, labels = Columns.of(batch["features"], batch["levels"]), batch["label"].to_numpy()
+            bins = np.array([np.searchsorted(*feature) for feature in zip(edges, columns.dense, strict=True)], np.uint8)
+            draws, log_odds = batch["draw"].to_numpy(), np.full(len(labels), base)
+            yield Block(Columns(bins, columns.levels), labels.astype(np.uint8), draws, log_odds).packed()
+
+    draw = lottery_number("rows", seed, key)
+    drawn = encoded.selectExpr("features", "levels", f"{label} AS label", f"{draw} AS draw")
+    return checkpoint(spread(drawn, rows, "draw").mapInArrow(pack, _STORED))
+
+
+def store_log_odds(blocks: DataFrame, log_odds_of: Callable[[Block], np.ndarray]) -> DataFrame:
+    """The same blocks with newer log-odds."""
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in read_blocks(batch)):
+            yield block._replace(log_odds=log_odds_of(block)).packed()
 
-    drawn = encoded.selectExpr("features", f"{label} AS label", f"{lottery_number('rows', seed, key)} AS draw")
-    return checkpoint(spread(drawn, rows, "draw").mapInArrow(pack, "bins binary, labels binary, draws binary"))
+    return checkpoint(blocks.mapInArrow(update, _STORED))
 
 
 def read_blocks(stored: pa.RecordBatch) -> Iterator[Block]:
-    for bins, labels, draws in zip(*stored.columns, strict=True):
-        label_of = np.frombuffer(labels.as_buffer(), np.uint8)
-        bin_of = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(label_of))
-        yield Block(bin_of, label_of, np.frombuffer(draws.as_buffer(), np.uint64))
+    types = np.uint8, np.int32, np.uint8, np.uint64, np.float64
+    for row in zip(*stored.columns, strict=True):
+        bins, levels, labels, *rest = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(row, types))
+        by_feature = (values.reshape(len(values) // len(labels), len(labels)) for values in (bins, levels))
+        yield Block(Columns(*by_feature), labels, *rest)

@@ -6,6 +6,7 @@ batches of trees and sets the leaves of the oldest batch, so 34 passes do the sa
 Splits are thereby chosen a few passes before their tree joins the model, but every tree's leaves are
 fitted to what all earlier trees left over, at the stated learning rate.
 
+Every few passes the rows are stored with their log-odds, so that a pass scores only the newest trees.
 A pass keeps no state on the executors. Gradients are summed without rounding error and rows are
 drawn by their key, so the model does not depend on partitioning or on retried tasks.
 """
@@ -20,15 +21,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from walletlens.models.binning import Block, bin_edges, read_blocks, store_blocks
+from walletlens.models.binning import Block, bin_edges, frequent_levels, read_blocks, store_blocks, store_log_odds
 from walletlens.models.forest import Forest, probability
 from walletlens.models.passes import Sums, add_sums, sum_batches
+from walletlens.session import in_parallel
 from walletlens.settings import BoostingSettings
 
 _NO_SPLIT = np.iinfo(np.uint8).max
 _MIN_GAIN = 1e-6
 # Gradients are multiples of 1 / _RESOLUTION, which doubles add exactly for up to 2 ** 37 rows.
 _RESOLUTION = 2.0**16
+_MOST_CURVATURE_PER_ROW = 0.25
+_PASSES_PER_STORED_LOG_ODDS = 8
 
 
 def fit_boosted_trees(
@@ -40,18 +44,30 @@ def fit_boosted_trees(
     seed: int,
     key: str = "customer_id",
 ) -> Forest:
-    """Fit log-loss trees to a ``key``, ``features`` and a 0/1 label in which both classes occur."""
-    edges = bin_edges(encoded, settings.bins)
-    blocks = store_blocks(encoded, key, label, rows, edges, seed)
+    """Fit log-loss trees to a ``key``, ``features``, any ``levels`` and a 0/1 label in which both classes occur."""
+    if "levels" not in encoded.columns:
+        encoded = encoded.selectExpr("*", "CAST(array() AS array<int>) AS levels")
+    # A level with fewer rows can never reach the least child weight, so it needs no histogram.
+    edges, levels = in_parallel(
+        encoded.sparkSession,
+        lambda: bin_edges(encoded, settings.bins),
+        lambda: frequent_levels(encoded, settings.min_child_weight / _MOST_CURVATURE_PER_ROW),
+    )
     forest = _unsplit_forest(math.log(positives / (rows - positives)), settings)
-    draws = _Draws.make(edges, settings, seed)
-
-    for number in range(math.ceil(settings.trees / settings.trees_per_pass) + settings.depth):
-        current = _Pass(number, forest, draws, settings)
+    blocks, stored_trees = store_blocks(encoded, key, label, rows, edges, forest.base, seed), 0
+    draws = _Draws.make(edges, levels, settings, seed)
+
+    passes = math.ceil(settings.trees / settings.trees_per_pass) + settings.depth
+    for number in range(passes):
+        current = _Pass(number, stored_trees, forest, draws, settings)
+        if number % _PASSES_PER_STORED_LOG_ODDS == settings.depth and current.newer_trees:
+            blocks, stored_trees = store_log_odds(blocks, current.log_odds), current.newer_trees.stop
+            current = replace(current, stored_trees=stored_trees)
         current.update_forest(sum_batches(blocks, current.summarize))
 
-    bin_to_value = np.array([np.pad(e, (0, _NO_SPLIT + 1 - len(e)), constant_values=np.inf) for e in edges])
-    return replace(forest, threshold=bin_to_value[forest.feature, forest.threshold])
+    bounds = [*edges, np.zeros(1)]
+    bin_to_value = np.array([np.pad(e, (0, _NO_SPLIT + 1 - len(e)), constant_values=np.inf) for e in bounds])
+    return replace(forest, threshold=bin_to_value[np.minimum(forest.feature, len(edges)), forest.threshold])
 
 
 def _unsplit_forest(base: float, settings: BoostingSettings) -> Forest:
@@ -62,19 +78,22 @@ def _unsplit_forest(base: float, settings: BoostingSettings) -> Forest:
 
 @dataclass(frozen=True)
 class _Draws:
-    """The features that each tree may split on, and the multiplier that picks its share of the rows."""
+    """The features and levels that each tree may split on, and the multiplier that picks its share of the rows."""
 
     bin_counts: np.ndarray
     features: np.ndarray
+    levels: np.ndarray
+    may_use_level: np.ndarray
     multipliers: np.ndarray
 
     @classmethod
-    def make(cls, edges: list[np.ndarray], settings: BoostingSettings, seed: int) -> _Draws:
+    def make(cls, edges: list[np.ndarray], levels: np.ndarray, settings: BoostingSettings, seed: int) -> _Draws:
         random = np.random.default_rng(seed)
         kept = max(1, int(settings.column_fraction * len(edges)))
         features = np.sort([random.permutation(len(edges))[:kept] for _ in range(settings.trees)])
         multipliers = random.integers(2**64, size=settings.trees, dtype=np.uint64) | 1
-        return cls(np.array([len(bounds) + 1 for bounds in edges]), features, multipliers)
+        may_use_level = random.random((settings.trees, len(levels))) < settings.column_fraction
+        return cls(np.array([len(bounds) + 1 for bounds in edges]), features, levels, may_use_level, multipliers)
 
 
 @dataclass(frozen=True)
@@ -82,17 +101,26 @@ class _Pass:
     """One pass over the rows: tasks ``summarize`` their blocks, and the total then updates the forest."""
 
     number: int
+    stored_trees: int
     forest: Forest
     draws: _Draws
     settings: BoostingSettings
 
+    @property
+    def newer_trees(self) -> range:
+        """The finished trees that the blocks' log-odds do not hold yet."""
+        return range(self.stored_trees, self._trees_at(self.settings.depth).start)
+
+    def log_odds(self, block: Block) -> np.ndarray:
+        return self.forest.advance(block.log_odds, block.columns, self.newer_trees)
+
     def summarize(self, stored: pa.RecordBatch) -> Sums:
         return add_sums(map(self._block_sums, read_blocks(stored)))
 
     def update_forest(self, sums: Sums) -> None:
         for level in range(self.settings.depth):
             for tree in self._trees_at(level):
-                self._choose_splits(tree, level, sums["histograms", tree])
+                self._choose_splits(tree, level, sums["histograms", tree], sums["levels", tree])
 
         # Newton steps, one tree after the other, each on the gradient that its predecessors leave.
         finishing = self._trees_at(self.settings.depth)
@@ -111,24 +139,30 @@ class _Pass:
     def _block_sums(self, block: Block) -> Sums:
         depth, sums = self.settings.depth, {}
         finishing = self._trees_at(depth)
-        predicted = probability(self.forest.log_odds(block.bins, trees=finishing.start))
+        predicted = probability(self.log_odds(block))
         derivatives = np.array([predicted - block.labels, predicted * (1 - predicted)])
         derivatives = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
 
+        bins, frequent = block.columns.dense, self.draws.levels
+        # Each level's place among the frequent ones; all others share one more place.
+        places = [np.where(np.isin(row, frequent), frequent.searchsorted(row), len(frequent)) for row in block.columns.levels]
+
         def drawn_for(tree: int) -> np.ndarray:
             ticket = (block.draws * self.draws.multipliers[tree]) >> 32
             return derivatives * (ticket < self.settings.row_fraction * 2**32)
 
         for level in range(depth):
             for tree in self._trees_at(level):
-                nodes, weights = self.forest.positions(block.bins, tree, level), drawn_for(tree)
+                nodes, weights = self.forest.positions(block.columns, tree, level), drawn_for(tree)
                 per_feature = [
-                    _cross_sums(nodes, 2**level, block.bins[feature], self.draws.bin_counts[feature], weights)
+                    _cross_sums(nodes, 2**level, bins[feature], self.draws.bin_counts[feature], weights)
                     for feature in self.draws.features[tree]
                 ]
                 sums["histograms", tree] = np.dstack(per_feature)
+                per_column = (_cross_sums(nodes, 2**level, row, len(frequent) + 1, weights)[..., :-1] for row in places)
+                sums["levels", tree] = sum(per_column, np.zeros((2, 2**level, len(frequent))))
 
-        leaves, width = {tree: self.forest.positions(block.bins, tree, depth) for tree in finishing}, 2**depth
+        leaves, width = {tree: self.forest.positions(block.columns, tree, depth) for tree in finishing}, 2**depth
         for tree in finishing:
             gradient, curvature = drawn_for(tree)
             sums["leaves", tree] = np.array([np.bincount(leaves[tree], w, width) for w in (None, gradient, curvature)])
@@ -137,13 +171,15 @@ class _Pass:
                 sums["shared curvature", tree, earlier] = shared
         return sums
 
-    def _choose_splits(self, tree: int, level: int, histograms: np.ndarray) -> None:
-        """``histograms`` holds gradient and curvature, by node, for the bins of one feature after another."""
+    def _choose_splits(self, tree: int, level: int, histograms: np.ndarray, by_level: np.ndarray) -> None:
+        """Both arrays hold gradient and curvature by node: for the bins of one feature after another, and by level."""
         features = self.draws.features[tree]
         counts = self.draws.bin_counts[features]
         parent = histograms[:, :, : counts[0]].sum(axis=2, keepdims=True)
         # Each feature's bins add up to the parent, so one running sum serves all the features.
         left = histograms.cumsum(axis=2) - parent * np.repeat(np.arange(len(features)), counts)
+        may_use = self.draws.may_use_level[tree]
+        left = np.dstack([left, parent - by_level[..., may_use]])
         right = parent - left
 
         def worth(side: np.ndarray) -> np.ndarray:
@@ -153,10 +189,11 @@ class _Pass:
         allowed = np.minimum(left[1], right[1]) >= self.settings.min_child_weight
         gain = np.where(allowed, worth(left) + worth(right) - worth(parent), 0)
         best = gain.argmax(axis=1)
-        best_bin = best - np.repeat(counts.cumsum() - counts, counts)[best]
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        self.forest.feature[tree, nodes] = np.repeat(features, counts)[best]
-        self.forest.threshold[tree, nodes] = np.where(gain.max(axis=1) > _MIN_GAIN, best_bin, _NO_SPLIT)
+        feature_of = np.concatenate([np.repeat(features, counts), self.draws.levels[may_use]])
+        bin_of = np.concatenate([*map(np.arange, counts), np.zeros(may_use.sum(), int)])
+        nodes, splits = slice(2**level - 1, 2 ** (level + 1) - 1), gain.max(axis=1) > _MIN_GAIN
+        self.forest.feature[tree, nodes] = np.where(splits, feature_of[best], 0)
+        self.forest.threshold[tree, nodes] = np.where(splits, bin_of[best], _NO_SPLIT)
 
 
 def _cross_sums(row: np.ndarray, rows: int, column: np.ndarray, columns: int, weights: Sequence) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The numeric model matrix: z-scores and one indicator per category level."""
+"""The model matrix: z-scores, and one indicator per category level, of which only the ones are kept."""
 
 from __future__ import annotations
 
@@ -6,55 +6,70 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from walletlens.errors import DataQualityError
-from walletlens.functions.sql import quoted, text_array, text_literal
-from walletlens.operators.scaling import standardize
-from walletlens.session import in_parallel
+from walletlens.functions.sql import quoted, text_array
+from walletlens.operators.joins import join_dimension
+from walletlens.operators.scaling import Moments, standardize, z_scores
+from walletlens.session import in_parallel, small_table
 
 MISSING_LEVEL = "nan"
-# Every level is a model parameter and a matrix column. Beyond this many, a column is free text.
-MAX_LEVELS = 10_000
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The features fitted on some ``rows``, as expressions that can encode any other rows too.
+    """What was fitted on some ``rows``: the ``moments`` of the ``numeric`` columns, and the others' ``levels``.
 
-    A missing number becomes 0, its mean. A level that was not seen gives 0 in all its indicators.
+    It can encode any other rows too. A missing number becomes 0, its mean, and a level that was not
+    seen gives 0 in all its indicators. The cost of a row does not depend on the number of levels.
     """
 
-    features: dict[str, str]
+    numeric: list[str]
+    moments: Moments
+    levels: dict[str, list[str]]
     rows: int
 
     @property
     def names(self) -> list[str]:
-        return list(self.features)
+        return [*self.numeric, *(f"{column}={level}" for column, levels in self.levels.items() for level in levels)]
 
     def encode(self, table: DataFrame, *keep: str) -> DataFrame:
-        """The columns to keep, and ``features`` as an array in the order of ``names``."""
-        return table.selectExpr(*keep, f"array({', '.join(self.features.values())}) AS features")
+        """The columns to keep, the z-scores as ``features``, and as ``levels`` the positions in ``names`` of the ones.
+
+        The position of an unseen level is -1.
+        """
+        first, source, found = len(self.numeric), table, []
+        for column, levels in self.levels.items():
+            found.append(f"_position{len(found)}")
+            positions = small_table(table.sparkSession, enumerate(levels, first), f"{found[-1]} int, _level string")
+            size = sum(24 + len(level.encode()) for level in levels)
+            table, keys = (rows.withColumn("_level", F.expr(_level_of(column))) for rows in (table, source))
+            table = join_dimension(table, positions, "_level", "left", size_bound=size, key_source=keys)
+            first += len(levels)
+
+        scores = z_scores({name: quoted(name) for name in self.numeric}, self.moments).values()
+        return table.selectExpr(
+            *keep,
+            f"array({', '.join(f'coalesce({score}, 0D)' for score in scores)}) AS features",
+            f"CAST(array({', '.join(f'coalesce({position}, -1)' for position in found)}) AS array<int>) AS levels",
+        )
+
+    def long_form(self, table: DataFrame, *keep: str) -> DataFrame:
+        """The columns to keep with every ``feature_name`` and its ``feature_value``, zeros included."""
+        names = f"posexplode({text_array(self.names)}) AS (position, feature_name)"
+        value = "coalesce(get(features, position), double(array_contains(levels, position))) AS feature_value"
+        return self.encode(table, *keep).selectExpr("*", names).selectExpr(*keep, "feature_name", value)
 
 
 def fit_encoding(table: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoding:
-    level_of = {name: f"coalesce({quoted(name)}, '{MISSING_LEVEL}')" for name in categorical}
-    observed = table.selectExpr(f"posexplode(array({', '.join(level_of.values())}))").distinct()
-    scaling, levels = in_parallel(
-        table.sparkSession,
-        lambda: standardize(table, {name: quoted(name) for name in numeric}),
-        lambda: observed.take(MAX_LEVELS + 1),
+    """Every level becomes a feature. Like any other model parameter, each is held in memory."""
+    observed = table.selectExpr(f"posexplode(array({', '.join(map(_level_of, categorical))}))").distinct()
+    scaling, seen = in_parallel(
+        table.sparkSession, lambda: standardize(table, {name: quoted(name) for name in numeric}), observed.collect
     )
-    if len(levels) > MAX_LEVELS:
-        raise DataQualityError(f"{', '.join(categorical)} hold more than {MAX_LEVELS} distinct values.")
+    levels = {name: sorted(level for at, level in seen if at == position) for position, name in enumerate(categorical)}
+    return Encoding(list(numeric), scaling.moments, levels, scaling.rows)
 
-    features = {name: f"coalesce({z_score}, 0D)" for name, z_score in scaling.z_scores.items()}
-    for position, level in sorted(levels):
-        name = categorical[position]
-        features[f"{name}={level}"] = f"double({level_of[name]} = {text_literal(level)})"
-    return Encoding(features, scaling.rows)
 
-
-def per_feature(table: DataFrame, vector: str, names: Sequence[str], value_name: str) -> DataFrame:
-    """Replace an array column by one row per element, with its ``feature_name``."""
-    elements = table.selectExpr(f"* EXCEPT ({vector})", f"posexplode({vector}) AS (position, {value_name})")
-    return elements.selectExpr("* EXCEPT (position)", f"{text_array(names)}[position] AS feature_name")
+def _level_of(column: str) -> str:
+    return f"coalesce({quoted(column)}, '{MISSING_LEVEL}')"

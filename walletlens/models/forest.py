@@ -16,12 +16,37 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds))
 
 
+@dataclass(frozen=True)
+class Columns:
+    """Encoded rows by feature: the ``dense`` features first, and then indicators, made only when asked for.
+
+    ``levels`` has a row per categorical column, with the number of the feature that is 1.
+    """
+
+    dense: np.ndarray
+    levels: np.ndarray
+
+    @classmethod
+    def of(cls, features: pa.Array, levels: pa.Array) -> Columns:
+        return cls(np.ascontiguousarray(as_matrix(features).T), np.ascontiguousarray(as_matrix(levels).T))
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return self.dense.shape
+
+    def __getitem__(self, features: np.ndarray) -> np.ndarray:
+        values = self.dense.take(features, axis=0, mode="clip")
+        for place in np.flatnonzero(features >= len(self.dense)):
+            values[place] = (self.levels == features[place]).any(axis=0)
+        return values
+
+
 @dataclass(frozen=True)
 class Forest:
     """``feature`` and ``threshold`` list each tree's splits level by level; ``value`` and ``rows`` its leaves.
 
     A row goes right when its feature is above the threshold. A node that was not worth splitting has
-    a threshold that nothing exceeds. Methods take ``columns``, a matrix with one row per feature.
+    a threshold that nothing exceeds. Methods take ``Columns``, or a matrix with one row per feature.
     """
 
     base: float
@@ -34,11 +59,11 @@ class Forest:
     def depth(self) -> int:
         return self.feature.shape[1].bit_length()
 
-    def turns(self, columns: np.ndarray, tree: int) -> np.ndarray:
+    def turns(self, columns: Columns | np.ndarray, tree: int) -> np.ndarray:
         """Whether each row would go right at each of a tree's splits."""
         return columns[self.feature[tree]] > self.threshold[tree][:, None]
 
-    def positions(self, columns: np.ndarray, tree: int, level: int) -> np.ndarray:
+    def positions(self, columns: Columns | np.ndarray, tree: int, level: int) -> np.ndarray:
         """Which of the ``2 ** level`` nodes of a level each row reaches.
 
         A level's turns are narrowed down with bit masks, which is far faster than indexing row by row.
@@ -54,17 +79,21 @@ class Forest:
             position += position + options[0]
         return position.astype(np.intp)
 
-    def log_odds(self, columns: np.ndarray, trees: int | None = None) -> np.ndarray:
+    def log_odds(self, columns: Columns | np.ndarray, trees: int | None = None) -> np.ndarray:
         """The output of the first ``trees`` trees, by default all of them."""
-        total = np.full(columns.shape[1], self.base)
-        for tree, values in enumerate(self.value[:trees]):
-            total += values.take(self.positions(columns, tree, self.depth))
+        return self.advance(np.full(columns.shape[1], self.base), columns, range(len(self.value))[:trees])
+
+    def advance(self, log_odds: np.ndarray, columns: Columns | np.ndarray, trees: range) -> np.ndarray:
+        """Add the output of some more trees to that of the trees before them."""
+        total = log_odds.copy()
+        for tree in trees:
+            total += self.value[tree].take(self.positions(columns, tree, self.depth))
         return total
 
-    def score(self, features: Column | str) -> Column:
-        """The probability of the positive class for an array column."""
+    def score(self) -> Column:
+        """The probability of the positive class for the ``features`` and ``levels`` of an encoded row."""
 
-        def predict(vectors: pa.Array) -> pa.Array:
-            return pa.array(probability(self.log_odds(np.ascontiguousarray(as_matrix(vectors).T))))
+        def predict(features: pa.Array, levels: pa.Array) -> pa.Array:
+            return pa.array(probability(self.log_odds(Columns.of(features, levels))))
 
-        return F.arrow_udf(predict, "double")(features)
+        return F.arrow_udf(predict, "double")("features", "levels")

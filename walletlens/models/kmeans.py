@@ -1,8 +1,8 @@
-"""K-means for several k and many starts, in a handful of shared passes over the data.
+"""K-means for several k and many starts, all of which share each pass over the rows.
 
-Fitting each start on its own would read the table thousands of times. Instead the starts run as
-parallel tasks on a fixed-size sample, one pass over all rows compares every one of them, and further
-passes refine the best start of each k until its clusters stand still.
+Fitting each start on its own would read the table thousands of times. Here one pass draws the next
+k-means++ seed of every start, and one pass makes a Lloyd step for every start that has not settled.
+Every pass reads all rows, and draws depend only on a row's key, never on layout.
 """
 
 from __future__ import annotations
@@ -13,15 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.models.passes import Sums, as_matrix, sum_batches
+from walletlens.models.passes import Sums, as_matrix, as_vectors, sum_batches
+from walletlens.operators.sampling import lottery_number
 from walletlens.settings import ClusteringSettings
 
-# A start ends once the squared shift of its centres, in standard deviations, is this small.
-_SETTLED_SHIFT = 1e-4
-# Refinement stops once at most this share of the rows would still change cluster.
+# A start has settled once a step lowers its inertia by no more than this share.
+_SETTLED_GAIN = 5e-4
+# The best start of each k goes on until at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
 
 
@@ -34,7 +35,7 @@ class Clustering:
     inertia: float
 
     def labels(self, points: np.ndarray) -> np.ndarray:
-        return _nearest(points, self.anchors)
+        return _members(points.T, self.anchors).argmax(axis=0)
 
     def membership(self, point: Column | str) -> Column:
         """A struct of the point's ``cluster_id`` and its ``squared_distance`` to that cluster's centre."""
@@ -48,35 +49,68 @@ class Clustering:
         return F.arrow_udf(assign, "cluster_id bigint, squared_distance double")(point)
 
 
-def fit_kmeans(points: DataFrame, sample: np.ndarray, settings: ClusteringSettings, seed: int) -> dict[int, Clustering]:
-    """Cluster a stored ``point`` column for each candidate k below its number of distinct points."""
-    needed = max(settings.candidate_ks) + 1
-    if 0 < len(np.unique(sample, axis=0)) < needed:
-        rare = points.select("point").distinct().orderBy("point").limit(needed)
-        sample = np.vstack([sample, as_matrix(rare.toArrow()["point"])])
-    distinct = len(np.unique(sample, axis=0))
-    ks = [k for k in settings.candidate_ks if k < distinct]
-    if not ks:
-        return {}
+def fit_kmeans(points: DataFrame, settings: ClusteringSettings, seed: int) -> dict[int, Clustering]:
+    """Cluster a stored table of ``customer_id`` and ``point`` for each k below its number of distinct points."""
+    seeds = _seeds(points, settings.starts, max(settings.candidate_ks) + 1, seed)
+    ks = [k for k in settings.candidate_ks if k < len(seeds)]
+    moving = [Clustering(start[:k], start[:k], np.inf) for start in map(np.array, zip(*seeds)) for k in ks]
+    settled: list[Clustering] = []
+    for _ in range(settings.max_iterations):
+        if not moving:
+            break
+        steps, moving = zip(moving, _lloyd_pass(points, [start.centres for start in moving]), strict=True), []
+        for before, (after, _) in steps:
+            if after.inertia < before.inertia * (1 - _SETTLED_GAIN):
+                moving.append(after)
+            else:
+                settled.append(min(before, after, key=_inertia))
+
+    best = {k: min((c for c in settled + moving if len(c.centres) == k), key=_inertia) for k in ks}
+    return {k: _in_order(clustering) for k, clustering in _refine(points, best, settings.max_iterations).items()}
+
+
+def _seeds(points: DataFrame, starts: int, count: int, seed: int) -> list[np.ndarray]:
+    """Up to ``count`` matrices, each with one more seed per start. They end with the distinct points.
 
-    starts = _run_starts(points.sparkSession, sample, ks, settings, seed)
-    compared = [step.clustering for step in _lloyd_pass(points, starts)]
-    best = {k: min((c for c in compared if len(c.centres) == k), key=lambda c: c.inertia) for k in ks}
-    return _refine(points, best, settings.max_iterations)
+    Every row waits an exponential time at a rate of its squared distance to the nearest seed, and
+    the first to finish is drawn, which is a draw in proportion to that distance.
+    """
+    chosen: list[np.ndarray] = []
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, times = as_matrix(batch["point"]), as_matrix(batch["times"]).T.copy()
+            for start, own_seeds in enumerate(zip(*chosen)):
+                gaps = np.min([np.einsum("ij,ij->i", gap := matrix - point, gap) for point in own_seeds], axis=0)
+                times[start] = np.divide(times[start], gaps, out=np.full(len(gaps), np.inf), where=gaps > 0)
+            winners = as_vectors(matrix[times.argmin(axis=1)])
+            yield pa.record_batch({"start": np.arange(starts), "time": times.min(axis=1), "point": winners})
+
+    while len(chosen) < count:
+        number = lottery_number(f"seed {len(chosen)}", seed, "customer_id, start")
+        times = f"transform(sequence(1, {starts}), start -> -ln((shiftrightunsigned({number}, 11) + 1) / {2**53}D))"
+        finishers = points.selectExpr("point", f"{times} AS times").mapInArrow(
+            race, "start long, time double, point array<double>"
+        )
+        drawn = finishers.where("time < double('inf')").groupBy("start").agg(F.min_by("point", "time")).collect()
+        if not drawn:
+            break
+        chosen.append(np.array([point for _, point in sorted(drawn)]))
+    return chosen
 
 
 def _refine(points: DataFrame, clusterings: dict[int, Clustering], max_passes: int) -> dict[int, Clustering]:
-    """Lloyd steps over all rows. A clustering is kept once the step after it would move hardly any row."""
+    """A clustering is kept once the step after it would move hardly any row."""
     refined, moving = dict(clusterings), clusterings
     for _ in range(max_passes):
+        if not moving:
+            break
         steps = _lloyd_pass(points, [c.centres for c in moving.values()], [c.anchors for c in moving.values()])
         moving = {
             k: step.clustering
             for k, step in zip(moving, steps, strict=True)
             if step.moved_share > _SETTLED_SHARE and step.clustering.inertia < refined[k].inertia
         }
-        if not moving:
-            break
         refined |= moving
     return refined
 
@@ -94,12 +128,11 @@ def _lloyd_pass(points: DataFrame, anchor_sets: list[np.ndarray], earlier: Seque
 
     def summarize(batch: pa.RecordBatch) -> Sums:
         matrix = as_matrix(batch["point"])
-        sums = {"squares": np.square(matrix).sum()}
+        columns, sums = np.ascontiguousarray(matrix.T), {"squares": np.square(matrix).sum()}
         for number, anchors in enumerate(anchor_sets):
-            labels = _nearest(matrix, anchors)
-            members = _members(labels, len(anchors))
-            sums["rows", number], sums["points", number] = members.sum(axis=1), members @ matrix
-            sums["moved", number] = (labels != _nearest(matrix, earlier[number])).sum() if earlier else 0
+            members = _members(columns, anchors)
+            sums["rows", number], sums["points", number] = members.sum(axis=1), members.astype(float) @ matrix
+            sums["moved", number] = (members & ~_members(columns, earlier[number])).sum() if earlier else 0
         return sums
 
     totals, steps = sum_batches(points, summarize), []
@@ -111,46 +144,21 @@ def _lloyd_pass(points: DataFrame, anchor_sets: list[np.ndarray], earlier: Seque
     return steps
 
 
-def _run_starts(
-    spark: SparkSession, sample: np.ndarray, ks: list[int], settings: ClusteringSettings, seed: int
-) -> list[np.ndarray]:
-    plan = [(k, start) for start in range(settings.starts) for k in ks]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                k, start = plan[number]
-                centres = _one_start(sample, k, np.random.default_rng([seed, k, start]), settings.max_iterations)
-                yield pa.record_batch({"centres": [centres.tolist()]})
-
-    tasks = spark.range(len(plan), numPartitions=min(len(plan), spark.sparkContext.defaultParallelism))
-    return [np.array(row.centres) for row in tasks.mapInArrow(run, "centres array<array<double>>").collect()]
-
-
-def _one_start(sample: np.ndarray, k: int, random: np.random.Generator, max_iterations: int) -> np.ndarray:
-    """K-means++ and Lloyd steps. Centres come back sorted, so equal clusterings are numbered alike."""
-    centres = sample[random.integers(len(sample), size=1)]
-    gaps = np.full(len(sample), np.inf)
-    while len(centres) < k:
-        gaps = np.minimum(gaps, np.square(sample - centres[-1]).sum(axis=1))
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=gaps / gaps.sum())]])
-
-    members = _members(_nearest(sample, centres), k)
-    for _ in range(max_iterations):
-        means = members @ sample / members.sum(axis=1, keepdims=True)
-        regrouped = _members(_nearest(sample, means), k)
-        if not regrouped.any(axis=1).all():
-            break
-        shift, centres, members = np.square(means - centres).sum(), means, regrouped
-        if shift <= _SETTLED_SHIFT:
-            break
-    return centres[np.lexsort(centres.T[::-1])]
+def _members(columns: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """A row per anchor that marks the points, one per column, nearest to it. Ties go to the first anchor."""
+    closeness = anchors @ columns - np.square(anchors).sum(axis=1, keepdims=True) / 2
+    members, taken = closeness == closeness.max(axis=0), np.zeros(columns.shape[1], bool)
+    for row in members:
+        row &= ~taken
+        taken |= row
+    return members
 
 
-def _nearest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    return (points @ anchors.T - np.square(anchors).sum(axis=1) / 2).argmax(axis=1)
+def _inertia(clustering: Clustering) -> float:
+    return clustering.inertia
 
 
-def _members(labels: np.ndarray, k: int) -> np.ndarray:
-    """One 0/1 row per cluster, so that a matrix product sums by cluster."""
-    return (labels == np.arange(k)[:, None]).astype(np.float64)
+def _in_order(clustering: Clustering) -> Clustering:
+    """Sorted by their centres, so that equal clusterings are numbered alike."""
+    order = np.lexsort(clustering.centres.round(9).T[::-1])
+    return Clustering(clustering.anchors[order], clustering.centres[order], clustering.inertia)

@@ -1,26 +1,21 @@
-"""The interpretable baseline: class-balanced logistic regression with an L2 penalty."""
+"""The interpretable baseline: class-balanced logistic regression with an L2 penalty, fitted by MLlib."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from walletlens.functions.sql import double_literal
-from walletlens.models.passes import Sums, as_matrix, sum_batches
-from walletlens.sources.scratch import checkpoint
+from walletlens.functions.sql import double_array, double_literal
+from walletlens.models.vectors import stage_sparse_vectors
 
-# Newton's method needs about seven passes where L-BFGS needs seventy, but each task returns a
-# features-by-features matrix. Wider encodings are therefore left to MLlib's L-BFGS.
-MAX_NEWTON_FEATURES = 256
 _MAX_PASSES = 2000
-_TOLERANCE = 1e-10
+# The ``features`` and ``levels`` of an encoded row, as the two arrays of a sparse vector.
+_INDICES = "concat(sequence(0, size(features) - 1), array_remove(levels, -1))"
+_VALUES = "concat(features, array_repeat(1D, size(array_remove(levels, -1))))"
 
 
 @dataclass(frozen=True)
@@ -28,10 +23,10 @@ class LogisticModel:
     coefficients: np.ndarray
     intercept: float
 
-    def score(self, features: str) -> str:
-        """The probability of the positive class for an array column."""
-        weights = f"array({', '.join(map(double_literal, self.coefficients))})"
-        terms = f"zip_with({features}, {weights}, (value, weight) -> value * weight)"
+    @property
+    def score(self) -> str:
+        """The probability of the positive class for an encoded row."""
+        terms = f"zip_with({_INDICES}, {_VALUES}, (at, value) -> value * {double_array(self.coefficients)}[at])"
         return f"1 / (1 + exp(-aggregate({terms}, {double_literal(self.intercept)}, (total, term) -> total + term)))"
 
     def ranked_coefficients(self, names: Sequence[str]) -> list[tuple[str, float, int]]:
@@ -47,44 +42,11 @@ def fit_logistic(encoded: DataFrame, label: str, rows: int, positives: int, widt
     """
     positive_weight, negative_weight = (double_literal(rows / (2 * size)) for size in (positives, rows - positives))
     weighted = encoded.selectExpr(
-        "features", f"{label} AS label", f"if({label} = 1, {positive_weight}, {negative_weight}) AS weight"
+        f"{label} AS label",
+        f"if({label} = 1, {positive_weight}, {negative_weight}) AS weight",
+        f"{_INDICES} AS indices",
+        f"{_VALUES} AS `values`",
     )
-    if width <= MAX_NEWTON_FEATURES:
-        return _fit_by_newton(checkpoint(weighted), width)
     estimator = LogisticRegression(weightCol="weight", regParam=1 / rows, standardization=False, maxIter=_MAX_PASSES)
-    fitted = estimator.fit(weighted.withColumn("features", array_to_vector("features")))
+    fitted = estimator.fit(stage_sparse_vectors(weighted, width))
     return LogisticModel(fitted.coefficients.toArray(), fitted.intercept)
-
-
-def _fit_by_newton(weighted: DataFrame, width: int) -> LogisticModel:
-    """Newton steps, halved when they overshoot. The last parameter is the intercept."""
-    penalty = np.diag([1.0] * width + [0.0])
-    accepted, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
-    for _ in range(_MAX_PASSES):
-        trial = accepted + step
-        sums = sum_batches(weighted, partial(_loss_sums, trial))
-        objective = sums["loss"] + trial @ penalty @ trial / 2
-        if objective > lowest:
-            step /= 2
-            continue
-        accepted, lowest = trial, objective
-        gradient = sums["gradient"] + penalty @ trial
-        step = -np.linalg.solve(sums["curvature"] + penalty, gradient)
-        if -gradient @ step <= _TOLERANCE * lowest:
-            break
-    *coefficients, intercept = accepted + step
-    return LogisticModel(np.array(coefficients), float(intercept))
-
-
-def _loss_sums(parameters: np.ndarray, batch: pa.RecordBatch) -> Sums:
-    """A batch's weighted log loss, and its first and second derivatives."""
-    design = np.column_stack([as_matrix(batch["features"]), np.ones(batch.num_rows)])
-    label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-    log_odds = design @ parameters
-    softplus = np.logaddexp(0, log_odds)
-    predicted = np.exp(log_odds - softplus)
-    return {
-        "loss": weight @ (softplus - label * log_odds),
-        "gradient": (weight * (predicted - label)) @ design,
-        "curvature": (design.T * (weight * predicted * (1 - predicted))) @ design,
-    }

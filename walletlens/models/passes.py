@@ -21,7 +21,8 @@ _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 5_000, 1_000_000
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
     flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return flat.flatten().to_numpy().reshape(len(flat), -1 if len(flat) else 0)
+    values = flat.flatten().to_numpy()
+    return values.reshape(len(flat), len(values) // max(len(flat), 1))
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

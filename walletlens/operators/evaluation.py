@@ -5,14 +5,23 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 
 from walletlens.functions.numbers import decile_of_rank, share
 from walletlens.functions.sql import aliased, as_columns, double_literal
 from walletlens.operators.ranking import running_totals
+from walletlens.session import side_by_side
+from walletlens.sources.scratch import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
 
+_CLASS_COUNTS = {"positives": "count_if(is_positive)", "negatives": "count_if(NOT is_positive)"}
+_FLAGGED_COUNTS = {"true_positives": "positives", "false_positives": "negatives"}
+_ORDERED_PAIRS = "sum(negatives * (true_positives - positives / 2))"
+_PRECISION_SUM = "sum(positives * (true_positives / (true_positives + false_positives)))"
+
 
 def precision_recall_at(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The confusion counts when scores from ``threshold`` up are flagged. An undefined rate is 0."""
@@ -34,53 +43,37 @@ def brier_score(scored: DataFrame) -> DataFrame:
     return scored.selectExpr("count(*) AS scored_customers", "avg(pow(score - int(is_positive), 2)) AS brier_score")
 
 
-class Thresholds:
-    """The measures for which tied customers form one step. Ties are counted before anything is sorted."""
+class Steps:
+    """The measures for which tied customers form one step.
 
-    def __init__(self, scored: DataFrame):
-        counts = {"positives": "count_if(is_positive)", "negatives": "count_if(NOT is_positive)"}
-        self._steps, totals = running_totals(
-            scored.groupBy("score").agg(*as_columns(counts)),
-            order=["-score"],
-            sums={"true_positives": "positives", "false_positives": "negatives"},
-            following=list(counts),
-        )
-        self._customers = totals.true_positives + totals.false_positives
-        self._positives, self._negatives = f"{totals.true_positives}L", f"{totals.false_positives}L"
+    Each step has a ``score``, its own ``positives`` and ``negatives``, and as ``true_positives`` and
+    ``false_positives`` those of all steps from the highest score down to it.
+    """
+
+    def __init__(self, steps: DataFrame, positives: int, negatives: int):
+        self._steps, self._customers = steps, positives + negatives
+        self._positives, self._negatives = f"{positives}L", f"{negatives}L"
         self._base_rate = share(self._positives, f"{self._customers}L")
         self._has_both_classes = f"{self._positives} > 0 AND {self._negatives} > 0"
 
     def roc_auc(self) -> DataFrame:
         """The share of positive-negative pairs that the score orders rightly, a tie counting one half."""
-        ordered_pairs = "sum(negatives * (true_positives - positives / 2))"
         figures = {
             "positives": self._positives,
             "negatives": self._negatives,
-            "auc_roc": share(ordered_pairs, f"double({self._positives}) * {self._negatives}"),
+            "auc_roc": share(_ORDERED_PAIRS, f"double({self._positives}) * {self._negatives}"),
         }
         return self._steps.selectExpr(*aliased(figures))
 
     def average_precision(self) -> DataFrame:
         """The mean, over all positives, of the precision at their score."""
-        precision_sum = "sum(positives * (true_positives / (true_positives + false_positives)))"
         figures = {
             "scored_customers": f"{self._customers}L",
             "base_rate": self._base_rate,
-            "average_precision": share(precision_sum, self._positives),
+            "average_precision": share(_PRECISION_SUM, self._positives),
         }
         return self._steps.selectExpr(*aliased(figures))
 
-    def roc_curve(self) -> DataFrame:
-        """The curve from its origin. A point between two equal steps adds nothing and is left out."""
-        is_first = "true_positives = positives AND false_positives = negatives"
-        equals_next = "positives <=> next_positives AND negatives <=> next_negatives"
-        corners = self._steps.where(f"({is_first}) OR NOT ({equals_next})")
-        rates = {
-            "false_positive_rate": share("false_positives", self._negatives),
-            "true_positive_rate": share("true_positives", self._positives),
-        }
-        return self._from_origin(corners).selectExpr("*", *aliased(rates))
-
     def pr_curve(self) -> DataFrame:
         """Precision and recall at every threshold, and at the end point where nobody is flagged."""
         flagged = "(true_positives + false_positives)"
@@ -126,6 +119,26 @@ class Thresholds:
         return points.union(steps.sparkSession.sql("SELECT double(NULL), 0L, 0L")).where(self._has_both_classes)
 
 
+class Thresholds(Steps):
+    """The steps of any scored customers. Ties are counted before anything is sorted."""
+
+    def __init__(self, scored: DataFrame):
+        counted = scored.groupBy("score").agg(*as_columns(_CLASS_COUNTS))
+        steps, totals = running_totals(counted, ["-score"], _FLAGGED_COUNTS, following=list(_CLASS_COUNTS))
+        super().__init__(steps, totals.true_positives, totals.false_positives)
+
+    def roc_curve(self) -> DataFrame:
+        """The curve from its origin. A point between two equal steps adds nothing and is left out."""
+        is_first = "true_positives = positives AND false_positives = negatives"
+        equals_next = "positives <=> next_positives AND negatives <=> next_negatives"
+        corners = self._steps.where(f"({is_first}) OR NOT ({equals_next})")
+        rates = {
+            "false_positive_rate": share("false_positives", self._negatives),
+            "true_positive_rate": share("true_positives", self._positives),
+        }
+        return self._from_origin(corners).selectExpr("*", *aliased(rates))
+
+
 class Ranking:
     """The measures that take customers one by one, highest score first and ties by ``customer_id``."""
 
@@ -138,6 +151,23 @@ class Ranking:
         self._customers, self._positives = totals.score_rank, totals.hits
         self._ranked = ranked.selectExpr("*", f"{decile_of_rank('score_rank', self._customers)} AS decile")
 
+    def steps(self) -> Steps:
+        """The steps of the same customers, without sorting them again."""
+        flagged = {"true_positives": "max(hits)", "false_positives": "max(score_rank - hits)"}
+        steps = self._ranked.groupBy("score").agg(*as_columns(_CLASS_COUNTS | flagged))
+        return Steps(steps, self._positives, self._customers - self._positives)
+
+    def stored(self) -> Ranking:
+        """The same ranking with its rows computed once, for when several measures are wanted."""
+        stored = copy(self)
+        stored._ranked = checkpoint(self._ranked)
+        return stored
+
+    def summary(self) -> DataFrame:
+        """One row of the ROC area, average precision and top-decile precision, with the counts behind them."""
+        steps, top_decile = self.steps(), self.top_decile_precision().drop("scored_customers")
+        return side_by_side(steps.average_precision(), steps.roc_auc(), top_decile)
+
     def score_deciles(self) -> DataFrame:
         return self._ranked.drop("hits")
 
@@ -165,5 +195,28 @@ class Ranking:
         return with_positives.groupBy("decile").agg(*as_columns(figures)).orderBy("decile")
 
 
+def scorecard(scored: DataFrame) -> DataFrame:
+    """ROC area and average precision over all customers, and within each ``segment_name`` that is not null.
+
+    All groups are ranked together, in ranges, so that a large segment is shared out like the whole.
+    """
+    keys = ["is_overall", "segment_name"]
+    groups = scored.selectExpr("score", "is_positive", f"stack(2, true, 'All', false, segment_name) AS ({', '.join(keys)})")
+    counted = groups.dropna().groupBy(*keys, "score").agg(*as_columns(_CLASS_COUNTS))
+    steps = running_totals(counted, ["-score"], _FLAGGED_COUNTS, partition_by=keys).rows
+    # A step without figures changes nothing, and gives the overall row even without customers.
+    overall = scored.sparkSession.sql("SELECT true AS is_overall, 'All' AS segment_name")
+    customers = "sum(positives + negatives)"
+    figures = {
+        "scored_customers": f"coalesce({customers}, 0)",
+        "positives": "coalesce(sum(positives), 0)",
+        "base_rate": share("sum(positives)", customers),
+        "mean_score": share("sum(score * (positives + negatives))", customers),
+        "auc_roc": share(_ORDERED_PAIRS, "double(sum(positives)) * sum(negatives)"),
+        "average_precision": share(_PRECISION_SUM, "sum(positives)"),
+    }
+    return steps.unionByName(overall, allowMissingColumns=True).groupBy(*keys).agg(*as_columns(figures))
+
+
 def top_tenth(customers: int) -> int:
     return -(-customers // 10)

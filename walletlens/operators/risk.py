@@ -17,6 +17,7 @@ from walletlens.settings import CATEGORICAL_FEATURES, DEFAULTS, Settings
 from walletlens.sources.scratch import checkpoint
 
 LABEL = "is_declining"
+RANKED_DRIVERS = 15
 
 
 def decline_training_set(features: DataFrame, settings: Settings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +41,7 @@ def top_risk_drivers(explained: DataFrame, names: Sequence[str], count: int = 3)
     return ranked.selectExpr("* EXCEPT (ranked)", *aliased(columns))
 
 
-def driver_importance(explained: DataFrame, names: Sequence[str], count: int = 15) -> DataFrame:
+def driver_importance(explained: DataFrame, names: Sequence[str], count: int = RANKED_DRIVERS) -> DataFrame:
     """The features with the largest mean absolute contribution."""
     means = (
         explained.selectExpr("posexplode(contributions) AS (position, contribution)")
@@ -56,7 +57,7 @@ def driver_effects(explained: DataFrame, names: Sequence[str]) -> DataFrame:
     """Which way each feature pushes risk: its contributions by band of its encoded value.
 
     Bands are half a standard deviation wide, and the outer ones at -3 and 3 take the tails. An
-    indicator has the bands 0 and 1.
+    indicator has the bands 0 and 1. ``features`` and ``contributions`` are in the order of ``names``.
     """
     keys = {
         "position": "position",
@@ -102,3 +103,14 @@ def retention_target_list(segmented: DataFrame, scores: DataFrame, playbook: Dat
     return segment_strategy(described, playbook).select(
         "risk_rank", *scored.columns, *context, "recommended_offer", "strategy_objective"
     )
+
+
+def campaign_queue(customers: DataFrame, playbook: DataFrame) -> DataFrame:
+    """Every customer of ``segment_and_risk`` with their offer, their objective and their place in its queue.
+
+    The riskiest come first and the unscored last, and ties go to the lower id.
+    """
+    listed = customers.select("customer_id", "segment_population", "cluster_segment", "decline_risk_score")
+    planned = segment_strategy(listed, playbook).select(*listed.columns, "strategy_objective", "recommended_offer")
+    order = ["coalesce(-decline_risk_score, 1D)", "customer_id"]
+    return running_totals(planned, order, {"campaign_rank": "1"}, partition_by=["strategy_objective"]).rows

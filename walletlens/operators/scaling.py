@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from walletlens.functions.sql import aliased, as_columns, double_literal, quoted
 from walletlens.operators.quantiles import exact_quantiles
 
+# By feature name: its lower and upper clipping limit, and its mean and standard deviation.
+Limits = dict[str, tuple[float, float]]
+Moments = dict[str, tuple[float, float]]
+
 
 def long_form(table: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """One row of ``feature_name`` and ``value`` per row and feature."""
@@ -21,14 +25,26 @@ def limit_levels(quantiles: tuple[float, float]) -> dict[str, float]:
     return dict(zip(("lower_limit", "upper_limit"), quantiles, strict=True))
 
 
-def winsorized(table: DataFrame, features: Mapping[str, str], quantiles: tuple[float, float]) -> dict[str, str]:
-    """The features clipped to their own exact lower and upper quantile in ``table``."""
+def clipping_limits(table: DataFrame, features: Mapping[str, str], quantiles: tuple[float, float]) -> Limits:
+    """Each feature's own exact lower and upper quantile in ``table``."""
     limits = exact_quantiles(long_form(table, features), "feature_name", limit_levels(quantiles))
-    clipped = dict(features)
-    for name, lower, upper in limits.collect():
+    return {name: (lower, upper) for name, lower, upper in limits.collect()}
+
+
+def clipped(features: Mapping[str, str], limits: Limits) -> dict[str, str]:
+    bounded = dict(features)
+    for name, (lower, upper) in limits.items():
         within = f"least(greatest({features[name]}, {double_literal(lower)}), {double_literal(upper)})"
-        clipped[name] = f"if({features[name]} IS NULL, NULL, {within})"
-    return clipped
+        bounded[name] = f"if({features[name]} IS NULL, NULL, {within})"
+    return bounded
+
+
+def z_scores(features: Mapping[str, str], moments: Moments) -> dict[str, str]:
+    """A feature without moments is 0 in every row."""
+    return dict.fromkeys(features, "0D") | {
+        name: f"(({features[name]} - {double_literal(mean)}) / {double_literal(deviation)})"
+        for name, (mean, deviation) in moments.items()
+    }
 
 
 @dataclass(frozen=True)
@@ -40,9 +56,13 @@ class Standardized:
     """
 
     z_scores: dict[str, str]
-    varying: list[str]
+    moments: Moments
     rows: int
 
+    @property
+    def varying(self) -> list[str]:
+        return list(self.moments)
+
     @property
     def vector(self) -> str:
         return f"array({', '.join(self.z_scores.values())})"
@@ -57,10 +77,6 @@ def standardize(table: DataFrame, features: Mapping[str, str]) -> Standardized:
         "mean": "avg(value)",
         "deviation": "if(min(value) < max(value), stddev_pop(value), 0)",
     }
-    moments = sorted(values.groupBy("feature").agg(*as_columns(figures)).collect())
-    z_scores = {
-        name: f"(({value} - {double_literal(fitted.mean)}) / {double_literal(fitted.deviation)})"
-        for (name, value), fitted in zip(features.items(), moments)
-        if 0 < fitted.deviation < math.inf
-    }
-    return Standardized(dict.fromkeys(features, "0D") | z_scores, list(z_scores), moments[0].rows if moments else 0)
+    fitted = sorted(values.groupBy("feature").agg(*as_columns(figures)).collect())
+    moments = {name: (row.mean, row.deviation) for name, row in zip(features, fitted) if 0 < row.deviation < math.inf}
+    return Standardized(z_scores(features, moments), moments, fitted[0].rows if fitted else 0)

@@ -5,12 +5,14 @@ Both read the feature table several times, so give them a stored one, such as ``
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from walletlens.functions.sql import text_array
 from walletlens.models.boosting import fit_boosted_trees
-from walletlens.models.encoding import fit_encoding, per_feature
+from walletlens.models.encoding import Encoding, fit_encoding
 from walletlens.models.forest import Forest
 from walletlens.models.logistic import LogisticModel, fit_logistic
 from walletlens.models.passes import spread
@@ -78,7 +80,7 @@ class HoldoutExperiment:
         model = self.training.logistic_model
         if model is None:
             return self._unscored("logistic_score")
-        return self._encoded.selectExpr("* EXCEPT (features)", f"{model.score('features')} AS logistic_score")
+        return self._encoded.selectExpr("* EXCEPT (features, levels)", f"{model.score} AS logistic_score")
 
     def logistic_coefficients(self) -> DataFrame:
         model = self.training.logistic_model
@@ -89,11 +91,11 @@ class HoldoutExperiment:
         forest = self.training.forest
         if forest is None:
             return self._unscored("gbt_score")
-        return self._encoded.withColumn("gbt_score", forest.score("features")).drop("features")
+        return self._encoded.withColumn("gbt_score", forest.score()).drop("features", "levels")
 
     def calibration(self) -> DataFrame:
         """The ten-bin calibration table of the boosted model on the test rows."""
-        return evaluation.Thresholds(self._boosted_test).calibration_table()
+        return self._boosted_test.steps().calibration_table()
 
     def metrics(self) -> DataFrame:
         """One row of split sizes and holdout measures, which are null if train or test rows lack a class."""
@@ -103,7 +105,7 @@ class HoldoutExperiment:
         if training.has_both_classes and 0 < tested_positives < tested:
             measures["logistic"], measures["gbt"] = in_parallel(
                 self.spark,
-                lambda: _all_measures(_test_rows(self.logistic_scores(), "logistic_score")),
+                lambda: _all_measures(_test_ranking(self.logistic_scores(), "logistic_score")),
                 lambda: _all_measures(self._boosted_test),
             )
         declining = training.positives + tested_positives
@@ -122,21 +124,21 @@ class HoldoutExperiment:
         return small_table(self.spark, [list(record.values())], ", ".join(record))
 
     @cached_property
-    def _boosted_test(self) -> DataFrame:
-        return _test_rows(self.boosted_scores(), "gbt_score")
+    def _boosted_test(self) -> evaluation.Ranking:
+        return _test_ranking(self.boosted_scores(), "gbt_score")
 
     def _unscored(self, name: str) -> DataFrame:
-        return self._encoded.selectExpr("* EXCEPT (features)", f"double(NULL) AS {name}")
+        return self._encoded.selectExpr("* EXCEPT (features, levels)", f"double(NULL) AS {name}")
 
 
-def _test_rows(scores: DataFrame, score: str) -> DataFrame:
+def _test_ranking(scores: DataFrame, score: str) -> evaluation.Ranking:
     held_out = scores.where("data_split = 'test'")
-    return checkpoint(held_out.selectExpr("customer_id", f"{score} AS score", f"{LABEL} = 1 AS is_positive")).dropna()
+    scored = checkpoint(held_out.selectExpr("customer_id", f"{score} AS score", f"{LABEL} = 1 AS is_positive"))
+    return evaluation.Ranking(scored.dropna()).stored()
 
 
-def _all_measures(scored: DataFrame) -> dict[str, float]:
-    spark = scored.sparkSession
-    steps, ranking = in_parallel(spark, lambda: evaluation.Thresholds(scored), lambda: evaluation.Ranking(scored))
+def _all_measures(ranking: evaluation.Ranking) -> dict[str, float]:
+    steps, scored = ranking.steps(), ranking.score_deciles()
     measures = side_by_side(
         steps.roc_auc(),
         steps.average_precision(),
@@ -147,6 +149,37 @@ def _all_measures(scored: DataFrame) -> dict[str, float]:
     return measures.first().asDict()
 
 
+@dataclass(frozen=True)
+class RiskScorer:
+    """An encoding and its trees, which score any customers. Without trees all scores are null."""
+
+    encoding: Encoding
+    forest: Forest | None
+
+    @cached_property
+    def shown(self) -> dict[int, str]:
+        """The features that get a contribution, by position; all others contribute 0.
+
+        They are the numeric ones, the levels that a tree uses, and as many more as could tie into a ranking.
+        """
+        names = self.encoding.names
+        used = self.forest.feature.ravel().tolist() if self.forest else []
+        first_by_name = sorted(range(len(names)), key=names.__getitem__)[: risk.RANKED_DRIVERS]
+        return {at: names[at] for at in sorted({*range(len(self.encoding.numeric)), *used, *first_by_name})}
+
+    def explained(self, labelled: DataFrame) -> DataFrame:
+        encoded = self.encoding.encode(labelled, "customer_id", "trend_status", LABEL)
+        if self.forest is None:
+            missing = {"decline_risk_score": "double", "base_log_odds": "double", "contributions": "array<double>"}
+            return encoded.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in missing.items()))
+        return explain(encoded, self.forest, list(self.shown)).withColumnRenamed("score", "decline_risk_score")
+
+    def scores(self, labelled: DataFrame) -> DataFrame:
+        """Each labelled customer's risk and their three main risk drivers."""
+        explained = self.explained(labelled).drop("features", "levels", "base_log_odds")
+        return risk.top_risk_drivers(explained, list(self.shown.values()))
+
+
 class RiskModel:
     """The boosted model refitted on all labelled customers, which it then scores and explains.
 
@@ -154,30 +187,41 @@ class RiskModel:
     """
 
     def __init__(self, features: DataFrame, settings: Settings = DEFAULTS):
-        self._labelled = risk.decline_training_set(features, settings, keep=["trend_status"])
-        self.training = Training(self._labelled, settings)
-        self._names = self.training.encoding.names
+        labelled = risk.decline_training_set(features, settings, keep=["trend_status"])
+        self.training = Training(labelled, settings)
+        self._customers = spread(labelled, self.training.rows)
+
+    @cached_property
+    def scorer(self) -> RiskScorer:
+        return RiskScorer(self.training.encoding, self.training.forest)
 
     def scores(self) -> DataFrame:
         """Each labelled customer's risk and their three main risk drivers."""
-        return risk.top_risk_drivers(self._explained.drop("features", "base_log_odds"), self._names)
+        return self.scorer.scores(self._customers)
 
     def contributions(self) -> DataFrame:
         """Each feature's Shapley value for each customer, in log-odds."""
-        long = per_feature(self._explained, "contributions", self._names, "contribution")
-        return long.select("customer_id", "feature_name", "contribution", "base_log_odds", "decline_risk_score")
+        names = f"posexplode({text_array(self._all_features.values())}) AS (position, feature_name)"
+        return self._zero_filled.selectExpr("*", names).selectExpr(
+            "customer_id", "feature_name", "contributions[position] AS contribution", "base_log_odds", "decline_risk_score"
+        )
 
     def importance(self) -> DataFrame:
-        return risk.driver_importance(self._explained, self._names)
+        return risk.driver_importance(self.scorer.explained(self._customers), list(self.scorer.shown.values()))
 
     def effects(self) -> DataFrame:
-        return risk.driver_effects(self._explained, self._names)
+        value = "coalesce(get(features, at), double(array_contains(levels, at)))"
+        values = f"transform(array({', '.join(map(str, self._all_features))}), at -> {value}) AS features"
+        cells = self._zero_filled.selectExpr(values, "contributions")
+        return risk.driver_effects(cells, list(self._all_features.values()))
 
     @cached_property
-    def _explained(self) -> DataFrame:
-        customers = spread(self._labelled, self.training.rows)
-        encoded = self.training.encoding.encode(customers, "customer_id", "trend_status", LABEL)
-        if self.training.forest is None:
-            missing = {"decline_risk_score": "double", "base_log_odds": "double", "contributions": "array<double>"}
-            return encoded.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in missing.items()))
-        return explain(encoded, self.training.forest).withColumnRenamed("score", "decline_risk_score")
+    def _all_features(self) -> dict[int, str]:
+        """Those that the scorer shows, followed by the rest."""
+        return self.scorer.shown | dict(enumerate(self.training.encoding.names))
+
+    @cached_property
+    def _zero_filled(self) -> DataFrame:
+        zeros = f"array_repeat(0D, {len(self._all_features) - len(self.scorer.shown)})"
+        explained = self.scorer.explained(self._customers).where("contributions IS NOT NULL")
+        return explained.withColumn("contributions", F.expr(f"concat(contributions, {zeros})"))

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.sql import aliased
+from walletlens.functions.sql import aliased, text_array
 from walletlens.models.kmeans import Clustering, fit_kmeans
-from walletlens.models.passes import as_matrix
+from walletlens.models.passes import as_matrix, spread
 from walletlens.models.silhouette import mean_silhouettes
-from walletlens.operators import segments
+from walletlens.operators import scaling, segments
 from walletlens.operators.quantiles import approx_quantiles
 from walletlens.operators.sampling import uniform_sample
-from walletlens.operators.scaling import Standardized, limit_levels, long_form, standardize, winsorized
 from walletlens.session import small_table
 from walletlens.settings import DEFAULTS, Settings
 from walletlens.sources.scratch import checkpoint
@@ -23,6 +23,33 @@ from walletlens.sources.scratch import checkpoint
 SEGMENT_COLUMNS = ["customer_id", "segment_population", "cluster_id", "cluster_segment"]
 
 
+@dataclass(frozen=True)
+class Segmenter:
+    """All that it takes to place any customers in fitted segments. Without a clustering there is one cluster."""
+
+    limits: scaling.Limits
+    moments: scaling.Moments
+    clustering: Clustering | None
+    names: list[str]
+
+    def clustered(self, features: DataFrame, settings: Settings) -> DataFrame:
+        """Add the population, ``rule_segment`` and ``cluster_id``, from the features alone, so without a join."""
+        z_scores = scaling.z_scores(scaling.clipped(segments.logged_features(settings), self.limits), self.moments)
+        point = F.expr(f"array({', '.join(z_scores.values())})")
+        cluster_id = self.clustering.membership(point).cluster_id if self.clustering else F.expr("0L")
+        routed = segments.segment_population(features)
+        learned = routed.where("rule_segment IS NULL").withColumn("cluster_id", cluster_id)
+        return learned.unionByName(routed.where("rule_segment IS NOT NULL"), allowMissingColumns=True)
+
+    def named(self, clustered: DataFrame) -> DataFrame:
+        """Add the segment name. If no cluster was fitted at all, measurable customers have neither."""
+        return clustered.selectExpr(
+            "* EXCEPT (rule_segment, cluster_id)",
+            f"if(cluster_id < {len(self.names)}, cluster_id, NULL) AS cluster_id",
+            f"coalesce(rule_segment, get({text_array(self.names)}, int(cluster_id))) AS cluster_segment",
+        )
+
+
 class Segmentation:
     """Dormant and return-heavy customers are set aside by rule; the others are clustered."""
 
@@ -38,9 +65,9 @@ class Segmentation:
 
     def estimated_limits(self) -> DataFrame:
         """The clipping limits from a single pass, each within a ten-thousandth of the exact rank."""
-        values = long_form(self._measurable, segments.logged_features(self.settings))
-        limits = approx_quantiles(values, "feature_name", limit_levels(self.settings.clustering.clip_quantiles))
-        return limits.withColumnRenamed("value_count", "customers")
+        values = scaling.long_form(self._measurable, segments.logged_features(self.settings))
+        levels = scaling.limit_levels(self.settings.clustering.clip_quantiles)
+        return approx_quantiles(values, "feature_name", levels).withColumnRenamed("value_count", "customers")
 
     def standardized_features(self) -> DataFrame:
         """The clustering matrix: z-scores of the clipped features."""
@@ -48,7 +75,7 @@ class Segmentation:
 
     @cached_property
     def clusterings(self) -> dict[int, Clustering]:
-        return fit_kmeans(self._points, self._sample, self.settings.clustering, self.settings.seed)
+        return fit_kmeans(self._points, self.settings.clustering, self.settings.seed)
 
     def sweep(self) -> DataFrame:
         """Each customer's cluster and squared distance to its centre, for every possible k."""
@@ -81,16 +108,14 @@ class Segmentation:
         named = segments.name_clusters(segments.cluster_profiles(self._clustered, self.settings), self.settings)
         return small_table(self.spark, sorted(named.collect()), named.schema)
 
+    @cached_property
+    def segmenter(self) -> Segmenter:
+        return replace(self._unnamed, names=[row.cluster_segment for row in self.named_clusters.collect()])
+
     @cached_property
     def segmented(self) -> DataFrame:
         """The feature table with every customer's population, cluster and segment name."""
-        names = F.broadcast(self.named_clusters.selectExpr("cluster_id", "cluster_segment AS cluster_name"))
-        return self._clustered.join(names, "cluster_id", "left").selectExpr(
-            *self.features.columns,
-            "segment_population",
-            "cluster_id",
-            "coalesce(rule_segment, cluster_name) AS cluster_segment",
-        )
+        return self.segmenter.named(self._clustered)
 
     def customer_segments(self) -> DataFrame:
         return self.segmented.select(SEGMENT_COLUMNS)
@@ -99,29 +124,32 @@ class Segmentation:
         return segments.segment_profiles(self.segmented)
 
     @cached_property
-    def _clipped(self) -> dict[str, str]:
+    def _limits(self) -> scaling.Limits:
         quantiles = self.settings.clustering.clip_quantiles
-        return winsorized(self._measurable, segments.logged_features(self.settings), quantiles)
+        return scaling.clipping_limits(self._measurable, segments.logged_features(self.settings), quantiles)
+
+    @property
+    def _clipped(self) -> dict[str, str]:
+        return scaling.clipped(segments.logged_features(self.settings), self._limits)
 
     @cached_property
-    def _scaling(self) -> Standardized:
-        return standardize(self._measurable, self._clipped)
+    def _scaling(self) -> scaling.Standardized:
+        return scaling.standardize(self._measurable, self._clipped)
 
     @cached_property
     def _points(self) -> DataFrame:
-        return checkpoint(self._measurable.selectExpr("customer_id", f"{self._scaling.vector} AS point"))
+        points = self._measurable.selectExpr("customer_id", f"{self._scaling.vector} AS point")
+        return checkpoint(spread(points, self._scaling.rows))
 
     @cached_property
     def _sample(self) -> np.ndarray:
         size, seed = self.settings.clustering.sample_size, self.settings.seed
         return as_matrix(uniform_sample(self._points, size, self._scaling.rows, seed).toArrow()["point"])
 
+    @cached_property
+    def _unnamed(self) -> Segmenter:
+        return Segmenter(self._limits, self._scaling.moments, self.clusterings.get(self.selected_k), [])
+
     @cached_property
     def _clustered(self) -> DataFrame:
-        """Clusters are assigned in place, from the features themselves, so no join is needed."""
-        cluster_id = F.expr("0L")
-        if self.selected_k:
-            cluster_id = self.clusterings[self.selected_k].membership(F.expr(self._scaling.vector)).cluster_id
-        routed = segments.segment_population(self.features)
-        learned = routed.where("rule_segment IS NULL").withColumn("cluster_id", cluster_id)
-        return checkpoint(learned.unionByName(routed.where("rule_segment IS NOT NULL"), allowMissingColumns=True))
+        return checkpoint(self._unnamed.clustered(self.features, self.settings))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from walletlens.functions.text import slug
@@ -30,9 +31,19 @@ class PaymentMethod:
         return f"payment_pct_{self.slug}"
 
 
+# The programme's payment methods, with the segment names that they give while another method is the focal one.
+USUAL_METHODS = (
+    PaymentMethod("abc_bank_credit_card", "ABC Card Users"),
+    PaymentMethod("cash_upi", "Cash/UPI Users", "Cash Drifters"),
+    PaymentMethod("debit_card", "Debit-First Users"),
+    PaymentMethod("other_bank_credit_card", "Cross-Card Users", "Cross-Card Drifters"),
+    PaymentMethod("xyz_wallet"),
+)
+
+
 @dataclass(frozen=True)
 class ClusteringSettings:
-    """How customers are clustered. ``sample_size`` bounds the seeding and silhouette sample."""
+    """How customers are clustered. ``sample_size`` bounds the sample for the silhouette, and nothing else."""
 
     candidate_ks: tuple[int, ...] = (4, 5, 6)
     starts: int = 50
@@ -62,24 +73,35 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a run can vary."""
+    """Everything that a run can vary.
+
+    Unless they are given, the ``payment_methods`` are the usual ones and the focal one, whose users are
+    called loyalists after the first word of its label.
+    """
 
     focal_method: str = "ABC Bank Credit Card"
     fiscal_start_month: int = 8
     trend_threshold: float = 0.05
     named_categories: tuple[str, ...] = ("Grocery", "Electronics")
-    payment_methods: tuple[PaymentMethod, ...] = (
-        PaymentMethod("abc_bank_credit_card", "ABC Loyalists"),
-        PaymentMethod("cash_upi", "Cash/UPI Users", "Cash Drifters"),
-        PaymentMethod("debit_card", "Debit-First Users"),
-        PaymentMethod("other_bank_credit_card", "Cross-Card Users", "Cross-Card Drifters"),
-        PaymentMethod("xyz_wallet"),
-    )
+    payment_methods: tuple[PaymentMethod, ...] = ()
     holdout: Fraction = Fraction(1, 5)
     seed: int = 42
     clustering: ClusteringSettings = ClusteringSettings()
     boosting: BoostingSettings = BoostingSettings()
 
+    def __post_init__(self) -> None:
+        if not self.payment_methods:
+            focal = PaymentMethod(slug(self.focal_method), f"{self.focal_method.strip().partition(' ')[0]} Loyalists")
+            methods = {method.slug: method for method in (*USUAL_METHODS, focal)}
+            object.__setattr__(self, "payment_methods", tuple(methods.values()))
+
+    def with_methods(self, labels: Iterable[str]) -> Settings:
+        """These settings with a share column for just the given payment labels and the focal one."""
+        found = {slug(label): label.strip() for label in sorted({*labels, self.focal_method}, reverse=True)}
+        known = {method.slug: method for method in self.payment_methods if method.slug in found}
+        added = (PaymentMethod(name, f"{label} Users") for name, label in sorted(found.items()) if name not in known)
+        return replace(self, payment_methods=(*known.values(), *added))
+
     @property
     def category_columns(self) -> dict[str, str]:
         """The share column of each category group."""
