@@ -10,7 +10,7 @@ import pytest
 from tests.comparing import assert_same_table, run_sql
 from tests.deliveries import CASH, FIXED_TABLES, GARDEN, awkward_tables, customer, transaction, write_tables
 from walletlens.errors import DataQualityError
-from walletlens.operators import cleaning, validation
+from walletlens.operators import validation
 from walletlens.operators.lookups import MAX_INLINE_CODES
 from walletlens.queries import features_sql, quality, quality_sql
 from walletlens.queries.context import study_of
@@ -44,7 +44,7 @@ def test_any_difference_between_rows_of_one_id_rejects_both(spark, tmp_path):
     study = study_of(spark, write_tables(tmp_path, card_transactions=rows + resent))
 
     assert [(row.transaction_id, row.net_amount) for row in study.clean.collect()] == [(99, -10)]
-    rejected = cleaning.quarantine_transactions(study.inputs.transactions, study.lookups).collect()
+    rejected = study.quarantined_transactions().collect()
     assert [row.reasons.split(",")[0] for row in rejected] == ["duplicate_id"] * len(rows)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from walletlens.operators import features, shares
 from walletlens.operators.evaluation import Ranking
+from walletlens.queries import preparation
 from walletlens.queries.context import report_of, study_of
 
 
@@ -38,7 +39,23 @@ def test_cleaning_is_one_scan_and_one_combined_shuffle(study, plan_of):
 
 def test_all_features_come_from_one_scan_of_the_transactions(study, plan_of):
     plan = plan_of(features.customer_features(study.cardholders, study.ledger, study.period))
-    assert shuffles(plan) == ["customer_id", "customer_id"] and plan.count("ReadSchema") == 2
+    assert shuffles(plan) == ["customer_id"] and plan.count("ReadSchema") == 1
+
+
+def test_preparation_shuffles_the_raw_feed_once_even_without_broadcasts(spark, as_if_large, small_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def recording(action):
+        return lambda table: plans.append(table._jdf.queryExecution().executedPlan().toString()) or action(table)
+
+    monkeypatch.setattr(frame, "checkpoint", recording(checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(write)))
+    preparation.prepare_transactions(spark, small_dir)
+    by_id, suspects = [plan for plan in plans if "transaction_date:string" in plan]
+    assert by_id.count("Exchange hashpartitioning") == 1 and "Join" not in by_id
+    # The rejected ids' filter stands between the scan and the only shuffle.
+    assert re.findall(r"Exchange hash|\w+Join", suspects) == ["Exchange hash", "BroadcastHashJoin"]
 
 
 def test_the_dense_month_panel_is_neither_joined_nor_shuffled(study, plan_of):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from walletlens.functions.dates import fiscal_month, fiscal_periods, fiscal_year, parse_day_first, parse_year_first
 from walletlens.functions.numbers import finite
 from walletlens.functions.sql import aliased, as_columns
-from walletlens.operators.joins import join_dimension
+from walletlens.operators.joins import with_group_totals
+from walletlens.operators.key_filter import KeyFilter
 from walletlens.operators.lookups import Lookups
 from walletlens.settings import DEFAULTS, Settings
 from walletlens.sources.schemas import CUSTOMERS, TRANSACTION_VALUES
@@ -85,8 +86,8 @@ def typed_transactions(valid: DataFrame, settings: Settings = DEFAULTS, keep: Se
     return valid.selectExpr(*aliased(columns), *keep)
 
 
-def clean_transactions(transactions: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """The valid transactions whose id no different row claims. Resends count once.
+def summarize_ids(transactions: DataFrame, lookups: Lookups) -> DataFrame:
+    """One row per transaction id. It ``is_clean``, and has typed values, if its rows are valid and all copies.
 
     A valid row is fully described by fixed-width values, and the rows of an id are copies when each
     value's minimum equals its maximum. That makes this one hash aggregation: it is combined before
@@ -103,7 +104,12 @@ def clean_transactions(transactions: DataFrame, lookups: Lookups, settings: Sett
         "transaction_type": "CASE min(traits) & 3 WHEN 1 THEN 'Sale' WHEN 2 THEN 'Return' END",
         "is_clean": f"if(min(traits) < 0, false, {all_copies})",
     }
-    return typed_transactions(packed.groupBy("transaction_id").agg(*as_columns(per_id)).where("is_clean"), settings)
+    return packed.groupBy("transaction_id").agg(*as_columns(per_id))
+
+
+def clean_transactions(ids: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """From ``summarize_ids``, the valid transactions whose id no different row claims. Resends count once."""
+    return typed_transactions(ids.where("is_clean"), settings)
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -120,36 +126,30 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     return undisputed.where(passes(CARDHOLDER_RULES)).selectExpr(*aliased(columns))
 
 
-def quarantine_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
-    """Every distinct row that ``clean_transactions`` leaves out, with its ``reasons`` and ``copies``."""
-    inspected = inspect_transactions(transactions, lookups)
-    return _quarantine(inspected, TRANSACTION_VALUES, TRANSACTION_RULES, nulls_match=True)
+def quarantine_transactions(transactions: DataFrame, ids: DataFrame, lookups: Lookups) -> DataFrame:
+    """Every distinct row that ``clean_transactions`` leaves out, with its ``reasons`` and ``copies``.
+
+    A filter of the rejected ``ids`` picks their raw rows at the scan, so the feed is not shuffled again.
+    """
+    suspects = KeyFilter(ids.where("NOT is_clean"), ["transaction_id"]).possible(transactions)
+    versions = inspect_transactions(_versions(suspects, TRANSACTION_VALUES), lookups)
+    return _rejected(versions, TRANSACTION_VALUES, {"duplicate_id": "versions > 1", **TRANSACTION_RULES})
 
 
 def quarantine_customers(customers: DataFrame) -> DataFrame:
     """Every distinct row that ``clean_customers`` leaves out, with its ``reasons`` and ``copies``."""
-    return _quarantine(customers, CUSTOMERS.names, CARDHOLDER_RULES, nulls_match=False)
+    rules = {"duplicate_id": "versions > 1 AND customer_id IS NOT NULL", **CARDHOLDER_RULES}
+    return _rejected(_versions(customers, CUSTOMERS.names), CUSTOMERS.names, rules)
 
 
-def _quarantine(rows: DataFrame, columns: Sequence[str], rules: Mapping[str, str], nulls_match: bool) -> DataFrame:
-    """The distinct rows that break a rule or share their key, the first column, with a different row.
+def _versions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows with their ``copies``, and how many ``versions`` share their key, the first column."""
+    distinct = checkpoint(rows.groupBy(*columns).agg(F.count("*").alias("copies")))
+    return with_group_totals(distinct, columns[:1], {"versions": "count(*)"})
 
-    Counting keys alone clears most rows; only the remaining suspects are compared value by value.
-    """
-    key = columns[0]
-
-    def flag_repeated(table: DataFrame, flag: str) -> DataFrame:
-        repeated = table.groupBy(key).count().where("count > 1").selectExpr(key, f"true AS {flag}")
-        return join_dimension(table, checkpoint(repeated), key, "left", nulls_match=nulls_match)
-
-    suspects = flag_repeated(rows, "is_repeated").selectExpr("*", f"nullif({reasons(rules)}, '') AS faults")
-    versions = suspects.where("is_repeated OR faults IS NOT NULL").groupBy(*columns, "faults").count()
-    return (
-        flag_repeated(checkpoint(versions), "is_disputed")
-        .withColumn("reasons", F.expr("concat_ws(',', if(is_disputed, 'duplicate_id', NULL), faults)"))
-        .where("reasons != ''")
-        .selectExpr(*columns, "reasons", "count AS copies")
-    )
+
+def _rejected(versions: DataFrame, columns: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
+    return versions.selectExpr(*columns, f"{reasons(rules)} AS reasons", "copies").where("reasons != ''")
 
 
 def fiscal_calendar(rows: DataFrame, date_column: str, start_month: int = DEFAULTS.fiscal_start_month) -> DataFrame:

@@ -16,6 +16,7 @@ from walletlens.settings import DEFAULTS, Settings
 CARD_COLUMNS = ["customer_id", "credit_card_open_date", "credit_card_closed_date"]
 FOCAL = "is_abc_bank_credit_card"
 ELIGIBLE = "is_in_active_card_period"
+CARD_IS_OPEN = "{day} BETWEEN credit_card_open_date AND coalesce(credit_card_closed_date, {day})"
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,10 @@ class StudyPeriod:
     def of(cls, rows: DataFrame, first: str = "transaction_date", last: str = "transaction_date") -> StudyPeriod:
         return cls(*rows.selectExpr(f"min({first})", f"max({last})").first())
 
+    @property
+    def last_day(self) -> str:
+        return date_literal(self.end)
+
     @property
     def card_start(self) -> str:
         """The first day on which a row's card was both open and observed."""
@@ -37,7 +42,7 @@ class StudyPeriod:
     @property
     def card_end(self) -> str:
         """The day a row's card was closed, or the end of the study if that comes first."""
-        return f"least(credit_card_closed_date, {date_literal(self.end)})"
+        return f"least(credit_card_closed_date, {self.last_day})"
 
 
 def enrich_transactions(
@@ -49,17 +54,16 @@ def enrich_transactions(
     size_bound: int | None = None,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """The cardholders' transactions with labels, card details and two flags. Works on streams too.
+    """The cardholders' transactions with labels, card details and two flags.
 
     A row is *focal* if it was paid with the focal card, and *eligible* if the card was open on its
     day. ``size_bound`` and ``key_source`` spare ``join_dimension`` its own measurements.
     """
     labelled = lookups.payments.describe(lookups.categories.describe(clean))
     joined = join_dimension(labelled, cardholders, "customer_id", size_bound=size_bound, key_source=key_source)
-    last_open_day = "coalesce(credit_card_closed_date, transaction_date)"
     flags = {
         FOCAL: f"payment_method <=> {text_literal(settings.focal_method)}",
-        ELIGIBLE: f"transaction_date BETWEEN credit_card_open_date AND {last_open_day}",
+        ELIGIBLE: CARD_IS_OPEN.format(day="transaction_date"),
     }
     return joined.selectExpr("*", *aliased(flags))
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from walletlens.errors import DataQualityError
-from walletlens.functions.dates import date_literal
 from walletlens.functions.numbers import share, sum_where
 from walletlens.functions.sql import aliased, as_columns, double_literal, text_literal
 from walletlens.operators.enrichment import ELIGIBLE, StudyPeriod
@@ -20,6 +19,7 @@ from walletlens.operators.joins import OFFENDERS_SHOWN, require_unique
 from walletlens.operators.shares import SPEND, first_half_spend, half_change_columns, net_spend, share_flags
 from walletlens.session import in_parallel
 from walletlens.settings import DEFAULTS, OTHER_CATEGORY, Settings
+from walletlens.sources.scratch import checkpoint
 
 UNDETERMINED = "Undetermined"
 
@@ -49,7 +49,18 @@ def spender_features(enriched: DataFrame, *blocks: FeatureBlock) -> DataFrame:
 def build_features(cardholders: DataFrame, enriched: DataFrame, *blocks: FeatureBlock) -> DataFrame:
     """The same for every cardholder. Without eligible transactions, numeric sums count as 0."""
     block = FeatureBlock.combining(blocks)
-    totals = block.totals(enriched)
+    return _for_every_cardholder(cardholders, block.totals(enriched), block)
+
+
+def recency_frequency_monetary(cardholders: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The ``activity_block`` from a single pass, whose own sums tell when the study ends."""
+    sums = activity_block(StudyPeriod(None, None)).sums
+    totals = checkpoint(enriched.groupBy("customer_id", ELIGIBLE).agg(*as_columns(sums)))
+    block = activity_block(StudyPeriod.of(totals, "last_day", "last_day"))
+    return _for_every_cardholder(cardholders, totals.where(ELIGIBLE).drop(ELIGIBLE), block)
+
+
+def _for_every_cardholder(cardholders: DataFrame, totals: DataFrame, block: FeatureBlock) -> DataFrame:
     filled = {name: name if kind == "date" else f"coalesce({name}, 0)" for name, kind in totals.dtypes[1:]}
     joined = cardholders.join(totals, "customer_id", "left").selectExpr(*cardholders.columns, *aliased(filled))
     return joined.selectExpr("customer_id", *aliased(block.columns))
@@ -74,7 +85,7 @@ def activity_block(period: StudyPeriod) -> FeatureBlock:
         "all_rows": "count(*)",
         "identified_rows": "count(transaction_id)",
     }
-    idle_days = f"datediff({date_literal(period.end)}, last_day)"
+    idle_days = f"datediff({period.last_day}, last_day)"
     columns = {
         "last_transaction_date": "last_day",
         "recency_days": f"coalesce({idle_days}, {tenure_block(period).columns['tenure_days']})",

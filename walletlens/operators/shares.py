@@ -137,6 +137,14 @@ def half_window_sow(enriched: DataFrame, period: StudyPeriod) -> DataFrame:
     return totals.selectExpr(*aliased(columns | half_change_columns()))
 
 
+def monthly_ledger(enriched: DataFrame) -> tuple[DataFrame, StudyPeriod]:
+    """Stored rows that stand in for the transactions in the panels, at most four per card and month, and the period."""
+    sums = {"net_amount": "sum(net_amount)", "first_day": "min(transaction_date)", "last_day": "max(transaction_date)"}
+    month = as_columns({"transaction_date": "trunc(transaction_date, 'month')"})
+    months = checkpoint(enriched.groupBy(*CARD_COLUMNS, FOCAL, ELIGIBLE, *month).agg(*as_columns(sums)))
+    return months, StudyPeriod.of(months, "first_day", "last_day")
+
+
 def month_panel(enriched: DataFrame, period: StudyPeriod) -> DataFrame:
     """Exact ``total`` and ``focal`` spend for every month, ``period_start``, that a window touches."""
     return _panel(enriched, period, lambda day: f"trunc({day}, 'month')", months=1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -44,11 +45,11 @@ class WalletStudy:
         self.detailed = detailed
         self.spark = inputs.spark
 
-    def before_latest_month(self) -> WalletStudy:
-        """The study as it stood before the calendar month of the latest delivery began."""
+    def before_latest(self, unit: Literal["month", "year"]) -> WalletStudy:
+        """The study as it stood before the calendar month or year of the latest delivery began."""
         transactions = self.inputs.transactions
-        [month_start] = transactions.selectExpr("trunc(max(delivery_date), 'month')").first()
-        earlier = transactions.where(f"delivery_date < {date_literal(month_start)}")
+        [first_day] = transactions.selectExpr(f"trunc(max(delivery_date), '{unit}')").first()
+        earlier = transactions.where(f"delivery_date < {date_literal(first_day)}")
         return WalletStudy(replace(self.inputs, transactions=earlier), self.settings, self.detailed)
 
     @cached_property
@@ -57,27 +58,36 @@ class WalletStudy:
 
     @cached_property
     def cardholders(self) -> DataFrame:
-        return cleaning.clean_customers(self.inputs.customers)
+        return checkpoint(cleaning.clean_customers(self.inputs.customers))
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        """The feed reduced to a row per id. A detailed study stores it, as its quarantine and audit read it too."""
+        ids = cleaning.summarize_ids(self.inputs.transactions, self.lookups)
+        return stage(ids) if self.detailed else ids
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_transactions(self.inputs.transactions, self.lookups, self.settings)
+        return cleaning.clean_transactions(self.ids, self.settings)
+
+    def quarantined_transactions(self) -> DataFrame:
+        return cleaning.quarantine_transactions(self.inputs.transactions, self.ids, self.lookups)
 
-    def enrich(self, clean: DataFrame) -> DataFrame:
-        """Enrich any clean rows, or a stream of them."""
-        cardholders = self._cardholders_for(clean, self._customer_columns)
-        return enrich_transactions(clean, self.lookups, cardholders, self.settings, **self._join_planning)
+    def enrich(self, clean: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+        """Enrich any clean rows. Hot customers are looked for in those rows, or else in ``key_source``."""
+        cardholders, size = self.cardholders.select(self._customer_columns), self._customer_bytes
+        return enrich_transactions(clean, self.lookups, cardholders, self.settings, size_bound=size, key_source=key_source)
 
     def flag_cardholders(self, rows: DataFrame) -> DataFrame:
-        """Add ``is_cardholder`` to any transactions, or a stream of them: true, or else null."""
-        known = self._cardholders_for(rows, ["customer_id", "true AS is_cardholder"])
-        return join_dimension(rows, known, "customer_id", "left", **self._join_planning)
+        """Add ``is_cardholder`` to any rows with a customer: true, or else null."""
+        known = self.cardholders.selectExpr("customer_id", "true AS is_cardholder")
+        return join_dimension(rows, known, "customer_id", "left", size_bound=self._customer_bytes)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """The cardholders' clean transactions as a lazy plan, for results that need one pass."""
         clean, *_ = in_parallel(self.spark, lambda: self.clean, lambda: self._customer_bytes, lambda: self.cardholders)
-        return self.enrich(clean)
+        return self.enrich(clean, key_source=self.inputs.transactions)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -104,16 +114,6 @@ class WalletStudy:
             "quarterly_sow": shares.quarterly_sow(self.ledger, self.period, self.settings),
         }
 
-    def _cardholders_for(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        """A stream would clean the customer file again for every batch, so it gets a stored copy."""
-        cardholders = self.cardholders.selectExpr(*columns)
-        return checkpoint(cardholders) if rows.isStreaming else cardholders
-
-    @property
-    def _join_planning(self) -> dict:
-        """The raw tables tell a join's size and hot keys far more cheaply than the cleaned ones would."""
-        return {"size_bound": self._customer_bytes, "key_source": self.inputs.transactions}
-
     @property
     def _customer_columns(self) -> list[str]:
         return self.inputs.customers.columns if self.detailed else CARD_COLUMNS

@@ -19,8 +19,7 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write out every transaction that breaks an input rule, with all its reasons, for the sender to repair."""
     study = study_of(spark, data_dir)
     with new_release(spark) as release:
-        rejected = cleaning.quarantine_transactions(study.inputs.transactions, study.lookups)
-        return release.write("quarantined_transactions", rejected)
+        return release.write("quarantined_transactions", study.quarantined_transactions())
 
 
 def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def observed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar month that a customer's window touches, with its fiscal periods."""
-    study = study_of(spark, data_dir)
-    return shares.month_panel(study.ledger, study.period).selectExpr(*aliased(shares.month_columns(study.period)))
+    months, period = shares.monthly_ledger(study_of(spark, data_dir).enriched)
+    return shares.month_panel(months, period).selectExpr(*aliased(shares.month_columns(period)))
 
 
 def summarize_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,12 @@ def half_window_sow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free customer-by-month panel of spend and share on the fiscal calendar."""
-    study = study_of(spark, data_dir)
-    return shares.monthly_sow(study.ledger, study.period)
+    return shares.monthly_sow(*shares.monthly_ledger(study_of(spark, data_dir).enriched))
 
 
 def quarterly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and share in every fiscal quarter that a customer's window touches."""
-    study = study_of(spark, data_dir)
-    return shares.quarterly_sow(study.ledger, study.period)
+    return shares.quarterly_sow(*shares.monthly_ledger(study_of(spark, data_dir).enriched))
 
 
 def share_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
