@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_table, run_sql
+from tests.deliveries import arrow_table, transaction
+from walletlens.operators import joins
 from walletlens.queries import live_sql, quality_sql
 from walletlens.queries.context import study_of
 from walletlens.sources.files import write_table
 from walletlens.sources.releases import Release
 from walletlens.streaming.deliveries import TransactionStore
-from walletlens.streaming.jobs import LIVE_TABLES, STATE_CONFIG, read_feed, stream_job
+from walletlens.streaming.jobs import STATE_CONFIG, read_feed, stream_job
+from walletlens.streaming.live_tables import LIVE_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +33,8 @@ def expected_table(table: str, folder: str):
 def stop_after_writing(patch: pytest.MonkeyPatch, table_name: str) -> None:
     write = Release.write
 
-    def write_then_stop(release, name, *arguments):
-        written = write(release, name, *arguments)
+    def write_then_stop(release, name, *arguments, **options):
+        written = write(release, name, *arguments, **options)
         if name == table_name:
             raise RuntimeError("stopped")
         return written
@@ -54,7 +60,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, study, awkward
     pq.write_table(rows[:500], inbox / "third.parquet")
 
     assert_same_table(restarted().current(), expected_table(table, awkward_dir))
-    assert any((tmp_path / "job/checkpoint/state").rglob("*.changelog"))
+    assert any((tmp_path / "job/checkpoint/state").rglob("*.changelog")) == (table != "delivery_quality")
     assert not set(STATE_CONFIG) & set(spark.conf.getAll)
 
 
@@ -68,9 +74,9 @@ def test_a_batch_that_fails_while_being_stored_is_not_seen_and_is_retried(spark,
     assert_same_table(job.current(), expected_table("wallet_state", awkward_dir))
 
 
-def test_a_csv_feed_is_cleaned_and_its_bad_rows_are_quarantined(spark, study, awkward_dir, tmp_path):
+def test_a_csv_feed_in_any_column_order_is_cleaned_and_quarantined(spark, study, awkward_dir, tmp_path):
     delivered = study.inputs.transactions.where("NOT (transaction_date <=> '' OR transaction_type <=> '')")
-    write_table(delivered.repartition(3), f"{tmp_path}/inbox", "csv")
+    write_table(delivered.select(delivered.columns[::-1]).repartition(3), f"{tmp_path}/inbox", "csv")
     job = stream_job("clean_transactions", read_feed(spark, f"{tmp_path}/inbox", "csv"), study, f"{tmp_path}/job")
     job.catch_up()
 
@@ -79,8 +85,49 @@ def test_a_csv_feed_is_cleaned_and_its_bad_rows_are_quarantined(spark, study, aw
         SELECT * EXCLUDE (copies) REPLACE (replace(reasons, 'duplicate_id,', '') AS reasons)
         FROM ({quality_sql.QUARANTINE_TRANSACTIONS}) WHERE reasons != 'duplicate_id'
     """
-    assert_same_table(job.quarantined(), run_sql(rejected, awkward_dir, feed=delivered.toArrow()))
-    assert job.current().count() + job.quarantined().count() == delivered.drop("delivery_date").distinct().count()
+    quarantined = job.table.quarantined(job.stored()).drop("unfit_cells")
+    assert_same_table(quarantined, run_sql(rejected, awkward_dir, feed=delivered.toArrow()))
+    assert job.current().count() + quarantined.count() == delivered.drop("delivery_date").distinct().count()
+
+
+def test_an_unfit_cell_is_quarantined_without_stopping_the_stream(spark, study, tmp_path):
+    # The amount of the second row is deliberately finer than a cent.
+    header = ",".join(study.inputs.transactions.columns)
+    (tmp_path / "feed.csv").write_text(f"{header}\n1,1,1-3-2025,Sale,5,3.0,1,1,\n2,1,1-3-2025,Sale,5.001,1,1,1,\n")
+    job = stream_job("clean_transactions", read_feed(spark, f"{tmp_path}/feed.csv", "csv"), study, f"{tmp_path}/job")
+    job.catch_up()
+    assert job.current().select("transaction_id", "number_of_transactions").collect() == [(1, 3)]
+    assert [row.unfit_cells for row in job.table.quarantined(job.stored()).collect()] == ["transaction_amount=5.001"]
+
+
+def test_a_spend_stream_keeps_only_counted_rows_and_runs_no_python(spark, study, awkward_dir, tmp_path, capsys):
+    feed = read_feed(spark, f"{awkward_dir}/card_transactions.parquet")
+    job = stream_job("wallet_state", feed, study, str(tmp_path))
+    query = job.start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and not re.search("Python|Arrow", plan)
+    counted = run_sql(f"WITH {live_sql.COUNTED_STEPS} FROM counted", awkward_dir)
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == len(counted)
+
+
+def test_a_customer_who_turns_hot_later_is_split_in_that_batch(spark, as_if_large, study, tmp_path, monkeypatch):
+    found, hot_keys = [], joins.hot_keys
+
+    def record(rows, key):
+        found.append(hot_keys(rows, key))
+        return found[-1]
+
+    monkeypatch.setattr(joins, "hot_keys", record)
+    (tmp_path / "inbox").mkdir()
+    for number, customers in enumerate([range(300), [1] * 300]):
+        rows = [transaction(300 * number + n, who) for n, who in enumerate(customers)]
+        pq.write_table(arrow_table("card_transactions", rows), path := tmp_path / f"inbox/{number}.parquet")
+        os.utime(path, (1e9 + number, 1e9 + number))
+    feed = read_feed(spark, f"{tmp_path}/inbox", files_per_batch=1)
+    stream_job("wallet_state", feed, study, f"{tmp_path}/job").catch_up()
+    assert found == [[], [1]]
 
 
 def test_loads_can_be_merged_in_any_order_again_and_after_a_stop(spark, study, awkward_dir, tmp_path):

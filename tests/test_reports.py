@@ -82,7 +82,7 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
         "2,01,,9,0.7,,unknown,-1,-2,3\n"
     )
     (tmp_path / "matrix.csv").write_text("Cluster_ID,Visits p.a.,age\n0,1.5,2\n1,-1.5,2\n")
-    report = Report.read(spark, ReportPaths(f"{tmp_path}/base.csv", None, f"{tmp_path}/matrix.csv", "csv"))
+    report = Report.read(spark, ReportPaths(f"{tmp_path}/base.csv", None, f"{tmp_path}/matrix.csv", "csv"), numeric_outcomes=True)
 
     assert report.measures == ["Visits p.a."]
     shown = ["segment_name", "cluster_id", "share_of_wallet", "sow_delta", "pca_dim1", "pca_dim2"]
@@ -93,6 +93,28 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
     assert [counts[name] for name in ("roc_curve", "pr_curve", "lift_gains", "distinguishing_features")] == [0, 0, 1, 4]
 
 
+@pytest.mark.parametrize(
+    ("outcomes", "by_words", "with_numbers"),
+    [(["1", "1.0", "0"], [True, False, False], [True, False, False]), (["1.0", "0.0"], [False, False], [True, False])],
+)
+def test_outcomes_mean_the_same_in_csv_files_and_tables(spark, tmp_path, outcomes, by_words, with_numbers):
+    rows = [(number, "All", 0, 0.5, outcome, 0.5) for number, outcome in enumerate(outcomes)]
+    base = small_table(spark, rows, "customer_id long, segment string, cluster_id long, sow double, target string, score double")
+    write_table(base, f"{tmp_path}/base", "csv")
+    for report in (Report(base), Report.read(spark, ReportPaths(f"{tmp_path}/base", file_format="csv"))):
+        assert [row.is_positive for row in report.scored.collect()] == by_words
+        assert report.scorecard().first().positives == sum(with_numbers) and report.roc_curve().count() == 2
+
+
+def test_a_risk_file_may_use_aliases_and_hold_ids_of_no_customer(spark, tmp_path):
+    (tmp_path / "base.csv").write_text(f"customer_id,sow,target\n1,0.5,yes\n{2**60},0.5,no\n{2**60 + 1},0.5,no\n")
+    header = "Customer_ID,Cluster_ID,Segment_Name,Predicted_Probability"
+    (tmp_path / "risk.csv").write_text(f"{header}\nunknown,9,Lost,0.9\n1.0,3,Near,0.3\n{2**60 + 1},4,Far,0.4\n")
+    report = Report.read(spark, ReportPaths(f"{tmp_path}/base.csv", f"{tmp_path}/risk.csv", file_format="csv"))
+    attached = sorted(report.customers.select("customer_id", "segment_name", "score").collect())
+    assert attached == [(1, "Near", 0.3), (2**60, None, None), (2**60 + 1, "Far", 0.4)]
+
+
 def test_a_risk_file_overrides_the_base_table_unless_it_lacks_the_key(spark):
     base = spark.sql("""
         VALUES (1L, 'Old', 0, 0.5, true, 0.1, 1, 5), (2L, 'Old', 0, 0.5, false, 0.2, 3, 5)
@@ -132,6 +154,11 @@ def test_measures_of_four_scores_worked_out_by_hand(spark):
     assert evaluation.precision_recall_at(scored).first() == (2, 1, 0, 1, 2 / 3, 1)
     assert evaluation.Ranking(scored).top_decile_precision().first() == (4, 1, 1, 1)
     assert evaluation.brier_score(scored).first() == (4, pytest.approx(0.1875))
+    points = {(None, 0, 1, 0), (0.9, 1, 1, 0.5), (0.8, 2, 0.5, 0.5), (0.7, 3, 2 / 3, 1), (0.1, 4, 0.5, 1)}
+    assert set(steps.pr_curve().drop("base_rate").collect()) == points
+    assert steps.calibration_table().collect() == [(1, 1, 0.1, 0), (4, 1, 0.7, 1), (7, 1, 0.8, 0), (10, 1, 0.9, 1)]
+    gains = evaluation.Ranking(scored).lift_gains().select("decile", "cum_population", "cum_gains", "lift")
+    assert gains.collect() == [(1, 0.25, 0.5, 2), (4, 0.5, 0.5, 1), (7, 0.75, 1, 4 / 3), (10, 1, 1, 1)]
 
     for only, lift_rows in [("is_positive", 2), ("NOT is_positive", 0)]:
         one_class = evaluation.Thresholds(scored.where(only))

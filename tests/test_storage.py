@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_table
 from tests.deliveries import awkward_tables, transaction, write_tables
 from walletlens.errors import InputError
+from walletlens.plans.ingest import ingest_csv
 from walletlens.sources import schemas
-from walletlens.sources.files import read_delivered, read_table
+from walletlens.sources.files import load_delivered, read_delivered, read_table
+from walletlens.sources.folders import Folder
 from walletlens.sources.inputs import InputPaths, open_inputs, read_inputs, write_inputs
 from walletlens.sources.keyed_tables import KeyedStore, KeyedTable
 from walletlens.sources.releases import current_release, publishing
@@ -63,8 +68,42 @@ def test_a_missing_file_or_column_stops_the_read(spark, tmp_path, awkward_dir):
 
 def test_a_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
     (tmp_path / "codes.csv").write_text("payment_code,payment_method\nfour,Cash\n")
-    with pytest.raises(Exception, match="four"):
-        read_delivered(spark, str(tmp_path), "csv", schemas.PAYMENTS).collect()
+    with pytest.raises(InputError, match="payment_code=four"):
+        read_delivered(spark, str(tmp_path), "csv", schemas.PAYMENTS)
+
+
+@pytest.mark.parametrize(
+    ("kind", "fitting", "unfit"),
+    [
+        (
+            "bigint",
+            {"3.0": 3, "-4.": -4, "1.5e3": 1500, "300e-2": 3, " +7 ": 7, "0e-9": 0, f"{2**63 - 1}.0": 2**63 - 1},
+            ["2.5", f"{2**63}", "3." + "0" * 40 + "1", "1e-1", "1e400", ".", "NaN", "3 4"],
+        ),
+        (
+            "decimal(18,2)",
+            {"10.5": Decimal("10.50"), "10.0100": Decimal("10.01"), ".5": Decimal("0.5"), "1E-2": Decimal("0.01")},
+            ["10.005", "0.004", "1" + "0" * 16, "1e-3"],
+        ),
+        ("double", {"0.1": 0.1, "-Infinity": float("-inf")}, ["many"]),
+        ("date", {"2025-3-7": date(2025, 3, 7)}, ["2025", "2025-02-30", "2025-03-07 12:00"]),
+    ],
+)
+def test_a_cell_fits_only_if_its_type_holds_it_exactly(spark, tmp_path, kind, fitting, unfit):
+    (tmp_path / "cells.csv").write_text("value,text\n" + "".join(f"{text},{text}\n" for text in [*fitting, *unfit, ""]))
+    rows = load_delivered(spark, str(tmp_path), "csv", StructType.fromDDL(f"text string, value {kind}")).collect()
+    expected = [(*cell, None) for cell in fitting.items()] + [(text, None, f"value={text}") for text in unfit]
+    assert rows == [*expected, (None, None, None)]
+
+
+def test_an_export_is_split_into_loaded_and_quarantined_rows_unless_strict(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("payment_method,payment_code\nCash,4.0\nCard,four\n")
+    arguments = (spark, f"{tmp_path}/codes.csv", f"{tmp_path}/out", schemas.PAYMENTS)
+    with pytest.raises(InputError, match="payment_code=four"):
+        ingest_csv(*arguments, strict=True)
+    assert not (tmp_path / "out").exists()
+    assert ingest_csv(*arguments).collect() == [(4, "Cash", None), (None, "Card", "payment_code=four")]
+    assert read_table(spark, f"{current_release(spark, arguments[2])}/loaded").collect() == [(4, "Cash")]
 
 
 def test_readers_see_the_last_run_that_succeeded(spark, tmp_path):
@@ -89,22 +128,51 @@ def test_readers_see_the_last_run_that_succeeded(spark, tmp_path):
     assert visible_rows() == 1
     publish(4)
     assert visible_rows() == 4
+    assert tmp_path / (tmp_path / "CURRENT").read_text().strip() == Path(current_release(spark, str(tmp_path)))
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
 def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     schema = spark.sql("SELECT 1L AS key, '' AS value").schema.toNullable()
     table = KeyedTable("rows", schema, ["key"])
-    store = KeyedStore(spark, str(tmp_path), table, updates_per_snapshot=2)
+    store = KeyedStore(spark, str(tmp_path), table, max_layers=3)
     expected = {}
     for change in [{1: "a", None: "b"}, {1: None}, {}, {2: "c", None: "d"}, {1: "e"}, {3: "f"}, {2: None}]:
         with store.updating() as update:
-            update.write("rows", spark.createDataFrame(list(change.items()), schema))
+            update.write(table, spark.createDataFrame(list(change.items()), schema))
             assert dict(store.read(table).collect()) == expected
         expected |= change
     assert_same_table(store.read(table), spark.createDataFrame(list(expected.items()), schema))
     assert dict(store.read(table, spark.sql("VALUES (3L), (NULL), (9L) AS t (key)")).collect()) == {3: "f", None: "d"}
-    assert len({Path(name).parent for name in store.read(table).inputFiles()}) <= 3
+    layers = {Path(name).parent for name in store.read(table).inputFiles()}
+    assert max(Counter(layer.name for layer in layers).values()) <= 3
+
+
+def test_an_update_costs_the_same_after_thousands_of_releases_and_spares_other_buckets(spark, tmp_path, monkeypatch):
+    table = KeyedTable("rows", StructType.fromDDL("key long, value long"), ["key"], keys_per_range=1_000)
+    store, opened, open_folder = KeyedStore(spark, str(tmp_path), table, max_layers=2), [], Folder.__init__
+    monkeypatch.setattr(Folder, "__init__", lambda *arguments: opened.append(open_folder(*arguments)))
+
+    def folders_opened(keys: range, value: int) -> int:
+        opened.clear()
+        with store.updating() as update:
+            update.write(table, spark.range(keys.start, keys.stop).selectExpr("id AS key", f"{value}L AS value"))
+        return len(opened)
+
+    def files() -> set[str]:
+        return set(store.read(table).inputFiles())
+
+    folders_opened(range(2_000), 0)
+    at_first, original = folders_opened(range(2_000, 3_000), 0), files()
+    for number in range(2, 3_000):
+        (tmp_path / f"release-{number:09d}-old").mkdir()
+    assert folders_opened(range(5, 10), 1) == at_first
+    for value in range(2, 5):
+        folders_opened(range(5, 10), value)
+    # The small layers were merged with each other, and neither the large one nor another bucket was rewritten.
+    assert original < files() and [name.split("/")[-3:-1] for name in files() - original] == [["rows-merged", "bucket=0"]]
+    assert store.read(table).selectExpr("count(*)", "sum(value)").first() == (3_000, 20)
+    assert len(store.read(table, spark.sql("SELECT 2500L AS key")).inputFiles()) == 1
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):

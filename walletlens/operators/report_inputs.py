@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -10,6 +12,7 @@ from walletlens.errors import InputError
 from walletlens.functions.numbers import finite
 from walletlens.functions.sql import aliased, as_columns, quoted
 from walletlens.functions.text import is_positive_outcome, whole_number
+from walletlens.sources.cells import exactly
 
 # The names under which each standard column may be delivered, in any case. The first one present wins.
 COLUMN_ALIASES = {
@@ -24,20 +27,27 @@ COLUMN_ALIASES = {
     "pca_dim2": ("pca_dim2", "pc2", "pca2"),
 }
 REQUIRED_COLUMNS = ("segment_name", "cluster_id", "share_of_wallet", "target", "score")
-RISK_COLUMNS = ("cluster_id", "cluster_segment", "decline_risk_score")
+RISK_COLUMNS = ("cluster_id", "segment_name", "score")
+# Read as text in every format, so that a segment '01' or an outcome '1.0' means the same in all of them.
+TEXT_COLUMNS = (*COLUMN_ALIASES["segment_name"], *COLUMN_ALIASES["target"])
 
 _NUMBER_COLUMNS = ("share_of_wallet", "sow_delta", "score", "pca_dim1", "pca_dim2")
+_HAS_POSITIVE_WORD = is_positive_outcome("string(target)")
 
 
 def attach_segment_risk(base: DataFrame, risk: DataFrame) -> DataFrame:
     """Add each customer's first risk line, by its unique ``line_no``, nulls and all.
 
-    Its columns replace any of the same name. Without ``customer_id`` on both sides nothing is added.
+    Its segment, cluster and score are found by their aliases and replace the base table's. Ids that are
+    not of the base table's type match nobody. Without ``customer_id`` on both sides nothing is added.
     """
-    offered = [name for name in RISK_COLUMNS if name in _names(risk)]
+    offered = {name: column for name, column in _found_columns(risk).items() if name in RISK_COLUMNS}
     if not (offered and "customer_id" in _names(base) and "customer_id" in _names(risk)):
         return base
-    first_lines = risk.groupBy("customer_id").agg(*as_columns({name: f"min_by({name}, line_no)" for name in offered}))
+    base_type, risk_type = (table.schema[_names(table)["customer_id"]].dataType for table in (base, risk))
+    key = "customer_id" if risk_type == base_type else exactly("string(customer_id)", base_type)
+    firsts = {name: f"min_by({column}, line_no)" for name, column in offered.items()}
+    first_lines = risk.groupBy(*as_columns({"customer_id": key})).agg(*as_columns(firsts))
     return base.drop(*offered).join(first_lines, "customer_id", "left")
 
 
@@ -46,18 +56,16 @@ def standard_columns(table: DataFrame) -> DataFrame:
 
     Numbers that are not finite become null. A missing delta is null, and rows without ids are numbered.
     """
-    names = _names(table)
-    present = {name: [a for a in aliases if a in names] for name, aliases in COLUMN_ALIASES.items()}
-    missing = [f"{name} (tried {', '.join(COLUMN_ALIASES[name])})" for name in REQUIRED_COLUMNS if not present[name]]
+    names, found = _names(table), _found_columns(table)
+    missing = [f"{name} (tried {', '.join(COLUMN_ALIASES[name])})" for name in REQUIRED_COLUMNS if name not in found]
     if missing:
         raise InputError(f"The report found no column for {'; '.join(missing)}.")
 
-    columns = {"customer_id": "monotonically_increasing_id()", "sow_delta": "NULL"}
-    columns |= {name: quoted(names[aliases[0]]) for name, aliases in present.items() if aliases}
+    columns = {"customer_id": "monotonically_increasing_id()", "sow_delta": "NULL"} | found
     columns |= {name: finite(columns[name]) for name in _NUMBER_COLUMNS if name in columns}
     columns |= {"segment_name": f"string({columns['segment_name']})"}
     columns |= {"cluster_id": f"try_cast({columns['cluster_id']} AS bigint)"}
-    claimed = {alias for aliases in present.values() for alias in aliases}
+    claimed = {alias for aliases in COLUMN_ALIASES.values() for alias in aliases}
     others = [quoted(original) for name, original in names.items() if name not in claimed]
     return table.selectExpr(*aliased({name: columns[name] for name in COLUMN_ALIASES if name in columns}), *others)
 
@@ -74,21 +82,26 @@ def normalize_target(customers: DataFrame) -> DataFrame:
     If any customer, scored or not, has a positive outcome word, those words are 1 and all else is 0.
     Otherwise outcomes are read as numbers, and what is not a number is 0.
     """
-    if _has_numeric_target(customers):
-        value = F.expr("try_cast(target AS bigint)")
-    else:
-        positive = is_positive_outcome("string(target)")
-        uses_words = customers.selectExpr(f"bool_or({positive})").scalar()
-        value = F.when(uses_words, F.expr(f"bigint({positive})")).otherwise(F.expr(whole_number("string(target)")))
-    target_value = F.coalesce(value, F.lit(0)).alias("target_value")
-    return customers.where("score IS NOT NULL").select("customer_id", target_value, "score")
+    return customers.where("score IS NOT NULL").select("customer_id", _target_value(customers), "score")
+
 
+def scored_customers(customers: DataFrame, numeric_outcomes: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The customers with a usable score, in the form that the evaluation measures take.
+
+    Positives are those whose outcome, read as text, is a positive word. With ``numeric_outcomes`` they
+    are those whom ``normalize_target`` gives 1, so that a table without any such word may write '1.0'.
+    """
+    positive = _target_value(customers) == 1 if numeric_outcomes else F.expr(_HAS_POSITIVE_WORD)
+    return customers.where("score IS NOT NULL").select("customer_id", "score", positive.alias("is_positive"), *keep)
 
-def scored_customers(customers: DataFrame) -> DataFrame:
-    """The customers with a usable score, in the form that the evaluation measures take."""
-    is_one = "try_cast(target AS bigint) <=> 1"
-    positive = is_one if _has_numeric_target(customers) else is_positive_outcome("string(target)")
-    return customers.where("score IS NOT NULL").selectExpr("customer_id", "score", f"{positive} AS is_positive")
+
+def uses_outcome_words(customers: DataFrame) -> bool:
+    return not customers.where(_HAS_POSITIVE_WORD).isEmpty()
+
+
+def _target_value(customers: DataFrame) -> Column:
+    value = f"bigint({_HAS_POSITIVE_WORD})" if uses_outcome_words(customers) else whole_number("string(target)")
+    return F.expr(f"coalesce({value}, 0) AS target_value")
 
 
 def long_cluster_matrix(matrix: DataFrame) -> DataFrame:
@@ -102,8 +115,11 @@ def long_cluster_matrix(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr(*aliased(cells))
 
 
-def _has_numeric_target(customers: DataFrame) -> bool:
-    return isinstance(customers.schema["target"].dataType, NumericType)
+def _found_columns(table: DataFrame) -> dict[str, str]:
+    """The standard columns that a table has, each as the first of its aliases that is present."""
+    names = _names(table)
+    present = {name: [alias for alias in aliases if alias in names] for name, aliases in COLUMN_ALIASES.items()}
+    return {name: quoted(names[aliases[0]]) for name, aliases in present.items() if aliases}
 
 
 def _names(table: DataFrame) -> dict[str, str]:

@@ -12,7 +12,7 @@ from walletlens.models.passes import as_matrix
 from walletlens.models.projection import DIMENSIONS, Projection, fit_projection, measure_space
 from walletlens.models.silhouette import mean_silhouettes
 from walletlens.operators import report_inputs, reports
-from walletlens.operators.evaluation import Ranking, Thresholds
+from walletlens.operators.evaluation import Ranking, Thresholds, scorecard
 from walletlens.operators.sampling import uniform_sample
 from walletlens.session import in_parallel, small_table
 from walletlens.settings import DEFAULTS, Settings
@@ -22,7 +22,11 @@ from walletlens.sources.scratch import checkpoint, stage
 
 
 class Report:
-    """The report's view of a base table. ``measures`` default to all its descriptive numeric columns."""
+    """The report's view of a base table. ``measures`` default to all its descriptive numeric columns.
+
+    The ROC curve and the scorecard read outcomes as numbers if no customer has a positive outcome word.
+    With ``numeric_outcomes`` all other measures do so too.
+    """
 
     def __init__(
         self,
@@ -30,18 +34,18 @@ class Report:
         risk: DataFrame | None = None,
         cluster_matrix: DataFrame | None = None,
         measures: Sequence[str] | None = None,
+        numeric_outcomes: bool = False,
     ):
-        self.spark = base.sparkSession
+        self.spark, self.numeric_outcomes = base.sparkSession, numeric_outcomes
         self.measures = list(report_inputs.measure_columns(base) if measures is None else measures)
         self._base, self._supplied_matrix = base, cluster_matrix
         attached = base if risk is None else report_inputs.attach_segment_risk(base, risk)
         self.customers = report_inputs.standard_columns(attached)
 
     @classmethod
-    def read(cls, spark: SparkSession, paths: ReportPaths, measures: Sequence[str] | None = None) -> Report:
+    def read(cls, spark: SparkSession, paths: ReportPaths, **options) -> Report:
         def load(reader: Callable[..., DataFrame], path: str | None) -> DataFrame | None:
-            labels = report_inputs.COLUMN_ALIASES["segment_name"]
-            return reader(spark, path, paths.file_format, labels) if path else None
+            return reader(spark, path, paths.file_format, report_inputs.TEXT_COLUMNS) if path else None
 
         base, risk, matrix = in_parallel(
             spark,
@@ -49,11 +53,18 @@ class Report:
             partial(load, read_risk_file, paths.risk),
             partial(load, read_report_table, paths.cluster_matrix),
         )
-        return cls(base, risk, matrix, measures)
+        return cls(base, risk, matrix, **options)
 
     @property
     def scored(self) -> DataFrame:
-        return report_inputs.scored_customers(self.customers)
+        return report_inputs.scored_customers(self.customers, self.numeric_outcomes)
+
+    def roc_curve(self) -> DataFrame:
+        return Thresholds(report_inputs.scored_customers(self.customers, numeric_outcomes=True)).roc_curve()
+
+    def scorecard(self) -> DataFrame:
+        """ROC area and average precision, overall and within each segment."""
+        return scorecard(report_inputs.scored_customers(self.customers, numeric_outcomes=True, keep=["segment_name"]))
 
     @cached_property
     def projection(self) -> Projection:
@@ -87,8 +98,8 @@ class Report:
         schema = "clustered_customers bigint, cluster_count bigint, sample_size bigint, silhouette_score double"
         return small_table(self.spark, [(clustered, clusters, sample.num_rows, score)], schema)
 
-    def publish(self, output_dir: str, file_format: str = "parquet") -> DataFrame:
-        """Write the eight report tables as one release, and return the rows found in each.
+    def publish(self, output_dir: str, file_format: str = "parquet", with_scorecard: bool = False) -> DataFrame:
+        """Write the eight report tables, and on request the scorecard, as one release; return the rows in each.
 
         A table whose precondition fails, such as a curve without both classes, is written empty.
         """
@@ -101,21 +112,32 @@ class Report:
             lambda: reports.segment_sow_distribution(self.customers),
             lambda: reports.distinguishing_features(self.cluster_matrix()),
         )
+        same_positives = self.numeric_outcomes or report_inputs.uses_outcome_words(self.customers)
         tables = {
             "segment_sow_distribution": boxes,
             "segment_sow_delta": reports.segment_sow_delta(self.customers),
-            "roc_curve": steps.roc_curve(),
+            "roc_curve": steps.roc_curve() if same_positives else self.roc_curve(),
             "pr_curve": steps.pr_curve(),
             "lift_gains": ranking.lift_gains(),
             "pca_coordinates": projected.select("customer_id", *DIMENSIONS),
             "pca_centroids": reports.pca_centroids(projected),
             "distinguishing_features": heatmap,
         }
+        if with_scorecard:
+            tables["report_scorecard"] = self.scorecard()
         with publishing(self.spark, output_dir, file_format) as release:
             counts = in_parallel(self.spark, *(table.count for table in release.write_all(tables).values()))
         return small_table(self.spark, zip(tables, counts, strict=True), "report_name string, row_count bigint")
 
 
-def run_report(spark: SparkSession, paths: ReportPaths, output_dir: str, file_format: str = "parquet") -> DataFrame:
+def run_report(
+    spark: SparkSession,
+    paths: ReportPaths,
+    output_dir: str,
+    file_format: str = "parquet",
+    *,
+    with_scorecard: bool = False,
+    numeric_outcomes: bool = False,
+) -> DataFrame:
     """The whole report job, from input locations to a published release."""
-    return Report.read(spark, paths).publish(output_dir, file_format)
+    return Report.read(spark, paths, numeric_outcomes=numeric_outcomes).publish(output_dir, file_format, with_scorecard)

@@ -6,10 +6,10 @@ from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from walletlens.errors import InputError
+from walletlens.sources.cells import require_fit, typed_cells
 
 # Standard CSV (RFC 4180). Spark's own defaults escape with backslashes, trim values and drop NUL characters.
 _CSV_DIALECT = {
@@ -33,11 +33,13 @@ WRITE_OPTIONS = {
 }
 
 
-def write_table(table: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(table: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
     """Write a table into a folder that does not exist yet. CSV has a header and null as an empty field."""
     # A table built from a few collected figures would otherwise become one file per row.
     rows = table.coalesce(1) if table.isLocal() else table
-    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).save(path)
+    if partition_by:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
 
 
 def read_table(
@@ -52,7 +54,7 @@ def read_table(
         raise
 
 
-def read_delivered(
+def load_delivered(
     spark: SparkSession,
     path: str,
     file_format: str,
@@ -64,15 +66,21 @@ def read_delivered(
 
     Columns are found by name, in any order and case. Extra ones are ignored, and missing ``optional``
     ones are null. CSV files known to have no ``line_breaks`` within values are split over many tasks.
+    Each row comes with its ``unfit_cells``, whose values their columns' types cannot hold.
     """
     delivered = read_table(spark, path, file_format)
-    header = [name.lower() for name in delivered.columns]
-    missing = [name for name in schema.names if name not in header and name not in optional]
-    if missing:
-        raise InputError(f"{path} lacks the required columns: {', '.join(missing)}.")
+    require_columns(delivered.schema, schema, optional, path)
     if file_format == "csv":
-        in_file_order = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-        delivered = read_table(spark, path, file_format, StructType(in_file_order), multiLine=line_breaks)
-    return delivered.select(
-        [(F.col(f.name) if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
-    )
+        delivered = read_table(spark, path, file_format, delivered.schema, multiLine=line_breaks)
+    return typed_cells(delivered, schema)
+
+
+def read_delivered(spark: SparkSession, path: str, *arguments, **options) -> DataFrame:
+    """Like ``load_delivered``, but stops at an unfit cell."""
+    return require_fit(load_delivered(spark, path, *arguments, **options), path)
+
+
+def require_columns(delivered: StructType, declared: StructType, optional: Collection[str], path: str) -> None:
+    header = [name.lower() for name in delivered.names]
+    if missing := [name for name in declared.names if name not in header and name not in optional]:
+        raise InputError(f"{path} lacks the required columns: {', '.join(missing)}.")

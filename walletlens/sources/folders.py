@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A location that can be listed and added to. It offers no way to remove anything."""
+    """A location that can be listed, read and written to. It offers no way to remove anything."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -23,18 +24,36 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
-    def children_holding(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that contain a file of this name."""
-        if not self.exists():
-            return []
-        children = [status.getPath() for status in self._file_system.listStatus(self._location)]
-        return sorted(
-            child.getName() for child in children if self._file_system.exists(self._hadoop_path(child, file_name))
-        )
-
-    def touch(self, file_name: str) -> None:
-        """Create an empty file, which every file system does in one atomic step."""
-        self._file_system.create(self._hadoop_path(self._location, file_name), False).close()
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    def subfolder_sizes(self) -> dict[str, int]:
+        """The bytes in each subfolder."""
+        folders = [status.getPath() for status in self._file_system.listStatus(self._location) if status.isDirectory()]
+        return {folder.getName(): self._file_system.getContentSummary(folder).getLength() for folder in folders}
+
+    def read_text(self, file_name: str) -> str | None:
+        """The content of a small file, or None if there is no such file."""
+        location = self._hadoop_path(self._location, file_name)
+        if not self._file_system.exists(location):
+            return None
+        with closing(self._file_system.open(location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, file_name: str, text: str) -> None:
+        """Write a small file under another name and then rename it, so that no reader sees a part of it."""
+        target, draft = (self._hadoop_path(self._location, name) for name in (file_name, f".{uuid.uuid4().hex}"))
+        # Without checksum files, a local rename is a single step that replaces its target.
+        is_local = self._file_system.getUri().getScheme() == "file"
+        files = self._file_system.getRawFileSystem() if is_local else self._file_system
+        with closing(files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if (not is_local and files.exists(target)) or not files.rename(draft, target):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
 
 
 class OwnFolder(Folder):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +10,10 @@ from pyspark.sql.types import StructType
 
 from walletlens.session import in_parallel, small_table
 from walletlens.sources import schemas
-from walletlens.sources.files import read_delivered, read_table, write_table
+from walletlens.sources.cells import fitting_rows, require_fit, unfit_rows
+from walletlens.sources.files import load_delivered, read_delivered, read_table, write_table
+from walletlens.sources.playbook import DEFAULT_PLAYBOOK
+from walletlens.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -51,27 +53,33 @@ class Inputs:
 
 
 def read_inputs(spark: SparkSession, paths: InputPaths) -> Inputs:
-    """Read a delivery, and stop if a file or a required column is missing."""
+    """Read a delivery, and stop if a file or a required column is missing or a cell does not fit its type."""
+    tables = _load(spark, paths)
+    return Inputs(*in_parallel(spark, *(partial(require_fit, tables[name], getattr(paths, name)) for name in tables)))
 
-    def reading(path: str, schema: StructType) -> Callable[[], DataFrame]:
-        options = {"optional": ["delivery_date"], "line_breaks": paths.line_breaks}
-        return partial(read_delivered, spark, path, paths.file_format, schema, **options)
 
-    return Inputs(
-        *in_parallel(
-            spark,
-            reading(paths.transactions, schemas.TRANSACTIONS),
-            reading(paths.customers, schemas.CUSTOMERS),
-            reading(paths.categories, schemas.CATEGORIES),
-            reading(paths.payments, schemas.PAYMENTS),
-        )
-    )
+def screen_inputs(spark: SparkSession, paths: InputPaths) -> tuple[Inputs, dict[str, DataFrame]]:
+    """Like ``read_inputs``, but the rows with unfit cells are set aside, as ``unfit_transactions`` and so on."""
+    tables = _load(spark, paths)
+    unfit = {f"unfit_{name}": unfit_rows(table) for name, table in tables.items()}
+    return Inputs(*map(fitting_rows, tables.values())), unfit
+
+
+def _load(spark: SparkSession, paths: InputPaths) -> dict[str, DataFrame]:
+    """Several stages read a few columns of the raw rows, so CSV text is parsed once and stored."""
+
+    def load(path: str, schema: StructType) -> DataFrame:
+        typed = load_delivered(spark, path, paths.file_format, schema, schemas.OPTIONAL_COLUMNS, paths.line_breaks)
+        return stage(typed) if paths.file_format == "csv" else typed
+
+    loads = (partial(load, getattr(paths, name), schema) for name, schema in schemas.INPUT_TABLES.items())
+    return dict(zip(schemas.INPUT_TABLES, in_parallel(spark, *loads), strict=True))
 
 
 def read_playbook(spark: SparkSession, paths: InputPaths) -> DataFrame:
-    """Marketing's action per segment name. Without a playbook every segment is left to manual review."""
+    """Marketing's action per segment name, or else the default ones."""
     if paths.playbook is None:
-        return small_table(spark, [], schemas.PLAYBOOK)
+        return small_table(spark, DEFAULT_PLAYBOOK, schemas.PLAYBOOK)
     return read_delivered(spark, paths.playbook, paths.file_format, schemas.PLAYBOOK)
 
 

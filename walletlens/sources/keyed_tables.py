@@ -1,82 +1,121 @@
 """Stored tables that take upserts, on plain Parquet.
 
-An update is published as one release that holds only the rows it changed, so its cost follows its
-own size and a stop leaves all of it or none. A reader takes the newest row of each key. Every so
-often the current rows are published in full, after which earlier releases are no longer read.
+An update is published as one release that holds only the rows it changed, so a stop leaves all of it
+or none. Rows lie in buckets by ranges of their first key, and a bucket is a short stack of layers, of
+which a reader takes the newest row per key. The current release's manifest lists all live layers.
+An update therefore reads one manifest and its own buckets, however long the history is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from walletlens.session import small_table
-from walletlens.sources.files import read_table
 from walletlens.sources.folders import Folder
-from walletlens.sources.releases import Release, published_releases, publishing
+from walletlens.sources.releases import Release, latest_release, publishing
 
-SNAPSHOT_MARKER = "_SNAPSHOT"
+MANIFEST = "_MANIFEST"
+_BUCKETS = 256
+# An older layer is rewritten only when the newer ones have reached this part of its size.
+_MERGE_RATIO = 0.5
+
+# For each table and bucket, the path and the size of each layer, newest first.
+Layers = dict[str, dict[str, list[tuple[str, int]]]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per value of ``keys``; null keys count as equal."""
+    """A table with one row per value of ``keys``; null keys count as equal.
+
+    The first key is a whole number or a date. Runs of ``keys_per_range`` values share a bucket, so
+    where keys grow over time, a load touches few buckets.
+    """
 
     name: str
     schema: StructType
     keys: Sequence[str]
+    keys_per_range: int = 1 << 22
+
+    @property
+    def bucket(self) -> str:
+        key = f"unix_date({self.keys[0]})" if self.schema[self.keys[0]].dataType == DateType() else self.keys[0]
+        return f"int(coalesce(pmod({key} div {self.keys_per_range}, {_BUCKETS}), {_BUCKETS}))"
+
+
+class Update:
+    """The changes of one release. ``batch`` is the number of the last stream batch that the store holds."""
+
+    def __init__(self, release: Release, layers: Layers, batch: int):
+        self._release, self.layers, self.batch = release, layers, batch
+
+    def write(self, table: KeyedTable, rows: DataFrame, folder: str | None = None) -> DataFrame:
+        """Store the new and changed rows of a table, and return them as read back."""
+        folder = folder or table.name
+        layer = rows.selectExpr(*table.schema.names, f"{self._release.number}L AS _release", f"{table.bucket} AS bucket")
+        written = self._release.write(folder, layer, partition_by="bucket")
+        for name, size in Folder(rows.sparkSession, f"{self._release.folder.path}/{folder}").subfolder_sizes().items():
+            stack = self.layers.setdefault(table.name, {}).setdefault(name.removeprefix("bucket="), [])
+            stack.insert(0, (f"{self._release.folder.name}/{folder}/{name}", size))
+        return written.select(table.schema.names)
 
 
 class KeyedStore:
     """One or more keyed tables in a folder, updated together by a single writer."""
 
-    def __init__(self, spark: SparkSession, folder: str, *tables: KeyedTable, updates_per_snapshot: int = 16):
-        self.spark, self.folder, self.tables = spark, folder, tables
-        self.updates_per_snapshot = updates_per_snapshot
+    def __init__(self, spark: SparkSession, folder: str, *tables: KeyedTable, max_layers: int = 8):
+        self.spark, self.folder, self.tables, self.max_layers = spark, folder, tables, max_layers
 
     def read(self, table: KeyedTable, only_keys: DataFrame | None = None) -> DataFrame:
         """The table as published now, or just the rows whose keys occur in ``only_keys``."""
-        paths = [f"{release}/{table.name}" for release in self._live_releases()]
+        stacks = self._manifest()["layers"].get(table.name, {})
+        if stacks and only_keys is not None:
+            wanted = {str(bucket) for (bucket,) in only_keys.selectExpr(table.bucket).distinct().collect()}
+            stacks = {bucket: stack for bucket, stack in stacks.items() if bucket in wanted}
+        return self._newest_rows(table, stacks.values(), only_keys)
+
+    @contextmanager
+    def updating(self) -> Iterator[Update]:
+        """Open an update, which is published if the block succeeds."""
+        with publishing(self.spark, self.folder) as release:
+            update = Update(release, **self._manifest())
+            yield update
+            for table in self.tables:
+                self._compact(table, update)
+            release.folder.write_text(MANIFEST, json.dumps({"layers": update.layers, "batch": update.batch}))
+
+    def _manifest(self) -> dict:
+        release = latest_release(self.spark, self.folder)
+        return json.loads(Folder(self.spark, release).read_text(MANIFEST)) if release else {"layers": {}, "batch": -1}
+
+    def _compact(self, table: KeyedTable, update: Update) -> None:
+        """Merge the newer layers of the buckets that this update has left with too many."""
+        merged = []
+        for stack in update.layers.get(table.name, {}).values():
+            if len(stack) > self.max_layers:
+                sizes, count = [size for _, size in stack], 2
+                while count < len(stack) and sum(sizes[:count]) >= _MERGE_RATIO * sizes[count]:
+                    count += 1
+                merged.append(stack[:count])
+                del stack[:count]
+        if merged:
+            update.write(table, self._newest_rows(table, merged), f"{table.name}-merged")
+
+    def _newest_rows(self, table: KeyedTable, stacks: Iterable[list], only_keys: DataFrame | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{path}" for stack in stacks for path, _ in stack]
         if not paths:
             return small_table(self.spark, [], table.schema)
-        parts = (read_table(self.spark, path, schema=table.schema) for path in paths)
-        rows = reduce(DataFrame.union, (part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)))
+        rows = self.spark.read.schema(StructType([*table.schema]).add("_release", "long")).parquet(*paths)
         if only_keys is not None:
-            rows = _with_keys(rows, only_keys, table.keys)
-        if len(paths) > 1:
+            wanted = only_keys.selectExpr(*(f"{key} AS _wanted_{key}" for key in table.keys)).distinct()
+            rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in table.keys)), "semi")
+        if any(len(stack) > 1 for stack in stacks):
             values = F.struct([name for name in table.schema.names if name not in table.keys])
-            rows = rows.groupBy(*table.keys).agg(F.min_by(values, "_age").alias("row")).select(*table.keys, "row.*")
+            rows = rows.groupBy(*table.keys).agg(F.max_by(values, "_release").alias("row")).select(*table.keys, "row.*")
         return rows.select(table.schema.names)
-
-    @contextmanager
-    def updating(self) -> Iterator[Release]:
-        """Open an update. The block writes the new and changed rows of every table under its name."""
-        if len(self._live_releases()) > self.updates_per_snapshot:
-            with publishing(self.spark, self.folder) as snapshot:
-                snapshot.write_all({table.name: self.read(table) for table in self.tables})
-                snapshot.folder.touch(SNAPSHOT_MARKER)
-        with publishing(self.spark, self.folder) as release:
-            yield release
-
-    def _live_releases(self) -> list[str]:
-        """Newest first, back to the last snapshot."""
-        live = []
-        for release in reversed(published_releases(self.spark, self.folder)):
-            live.append(release)
-            if Folder(self.spark, f"{release}/{SNAPSHOT_MARKER}").exists():
-                break
-        return live
-
-
-def _with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi join. Where keys grow over time, their range also lets Parquet skip most old releases."""
-    lowest, highest = wanted.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
-    in_range = rows.where(F.col(keys[0]).between(lowest, highest) | F.isnull(keys[0]))
-    distinct = wanted.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys)).distinct()
-    return in_range.join(distinct, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), "semi")

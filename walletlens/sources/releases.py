@@ -1,9 +1,8 @@
 """All-or-nothing publishing of a job's tables.
 
-Each run writes a numbered release inside the output folder and marks it as published with one
-empty file, as its last step. Readers take the newest published release. A rerun thus replaces
-every earlier table at once, whatever a stopped run left is never seen, and nothing is renamed or
-overwritten, which object stores cannot do atomically.
+Each run writes a numbered release inside the output folder and, as its last step, puts that release's
+name into the file ``CURRENT``. Readers follow that name. A rerun thus replaces every earlier table at
+once, whatever a stopped run left is never seen, and no table is renamed or overwritten.
 """
 
 from __future__ import annotations
@@ -15,25 +14,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.errors import InputError
+from walletlens.functions.sql import quoted
 from walletlens.session import in_parallel
 from walletlens.sources.files import read_table, write_table
 from walletlens.sources.folders import Folder, OwnFolder
 
-PUBLISHED_MARKER = "_PUBLISHED"
+POINTER = "CURRENT"
 
 
 class Release:
     """The tables of one run, while they are being written."""
 
-    def __init__(self, folder: OwnFolder, file_format: str):
-        self.folder = folder
-        self.file_format = file_format
+    def __init__(self, folder: OwnFolder, number: int, file_format: str):
+        self.folder, self.number, self.file_format = folder, number, file_format
 
-    def write(self, name: str, table: DataFrame, file_format: str | None = None) -> DataFrame:
-        """Write a table and return it as read back from its files."""
+    def write(
+        self, name: str, table: DataFrame, file_format: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
+        """Write a table, in one folder per value of ``partition_by``, and return it as read back from its files."""
         path, file_format = f"{self.folder.path}/{name}", file_format or self.file_format
-        write_table(table, path, file_format)
-        return read_table(table.sparkSession, path, file_format, table.schema)
+        write_table(table, path, file_format, partition_by)
+        return read_table(table.sparkSession, path, file_format, table.schema).select(*map(quoted, table.columns))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side."""
@@ -45,29 +46,27 @@ class Release:
 def publishing(spark: SparkSession, output_dir: str, file_format: str = "parquet") -> Iterator[Release]:
     """Open the next release. It is published if the block succeeds and removed if it fails."""
     output = Folder(spark, output_dir)
-    number = max((int(name.split("-")[1]) for name in _published_names(output)), default=0) + 1
+    latest = output.read_text(POINTER)
+    number = int(latest.split("-")[1]) + 1 if latest else 1
     folder = OwnFolder(output, f"release-{number:09d}")
     try:
-        yield Release(folder, file_format)
+        yield Release(folder, number, file_format)
     except Exception:
         folder.remove()
         raise
-    folder.touch(PUBLISHED_MARKER)
+    output.write_text(POINTER, f"{folder.name}\n")
 
 
-def published_releases(spark: SparkSession, output_dir: str) -> list[str]:
-    """The paths of all published releases, oldest first."""
+def latest_release(spark: SparkSession, output_dir: str) -> str | None:
+    """The path of the release that readers should use, if there is one; it holds one folder per table."""
     output = Folder(spark, output_dir)
-    return [f"{output.path}/{name}" for name in _published_names(output)]
+    name = output.read_text(POINTER)
+    return f"{output.path}/{name.strip()}" if name else None
 
 
 def current_release(spark: SparkSession, output_dir: str) -> str:
-    """The path of the release that readers should use; it holds one folder per table."""
-    releases = published_releases(spark, output_dir)
-    if not releases:
+    """Like ``latest_release``, but stops if nothing has been published."""
+    release = latest_release(spark, output_dir)
+    if release is None:
         raise InputError(f"Nothing has been published in {output_dir}.")
-    return releases[-1]
-
-
-def _published_names(output: Folder) -> list[str]:
-    return [name for name in output.children_holding(PUBLISHED_MARKER) if name.startswith("release-")]
+    return release

@@ -36,6 +36,8 @@ CATEGORIES = _schema(category_code=LongType(), category=StringType())
 
 PAYMENTS = _schema(payment_code=LongType(), payment_method=StringType())
 
+INPUT_TABLES = {"transactions": TRANSACTIONS, "customers": CUSTOMERS, "categories": CATEGORIES, "payments": PAYMENTS}
+
 PLAYBOOK = _schema(
     cluster_segment=StringType(),
     segment_story=StringType(),
@@ -45,3 +47,6 @@ PLAYBOOK = _schema(
 
 # What the till sent. Rows that agree on all of these are copies, whenever they were delivered.
 TRANSACTION_VALUES = [name for name in TRANSACTIONS.names if name != "delivery_date"]
+
+# Only the incremental jobs need the delivery date.
+OPTIONAL_COLUMNS = ("delivery_date",)

@@ -49,8 +49,8 @@ class TransactionStore:
     def merge(self, load: DataFrame) -> DataFrame:
         """Merge raw rows, and return each of their ids with its ``change``: insert, update or withdraw."""
         with self._store.updating() as update:
-            changed = update.write(_IDS.name, self._merged_ids(load))
-            update.write(_QUARANTINE.name, self._rejected(load, changed.where("is_disputed")))
+            changed = update.write(_IDS, self._merged_ids(load))
+            update.write(_QUARANTINE, self._rejected(load, changed.where("is_disputed")))
         return changed.select(_ID, "change")
 
     def merge_by_year(self, transactions: DataFrame) -> None:

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import threading
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from walletlens.operators.cleaning import typed_transactions
+from walletlens.errors import InputError
+from walletlens.functions.sql import as_columns
 from walletlens.plans.study import WalletStudy
-from walletlens.sources.files import READ_OPTIONS, read_table
+from walletlens.sources.cells import typed_cells
+from walletlens.sources.files import READ_OPTIONS, read_table, require_columns
 from walletlens.sources.folders import Folder
 from walletlens.sources.keyed_tables import KeyedStore, KeyedTable
-from walletlens.sources.schemas import TRANSACTION_VALUES, TRANSACTIONS
-from walletlens.streaming import live_tables
+from walletlens.sources.schemas import OPTIONAL_COLUMNS, TRANSACTIONS
+from walletlens.sources.scratch import checkpoint
+from walletlens.streaming.live_tables import LIVE_TABLES, LiveTable
 
 # State grows with the feed, so it is kept on disk and only its changes go to the checkpoint.
 STATE_CONFIG = {
@@ -28,24 +32,29 @@ STATE_CONFIG = {
 }
 _STARTING_STREAM = threading.Lock()
 
-# The live tables that are kept by upserts: how each is computed, and its key.
-UPSERTED_TABLES = {
-    "duplicate_ids": (lambda feed, _: live_tables.duplicate_ids(feed), ["transaction_id"]),
-    "delivery_quality": (live_tables.delivery_quality, ["delivery_date"]),
-    "monthly_sow": (live_tables.monthly_sow, ["customer_id", "month_start"]),
-    "wallet_state": (live_tables.wallet_state, ["customer_id"]),
-}
-LIVE_TABLES = ["clean_transactions", *UPSERTED_TABLES]
-
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int = 1000) -> DataFrame:
-    """The transaction files at ``path``, a folder or one file, as a stream under the declared schema."""
+    """The transaction files at ``path``, a folder or one file, as a stream under the declared schema.
+
+    CSV columns are found by the names in the first file's header, or taken in the declared order while
+    there is no file yet. Each row comes with its ``unfit_cells``.
+    """
+    delivered = _csv_columns(spark, path) if file_format == "csv" else TRANSACTIONS
     if Folder(spark, path).is_file():
         # Spark streams a single file only when it is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     options = {**READ_OPTIONS[file_format], "maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
-    return spark.readStream.load(path, format=file_format, schema=TRANSACTIONS, **options)
+    return typed_cells(spark.readStream.load(path, format=file_format, schema=delivered, **options), TRANSACTIONS)
+
+
+def _csv_columns(spark: SparkSession, path: str) -> StructType:
+    try:
+        header = read_table(spark, path, "csv").schema
+    except InputError:
+        return StructType.fromDDL(", ".join(f"{name} string" for name in TRANSACTIONS.names))
+    require_columns(header, TRANSACTIONS, OPTIONAL_COLUMNS, path)
+    return header
 
 
 @contextmanager
@@ -62,75 +71,56 @@ def _state_config(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-class StreamJob(ABC):
-    """A stream with a folder for its checkpoint and results. Starting it there again resumes it."""
+class StreamJob:
+    """A live table with a folder for its checkpoint and rows. Starting it there again resumes it.
 
-    def __init__(self, rows: DataFrame, folder: str):
-        self.rows, self.folder, self.spark = rows, folder, rows.sparkSession
+    The store records the last batch that it holds, so a batch that is replayed after a stop counts once.
+    """
+
+    def __init__(self, table: LiveTable, feed: DataFrame, folder: str):
+        self.table, self.folder, self.spark = table, folder, feed.sparkSession
+        self._feed = feed
+        schema = StructType.fromDDL(table.schema) if isinstance(table.schema, str) else table.schema
+        self._rows = KeyedTable("rows", schema, table.keys)
+        self._store = KeyedStore(self.spark, f"{folder}/table", self._rows)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, as in '5 minutes'."""
-        writer = self._sink(self.rows.writeStream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.table.stream(self._feed).writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_config(self.spark):
-            return writer.start()
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
         self.start().awaitTermination()
 
-    @abstractmethod
-    def current(self) -> DataFrame:
-        """The stored result as of the last finished batch."""
-
-    @abstractmethod
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter: ...
-
-
-class UpsertStream(StreamJob):
-    """A streaming aggregate whose changed rows are upserted into a stored table.
-
-    The rows are full totals, not increments, so a batch that is replayed after a stop does no harm.
-    """
-
-    def __init__(self, totals: DataFrame, keys: Sequence[str], folder: str):
-        super().__init__(totals, folder)
-        self._table = KeyedTable("rows", totals.schema, keys)
-        self._store = KeyedStore(self.spark, f"{folder}/table", self._table)
+    def stored(self) -> DataFrame:
+        return self._store.read(self._rows)
 
     def current(self) -> DataFrame:
-        return self._store.read(self._table)
+        """The result as of the last finished batch."""
+        return self.table.published(self.stored())
 
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(self._upsert)
-
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
         with self._store.updating() as update:
-            update.write(self._table.name, changed)
-
-
-class CleaningStream(StreamJob):
-    """Appends each new row to the clean table or the quarantine. One commit covers both."""
-
-    def __init__(self, feed: DataFrame, study: WalletStudy, folder: str):
-        super().__init__(live_tables.screened_transactions(feed, study), folder)
-        self._settings = study.settings
-
-    def current(self) -> DataFrame:
-        return typed_transactions(self._stored().where("outcome = 'clean'"), self._settings)
-
-    def quarantined(self) -> DataFrame:
-        return self._stored().where("outcome = 'quarantined'").select(*TRANSACTION_VALUES, "reasons")
-
-    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").partitionBy("outcome").option("path", f"{self.folder}/table")
-
-    def _stored(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/table", schema=self.rows.schema)
+            if number == update.batch:
+                # The rows are stored already, but the stream's state advances only by computing them.
+                batch.write.format("noop").mode("append").save()
+                return
+            if number != update.batch + 1:
+                raise InputError(f"The checkpoint and the table in {self.folder} do not belong together.")
+            rows = self.table.changes(batch)
+            if self.table.totals and update.layers:
+                rows = self._added_to_stored(checkpoint(rows))
+            update.write(self._rows, rows.select([F.col(field.name).cast(field.dataType) for field in self._rows.schema]))
+            update.batch = number
+
+    def _added_to_stored(self, increments: DataFrame) -> DataFrame:
+        both = self._store.read(self._rows, only_keys=increments).unionByName(increments)
+        totals = {name: f"{aggregate}({name})" for name, aggregate in self.table.totals.items()}
+        return both.groupBy(*self.table.keys).agg(*as_columns(totals))
 
 
 def stream_job(table: str, feed: DataFrame, study: WalletStudy, folder: str) -> StreamJob:
     """The job that keeps one of the ``LIVE_TABLES`` current. ``study`` supplies the fixed tables."""
-    if table == "clean_transactions":
-        return CleaningStream(feed, study, folder)
-    compute, keys = UPSERTED_TABLES[table]
-    return UpsertStream(compute(feed, study), keys, folder)
+    return StreamJob(LIVE_TABLES[table](study), feed, folder)

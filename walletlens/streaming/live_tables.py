@@ -1,4 +1,7 @@
-"""What the streams compute. Each function takes the raw feed, streaming or not.
+"""What the streams compute.
+
+A live table has a stateful step on the stream, and a step that turns each of its batches into changed
+rows of the stored table. The second step is an ordinary batch job, so it finds that batch's own hot keys.
 
 There are no watermarks: a resend or a late row counts correctly however late it comes, so arrival
 order, batch sizes and restarts cannot change a result.
@@ -6,88 +9,172 @@ order, batch sizes and restarts cannot change a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from walletlens.functions.sql import aliased, as_columns
 from walletlens.operators import cleaning
-from walletlens.operators.enrichment import ELIGIBLE, FOCAL
+from walletlens.operators.enrichment import CARD_COLUMNS, CARD_IS_OPEN, ELIGIBLE, FOCAL
+from walletlens.operators.joins import fits_broadcast
 from walletlens.operators.shares import SPEND, spend_columns
 from walletlens.plans.study import WalletStudy
-from walletlens.sources.schemas import TRANSACTION_VALUES
+from walletlens.sources.cells import UNFIT, fitting_rows
+from walletlens.sources.schemas import TRANSACTION_VALUES, TRANSACTIONS
+from walletlens.sources.scratch import checkpoint
+
+_MONEY = "total decimal(38, 2), focal decimal(38, 2)"
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first holds it.
+
+    Unlike ``dropDuplicates``, an aggregate is combined before its shuffle, so a flood of copies stays
+    in the tasks that read it. A row is new as long as all its sightings bear one batch's time.
+    """
+    seen = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg(F.expr("min(_seen) = max(_seen) AS _is_new")).where("_is_new").drop("_is_new")
 
 
-def without_resends(feed: DataFrame) -> DataFrame:
-    """Each distinct raw row once.
+class LiveTable:
+    """``schema`` and ``keys`` describe the stored rows.
 
-    Spark's stateful de-duplication shuffles every row, so all copies of one row would meet in one
-    task. They are first thinned out within each Arrow batch, where they were read.
+    If there are ``totals``, the changes are increments, and each column is merged with its stored value
+    by the aggregate named there. Otherwise they replace the stored rows.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(TRANSACTION_VALUES, use_threads=False).aggregate([]).to_batches()
+    schema: str | StructType
+    keys: list[str]
+    totals: Mapping[str, str] = {}
+
+    def __init__(self, study: WalletStudy):
+        self.study = study
+
+    def stream(self, feed: DataFrame) -> DataFrame:
+        return feed
 
-    values = feed.select(TRANSACTION_VALUES)
-    return values.mapInArrow(thin_out, values.schema).dropDuplicates()
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return batch
 
+    def published(self, stored: DataFrame) -> DataFrame:
+        return stored
 
-def screened_transactions(feed: DataFrame, study: WalletStudy) -> DataFrame:
-    """Each distinct row with its parsed date, its ``reasons`` for rejection and its ``outcome``."""
-    findings = {
-        "reasons": cleaning.reasons(cleaning.TRANSACTION_RULES),
-        "outcome": "if(is_valid, 'clean', 'quarantined')",
-    }
-    inspected = cleaning.inspect_transactions(without_resends(feed), study.lookups)
-    return inspected.selectExpr(*TRANSACTION_VALUES, "parsed_date", *aliased(findings))
 
+class CleanTransactions(LiveTable):
+    """Each distinct row once, either clean or quarantined with its ``reasons``."""
 
-def duplicate_ids(feed: DataFrame) -> DataFrame:
+    keys = [*TRANSACTION_VALUES, UNFIT]
+    schema = StructType([TRANSACTIONS[name] for name in TRANSACTION_VALUES])
+    schema = schema.add(UNFIT, "string").add("parsed_date", "date").add("reasons", "string")
+
+    def stream(self, feed: DataFrame) -> DataFrame:
+        return first_arrivals(feed.select(self.keys))
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        reasons = cleaning.reasons({**cleaning.TRANSACTION_RULES, UNFIT: f"{UNFIT} IS NOT NULL"})
+        return cleaning.inspect_transactions(checkpoint(batch), self.study.lookups).withColumn("reasons", F.expr(reasons))
+
+    def published(self, stored: DataFrame) -> DataFrame:
+        return cleaning.typed_transactions(stored.where("reasons = ''"), self.study.settings)
+
+    def quarantined(self, stored: DataFrame) -> DataFrame:
+        return stored.where("reasons != ''").drop("parsed_date")
+
+
+class DuplicateIds(LiveTable):
     """The ids seen more than once, when they were first and last delivered, and whether their rows differ."""
-    least, greatest = cleaning.version_range(TRANSACTION_VALUES[1:])
-    figures = {
-        "row_count": "count(*)",
-        "first_delivery_date": "min(delivery_date)",
-        "last_delivery_date": "max(delivery_date)",
-        "is_conflict": f"{least} != {greatest}",
-    }
-    return feed.groupBy("transaction_id").agg(*as_columns(figures)).where("row_count > 1")
 
+    keys = ["transaction_id"]
+    schema = "transaction_id long, row_count long, first_delivery_date date, last_delivery_date date, is_conflict boolean"
+
+    def stream(self, feed: DataFrame) -> DataFrame:
+        least, greatest = cleaning.version_range([*TRANSACTION_VALUES[1:], UNFIT])
+        figures = {
+            "row_count": "count(*)",
+            "first_delivery_date": "min(delivery_date)",
+            "last_delivery_date": "max(delivery_date)",
+            "is_conflict": f"{least} != {greatest}",
+        }
+        return feed.groupBy("transaction_id").agg(*as_columns(figures)).where("row_count > 1")
 
-def delivery_quality(feed: DataFrame, study: WalletStudy) -> DataFrame:
+
+class DeliveryQuality(LiveTable):
     """Per daily delivery: its rows, the bad ones, and among the others the ownerless and the late ones."""
-    inspected = study.flag_cardholders(cleaning.inspect_transactions(feed, study.lookups))
-    delay = "bigint(datediff(delivery_date, parsed_date))"
-    figures = {
-        "row_count": "count(*)",
-        "bad_rows": "count_if(NOT is_valid)",
-        "no_cardholder_rows": "count_if(is_valid AND is_cardholder IS NULL)",
-        "late_rows": f"count_if(is_valid AND {delay} > 1)",
-        "max_delay_days": f"max(if(is_valid, {delay}, NULL))",
-    }
-    return inspected.groupBy("delivery_date").agg(*as_columns(figures))
-
-
-def monthly_sow(feed: DataFrame, study: WalletStudy) -> DataFrame:
+
+    keys = ["delivery_date"]
+    totals = dict.fromkeys(["row_count", "bad_rows", "no_cardholder_rows", "late_rows"], "sum") | {"max_delay_days": "max"}
+    schema = ", ".join(["delivery_date date", *(f"{name} long" for name in totals)])
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        inspected = self.study.flag_cardholders(cleaning.inspect_transactions(batch, self.study.lookups))
+        sound, delay = f"is_valid AND {UNFIT} IS NULL", "datediff(delivery_date, parsed_date)"
+        figures = {
+            "row_count": "count(*)",
+            "bad_rows": f"count_if(NOT ({sound}))",
+            "no_cardholder_rows": f"count_if({sound} AND is_cardholder IS NULL)",
+            "late_rows": f"count_if({sound} AND {delay} > 1)",
+            "max_delay_days": f"max(if({sound}, {delay}, NULL))",
+        }
+        return inspected.groupBy("delivery_date").agg(*as_columns(figures))
+
+
+class _Spend(LiveTable):
+    """Sums over the valid, eligible rows, each counted once. Only such rows are kept as state.
+
+    Cardholders too many to broadcast are joined batch by batch alone, where a hot customer can be split.
+    """
+
+    def stream(self, feed: DataFrame) -> DataFrame:
+        valid = cleaning.inspect_transactions(fitting_rows(feed), self.study.lookups).where("is_valid")
+        cards = self.study.cardholders.select(CARD_COLUMNS)
+        if fits_broadcast(cards):
+            valid = valid.join(F.broadcast(cards), "customer_id").where(CARD_IS_OPEN.format(day="parsed_date"))
+        return first_arrivals(valid.select(*TRANSACTION_VALUES, "parsed_date"))
+
+    def counted(self, batch: DataFrame) -> DataFrame:
+        return self.study.enrich(cleaning.typed_transactions(checkpoint(batch), self.study.settings)).where(ELIGIBLE)
+
+
+class MonthlySow(_Spend):
     """Spend and share per cardholder and month. A late row counts in the month of its purchase."""
-    keys = {"customer_id": "customer_id", "month_start": "trunc(transaction_date, 'month')"}
-    months = _counted_rows(feed, study).groupBy(*as_columns(keys)).agg(*as_columns(SPEND))
-    return months.selectExpr(*keys, *aliased(spend_columns("monthly_", "sow_month")))
 
+    keys = ["customer_id", "month_start"]
+    totals = dict.fromkeys(SPEND, "sum")
+    schema = f"customer_id long, month_start date, {_MONEY}"
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        month = F.trunc("transaction_date", "month").alias("month_start")
+        return self.counted(batch).groupBy("customer_id", month).agg(*as_columns(SPEND))
 
-def wallet_state(feed: DataFrame, study: WalletStudy) -> DataFrame:
+    def published(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(*self.keys, *aliased(spend_columns("monthly_", "sow_month")))
+
+
+class WalletState(_Spend):
     """Per cardholder: purchases, lifetime share, and when they last shopped and last used the focal card."""
-    activity = {
-        "last_transaction_date": "max(transaction_date)",
-        "last_focal_date": f"max(if({FOCAL}, transaction_date, NULL))",
-        "frequency": "sum(number_of_transactions)",
-    }
-    totals = _counted_rows(feed, study).groupBy("customer_id").agg(*as_columns(activity | SPEND))
-    return totals.selectExpr("customer_id", *activity, *aliased(spend_columns("lifetime_", "sow_lifetime")))
-
-
-def _counted_rows(feed: DataFrame, study: WalletStudy) -> DataFrame:
-    valid = cleaning.inspect_transactions(without_resends(feed), study.lookups).where("is_valid")
-    return study.enrich(cleaning.typed_transactions(valid, study.settings)).where(ELIGIBLE)
+
+    keys = ["customer_id"]
+    totals = {"last_transaction_date": "max", "last_focal_date": "max"} | dict.fromkeys(["frequency", *SPEND], "sum")
+    schema = f"customer_id long, last_transaction_date date, last_focal_date date, frequency long, {_MONEY}"
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        activity = {
+            "last_transaction_date": "max(transaction_date)",
+            "last_focal_date": f"max(if({FOCAL}, transaction_date, NULL))",
+            "frequency": "sum(number_of_transactions)",
+        }
+        return self.counted(batch).groupBy("customer_id").agg(*as_columns(activity | SPEND))
+
+    def published(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr("* EXCEPT (total, focal)", *aliased(spend_columns("lifetime_", "sow_lifetime")))
+
+
+LIVE_TABLES = {
+    "clean_transactions": CleanTransactions,
+    "duplicate_ids": DuplicateIds,
+    "delivery_quality": DeliveryQuality,
+    "monthly_sow": MonthlySow,
+    "wallet_state": WalletState,
+}
