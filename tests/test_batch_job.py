@@ -9,16 +9,19 @@ import pandas as pd
 import pytest
 
 from tests.comparing import run_sql
-from tests.deliveries import awkward_tables, write_tables
+from tests.deliveries import FIXED_TABLES, awkward_tables, write_tables
 from walletlens.cli import main
+from walletlens.functions.text import slug
 from walletlens.plans import stages
 from walletlens.plans.analytics import report_on_analytics, run_analytics
+from walletlens.plans.scoring import FittedModels
 from walletlens.queries import quality_sql, shares_sql
 from walletlens.queries.context import playbook_of
 from walletlens.queries.features_sql import FEATURE_STEPS
 from walletlens.sources.files import write_table
 from walletlens.sources.inputs import InputPaths, open_inputs, write_inputs
 from walletlens.sources.releases import current_release
+from walletlens.sources.schemas import TRANSACTIONS
 
 EXPECTED_AUDIT = f"""
 WITH {FEATURE_STEPS}, grains AS ({shares_sql.SHARE_TABLES_RUN})
@@ -55,6 +58,9 @@ def delivery(spark, tmp_path_factory) -> str:
     folder = write_tables(tmp_path_factory.mktemp("delivery"), **tables)
     paths = InputPaths.in_folder(folder, "csv")
     write_inputs(open_inputs(spark, folder), paths)
+    # One more row, with a deliberately mistyped count.
+    header = ",".join(TRANSACTIONS.names)
+    Path(paths.transactions, "mistyped.csv").write_text(f"{header}\n5000,1,1-3-2024,Sale,5,two,1,1,2024-03-02\n")
     write_table(playbook_of(spark, folder), paths.playbook, "csv")
     return folder
 
@@ -92,6 +98,7 @@ def test_the_audit_agrees_with_the_written_tables(release):
         "segment_profiles": audit.segment_count,
         "segment_strategy": audit.selected_k + 2,
         "k_selection": 3,
+        "unfit_transactions": 1,
     }
     assert {name: len(read_csv(release / name)) for name in sizes} == sizes
     assert metrics["gbt_auc_roc"] == pytest.approx(audit.gbt_auc_roc)
@@ -116,6 +123,46 @@ def test_the_report_job_reads_what_the_batch_job_wrote(spark, release, tmp_path)
     assert counts["distinguishing_features"] == 16 * counts["pca_centroids"] == 16 * audit.selected_k
 
 
+def test_reloaded_models_reproduce_the_run_without_fitting(spark, release, delivery, tmp_path, monkeypatch):
+    for module, fit in [("segmentation", "fit_kmeans"), ("decline", "fit_boosted_trees"), ("decline", "fit_encoding")]:
+        monkeypatch.delattr(f"walletlens.plans.{module}.{fit}")
+    assert main(["score", "--models", str(release.parent), "--input", delivery, "--output", str(tmp_path)]) == 0
+    scored = read_csv(Path(current_release(spark, str(tmp_path)), "scored_customers")).set_index("customer_id")
+    original = read_csv(release / "segment_and_risk").set_index("customer_id").loc[scored.index]
+    pd.testing.assert_frame_equal(scored[original.columns], original)
+    assert not scored.is_new.any() and scored.previous_score.equals(scored.decline_risk_score)
+
+
+@pytest.mark.parametrize("damage", [lambda text: text[:-9], lambda text: text.replace('"threshold"', '"other"'), None])
+def test_missing_or_incomplete_models_stop_the_scoring(spark, release, delivery, tmp_path, capsys, damage):
+    (tmp_path / "release-1").mkdir()
+    (tmp_path / "CURRENT").write_text("release-1")
+    if damage:
+        (tmp_path / "release-1/models.json").write_text(damage((release / "models.json").read_text()))
+    assert main(["score", "--models", str(tmp_path), "--input", delivery, "--output", f"{tmp_path}/out"]) == 1
+    assert "missing or incomplete" in capsys.readouterr().err
+
+
+def test_a_sixth_method_can_be_the_focal_card_of_a_campaign_without_a_playbook(spark, tmp_path):
+    tables = awkward_tables(seed=5)
+    for row in tables["card_transactions"]:
+        row["payment_code"] = 9 if (row["customer_id"] or 0) % 3 == 0 else row["payment_code"]
+    codes = [*FIXED_TABLES["payment_codes"], (9, "Nova Store Card")]
+    folder = write_tables(tmp_path, **tables, payment_codes=codes)
+    assert main(["campaign", "--focal-method", "Nova Store Card", "--input", folder, "--output", f"{folder}/out"]) == 0
+
+    release = tmp_path / "out" / (tmp_path / "out/CURRENT").read_text().strip()
+    assert "payment_pct_nova_store_card" in FittedModels.load(spark, f"{folder}/out").scorer.encoding.numeric
+    strategy = read_csv(release / "segment_strategy").set_index("cluster_segment")
+    assert {name.rstrip(" 23456").split()[-2] for name in strategy.index if "Loyalists" in name} == {"Nova"}
+    assert strategy.strategy_objective["Dormant Cardholders"] == "Activation"
+    for objective, customers in strategy.groupby("strategy_objective").customer_count.sum().items():
+        queue = read_csv(release / f"campaign_lists/list={slug(objective)}")
+        in_order = queue.sort_values(["decline_risk_score", "customer_id"], ascending=[False, True])
+        assert list(in_order.campaign_rank) == list(range(1, customers + 1))
+        assert list(queue.recommended_offer) == list(strategy.recommended_offer[queue.cluster_segment])
+
+
 def test_a_failed_stage_leaves_the_earlier_release_in_place(spark, empty_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise RuntimeError("a late stage failed")
@@ -140,6 +187,7 @@ def test_a_strict_run_stops_before_it_writes(spark, delivery, tmp_path, capsys):
     [
         ("validate --input {input}", "bad_closed_date"),
         ("query quality.check_orphan_codes --input {input} --output {output}", "orphan_code"),
+        ("ingest transactions --input {input}/card_transactions.csv --output {output}", "quarantined"),
         ("merge --input {input} --output {output}", "withdraw"),
         ("stream delivery_quality --input {input} --output {output}", "count"),
         (

@@ -8,8 +8,9 @@ import pytest
 
 from tests.deliveries import CASH, FOCAL, customer, transaction, write_tables
 from walletlens.errors import DataQualityError
-from walletlens.operators import features, segments, shares
+from walletlens.operators import features, history, portfolio, rivals, segments, shares
 from walletlens.plans.study import WalletStudy
+from walletlens.queries.portfolio import refresh_trend_changes
 from walletlens.settings import PaymentMethod, Settings
 from walletlens.sources.inputs import open_inputs
 
@@ -101,6 +102,57 @@ def test_the_month_panel_has_no_gaps_and_the_fiscal_year_turns_in_august(study):
     assert spent == [(2025, 12, 4), (2026, 1, 1)]
 
 
+def test_a_cohort_is_followed_quarter_by_quarter(study):
+    cohorts = portfolio.cohort_sow(study.ledger.where("customer_id IN (1, 7)"), study.period)
+    assert sorted(cohorts.drop("sow").collect()) == [
+        (2025, 2, 0, 2, 130, 90),
+        *((2025, 2, age, 1, 0, 0) for age in (1, 2, 3)),
+        (2025, 2, 4, 1, 100, 20),
+    ]
+
+
+def test_declining_customers_moved_their_spend_to_cash(study):
+    drift = portfolio.payment_drift(study.ledger, study.period).where("trend_status = 'Declining'")
+    assert sorted(drift.select("payment_method", "h1_spend", "h2_spend", "share_change").collect()) == [
+        ("ABC Bank Credit Card", 130, 55, 55 / 220 - 130 / 210),
+        ("Cash/UPI", 80, 165, 165 / 220 - 80 / 210),
+    ]
+
+
+def test_the_distribution_of_shares_counts_a_share_on_a_step(study):
+    steps = {row.sow_percent: row for row in portfolio.sow_ecdf(study.cardholders, study.ledger).collect()}
+    # The shares are -0.25, 0.325, 1/3, 0.375, 0.5, 1, 1 and 2.
+    assert [steps[percent].customers_at_or_below for percent in (0, 30, 35, 45, 50, 100)] == [1, 1, 3, 4, 5, 7]
+    assert steps[100].cumulative_share == 7 / 8
+
+
+def test_a_refresh_lists_only_the_customers_whose_trend_it_changed(spark, tmp_path):
+    earlier = [(who, day, 10, FOCAL) for who in (1, 2) for day in ("1-1-2025", "30-11-2025")]
+    rows = [transaction(number, *row, delivery_date=date(2025, 12, 31)) for number, row in enumerate(earlier)]
+    rows += [transaction(8, 1, "29-11-2025", 30, CASH), transaction(9, 2, "29-11-2025", 30, FOCAL)]
+    folder = write_tables(tmp_path, card_transactions=rows, card_customers=[customer(1), customer(2)])
+    assert refresh_trend_changes(spark, folder).collect() == [(1, "Stable", "Declining", 0, -0.75)]
+
+
+def test_history_does_not_look_ahead(study):
+    past = history.feature_history(study.cardholders, study.ledger, study.period).where("customer_id = 1")
+    rows = sorted(past.select("snapshot_date", "recency_days", "sow_lifetime", "trend_status", "previous_status").collect())
+    assert len(rows) == 5 and rows[0] == (date(2025, 1, 31), 30, 0.8, "Undetermined", None)
+    assert rows[-1] == (date(2025, 12, 31), 0, 0.5, "Declining", "Undetermined")
+
+
+def test_only_open_cards_with_spend_elsewhere_can_be_recaptured(study):
+    found = {row.customer_id: row[1:] for row in rivals.recapture_opportunities(study.ledger, study.period).collect()}
+    assert set(found) == {1, 3, 9, 12} and found[1] == ("Declining", "Grocery", 200, 100, 0.5, "Cash/UPI", 100)
+
+
+def test_each_method_in_the_data_gets_a_share_column(study):
+    slugs = rivals.method_slugs(study.ledger)
+    wide = rivals.shares_by_customer(rivals.method_share_trends(study.ledger, slugs, study.period), slugs)
+    expected = {"customer_id": 3, "payment_pct_abc_bank_credit_card": -0.25, "payment_pct_cash_upi": 1.25}
+    assert wide.where("customer_id = 3").first().asDict() == expected
+
+
 def test_another_programme_is_a_matter_of_settings(study):
     settings = Settings(
         focal_method="Cash/UPI",

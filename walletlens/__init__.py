@@ -4,9 +4,11 @@ import sys
 
 from pyspark import cloudpickle
 
-from walletlens.plans.analytics import run_analytics
+from walletlens.plans.analytics import run_analytics, run_campaign_plan
 from walletlens.plans.decline import HoldoutExperiment, RiskModel
+from walletlens.plans.ingest import ingest_csv
 from walletlens.plans.report import Report, run_report
+from walletlens.plans.scoring import FittedModels, run_scoring
 from walletlens.plans.segmentation import Segmentation
 from walletlens.plans.study import WalletStudy
 from walletlens.settings import Settings
@@ -15,6 +17,7 @@ from walletlens.sources.releases import current_release
 from walletlens.sources.report_files import ReportPaths
 
 __all__ = [
+    "FittedModels",
     "HoldoutExperiment",
     "InputPaths",
     "Report",
@@ -24,9 +27,12 @@ __all__ = [
     "Settings",
     "WalletStudy",
     "current_release",
+    "ingest_csv",
     "read_inputs",
     "run_analytics",
+    "run_campaign_plan",
     "run_report",
+    "run_scoring",
 ]
 
 # The few functions that run inside Python tasks travel with them, so executors need not install the package.

@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.errors import InputError, WalletLensError
 from walletlens.operators import validation
-from walletlens.plans.analytics import run_analytics
+from walletlens.plans.analytics import run_analytics, run_campaign_plan
+from walletlens.plans.ingest import ingest_csv
 from walletlens.plans.report import run_report
+from walletlens.plans.scoring import run_scoring
 from walletlens.plans.study import WalletStudy
 from walletlens.session import start_session
 from walletlens.settings import DEFAULTS, Settings
+from walletlens.sources.files import load_delivered
 from walletlens.sources.inputs import InputPaths, read_inputs
 from walletlens.sources.releases import publishing
 from walletlens.sources.report_files import ReportPaths
+from walletlens.sources.schemas import INPUT_TABLES, PAYMENTS
 from walletlens.streaming.deliveries import TransactionStore
-from walletlens.streaming.jobs import LIVE_TABLES, read_feed, stream_job
+from walletlens.streaming.jobs import read_feed, stream_job
+from walletlens.streaming.live_tables import LIVE_TABLES
 
-_INPUTS = ("transactions", "customers", "categories", "payments")
 _FORMATS = ("parquet", "csv")
 
 
@@ -47,15 +51,30 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    paths = replace(_input_paths(options), playbook=options.playbook)
-    return run_analytics(
-        spark, paths, options.output, _settings(options), strict=options.strict, file_format=options.output_format
-    )
+    paths, settings = _plan_inputs(spark, options)
+    return run_analytics(spark, paths, options.output, settings, strict=options.strict, file_format=options.output_format)
+
+
+def _campaign(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    paths, settings = _plan_inputs(spark, options)
+    lists = run_campaign_plan(spark, paths, options.output, settings, options.output_format)
+    return lists.groupBy("strategy_objective").count()
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    scored = run_scoring(spark, options.models, _input_paths(options), options.output, options.output_format)
+    return scored.groupBy("cluster_segment", "is_new").count()
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = ingest_csv(spark, options.input, options.output, INPUT_TABLES[options.table], strict=options.strict)
+    return rows.selectExpr("count_if(unfit_cells IS NULL) AS loaded", "count(unfit_cells) AS quarantined")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     paths = ReportPaths(options.base, options.risk, options.cluster_matrix, options.input_format)
-    return run_report(spark, paths, options.output, options.output_format)
+    extras = {"with_scorecard": options.scorecard, "numeric_outcomes": options.numeric_outcomes}
+    return run_report(spark, paths, options.output, options.output_format, **extras)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -84,7 +103,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _input_paths(options: argparse.Namespace) -> InputPaths:
-    elsewhere = {name: getattr(options, name) for name in _INPUTS if getattr(options, name)}
+    elsewhere = {name: getattr(options, name) for name in INPUT_TABLES if getattr(options, name)}
     usual = InputPaths.in_folder(options.input, options.input_format)
     return replace(usual, line_breaks=not options.no_line_breaks, **elsewhere)
 
@@ -93,20 +112,27 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(focal_method=options.focal_method, fiscal_start_month=options.fiscal_start_month)
 
 
+def _plan_inputs(spark: SparkSession, options: argparse.Namespace) -> tuple[InputPaths, Settings]:
+    """The inputs with their playbook, and settings with a share column for each method in the payment codes."""
+    paths = replace(_input_paths(options), playbook=options.playbook)
+    labels = load_delivered(spark, paths.payments, paths.file_format, PAYMENTS).select("payment_method")
+    return paths, _settings(options).with_methods(label for (label,) in labels.dropna().distinct().collect())
+
+
 def _study(spark: SparkSession, options: argparse.Namespace) -> WalletStudy:
     return WalletStudy(read_inputs(spark, _input_paths(options)), _settings(options))
 
 
 def _commands() -> argparse.ArgumentParser:
-    reading, delivery, writing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    reading, delivery, programme, writing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reading.add_argument("--input-format", choices=_FORMATS, default="parquet")
     writing.add_argument("--output", required=True, help="folder that receives the results")
     delivery.add_argument("--input", default=".", help="folder with the input tables under their usual names")
-    for name in _INPUTS:
+    for name in INPUT_TABLES:
         delivery.add_argument(f"--{name}", help=f"path of the {name}, if not in the input folder")
     delivery.add_argument("--no-line-breaks", action="store_true", help="split CSV files; no value spans lines")
-    delivery.add_argument("--focal-method", default=DEFAULTS.focal_method, help="the payment method being measured")
-    delivery.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=DEFAULTS.fiscal_start_month)
+    programme.add_argument("--focal-method", default=DEFAULTS.focal_method, help="the payment method being measured")
+    programme.add_argument("--fiscal-start-month", type=int, choices=range(1, 13), default=DEFAULTS.fiscal_start_month)
 
     program = argparse.ArgumentParser(prog="walletlens", description="Share-of-wallet customer analytics.")
     commands = program.add_subparsers(dest="command", required=True)
@@ -116,18 +142,28 @@ def _commands() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    validate = command("validate", _validate, "run the twelve input checks", reading, delivery)
-    analyze = command("analyze", _analyze, "publish shares, features, segments and risk", reading, delivery, writing)
+    job = (reading, delivery, programme, writing)
+    validate = command("validate", _validate, "run the twelve input checks", reading, delivery, programme)
+    ingest = command("ingest", _ingest, "type a CSV export, and quarantine its rows with unfit cells", writing)
+    analyze = command("analyze", _analyze, "publish shares, features, segments and risk", *job)
+    campaign = command("campaign", _campaign, "publish a ranked customer list for each objective", *job)
+    score = command("score", _score, "segment and score a delivery with stored models", reading, delivery, writing)
     report = command("report", _report, "publish the tables behind the executive charts", reading, writing)
-    stream = command("stream", _stream, "keep a table current as transaction files arrive", reading, delivery, writing)
-    command("merge", _merge, "merge one load into the stored clean transactions", reading, delivery, writing)
+    stream = command("stream", _stream, "keep a table current as transaction files arrive", *job)
+    command("merge", _merge, "merge one load into the stored clean transactions", *job)
     query = command("query", _query, "publish the result of one ready-made query", writing)
 
-    for checking in (validate, analyze):
+    for checking in (validate, ingest, analyze):
         checking.add_argument("--strict", action="store_true", help="stop at the first failed input check")
-    for releasing in (analyze, report, query):
+    for releasing in (analyze, campaign, score, report, query):
         releasing.add_argument("--output-format", choices=_FORMATS, default="csv")
-    analyze.add_argument("--playbook", help="marketing's story, offer and objective per segment name")
+    for planning in (analyze, campaign):
+        planning.add_argument("--playbook", help="marketing's story, offer and objective per segment name")
+    ingest.add_argument("table", choices=INPUT_TABLES)
+    ingest.add_argument("--input", required=True, help="CSV file or folder of CSV files")
+    score.add_argument("--models", required=True, help="output folder of an earlier analyze or campaign run")
+    report.add_argument("--scorecard", action="store_true", help="add ROC area and average precision by segment")
+    report.add_argument("--numeric-outcomes", action="store_true", help="outcomes may be written like 1.0")
     report.add_argument("--base", required=True, help="table with one row per customer")
     report.add_argument("--risk", help="table with each customer's segment, cluster and risk score")
     report.add_argument("--cluster-matrix", help="cluster-by-feature matrix to use for the heatmap")

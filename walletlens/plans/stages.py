@@ -11,14 +11,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from walletlens.functions.sql import aliased
+from walletlens.functions.text import slug_of
 from walletlens.operators import cleaning, risk, segments, shares
 from walletlens.operators.enrichment import ELIGIBLE, FOCAL, prepare_transactions
 from walletlens.operators.features import verify_features
 from walletlens.operators.joins import require_unique
 from walletlens.plans.decline import HoldoutExperiment, RiskModel
+from walletlens.plans.scoring import FittedModels, write_baseline
 from walletlens.plans.segmentation import Segmentation
 from walletlens.plans.study import WalletStudy
 from walletlens.session import in_parallel, side_by_side
+from walletlens.settings import Settings
 from walletlens.sources.releases import Release
 from walletlens.sources.scratch import checkpoint
 
@@ -36,15 +39,15 @@ SHARE_GRAINS = {
 
 def write_prepared(study: WalletStudy, release: Release) -> Tables:
     """The cleaned and eligible rows of a detailed study, both quarantines, and an account of what was dropped."""
-    inputs, lookups = study.inputs, study.lookups
+    prepared = prepare_transactions(study.ledger, study.period)
 
     def write_kept() -> Tables:
-        prepared = prepare_transactions(study.ledger, study.period)
         return release.write_all({"cleaned_transactions": prepared, "eligible_transactions": prepared.where(ELIGIBLE)})
 
     def write_rejected() -> Tables:
-        transactions = cleaning.quarantine_transactions(inputs.transactions, lookups)
-        customers = cleaning.quarantine_customers(inputs.customers)
+        transactions, customers = in_parallel(
+            study.spark, study.quarantined_transactions, lambda: cleaning.quarantine_customers(study.inputs.customers)
+        )
         return release.write_all({"quarantined_transactions": transactions, "quarantined_customers": customers})
 
     def check_grain() -> None:
@@ -56,11 +59,7 @@ def write_prepared(study: WalletStudy, release: Release) -> Tables:
 
 
 def _preparation_audit(study: WalletStudy, rejected: Tables) -> DataFrame:
-    """Every delivered id is either quarantined, joined to a cardholder, or dropped for lack of one."""
-
-    def distinct_ids(table: DataFrame, name: str) -> DataFrame:
-        return table.select("transaction_id").distinct().selectExpr(f"count(*) AS {name}")
-
+    """Every clean transaction is either joined to a cardholder or dropped for lack of one."""
     kept = {
         "joined_rows": "count(*)",
         "eligible_rows": f"count_if({ELIGIBLE})",
@@ -70,10 +69,9 @@ def _preparation_audit(study: WalletStudy, rejected: Tables) -> DataFrame:
         study.ledger.selectExpr("max(transaction_date) AS study_end_date", *aliased(kept)),
         rejected["quarantined_customers"].selectExpr("count(*) AS customers_dropped"),
         rejected["quarantined_transactions"].selectExpr("count(*) AS transactions_rejected"),
-        distinct_ids(rejected["quarantined_transactions"], "rejected_ids"),
-        distinct_ids(study.inputs.transactions, "delivered_ids"),
+        study.clean.selectExpr("count(*) AS clean_rows"),
     )
-    dropped = "delivered_ids - rejected_ids - joined_rows AS transactions_dropped"
+    dropped = "clean_rows - joined_rows AS transactions_dropped"
     return counts.selectExpr("study_end_date", "customers_dropped", "transactions_rejected", dropped, *kept)
 
 
@@ -116,5 +114,23 @@ def write_model_quality(experiment: HoldoutExperiment, release: Release) -> Tabl
 
 
 def write_segment_and_risk(segmentation: Segmentation, model: RiskModel, release: Release) -> Tables:
+    """The final customer table, with the models behind it, so that later deliveries can be scored."""
     customers, scores = in_parallel(segmentation.spark, segmentation.customer_segments, model.scores)
-    return release.write_all({"segment_and_risk": risk.segment_and_risk(customers, checkpoint(scores))})
+    written = release.write("segment_and_risk", risk.segment_and_risk(customers, checkpoint(scores)))
+    FittedModels(segmentation.settings, segmentation.segmenter, model.scorer).store(release)
+    write_baseline(written, segmentation.features, release)
+    return {"segment_and_risk": written}
+
+
+def write_customer_plan(features: DataFrame, playbook: DataFrame, settings: Settings, release: Release) -> Tables:
+    """Segments and risk, the k selection, and each segment's profile and strategy."""
+    segmentation = Segmentation(features, settings)
+    tables = write_segment_and_risk(segmentation, RiskModel(features, settings), release)
+    tables |= write_segments(segmentation, release)
+    return tables | write_strategy(tables["segment_profiles"], playbook, release)
+
+
+def write_campaign_lists(customers: DataFrame, playbook: DataFrame, release: Release) -> DataFrame:
+    """One list of customers per objective, in a folder such as ``campaign_lists/list=win_back``."""
+    queue = risk.campaign_queue(customers, playbook).selectExpr("*", f"{slug_of('strategy_objective')} AS list")
+    return release.write("campaign_lists", queue, partition_by="list").drop("list")

@@ -41,7 +41,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the ROC curve, without redundant ones."""
-    return Thresholds(report_of(spark, data_dir).scored).roc_curve()
+    return report_of(spark, data_dir).roc_curve()
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,8 @@ def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def lift_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative gains and lift by decile, for deciding how deep an outreach should go."""
     return Ranking(report_of(spark, data_dir).scored).lift_gains()
+
+
+def report_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area and average precision, overall and within each segment, to show where the ranking holds."""
+    return report_of(spark, data_dir).scorecard()

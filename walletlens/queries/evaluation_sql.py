@@ -1,9 +1,8 @@
 """The measures of a delivered risk score in DuckDB SQL."""
 
-from walletlens.queries.reports_sql import ATTACHED_STEPS
+from walletlens.queries.reports_sql import ATTACHED_STEPS, NORMALIZE_TARGET
 
-_STEPS = f"""{ATTACHED_STEPS},
-scored AS (SELECT customer_id, score, is_positive FROM outcomes WHERE score IS NOT NULL),
+_RANKED = """
 ranked AS (
     SELECT *, count(*) OVER () AS n, count(*) FILTER (is_positive) OVER () AS all_positives,
         row_number() OVER one_by_one AS score_rank, count(*) FILTER (is_positive) OVER one_by_one AS hits,
@@ -15,6 +14,9 @@ thresholds AS (
     SELECT score, n, all_positives, flagged, flagged_positives, (count(*), count(*) FILTER (is_positive)) AS holders
     FROM ranked WHERE all_positives BETWEEN 1 AND n - 1 GROUP BY ALL
 )"""
+_STEPS = f"""{ATTACHED_STEPS},
+scored AS (SELECT customer_id, score, is_positive FROM outcomes WHERE score IS NOT NULL), {_RANKED}"""
+_NORMALIZED = f"scored AS (SELECT customer_id, score, target_value = 1 AS is_positive FROM ({NORMALIZE_TARGET}))"
 
 ROC_AUC = f"""
 WITH {_STEPS},
@@ -71,7 +73,7 @@ FROM binned GROUP BY score_bin
 """
 
 ROC_CURVE = f"""
-WITH {_STEPS}
+WITH {_NORMALIZED}, {_RANKED}
 SELECT score AS threshold, flagged - flagged_positives AS false_positives, flagged_positives AS true_positives,
     false_positives / (n - all_positives) AS false_positive_rate, true_positives / all_positives AS true_positive_rate
 FROM thresholds QUALIFY score = max(score) OVER () OR holders IS DISTINCT FROM lag(holders) OVER (ORDER BY score)
@@ -98,3 +100,23 @@ SELECT decile, count(*) AS customers, arg_max(population, score_rank) AS cum_pop
     arg_max(gain / population, score_rank) AS lift_at_cutoff
 FROM reached GROUP BY decile
 """
+
+REPORT_SCORECARD = f"""
+WITH {ATTACHED_STEPS}, {_NORMALIZED},
+members AS (
+    SELECT true AS is_overall, 'All' AS segment_name, score, is_positive FROM scored
+    UNION ALL SELECT true, 'All', NULL, NULL
+    UNION ALL SELECT false, segment_name, scored.score, is_positive FROM scored JOIN attached USING (customer_id)
+    WHERE segment_name IS NOT NULL
+),
+placed AS (
+    SELECT *, avg(is_positive::INT) OVER (PARTITION BY is_overall, segment_name ORDER BY score DESC) AS hit_rate,
+        (rank() OVER rising + count(*) OVER rising) / 2 AS midrank
+    FROM members WINDOW rising AS (PARTITION BY is_overall, segment_name ORDER BY score)
+)
+SELECT is_overall, segment_name, count(score) AS scored_customers, count(*) FILTER (is_positive) AS positives,
+    avg(is_positive::INT) AS base_rate, avg(score) AS mean_score,
+    (avg(midrank) FILTER (is_positive) - (positives + 1) / 2) / nullif(scored_customers - positives, 0) AS auc_roc,
+    avg(hit_rate) FILTER (is_positive) AS average_precision
+FROM placed GROUP BY is_overall, segment_name
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.operators import features, shares
+from walletlens.operators import features, history, shares
 from walletlens.operators.enrichment import StudyPeriod
 from walletlens.plans import stages
 from walletlens.queries.context import new_release, study_of
@@ -19,7 +19,7 @@ def tenure_and_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def recency_frequency_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the last transaction, purchases, net spend and average ticket of every cardholder."""
     study = study_of(spark, data_dir)
-    return features.build_features(study.cardholders, study.ledger, features.activity_block(study.period))
+    return features.recency_frequency_monetary(study.cardholders, study.enriched)
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,11 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the base table has as many rows as there are cardholders."""
     study = study_of(spark, data_dir)
     return features.check_row_count(study.features, study.cardholders)
+
+
+def feature_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every cardholder's features and trend as they stood at each fiscal quarter end, a folder per date."""
+    study = study_of(spark, data_dir)
+    with new_release(spark) as release:
+        snapshots = history.feature_history(study.cardholders, study.ledger, study.period)
+        return release.write("feature_history", snapshots, partition_by="snapshot_date")

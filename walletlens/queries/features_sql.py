@@ -1,8 +1,8 @@
 """The base table in DuckDB SQL. ``FEATURE_STEPS`` adds the steps that later modules build on."""
 
-from walletlens.queries.shares_sql import SHARE_STEPS
+from walletlens.queries.shares_sql import SHARE_STEPS, SOW, SUMS
 
-_SLUG = "trim(regexp_replace(lower(payment_method), '[^a-z0-9]+', '_', 'g'), '_')"
+SLUG = "trim(regexp_replace(lower(payment_method), '[^a-z0-9]+', '_', 'g'), '_')"
 _METHODS = ("abc_bank_credit_card", "cash_upi", "debit_card", "other_bank_credit_card", "xyz_wallet")
 
 
@@ -14,14 +14,12 @@ def _mix(conditions: dict[str, str]) -> str:
     return f"SELECT customer_id, {shares} FROM cardholders LEFT JOIN eligible USING (customer_id) GROUP BY customer_id"
 
 
-_CATEGORY_MIX = _mix(
-    {
-        "grocery_pct": "category = 'Grocery'",
-        "electronics_pct": "category = 'Electronics'",
-        "other_pct": "category NOT IN ('Grocery', 'Electronics')",
-    }
-)
-_PAYMENT_MIX = _mix({f"payment_pct_{method}": f"{_SLUG} = '{method}'" for method in _METHODS})
+_CATEGORY_GROUPS = {
+    "grocery_pct": "category = 'Grocery'",
+    "electronics_pct": "category = 'Electronics'",
+    "other_pct": "category NOT IN ('Grocery', 'Electronics')",
+}
+_PAYMENT_GROUPS = {f"payment_pct_{method}": f"{SLUG} = '{method}'" for method in _METHODS}
 
 FEATURE_STEPS = f"""{SHARE_STEPS},
 tenure AS (
@@ -40,8 +38,8 @@ activity AS (
         count(transaction_id) AS n_active_rows
     FROM tenure LEFT JOIN eligible USING (customer_id) GROUP BY customer_id, tenure_days
 ),
-category_mix AS ({_CATEGORY_MIX}),
-payment_mix AS ({_PAYMENT_MIX}),
+category_mix AS ({_mix(_CATEGORY_GROUPS)}),
+payment_mix AS ({_mix(_PAYMENT_GROUPS)}),
 trends AS (
     SELECT customer_id, sow_h2_minus_h1,
         h.use_half_window_delta_for_bounded_features IS TRUE AS use_half_window_delta_for_bounded_features,
@@ -89,3 +87,48 @@ WITH {FEATURE_STEPS}
 SELECT *, feature_rows = cardholders AS passed
 FROM (SELECT (SELECT count(*) FROM features) AS feature_rows, (SELECT count(*) FROM cardholders) AS cardholders)
 """
+
+# From a first half's sums, h1_total and h1_focal, and those of the whole window.
+CHANGE = """
+    if(total > h1_total, (focal - h1_focal)::DOUBLE / (total - h1_total)::DOUBLE, NULL)
+        - if(h1_total > 0, h1_focal::DOUBLE / h1_total::DOUBLE, NULL)
+"""
+TREND = f"""
+    CASE WHEN ({CHANGE}) IS NULL OR h1_focal NOT BETWEEN 0 AND h1_total
+            OR focal - h1_focal NOT BETWEEN 0 AND total - h1_total THEN 'Undetermined'
+         WHEN {CHANGE} <= -0.05::DOUBLE THEN 'Declining' WHEN {CHANGE} >= 0.05::DOUBLE THEN 'Improving' ELSE 'Stable' END
+"""
+
+_SHARES = ", ".join(
+    f"if(total > 0, sum(if({condition}, net_amount, 0))::DOUBLE / total::DOUBLE, NULL) AS {name}"
+    for name, condition in (_CATEGORY_GROUPS | _PAYMENT_GROUPS).items()
+)
+
+FEATURE_HISTORY_BACKFILL = f"""
+WITH {SHARE_STEPS},
+snapshots AS (
+    FROM (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS snapshot_date, * FROM study)
+    WHERE snapshot_date = last_day OR strftime(snapshot_date + 1, '%m-%d') IN ('02-01', '05-01', '08-01', '11-01')
+),
+held AS (
+    SELECT snapshot_date, customer_id, (credit_card_closed_date <= snapshot_date) IS TRUE AS is_churned,
+        greatest(credit_card_open_date, first_day) AS since, least(credit_card_closed_date, snapshot_date) AS until,
+        until - credit_card_open_date AS tenure_days
+    FROM snapshots JOIN cardholders ON credit_card_open_date <= snapshot_date
+),
+past AS (
+    SELECT snapshot_date, held.customer_id, is_churned, tenure_days, {SUMS},
+        coalesce(snapshot_date - max(transaction_date), tenure_days) AS recency_days,
+        coalesce(sum(number_of_transactions), 0)::BIGINT AS frequency, total::DOUBLE AS monetary,
+        monetary / greatest(count(net_amount), 1) AS avg_ticket, {_SHARES},
+        sum(if(2 * (transaction_date - since) <= until - since, net_amount, 0)) AS h1_total,
+        sum(if(2 * (transaction_date - since) <= until - since, focal_amount, 0)) AS h1_focal,
+        count(transaction_id) AS identified
+    FROM held LEFT JOIN eligible ON held.customer_id = eligible.customer_id AND transaction_date <= snapshot_date
+    GROUP BY snapshot_date, held.customer_id, is_churned, tenure_days
+)
+SELECT * EXCLUDE (total, focal, h1_total, h1_focal, identified), {SOW} AS sow_lifetime, {CHANGE} AS sow_h2_minus_h1,
+    identified = 0 AS is_dormant_cardholder, {TREND} AS trend_status,
+    lag(trend_status) OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS previous_status
+FROM past
+"""

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.operators import portfolio
-from walletlens.queries.context import study_of
+from walletlens.operators import portfolio, rivals
+from walletlens.operators.shares import monthly_ledger
+from walletlens.queries.context import new_release, study_of
 from walletlens.session import in_parallel
 from walletlens.settings import DEFAULTS
 
 
 def portfolio_monthly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal against total spend by month, and how many cardholders were active."""
-    study = study_of(spark, data_dir)
-    return portfolio.portfolio_monthly_sow(study.ledger, study.period)
+    return portfolio.portfolio_monthly_sow(*monthly_ledger(study_of(spark, data_dir).enriched))
 
 
 def cohort_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of wallet by card-opening cohort and card age."""
-    study = study_of(spark, data_dir)
-    return portfolio.cohort_sow(study.ledger, study.period)
+    return portfolio.cohort_sow(*monthly_ledger(study_of(spark, data_dir).enriched))
 
 
 def payment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +56,20 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cardholders whose trend label was changed by the latest month's deliveries."""
     study = study_of(spark, data_dir)
-    return portfolio.trend_changes(*in_parallel(spark, lambda: study.before_latest_month().trends(), study.trends))
+    return portfolio.trend_changes(*in_parallel(spark, lambda: study.before_latest("month").trends(), study.trends))
+
+
+def method_share_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each customer's share, its change and its trend for every payment method in the data."""
+    study = study_of(spark, data_dir)
+    slugs = rivals.method_slugs(study.ledger)
+    with new_release(spark) as release:
+        trends = release.write("method_share_trends", rivals.method_share_trends(study.ledger, slugs, study.period))
+        release.write("payment_shares", rivals.shares_by_customer(trends, slugs))
+    return trends
+
+
+def recapture_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each open card, the category where most spend bypasses it, and the rival method that takes most of that."""
+    study = study_of(spark, data_dir)
+    return rivals.recapture_opportunities(study.ledger, study.period)

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from walletlens.queries.features_sql import FEATURE_STEPS, TREND_STATUS
+from walletlens.queries.features_sql import CHANGE, FEATURE_STEPS, SLUG, TREND, TREND_STATUS
 from walletlens.queries.risk_sql import NUMERIC_FEATURES
 from walletlens.queries.segments_sql import POPULATION_STEPS
 from walletlens.queries.shares_sql import SHARE_STEPS, SOW
@@ -99,3 +99,34 @@ SELECT customer_id, p.trend_status AS previous_status, c.trend_status AS current
     p.sow_h2_minus_h1 AS previous_delta, c.sow_h2_minus_h1 AS current_delta
 FROM previous_run p JOIN current_run c USING (customer_id) WHERE p.trend_status != c.trend_status
 """
+
+METHOD_SHARE_TRENDS = f"""
+WITH {SHARE_STEPS},
+as_focal AS (
+    SELECT customer_id, method_slug, sum(net_amount) AS total, sum(if({SLUG} = method_slug, net_amount, 0)) AS focal,
+        sum(if(half = 'h1', net_amount, 0)) AS h1_total,
+        sum(if(half = 'h1' AND {SLUG} = method_slug, net_amount, 0)) AS h1_focal
+    FROM halved, (SELECT DISTINCT {SLUG} AS method_slug FROM eligible) GROUP BY ALL
+)
+SELECT customer_id, method_slug, focal::DOUBLE AS method_spend, {SOW} AS method_share, {CHANGE} AS share_change,
+    {TREND} AS method_trend
+FROM as_focal
+"""
+
+RECAPTURE_OPPORTUNITIES = f"""
+WITH {FEATURE_STEPS},
+still_open AS (FROM eligible WHERE (credit_card_closed_date <= (SELECT last_day FROM study)) IS NOT TRUE),
+leaks AS (
+    SELECT customer_id, category, sum(net_amount) AS total, sum(focal_amount) AS focal
+    FROM still_open GROUP BY customer_id, category HAVING total > focal
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY focal - total, category) = 1
+),
+rivals AS (
+    SELECT customer_id, category, payment_method AS rival_method, sum(net_amount) AS taken
+    FROM still_open WHERE NOT is_abc_bank_credit_card GROUP BY customer_id, category, payment_method
+    QUALIFY row_number() OVER (PARTITION BY customer_id, category ORDER BY taken DESC, payment_method) = 1
+)
+SELECT customer_id, trend_status, category, total::DOUBLE AS category_spend, (total - focal)::DOUBLE AS off_card_spend,
+    {SOW} AS category_sow, rival_method, taken::DOUBLE AS rival_spend
+FROM leaks JOIN rivals USING (customer_id, category) JOIN trends USING (customer_id)
+"""

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.models.encoding import fit_encoding, per_feature
+from walletlens.models.encoding import fit_encoding
 from walletlens.operators import risk, sampling
 from walletlens.plans import stages
+from walletlens.plans.backtest import write_backtest
 from walletlens.plans.decline import HoldoutExperiment, RiskModel
+from walletlens.plans.scoring import run_scoring
 from walletlens.plans.segmentation import Segmentation
-from walletlens.queries.context import new_release, playbook_of, study_of
+from walletlens.queries.context import new_output, new_release, playbook_of, study_of
 from walletlens.session import in_parallel
 from walletlens.settings import CATEGORICAL_FEATURES, DEFAULTS
+from walletlens.sources.inputs import InputPaths
+from walletlens.sources.releases import publishing
 
 
 def decline_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +33,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix in long form: scaled numbers and one indicator per category level."""
     labelled = decline_training_set(spark, data_dir)
     encoding = fit_encoding(labelled, DEFAULTS.numeric_features, CATEGORICAL_FEATURES)
-    long = per_feature(encoding.encode(labelled, "customer_id"), "features", encoding.names, "feature_value")
-    return long.select("customer_id", "feature_name", "feature_value")
+    return encoding.long_form(labelled, "customer_id")
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +99,20 @@ def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.segment_risk_summary(*_segments_and_scores(spark, data_dir))
 
 
+def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the models on the deliveries before the latest year, then score everyone with them."""
+    earlier, models_dir = study_of(spark, data_dir).before_latest("year").features, new_output(spark)
+    with publishing(spark, models_dir) as release:
+        stages.write_segment_and_risk(Segmentation(earlier), RiskModel(earlier), release)
+    return run_scoring(spark, models_dir, InputPaths.in_folder(data_dir), new_output(spark), "parquet")
+
+
+def decline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish decline risk as of the last fiscal year end, beside whose share of wallet fell afterwards."""
+    with new_release(spark) as release:
+        return write_backtest(study_of(spark, data_dir), release)["decline_backtest"]
+
+
 def _segments_and_scores(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     features = study_of(spark, data_dir).features
     return in_parallel(spark, lambda: Segmentation(features).segmented, lambda: RiskModel(features).scores())
