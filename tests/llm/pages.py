@@ -13,11 +13,14 @@ TEMPLATES = {
         <header id="masthead"><p class="site-title"><a href="/">{short}</a></p><nav><ul>{links}</ul></nav></header>
         <div id="content" class="site-content"><main id="main"><article class="post type-post tag-news">
         <header class="entry-header"><h1 class="entry-title">{title}</h1></header>
-        <div class="entry-content">{body}<div class="sharedaddy sd-sharing"><h3>Share this</h3><ul>{links}</ul></div></div>
+        <div class="entry-content">{body}
+        <div class="sharedaddy sd-sharing"><h3>Share this</h3><ul>{links}</ul></div></div>
         <footer class="entry-footer">Posted in <a href="/c">{short}</a></footer></article>
         <div id="comments"><h2>3 thoughts</h2><ol class="comment-list">
-        <li><article class="comment-body"><footer>{short}</footer><div class="comment-content"><p>{long}</p></div></article>
-        <li><article class="comment-body"><footer>{short}</footer><div class="comment-content"><p>{long}</p></div></article>
+        <li><article class="comment-body"><footer>{short}</footer>
+        <div class="comment-content"><p>{long}</p></div></article>
+        <li><article class="comment-body"><footer>{short}</footer>
+        <div class="comment-content"><p>{long}</p></div></article>
         </ol><form><p>{short}</p><label>Name</label><input name=n><textarea>{short}</textarea></form></div></main>
         <aside class="widget-area"><section class="widget"><h2>About</h2><p>{long}</p></section></aside></div>
         <footer id="colophon"><p>{medium}</p></footer></div></body></html>""",
@@ -27,7 +30,8 @@ TEMPLATES = {
         <div class="user-comments"><div class="c"><p>{long}</p></div><div class="c"><p>{medium}</p></div></div></div>
         <div class="site-footer"><p>{medium}</p></div>""",
     "nameless boxes": """<div class="x1"><a href="/">{short}</a><ul>{links}</ul></div>
-        <div class="x2"><div class="x3"><h1>{title}</h1>{body}</div><div class="x4"><h3>{short}</h3><ul>{links}</ul></div></div>
+        <div class="x2"><div class="x3"><h1>{title}</h1>{body}</div>
+        <div class="x4"><h3>{short}</h3><ul>{links}</ul></div></div>
         <div class="x5">{short} <a href="/terms">Terms</a></div>""",
     "layout table": """<BODY><TABLE width=100%><TR><TD colspan=2><A href=/>{short}</A>
         <TR><TD width=20%><UL>{links}</UL><TD><H1>{title}</H1>{body}

@@ -97,7 +97,8 @@ def test_an_edit_leaves_distant_entries_alone(spark):
 def test_null_ids_and_empty_tables(spark):
     tokenizer = multilingual_tokenizer(spark)
     missing = F.lit(None).cast("array<int>")
-    assert spark.range(1).select(tokenizer.decode(missing), tokenizer.checksums(missing)["n_tokens"]).first() == (b"", 0)
+    row = spark.range(1).select(tokenizer.decode(missing), tokenizer.checksums(missing)["n_tokens"]).first()
+    assert row == (b"", 0)
     assert documents(spark, []).select(tokenizer.encode("text")).collect() == []
 
 

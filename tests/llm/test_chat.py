@@ -42,7 +42,8 @@ def test_nulls_and_ties_in_a_log(spark):
         (1, 2, 0, 1, "delta", None, "orphan"),
     ]
     expected = [(None, None, None, "", ""), (1, 0, 0, "user", "early a b"), (1, 1, 0, "assistant", "edited")]
-    assert in_order(fold_events(documents(spark, log, EVENTS)).collect()) == in_order([*expected, (1, 2, 0, "", "orphan")])
+    expected.append((1, 2, 0, "", "orphan"))
+    assert in_order(fold_events(documents(spark, log, EVENTS)).collect()) == in_order(expected)
 
 
 def test_a_conversation_by_hand(spark):

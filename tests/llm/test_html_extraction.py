@@ -20,14 +20,16 @@ def extract(spark):
     extractor = ArticleExtractor.from_composed_pages(spark)
 
     def main_texts(pages: list[str | None]) -> list[str]:
-        return [text for (text,) in documents(spark, zip(pages), "html string").select(extractor.main_text("html")).collect()]
+        table = documents(spark, zip(pages), "html string")
+        return [text for (text,) in table.select(extractor.main_text("html")).collect()]
 
     return main_texts
 
 
 def test_articles_are_extracted_exactly_from_unseen_layouts(extract):
     names, pages, articles = zip(*example_pages(per_template=40), strict=True)
-    exact = Counter(name for name, found, article in zip(names, extract(pages), articles, strict=True) if found == article)
+    outcomes = zip(names, extract(pages), articles, strict=True)
+    exact = Counter(name for name, found, article in outcomes if found == article)
     assert min(exact[name] for name in TEMPLATES) >= 36, exact
     assert exact.total() >= 0.98 * len(pages)
 

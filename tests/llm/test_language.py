@@ -22,7 +22,8 @@ def labelled(seed: int, per_language: int, words: int) -> list[tuple[int, str, s
 
 
 def identified(spark, model, texts: list[str | None]) -> list[tuple]:
-    return [tuple(row[0]) for row in documents(spark, zip(texts), "text string").select(model.identify("text")).collect()]
+    table = documents(spark, zip(texts), "text string")
+    return [tuple(found) for (found,) in table.select(model.identify("text")).collect()]
 
 
 @pytest.fixture(scope="module")

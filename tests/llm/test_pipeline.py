@@ -73,7 +73,8 @@ def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
 @pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_classifiers_are_accurate_on_held_out_labels_that_they_never_see(spark, medium_dir, tmp_path, query, label):
     labels = queries.table(spark, medium_dir, "labels")
-    queries.table(spark, medium_dir, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = queries.table(spark, medium_dir, "documents").select("doc_id", "text")
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
     # The held-out labels are deliberately reversed, so that learning from them would show.
     reversed_label = F.expr(f"if(crc32(string(doc_id)) % 5 = 0, 1 - {label}, {label})")
     labels.withColumn(label, reversed_label).write.parquet(f"{tmp_path}/labels.parquet")

@@ -59,7 +59,8 @@ def test_tolerated_failures_are_those_of_the_exact_binomial(spark):
 def test_all_strata_keep_to_the_risk_at_once(spark):
     # Good shares are uniform, so a cutoff c truly rejects 1 - c of them. Bad ones tempt to cut much lower.
     share = "if(id % 3 = 0, rand(1), 0.5 + rand(2) / 2) AS share"
-    measures = spark.range(0, 300_000, 1, 4).selectExpr("id AS doc_id", "id % 200 AS stratum", share, "false base_failed")
+    ids = spark.range(300_000, numPartitions=4)
+    measures = ids.selectExpr("id AS doc_id", "id % 200 AS stratum", share, "false AS base_failed")
     labels = measures.selectExpr("doc_id", "int(doc_id % 3 = 0) AS label")
     cutoffs = certified_cutoffs(measures, labels, RuleSettings(rules=(Rule("share", "share", 0.2),))).collect()
     true_risks = [1 - row.cutoff for row in cutoffs]
@@ -77,11 +78,13 @@ def test_junk_is_rejected_only_where_labels_certify_a_cutoff(spark):
     docs = documents(spark, rows + [(*row, "many") for row in awkward_rows()], DOCS)
     result = apply_quality_rules(docs, small_table(spark, [*labels, *labels[:9], (None, 0)], LABELS), "lang").collect()
     assert len(result) == len(rows) + len(awkward_rows())
-    assert {row.doc_id: row.failed_rules for row in result if row.failed_rules} == dict.fromkeys(range(0, 600, 10), ["symbols"])
+    failed = {row.doc_id: row.failed_rules for row in result if row.failed_rules}
+    assert failed == dict.fromkeys(range(0, 600, 10), ["symbols"])
     assert all(row.kept == (not row.base_failed and not row.failed_rules) for row in result)
 
 
 def test_without_labels_only_the_base_rules_apply(spark):
-    nothing, docs = small_table(spark, [], LABELS), documents(spark, [(1, "short", "x"), (2, Writer(3).text(3), "x")], DOCS)
+    nothing = small_table(spark, [], LABELS)
+    docs = documents(spark, [(1, "short", "x"), (2, Writer(3).text(3), "x")], DOCS)
     assert dict(apply_quality_rules(docs, nothing, "lang").select("doc_id", "kept").collect()) == {1: False, 2: True}
     assert apply_quality_rules(documents(spark, [], DOCS), nothing, "lang").collect() == []

@@ -64,7 +64,8 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark, rows):
 def test_no_close_pair_is_lost(spark, max_distance, tile_size):
     draw = random.Random(max_distance)
     centres = [draw.getrandbits(64) for _ in range(3)] * 100 + [draw.getrandbits(64) for _ in range(100)] * 2
-    values = {signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))) for centre in centres}
+    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))) for _ in centres)
+    values = {signed(centre ^ flip) for centre, flip in zip(centres, flips, strict=True)}
     reach = components_of(values, (pair for pair in combinations(values, 2) if distance(*pair) <= max_distance))
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
     found = close_classes(table, SimHashSettings(max_distance=max_distance, tile_size=tile_size))

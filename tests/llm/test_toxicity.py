@@ -31,7 +31,8 @@ def fitted(spark, examples, **settings):
 
 
 def scores(spark, model, texts) -> np.ndarray:
-    return np.array([row[0] for row in documents(spark, zip(texts), "text string").select(model.score("text")).collect()])
+    table = documents(spark, zip(texts), "text string")
+    return np.array([score for (score,) in table.select(model.score("text")).collect()])
 
 
 @pytest.fixture(scope="module")

@@ -63,10 +63,10 @@ def _tiles_across_slices(heavy: DataFrame, classes: DataFrame) -> DataFrame:
     per_class = labelled.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
     outside = {"main": "max(struct(load, root)).root", "groups": "ceil(sum(load) - max(load))"}
     unsettled = stage(per_class.groupBy("bucket").agg(*as_columns(outside)).where("groups > 0"))
-    is_outside, own_group = "root != main", "pmod(xxhash64(node, bucket), groups)"
-    as_member = "transform(sequence(0, groups - 1), n -> struct(xxhash64(bucket, n, slice) AS tile, false AS probe))"
-    as_probe = f"transform(sequence(0, slices - 1), n -> struct(xxhash64(bucket, {own_group}, n) AS tile, true AS probe))"
-    seats = f"inline(if({is_outside}, concat({as_member}, {as_probe}), {as_member}))"
+    own_group = "pmod(xxhash64(node, bucket), groups)"
+    as_member = "transform(sequence(0, groups - 1), n -> struct(xxhash64(bucket, n, slice), false))"
+    as_probe = f"transform(sequence(0, slices - 1), n -> struct(xxhash64(bucket, {own_group}, n), true))"
+    seats = f"inline(if(root = main, {as_member}, concat({as_member}, {as_probe}))) AS (tile, probe)"
     return balanced_join(labelled, unsettled, "bucket").selectExpr("node", seats)
 
 

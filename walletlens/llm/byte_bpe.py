@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from pathlib import Path

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,8 @@ class ArticleExtractor:
         def extract(pages: pa.Array) -> pa.Array:
             dom = Dom(pages.to_pylist())
             is_kept = decode_tree(forest.log_odds(dom.features()), dom.parent) & dom.is_run
-            spans = pairwise([*dom.roots.tolist(), len(is_kept)])
-            return pa.array([" ".join(compress(dom.texts[first:after], is_kept[first:after])) for first, after in spans])
+            spans = starmap(slice, pairwise([*dom.roots.tolist(), len(is_kept)]))
+            return pa.array([" ".join(compress(dom.texts[page], is_kept[page])) for page in spans])
 
         return map_text(extract, "string", html)
 
@@ -99,5 +99,6 @@ def decode_tree(log_odds: np.ndarray, parents: np.ndarray) -> np.ndarray:
 
     kept: list[bool] = []
     for node, parent in enumerate(parent_of):
-        kept.append(gain[node] > 0 if parent == node else kept[parent] and (gain[node] > 0 or best_child[parent] == node))
+        is_chosen = gain[node] > 0 or best_child[parent] == node
+        kept.append(is_chosen and (parent == node or kept[parent]))
     return np.array(kept, bool)

@@ -79,7 +79,9 @@ class _Site:
             return f"<blockquote>{self._main('p', self._prose(self._paragraph_words))}</blockquote>"
         if kind == "figure":
             return f"<figure><img>{self._main('figcaption', self._words(8))}</figure>"
-        return self._main("h2", self._words(4)) if kind == "h2" else self._main(self._paragraph_tag, self._prose(self._paragraph_words))
+        if kind == "h2":
+            return self._main("h2", self._words(4))
+        return self._main(self._paragraph_tag, self._prose(self._paragraph_words))
 
     def _header(self) -> str:
         logo = self._pick("<h1><a>{}</a></h1>", "<div><a>{}</a></div>", "<div>{}</div>", "<h1>{}</h1>", "{}")
@@ -88,7 +90,8 @@ class _Site:
 
     def _menu(self) -> str:
         length = self._pick(1, 1, 2, 6)
-        item, frame = self._pick(("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}"), ("<p><a>{}</a></p>", "{}"))
+        styles = ("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "{}"), ("<p><a>{}</a></p>", "{}")
+        item, frame = self._pick(*styles)
         links = frame.format(self._times(lambda: item.format(self._words(length)), 2, 7))
         return self._box(self._caption(0.2) + links, self._pick("menu", "main-nav", "share", "links"), "nav")
 
@@ -99,7 +102,8 @@ class _Site:
 
     def _teasers(self) -> str:
         def teaser() -> str:
-            return self._box(f"<h3><a>{self._words(7)}</a></h3>{self._plain(15)}", self._pick("post", "card"), "article")
+            summary = f"<h3><a>{self._words(7)}</a></h3>{self._plain(15)}"
+            return self._box(summary, self._pick("post", "card"), "article")
 
         return self._box(self._caption() + self._times(teaser, 1, 4), self._pick("related", "related-story"), "aside")
 
@@ -135,7 +139,8 @@ class _Site:
 
     def _wrapped(self, inner: str) -> str:
         while self._chance(0.35):
-            inner = self._box(inner, self._pick("page", "site-content", *["has-sidebar"] * (f"<h1 {MAIN_MARK}" in inner)))
+            misleading = ["has-sidebar"] if f"<h1 {MAIN_MARK}" in inner else []
+            inner = self._box(inner, self._pick("page", "site-content", *misleading))
         return inner
 
     def _main(self, tag: str, text: str) -> str:

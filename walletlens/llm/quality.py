@@ -134,9 +134,11 @@ def fit_quality_model(labelled: DataFrame, settings: QualitySettings = QualitySe
     fold. Without labels every document scores 0.5, and with one class it scores that class.
     """
     fold = f"int(pmod(xxhash64(statistics), {settings.folds})) AS fold"
-    rows = checkpoint(labelled.where("label IN (0, 1)").selectExpr("statistics", "double(label)", fold).hint("rebalance"))
+    rows = labelled.where("label IN (0, 1)").selectExpr("statistics", "double(label)", fold)
+    rows = checkpoint(rows.hint("rebalance"))
     deviations = np.ones(len(STATISTICS))
-    for position, deviation in rows.select(F.posexplode("statistics")).groupBy("pos").agg(F.stddev_pop("col")).collect():
+    spreads = rows.select(F.posexplode("statistics")).groupBy("pos").agg(F.stddev_pop("col"))
+    for position, deviation in spreads.collect():
         deviations[position] = max(round(deviation, 6), 0.01)
     kernel = FourierMap.draw(settings.bandwidth * deviations, settings.features, settings.seed)
     if rows.isEmpty():

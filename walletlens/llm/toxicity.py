@@ -126,7 +126,8 @@ def counterfactual_pairs(docs: DataFrame, groups: tuple[tuple[str, ...], ...] =
     sentences = docs.select(F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("text"))
     known = F.lit(sorted({term for term, _ in swaps})).cast("array<string>")
     mentions = sentences.withColumn("term", F.explode(F.array_intersect(known, F.split("text", r"[^\p{L}\p{M}]+"))))
-    pairs = mentions.distinct().join(F.broadcast(small_table(docs.sparkSession, swaps, "term string, other string")), "term")
+    others = F.broadcast(small_table(docs.sparkSession, swaps, "term string, other string"))
+    pairs = mentions.distinct().join(others, "term")
     whole_word = F.concat(F.lit(r"(?<![\p{L}\p{M}])"), "term", F.lit(r"(?![\p{L}\p{M}])"))
     return pairs.select("text", F.regexp_replace("text", whole_word, F.col("other")).alias("swapped"))
 

@@ -24,7 +24,8 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     Null ids and null labels are skipped, and an id that occurs several times gives its least text once.
     At most ``MAX_CLASSES * per_class`` ids are broadcast, so that the texts need no shuffle.
     """
-    known = checkpoint(labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "semi").distinct())
+    known = labels.select("doc_id", "label").dropna().join(docs.select("doc_id"), "doc_id", "semi")
+    known = checkpoint(known.distinct())
     sizes = checkpoint(known.groupBy("label").count())
     if sizes.count() > MAX_CLASSES:
         raise DataQualityError(f"The labels name more than {MAX_CLASSES} classes.")
@@ -34,6 +35,7 @@ def sample_per_class(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     ranked = drawn.where(f"draw * count <= {2 * per_class + 100}").selectExpr(
         "*", "row_number() OVER (PARTITION BY label ORDER BY draw, doc_id) AS place"
     )
-    chosen = ranked.where(f"place <= {per_class}").selectExpr("doc_id", "label", f"greatest(count / {per_class}, 1) AS weight")
+    weight = f"greatest(count / {per_class}, 1) AS weight"
+    chosen = ranked.where(f"place <= {per_class}").selectExpr("doc_id", "label", weight)
     texts = docs.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     return stage(texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")).drop("doc_id"))
