@@ -169,7 +169,8 @@ def test_stored_log_odds_spare_scoring_but_do_not_change_the_model(spark, monkey
 def test_contributions_are_exact_shapley_values(spark, depth):
     table, values, labels = planted_signal(spark, 300)
     forest = fit_boosted_trees(table, "label", 300, labels.sum(), BoostingSettings(trees=6, depth=depth), seed=1)
-    for row in explain(table.where("customer_id < 8").selectExpr("*", "array(-1) AS levels"), forest, range(5)).collect():
+    encoded = table.where("customer_id < 8").selectExpr("*", "array(-1) AS levels")
+    for row in explain(encoded, forest, range(5)).collect():
         own = values[row.customer_id]
         np.testing.assert_allclose(row.contributions, brute_force.shapley_values(forest, own, values), atol=1e-12)
         assert row.base_log_odds == pytest.approx(brute_force.worth(forest, own, set(), values))

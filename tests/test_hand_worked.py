@@ -136,7 +136,8 @@ def test_a_refresh_lists_only_the_customers_whose_trend_it_changed(spark, tmp_pa
 
 def test_history_does_not_look_ahead(study):
     past = history.feature_history(study.cardholders, study.ledger, study.period).where("customer_id = 1")
-    rows = sorted(past.select("snapshot_date", "recency_days", "sow_lifetime", "trend_status", "previous_status").collect())
+    shown = ["snapshot_date", "recency_days", "sow_lifetime", "trend_status", "previous_status"]
+    rows = sorted(past.select(shown).collect())
     assert len(rows) == 5 and rows[0] == (date(2025, 1, 31), 30, 0.8, "Undetermined", None)
     assert rows[-1] == (date(2025, 12, 31), 0, 0.5, "Declining", "Undetermined")
 

@@ -82,7 +82,8 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
         "2,01,,9,0.7,,unknown,-1,-2,3\n"
     )
     (tmp_path / "matrix.csv").write_text("Cluster_ID,Visits p.a.,age\n0,1.5,2\n1,-1.5,2\n")
-    report = Report.read(spark, ReportPaths(f"{tmp_path}/base.csv", None, f"{tmp_path}/matrix.csv", "csv"), numeric_outcomes=True)
+    paths = ReportPaths(f"{tmp_path}/base.csv", None, f"{tmp_path}/matrix.csv", "csv")
+    report = Report.read(spark, paths, numeric_outcomes=True)
 
     assert report.measures == ["Visits p.a."]
     shown = ["segment_name", "cluster_id", "share_of_wallet", "sow_delta", "pca_dim1", "pca_dim2"]
@@ -99,7 +100,8 @@ def test_aliases_coordinates_and_a_cluster_matrix_are_taken_as_delivered(spark,
 )
 def test_outcomes_mean_the_same_in_csv_files_and_tables(spark, tmp_path, outcomes, by_words, with_numbers):
     rows = [(number, "All", 0, 0.5, outcome, 0.5) for number, outcome in enumerate(outcomes)]
-    base = small_table(spark, rows, "customer_id long, segment string, cluster_id long, sow double, target string, score double")
+    schema = "customer_id long, segment string, cluster_id long, sow double, target string, score double"
+    base = small_table(spark, rows, schema)
     write_table(base, f"{tmp_path}/base", "csv")
     for report in (Report(base), Report.read(spark, ReportPaths(f"{tmp_path}/base", file_format="csv"))):
         assert [row.is_positive for row in report.scored.collect()] == by_words

@@ -59,7 +59,8 @@ def test_clusters_have_converged_and_are_as_tight_as_the_best_of_50_starts(segme
 
 def test_many_customers_are_all_clustered_whatever_the_sample_size(spark, large_dir):
     features = study_of(spark, large_dir).features.where("pmod(xxhash64(customer_id), 5) < 2")
-    usual, sampled = Segmentation(features), Segmentation(features, Settings(clustering=ClusteringSettings(sample_size=50)))
+    small_sample = Settings(clustering=ClusteringSettings(sample_size=50))
+    usual, sampled = Segmentation(features), Segmentation(features, small_sample)
     points = by_customer(usual.standardized_features()).to_numpy()
     assert len(points) > 10_000
     assert_same_table(*in_parallel(spark, usual.sweep, sampled.sweep))

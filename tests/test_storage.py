@@ -170,7 +170,8 @@ def test_an_update_costs_the_same_after_thousands_of_releases_and_spares_other_b
     for value in range(2, 5):
         folders_opened(range(5, 10), value)
     # The small layers were merged with each other, and neither the large one nor another bucket was rewritten.
-    assert original < files() and [name.split("/")[-3:-1] for name in files() - original] == [["rows-merged", "bucket=0"]]
+    assert original < files()
+    assert [name.split("/")[-3:-1] for name in files() - original] == [["rows-merged", "bucket=0"]]
     assert store.read(table).selectExpr("count(*)", "sum(value)").first() == (3_000, 20)
     assert len(store.read(table, spark.sql("SELECT 2500L AS key")).inputFiles()) == 1
 

@@ -52,7 +52,9 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     paths, settings = _plan_inputs(spark, options)
-    return run_analytics(spark, paths, options.output, settings, strict=options.strict, file_format=options.output_format)
+    return run_analytics(
+        spark, paths, options.output, settings, strict=options.strict, file_format=options.output_format
+    )
 
 
 def _campaign(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

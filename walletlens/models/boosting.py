@@ -143,9 +143,9 @@ class _Pass:
         derivatives = np.array([predicted - block.labels, predicted * (1 - predicted)])
         derivatives = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
 
-        bins, frequent = block.columns.dense, self.draws.levels
+        bins, levels, frequent = block.columns.dense, block.columns.levels, self.draws.levels
         # Each level's place among the frequent ones; all others share one more place.
-        places = [np.where(np.isin(row, frequent), frequent.searchsorted(row), len(frequent)) for row in block.columns.levels]
+        places = np.where(np.isin(levels, frequent), frequent.searchsorted(levels), len(frequent))
 
         def drawn_for(tree: int) -> np.ndarray:
             ticket = (block.draws * self.draws.multipliers[tree]) >> 32

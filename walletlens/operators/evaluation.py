@@ -201,7 +201,8 @@ def scorecard(scored: DataFrame) -> DataFrame:
     All groups are ranked together, in ranges, so that a large segment is shared out like the whole.
     """
     keys = ["is_overall", "segment_name"]
-    groups = scored.selectExpr("score", "is_positive", f"stack(2, true, 'All', false, segment_name) AS ({', '.join(keys)})")
+    twice = "stack(2, true, 'All', false, segment_name) AS (is_overall, segment_name)"
+    groups = scored.selectExpr("score", "is_positive", twice)
     counted = groups.dropna().groupBy(*keys, "score").agg(*as_columns(_CLASS_COUNTS))
     steps = running_totals(counted, ["-score"], _FLAGGED_COUNTS, partition_by=keys).rows
     # A step without figures changes nothing, and gives the overall row even without customers.

@@ -43,9 +43,9 @@ def method_share_trends(
 
 def shares_by_customer(trends: DataFrame, slugs: Sequence[str]) -> DataFrame:
     """The shares of ``method_share_trends`` with one column per method."""
-    shares = trends.groupBy("customer_id").agg(F.expr("map_from_entries(collect_list((method_slug, method_share))) AS of"))
-    columns = {PaymentMethod(name).column: f"of[{text_literal(name)}]" for name in slugs}
-    return shares.selectExpr("customer_id", *aliased(columns))
+    by_method = F.expr("map_from_entries(collect_list(struct(method_slug, method_share))) AS shares")
+    columns = {PaymentMethod(name).column: f"shares[{text_literal(name)}]" for name in slugs}
+    return trends.groupBy("customer_id").agg(by_method).selectExpr("customer_id", *aliased(columns))
 
 
 def recapture_opportunities(enriched: DataFrame, period: StudyPeriod, settings: Settings = DEFAULTS) -> DataFrame:

@@ -63,5 +63,8 @@ def write_backtest(study: WalletStudy, release: Release) -> dict[str, DataFrame]
         "later_decline_rate": "avg(int(declined_later))",
     }
     deciles = customers.dropna(subset="risk_decile").groupBy("risk_decile").agg(*as_columns(figures))
-    summaries = {"backtest_metrics": Ranking(known).stored().summary(), "backtest_deciles": deciles.orderBy("risk_decile")}
+    summaries = {
+        "backtest_metrics": Ranking(known).stored().summary(),
+        "backtest_deciles": deciles.orderBy("risk_decile"),
+    }
     return {"decline_backtest": customers} | release.write_all(summaries)

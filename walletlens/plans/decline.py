@@ -202,9 +202,8 @@ class RiskModel:
     def contributions(self) -> DataFrame:
         """Each feature's Shapley value for each customer, in log-odds."""
         names = f"posexplode({text_array(self._all_features.values())}) AS (position, feature_name)"
-        return self._zero_filled.selectExpr("*", names).selectExpr(
-            "customer_id", "feature_name", "contributions[position] AS contribution", "base_log_odds", "decline_risk_score"
-        )
+        cells = self._zero_filled.selectExpr("*", names).withColumn("contribution", F.expr("contributions[position]"))
+        return cells.select("customer_id", "feature_name", "contribution", "base_log_odds", "decline_risk_score")
 
     def importance(self) -> DataFrame:
         return risk.driver_importance(self.scorer.explained(self._customers), list(self.scorer.shown.values()))

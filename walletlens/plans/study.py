@@ -75,8 +75,9 @@ class WalletStudy:
 
     def enrich(self, clean: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Enrich any clean rows. Hot customers are looked for in those rows, or else in ``key_source``."""
-        cardholders, size = self.cardholders.select(self._customer_columns), self._customer_bytes
-        return enrich_transactions(clean, self.lookups, cardholders, self.settings, size_bound=size, key_source=key_source)
+        cardholders = self.cardholders.select(self._customer_columns)
+        planning = {"size_bound": self._customer_bytes, "key_source": key_source}
+        return enrich_transactions(clean, self.lookups, cardholders, self.settings, **planning)
 
     def flag_cardholders(self, rows: DataFrame) -> DataFrame:
         """Add ``is_cardholder`` to any rows with a customer: true, or else null."""

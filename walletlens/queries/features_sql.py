@@ -96,7 +96,9 @@ CHANGE = """
 TREND = f"""
     CASE WHEN ({CHANGE}) IS NULL OR h1_focal NOT BETWEEN 0 AND h1_total
             OR focal - h1_focal NOT BETWEEN 0 AND total - h1_total THEN 'Undetermined'
-         WHEN {CHANGE} <= -0.05::DOUBLE THEN 'Declining' WHEN {CHANGE} >= 0.05::DOUBLE THEN 'Improving' ELSE 'Stable' END
+         WHEN {CHANGE} <= -0.05::DOUBLE THEN 'Declining'
+         WHEN {CHANGE} >= 0.05::DOUBLE THEN 'Improving'
+         ELSE 'Stable' END
 """
 
 _SHARES = ", ".join(

@@ -9,7 +9,7 @@ An update therefore reads one manifest and its own buckets, however long the his
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -58,8 +58,9 @@ class Update:
     def write(self, table: KeyedTable, rows: DataFrame, folder: str | None = None) -> DataFrame:
         """Store the new and changed rows of a table, and return them as read back."""
         folder = folder or table.name
-        layer = rows.selectExpr(*table.schema.names, f"{self._release.number}L AS _release", f"{table.bucket} AS bucket")
-        written = self._release.write(folder, layer, partition_by="bucket")
+        placement = f"{self._release.number}L AS _release", f"{table.bucket} AS bucket"
+        layer = rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
+        written = self._release.write(folder, layer.selectExpr("*", *placement), partition_by="bucket")
         for name, size in Folder(rows.sparkSession, f"{self._release.folder.path}/{folder}").subfolder_sizes().items():
             stack = self.layers.setdefault(table.name, {}).setdefault(name.removeprefix("bucket="), [])
             stack.insert(0, (f"{self._release.folder.name}/{folder}/{name}", size))
@@ -107,7 +108,7 @@ class KeyedStore:
         if merged:
             update.write(table, self._newest_rows(table, merged), f"{table.name}-merged")
 
-    def _newest_rows(self, table: KeyedTable, stacks: Iterable[list], only_keys: DataFrame | None = None) -> DataFrame:
+    def _newest_rows(self, table: KeyedTable, stacks: Collection, only_keys: DataFrame | None = None) -> DataFrame:
         paths = [f"{self.folder}/{path}" for stack in stacks for path, _ in stack]
         if not paths:
             return small_table(self.spark, [], table.schema)

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -112,7 +111,7 @@ class StreamJob:
             rows = self.table.changes(batch)
             if self.table.totals and update.layers:
                 rows = self._added_to_stored(checkpoint(rows))
-            update.write(self._rows, rows.select([F.col(field.name).cast(field.dataType) for field in self._rows.schema]))
+            update.write(self._rows, rows)
             update.batch = number
 
     def _added_to_stored(self, increments: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ class CleanTransactions(LiveTable):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         reasons = cleaning.reasons({**cleaning.TRANSACTION_RULES, UNFIT: f"{UNFIT} IS NOT NULL"})
-        return cleaning.inspect_transactions(checkpoint(batch), self.study.lookups).withColumn("reasons", F.expr(reasons))
+        inspected = cleaning.inspect_transactions(checkpoint(batch), self.study.lookups)
+        return inspected.withColumn("reasons", F.expr(reasons))
 
     def published(self, stored: DataFrame) -> DataFrame:
         return cleaning.typed_transactions(stored.where("reasons = ''"), self.study.settings)
@@ -87,7 +88,9 @@ class DuplicateIds(LiveTable):
     """The ids seen more than once, when they were first and last delivered, and whether their rows differ."""
 
     keys = ["transaction_id"]
-    schema = "transaction_id long, row_count long, first_delivery_date date, last_delivery_date date, is_conflict boolean"
+    schema = """
+        transaction_id long, row_count long, first_delivery_date date, last_delivery_date date, is_conflict boolean
+    """
 
     def stream(self, feed: DataFrame) -> DataFrame:
         least, greatest = cleaning.version_range([*TRANSACTION_VALUES[1:], UNFIT])
@@ -104,7 +107,8 @@ class DeliveryQuality(LiveTable):
     """Per daily delivery: its rows, the bad ones, and among the others the ownerless and the late ones."""
 
     keys = ["delivery_date"]
-    totals = dict.fromkeys(["row_count", "bad_rows", "no_cardholder_rows", "late_rows"], "sum") | {"max_delay_days": "max"}
+    totals = dict.fromkeys(["row_count", "bad_rows", "no_cardholder_rows", "late_rows"], "sum")
+    totals["max_delay_days"] = "max"
     schema = ", ".join(["delivery_date date", *(f"{name} long" for name in totals)])
 
     def changes(self, batch: DataFrame) -> DataFrame:
