@@ -8,7 +8,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Named arrays that are added element by element.
 Sums = dict[Hashable, np.ndarray]
@@ -30,14 +30,18 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
 
 
-def spread(table: DataFrame, rows: int, key: str = "customer_id") -> DataFrame:
-    """Share rows evenly among the cores, for work that costs much more than their bytes suggest.
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share some rows whose work costs much more than their bytes suggest.
 
     Each task also returns sums of a fixed size, so there are more tasks than cores only where they would grow long.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, rows // _MIN_ROWS_PER_TASK + 1), math.ceil(rows / _MAX_ROWS_PER_TASK))
-    return table.repartition(tasks, key)
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, rows // _MIN_ROWS_PER_TASK + 1), math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
+def spread(table: DataFrame, rows: int, key: str = "customer_id") -> DataFrame:
+    """Share rows evenly among the ``tasks_for`` them by a unique key."""
+    return table.repartition(tasks_for(table.sparkSession, rows), key)
 
 
 def sum_batches(table: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:
