@@ -1,53 +1,77 @@
 """Language identification with error-correcting output codes.
 
-Each language has a codeword, and each bit of the code has its own logistic classifier over hashed
+Each language has a codeword, and each bit of the code has its own ridge classifier over hashed
 character n-grams (Dietterich and Bakiri, 1995). A text goes to the codeword with the least loss, where
 a bit weighs as much as it proved reliable for that language (Escalera, Pujol and Radeva, 2010).
+The bits differ only in their targets, so all of them are fitted in the same few passes over the sample.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.llm.text import LETTERS, Words, as_lists, chunks, map_text, offsets_of, ranges, scramble
+from walletlens.llm.text import LETTERS, Words, map_text, scramble
 from walletlens.llm.training import sample_per_class
-from walletlens.models.passes import as_vectors
-from walletlens.models.vectors import stage_sparse_vectors
-from walletlens.session import in_parallel
+from walletlens.models.passes import Sums, as_vectors, sum_batches, tasks_for
+from walletlens.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 _CODE_TRIALS = 200
-_FITS_AT_ONCE = 8
+# The log-odds that a classifier is taught to give to a text wholly on one side of its bit.
+_TARGET_MARGIN = 6.0
+_TINY = 1e-12
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """``documents_per_language`` bounds the training sample.
 
-    Its texts are learned in snippets of ``snippet_words``, which keeps the classifiers sharp on short
+    Its texts are learned in snippets of ``snippet_chars``, which keeps the classifiers sharp on short
     texts. A text is ambiguous if its two likeliest languages are less than ``min_lead`` apart.
     """
 
     documents_per_language: int = 300
-    snippet_words: int = 20
+    snippet_chars: int = 100
     longest_ngram: int = 4
     buckets: int = 1 << 15
-    penalty: float = 0.02
-    iterations: int = 15
+    penalty: float = 0.002
+    passes: int = 10
     min_lead: float = 0.1
     seed: int = 42
 
 
+class _Frequencies:
+    """The matrix of n-gram frequencies with a row per text, held as texts by words and words by n-grams.
+
+    So a word's n-grams are weighed once however often it occurs. Repeats count by their square root.
+    """
+
+    def __init__(self, texts: pa.Array, settings: LanguageSettings):
+        words = Words.split_folded(texts, LETTERS)
+        self._owners, self._buckets = _ngrams(words.vocabulary, settings)
+        self._rows, self._ids, counts = words.counts()
+        self._texts, self._width = len(texts), settings.buckets
+        ngrams = np.bincount(self._rows, np.sqrt(counts) * np.bincount(self._owners)[self._ids])
+        self._shares = np.sqrt(counts) / ngrams[self._rows]
+
+    def times(self, per_bucket: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(self._owners, per_bucket[self._buckets])
+        return np.bincount(self._rows, self._shares * per_word[self._ids], self._texts)
+
+    def transposed_times(self, per_text: np.ndarray) -> np.ndarray:
+        per_word = np.bincount(self._ids, self._shares * per_text[self._rows])
+        return np.bincount(self._buckets, per_word[self._owners], self._width)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``code`` and ``reliability`` have a row per language; ``weights`` and ``intercepts`` one per bit."""
@@ -68,16 +92,9 @@ class LanguageModel:
         return map_text(self._decode, "language string, score double, ambiguous boolean", text)
 
     def margins(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-odds for each bit. A word's n-grams are weighed once, however often it occurs."""
-        words = Words.split_folded(texts, LETTERS)
-        owners, buckets = _ngrams(words.vocabulary, self.settings)
-        rows, ids, counts = words.counts()
-
-        def total(per_ngram: np.ndarray | None) -> np.ndarray:
-            return np.bincount(rows, np.sqrt(counts) * np.bincount(owners, per_ngram)[ids], len(texts))
-
-        sums = np.array([total(weights[buckets]) for weights in self.weights]).reshape(-1, len(texts))
-        return (sums / np.maximum(total(None), 1)).T + self.intercepts
+        """Each text's log-odds for each bit."""
+        frequencies = _Frequencies(texts, self.settings)
+        return np.array([*map(frequencies.times, self.weights)]).reshape(-1, len(texts)).T + self.intercepts
 
     def likelihoods(self, margins: np.ndarray) -> np.ndarray:
         """How likely each language is, from the weighted logistic loss of its codeword."""
@@ -109,8 +126,8 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
         return model
 
     sample = sample.select("text", (F.array_position(F.lit(languages), F.col("label")) - 1).cast("int").alias("class"))
-    weights, intercepts = zip(*_fit_bits(_snippets(sample, settings), code, settings), strict=True)
-    model = replace(model, weights=np.array(weights, np.float32), intercepts=np.array(intercepts))
+    weights, intercepts = _fit_bits(_snippets(sample, settings), _TARGET_MARGIN * (2 * code.T - 1), settings)
+    model = replace(model, weights=weights.astype(np.float32), intercepts=intercepts)
     return replace(model, reliability=_reliability(model, sample))
 
 
@@ -139,44 +156,49 @@ def _ngrams(vocabulary: pa.Array, settings: LanguageSettings) -> tuple[np.ndarra
         hashes = scramble(hashes[:-1] + characters[extra:])
         within_word = owners[: len(hashes)] == owners[extra:]
         buckets[: len(hashes), extra] = np.where(within_word, (hashes % settings.buckets).astype(np.int32), -1)
-    return np.repeat(owners, (buckets >= 0).sum(axis=1)), buckets[buckets >= 0]
+    return np.repeat(owners, (buckets >= 0).sum(axis=1)), buckets[buckets >= 0].astype(np.intp)
 
 
 def _snippets(sample: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """The ``class`` of each snippet, its length as a ``weight``, and its n-gram frequencies as ``features``."""
-
-    def vectorize(docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.split_folded(docs["text"], LETTERS)
-        owners, buckets = _ngrams(words.vocabulary, settings)
-        opens_snippet = ranges(np.zeros(len(docs), int), words.per_text) % settings.snippet_words == 0
-        snippets, per_word = opens_snippet.cumsum() - 1, np.bincount(owners)
-        used = buckets[ranges(offsets_of(per_word)[words.ids], per_word[words.ids])]
-        cells, counts = np.unique(np.repeat(snippets, per_word[words.ids]) << 32 | used, return_counts=True)
-        lengths, frequencies = np.bincount(cells >> 32), counts / np.bincount(cells >> 32, counts)[cells >> 32]
-        columns = {
-            "class": docs["class"].take(words.text_numbers()[opens_snippet]),
-            "weight": np.bincount(snippets).astype(float),
-            "indices": as_lists(cells.astype(np.int32), lengths),
-            "values": as_lists(frequencies, lengths),
-        }
-        return pa.record_batch(columns)
-
-    def vectorize_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (vectorize(batch[chunk]) for batch in batches for chunk in chunks(batch["text"], 1 << 17))
-
-    rows = sample.mapInArrow(vectorize_all, "class int, weight double, indices array<int>, values array<double>")
-    return stage_sparse_vectors(rows, settings.buckets)
-
-
-def _fit_bits(snippets: DataFrame, code: np.ndarray, settings: LanguageSettings) -> Iterator[tuple[np.ndarray, float]]:
-    def fit(bits: np.ndarray) -> tuple[np.ndarray, float]:
-        estimator = LogisticRegression(weightCol="weight", regParam=settings.penalty, maxIter=settings.iterations)
-        fitted = estimator.fit(snippets.withColumn("label", F.lit(bits.tolist())[F.col("class")]))
-        return fitted.coefficients.toArray(), fitted.intercept
-
-    for first in range(0, code.shape[1], _FITS_AT_ONCE):
-        fits = (partial(fit, bits) for bits in code.T[first : first + _FITS_AT_ONCE])
-        yield from in_parallel(snippets.sparkSession, *fits)
+    """The ``class`` and ``text`` of the pieces that make up each text. They end with a word where one ends soon."""
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{settings.snippet_chars}}}\S{{0,30}}"), 0)
+    snippets = sample.select("class", F.explode(pieces).alias("text"))
+    return checkpoint(snippets.repartition(tasks_for(snippets.sparkSession, snippets.count())))
+
+
+def _fit_bits(snippets: DataFrame, targets: np.ndarray, settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge weights and intercepts for each row of ``targets`` by class, by preconditioned conjugate gradients.
+
+    Snippets weigh as much as they are long, and an n-gram is penalised in proportion to its frequency.
+    """
+
+    def sums_of(values_of: Callable[[_Frequencies, np.ndarray], np.ndarray], batch: pa.RecordBatch) -> Sums:
+        frequencies = _Frequencies(batch["text"], settings)
+        values = values_of(frequencies, batch["class"].to_numpy()) * pc.utf8_length(batch["text"]).to_numpy()
+        return {"plain": values.sum(axis=1), "by_bucket": np.array([*map(frequencies.transposed_times, values)])}
+
+    def products(direction: np.ndarray, offsets: np.ndarray, frequencies: _Frequencies, _: np.ndarray) -> np.ndarray:
+        return np.array([*map(frequencies.times, direction)]) - offsets[:, None]
+
+    def dots(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.maximum((one * other).sum(axis=1, keepdims=True), _TINY)
+
+    with_ones = np.vstack([targets, np.ones(targets.shape[1])])
+    moments = sum_batches(snippets, partial(sums_of, lambda _, classes: with_ones[:, classes]))
+    total = moments["plain"][-1]
+    means, mean_targets = moments["by_bucket"][-1] / total, moments["plain"][:-1] / total
+    scales = means + _TINY
+
+    residual = moments["by_bucket"][:-1] / total - np.outer(mean_targets, means)
+    weights, direction, size = np.zeros(residual.shape), residual / scales, dots(residual, residual / scales)
+    for _ in range(settings.passes):
+        sums = sum_batches(snippets, partial(sums_of, partial(products, direction, direction @ means)))
+        curvature = sums["by_bucket"] / total + settings.penalty * scales * direction
+        step = size / dots(direction, curvature)
+        weights, residual = weights + step * direction, residual - step * curvature
+        size, earlier = dots(residual, residual / scales), size
+        direction = residual / scales + size / earlier * direction
+    return weights, mean_targets - weights @ means
 
 
 def _reliability(model: LanguageModel, sample: DataFrame) -> np.ndarray:
