@@ -71,7 +71,7 @@ class LastTokens:
             for start in range(end - 1, 0, -1):
                 if (token := ranks.get(piece[start:end])) is not None:
                     is_valid = apart.get(table[start - 1] * _NO_TOKEN + token)
-                    if is_valid or (is_valid is None and self._judge(table[start - 1], token)):
+                    if is_valid or (is_valid is None and self._test_pair(table[start - 1], token)):
                         break
             else:
                 token = ranks[piece[:end]]
@@ -86,7 +86,7 @@ class LastTokens:
             end -= len(tokens[token])
         return array("i", ids[::-1])
 
-    def _judge(self, left: int, right: int) -> bool:
+    def _test_pair(self, left: int, right: int) -> bool:
         if len(self._apart) >= _REMEMBERED_PAIRS:
             self._apart.clear()
         self._apart[left * _NO_TOKEN + right] = is_valid = self._vocabulary.stay_apart(left, right)
