@@ -82,8 +82,8 @@ def spanning_links(seats: DataFrame, compare: Comparison) -> DataFrame:
             nodes, is_probe = members.field("node").to_numpy(), members.field("probe").to_numpy(zero_copy_only=False)
             roots = nodes.copy()
             for first, after in pairwise(offsets_of(batch["members"].value_lengths().to_numpy()).tolist()):
-                probes = np.flatnonzero(is_probe[first:after])
-                _merge(roots[first:after], compare(members[first:after], probes))
+                if len(probes := np.flatnonzero(is_probe[first:after])):
+                    _merge(roots[first:after], compare(members[first:after], probes))
             yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     member = F.struct(*(name for name in seats.columns if name != "tile"))
@@ -94,6 +94,6 @@ def spanning_links(seats: DataFrame, compare: Comparison) -> DataFrame:
 def _merge(roots: np.ndarray, linked: np.ndarray) -> None:
     """Give the least of their roots to all members that each probe joins. A probe is linked to itself."""
     for partners in linked[linked.sum(axis=1) > 1]:
-        least, *others = sorted(set(roots[partners].tolist()))
-        for other in others:
+        least = (joined := roots[partners]).min()
+        for other in set(joined[joined != least].tolist()):
             roots[roots == other] = least

@@ -35,11 +35,14 @@ HASH_SEED = 42
 
 @dataclass(frozen=True)
 class SimHashSettings:
-    """``tile_size`` is about how many fingerprints are compared at once; it does not affect the result."""
+    """``tile_size`` is about how many fingerprints are compared at once; it does not affect the result.
+
+    The default holds an ordinary anchor in one tile for up to some 30 billion different fingerprints.
+    """
 
     shingle_words: int = 3
     max_distance: int = 3
-    tile_size: int = 512
+    tile_size: int = 4096
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance < 16:
@@ -118,7 +121,7 @@ def close_classes(fingerprints: DataFrame, settings: SimHashSettings = SimHashSe
 
     def are_close(members: pa.StructArray, probes: np.ndarray) -> np.ndarray:
         values = members.field("node").to_numpy().view(np.uint64)
-        return np.bitwise_count(values[probes, None] ^ values) <= settings.max_distance
+        return np.array([np.bitwise_count(values ^ probe) <= settings.max_distance for probe in values[probes]])
 
     distinct = stage(fingerprints.selectExpr("fingerprint AS node").distinct())
     members = distinct.selectExpr("node", f"1D / {settings.tile_size} AS load", f"inline(concat({anchors}))")
