@@ -105,7 +105,8 @@ def test_outcomes_mean_the_same_in_csv_files_and_tables(spark, tmp_path, outcome
     write_table(base, f"{tmp_path}/base", "csv")
     for report in (Report(base), Report.read(spark, ReportPaths(f"{tmp_path}/base", file_format="csv"))):
         assert [row.is_positive for row in report.scored.collect()] == by_words
-        assert report.scorecard().first().positives == sum(with_numbers) and report.roc_curve().count() == 2
+        assert report.scorecard().first().positives == sum(with_numbers)
+        assert report.roc_thresholds().roc_curve().count() == 2
 
 
 def test_a_risk_file_may_use_aliases_and_hold_ids_of_no_customer(spark, tmp_path):

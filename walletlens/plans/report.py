@@ -24,7 +24,7 @@ from walletlens.sources.scratch import checkpoint, stage
 class Report:
     """The report's view of a base table. ``measures`` default to all its descriptive numeric columns.
 
-    The ROC curve and the scorecard read outcomes as numbers if no customer has a positive outcome word.
+    The ROC curves and the scorecard read outcomes as numbers if no customer has a positive outcome word.
     With ``numeric_outcomes`` all other measures do so too.
     """
 
@@ -59,8 +59,8 @@ class Report:
     def scored(self) -> DataFrame:
         return report_inputs.scored_customers(self.customers, self.numeric_outcomes)
 
-    def roc_curve(self) -> DataFrame:
-        return Thresholds(report_inputs.scored_customers(self.customers, numeric_outcomes=True)).roc_curve()
+    def roc_thresholds(self) -> Thresholds:
+        return Thresholds(report_inputs.scored_customers(self.customers, numeric_outcomes=True))
 
     def scorecard(self) -> DataFrame:
         """ROC area and average precision, overall and within each segment."""
@@ -116,7 +116,7 @@ class Report:
         tables = {
             "segment_sow_distribution": boxes,
             "segment_sow_delta": reports.segment_sow_delta(self.customers),
-            "roc_curve": steps.roc_curve() if same_positives else self.roc_curve(),
+            "roc_curve": (steps if same_positives else self.roc_thresholds()).roc_curve(),
             "pr_curve": steps.pr_curve(),
             "lift_gains": ranking.lift_gains(),
             "pca_coordinates": projected.select("customer_id", *DIMENSIONS),

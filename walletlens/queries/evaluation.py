@@ -41,12 +41,12 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the ROC curve, without redundant ones."""
-    return report_of(spark, data_dir).roc_curve()
+    return report_of(spark, data_dir).roc_thresholds().roc_curve()
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 101-point ROC curve that stays small enough to chart however many customers are scored."""
-    return Thresholds(report_of(spark, data_dir).scored).roc_by_percent()
+    return report_of(spark, data_dir).roc_thresholds().roc_by_percent()
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
