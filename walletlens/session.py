@@ -22,11 +22,15 @@ RECOMMENDED_CONFIG = {
     # A transaction takes about ten bytes of Parquet, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
 }
+# A fit runs dozens of short Python tasks, each of which waits about 40 ms on a TCP socket. Clusters are
+# left to choose for themselves, as their temporary folders may have paths too long for a socket.
+LOCAL_CONFIG = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works in any other session."""
-    builder = SparkSession.builder.appName("walletlens").config(map={**RECOMMENDED_CONFIG, **(config or {})})
+    recommended = RECOMMENDED_CONFIG | (LOCAL_CONFIG if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName("walletlens").config(map={**recommended, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
