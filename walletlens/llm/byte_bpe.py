@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from walletlens.errors import InputError
 from walletlens.llm.last_tokens import LastTokens, Vocabulary
-from walletlens.llm.text import as_lists, chunks, text_of
+from walletlens.llm.text import as_lists, bound_batches, chunks, text_of
 
 # The split pattern of the GPT-2 family: contractions, then letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,6 +38,7 @@ class ByteBpe:
     """A tokenizer whose vocabulary is broadcast once. Its methods turn columns into columns."""
 
     def __init__(self, spark: SparkSession, tokens: list[bytes]):
+        bound_batches(spark)
         self._vocabulary = spark.sparkContext.broadcast(tuple(Vocabulary.of(tokens)))
 
     @classmethod

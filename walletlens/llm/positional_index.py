@@ -21,10 +21,21 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.llm.text import ALPHANUMERICS, ROW_KEY, Words, as_lists, chunks, map_text, ranges, text_of, with_row_key
+from walletlens.llm.text import (
+    ALPHANUMERICS,
+    ROW_KEY,
+    Words,
+    as_lists,
+    bound_batches,
+    chunks,
+    map_text,
+    ranges,
+    text_of,
+    with_row_key,
+)
 from walletlens.sources.scratch import stage
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 5 << 20
 # Phrases are broadcast in blocks of about this size, and each block is one pass over the index.
 PHRASE_BLOCK_BYTES = 32 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -60,6 +71,7 @@ class PositionalIndex:
                 for chunk in chunks(batch["text"], segment_bytes):
                     yield from _segment_rows(next(segments), batch[chunk]).to_batches()
 
+        bound_batches(docs.sparkSession)
         return cls(stage(with_row_key(docs, text_of("text").alias("text")).mapInArrow(invert, _ROWS)))
 
     @property

@@ -22,7 +22,7 @@ from walletlens.functions.sql import as_columns, double_literal
 from walletlens.llm.buckets import collisions, linked_classes, spanning_links
 from walletlens.llm.paragraphs import SCHEMA, PassageSettings, paragraphs_of, shingle_sets
 from walletlens.llm.spans import merged_spans
-from walletlens.llm.text import ROW_KEY, chunks, join_by_row, map_text, text_of, with_row_key
+from walletlens.llm.text import ROW_KEY, bound_batches, chunks, join_by_row, map_text, text_of, with_row_key
 from walletlens.operators.joins import with_group_totals
 from walletlens.operators.key_filter import KeyFilter
 from walletlens.sources.scratch import stage
@@ -67,6 +67,7 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (paragraphs_of(batch[chunk], settings) for batch in batches for chunk in chunks(batch["text"]))
 
+    bound_batches(docs.sparkSession)
     texts = with_row_key(docs, text_of("text").alias("text"))
     paragraphs = stage(texts.mapInArrow(split, SCHEMA))
     places = paragraphs.select(*ROW_KEY, "start", "stop", "digest", "proof")

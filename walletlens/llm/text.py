@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks work on about this much text at a time, which bounds their arrays whatever the size of a batch.
 CHUNK_BYTES = 1 << 20
 _BYTES_PER_ROW = 16
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _SPACE, _LINE_FEED = b" \n"
 
 # An alphabet maps the bytes between words to a space, and the bytes of words to their spelling.
@@ -51,12 +52,23 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(first, after) for first, after in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    By default a batch of documents takes tens of megabytes, and is held several times over outside the
+    heap. The limit is read when a result is computed, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_text(compute: Callable[[pa.Array], pa.Array], return_type: str, column: Column | str) -> Column:
     """Apply a function that gives one value per text to a column, a chunk at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(by_chunk, return_type)(text_of(column))
 
 
