@@ -15,6 +15,7 @@ from walletlens.llm.language import UNDETERMINED
 from walletlens.llm.queries import language_model, multilingual_tokenizer, table
 from walletlens.llm.repeated_passages import remove_repeated_passages
 from walletlens.llm.simhash import SimHashSettings, drop_near_duplicates
+from walletlens.llm.text import bound_batches
 from walletlens.sources.scratch import stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -53,6 +54,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of their decoding. A null text has no tokens."""
+    bound_batches(spark)
     tokenizer = multilingual_tokenizer(spark)
     tokens = tokenizer.checksums(tokenizer.encode("text"), with_ids=True).alias("tokens")
     return docs.select("doc_id", "lang", "source", tokens).select("doc_id", "lang", "source", "tokens.*")
