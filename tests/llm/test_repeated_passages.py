@@ -23,6 +23,15 @@ def paragraphs(texts: list[str]) -> list[dict]:
     return paragraphs_of(docs, PassageSettings()).to_pylist()
 
 
+def in_lines(words: list[str], width: int) -> str:
+    return "\n".join(" ".join(words[first : first + width]) for first in range(0, len(words), width))
+
+
+def changed(words: list[str], *positions: int) -> list[str]:
+    """The words with misspellings that are made up for these tests."""
+    return [f"{word}x" if position in positions else word for position, word in enumerate(words)]
+
+
 def test_bands_reach_their_recall_on_pairs_at_the_threshold():
     assert tune_bands(0.8, 0.99, 64) == (12, 5)
     writer = Writer(1)
@@ -39,7 +48,7 @@ def test_fifty_shared_words_always_share_a_floating_paragraph():
     for _ in range(200):
         passage = writer.line(50)
         hosts = [f"{writer.line(writer.random.randrange(40))} {passage} {writer.line(n)}" for n in (0, 30)]
-        found = paragraphs(hosts)
+        found = [row for row in paragraphs(hosts) if row["words"] >= 32]
         first, second = ({row["digest"] for row in found if row["doc_id"] == number} for number in (0, 1))
         assert first & second
 
@@ -91,5 +100,37 @@ def test_removals_follow_the_components_of_all_similar_pairs(spark, tile_words):
     assert 20 < len(keepers) < len(lines) - 30
 
 
+def test_near_copies_are_cut_over_short_lines_and_within_lines(spark):
+    writer, host, other_host = Writer(5), Writer(5, "bb"), Writer(5, "dd")
+    edits = [
+        (60, lambda words: changed(words, 29), True),
+        (49, lambda words: changed(words, 24), True),
+        (48, lambda words: changed(words, 24), False),
+        (60, lambda words: changed(words, 19, 39), False),
+        (60, lambda words: words[:29] + words[30:], True),
+        (60, lambda words: [*words[:30], "new", *words[30:]], True),
+        (40, lambda words: words[20:] + words[:20], True),
+        (200, lambda words: changed(words, 10, 30, 170, 190), True),
+    ]
+    texts, expected = [], []
+    for width, glue in [(6, "\n"), (1_000, " ")]:
+        for count, edit, is_near in edits:
+            passage, before, after = writer.words(count), host.words(40), host.words(40)
+            assert (jaccard(" ".join(passage), " ".join(edit(passage))) >= 0.8) == is_near
+            original, copy = other_host.words(45) + passage + other_host.words(45), before + edit(passage) + after
+            texts += [in_lines(original, width), glue.join(in_lines(part, width) for part in (before, edit(passage), after))]
+            expected += [original, before + after if is_near else copy]
+    for count, positions in [(60, [29]), (36, [1]), (120, [2, 30, 117])]:
+        original = writer.words(count)
+        texts += [in_lines(original, 6), in_lines(changed(original, *positions), 6)]
+        expected += [original, []]
+    original, own = writer.words(600), host.words(40)
+    texts += [in_lines(original, 10), in_lines(original[:300] + own + original[300:], 10)]
+    expected += [original, own]
+
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.text.split() for row in result} == dict(enumerate(expected))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

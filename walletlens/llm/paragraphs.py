@@ -5,6 +5,9 @@ of a line, or that runs over short lines, has no line breaks to mark it. Texts t
 *floating* paragraphs of exactly ``min_words`` words, which begin at the shingle with the least hash in
 each sliding window. The same words choose the same beginnings wherever they stand, so two texts that
 share ``passage_words`` words always share a floating paragraph (Schleimer and others, "Winnowing", 2003).
+
+A near copy need not have ``min_words`` equal words in a row. *Anchors* are chosen in the same way but are
+short enough to fit between its changes. They are never cut: they only say which texts to compare.
 """
 
 from __future__ import annotations
@@ -65,12 +68,26 @@ class PassageSettings:
     def banding(self) -> Banding:
         return tune_bands(self.similarity, self.recall, self.max_hashes)
 
+    @property
+    def intact_words(self) -> int:
+        """How many equal words in a row always share an anchor: half of what a near copy keeps of a passage.
+
+        With the defaults these are 20. Each break between runs costs eight shingles or more, so a
+        passage of any length that has only shorter runs stays below the similarity.
+        """
+        return max(self.shingle_words, int(self.similarity * self.passage_words / 2))
+
+    @property
+    def anchor_words(self) -> int:
+        return max(self.shingle_words, self.intact_words // 2)
+
 
 def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
     """The rows of ``SCHEMA`` for some documents. ``start`` and ``stop`` are byte offsets.
 
     ``digest`` and ``proof`` are 96 bits that are equal for paragraphs with the same shingles. Floating
     paragraphs have no bands: at their length one changed word already falls below the similarity.
+    Anchors have no bands either, and an empty byte range.
     """
     words = Words.split(docs["text"], NON_BLANKS)
     shingles = words.shingles(settings.shingle_words)
@@ -78,9 +95,12 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
 
     is_long = np.diff(words.line_bounds) >= settings.min_words
     line_firsts, line_afters = words.line_bounds[:-1][is_long], words.line_bounds[1:][is_long]
-    floating = _floating_starts(words, shingles, settings)
-    firsts = np.concatenate([line_firsts, floating])
-    afters = np.concatenate([line_afters, floating + settings.min_words])
+    floating = _floating_starts(words, shingles, settings.min_words, settings.passage_words)
+    anchors = _floating_starts(words, shingles, settings.anchor_words, settings.intact_words)
+    anchors = anchors[np.repeat(words.per_text >= settings.min_words, words.per_text)[anchors]]
+    firsts = np.concatenate([line_firsts, floating, anchors])
+    afters = np.concatenate([line_afters, floating + settings.min_words, anchors + settings.anchor_words])
+    is_paragraph = np.arange(len(firsts)) < len(firsts) - len(anchors)
 
     def sums(values: np.ndarray) -> np.ndarray:
         running = np.cumulative_sum(values, include_initial=True)
@@ -91,12 +111,12 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
     columns = {
         "doc_id": docs["doc_id"].take(rows),
         "text_hash": docs["text_hash"].take(rows),
-        "start": words.starts[firsts].astype(np.int32),
-        "stop": words.stops[afters - 1].astype(np.int32),
+        "start": (words.starts[firsts] * is_paragraph).astype(np.int32),
+        "stop": (words.stops[afters - 1] * is_paragraph).astype(np.int32),
         "words": (afters - firsts).astype(np.int32),
         "digest": sums(shingles),
         "proof": sums(scramble(shingles)).astype(np.int32),
-        "bands": as_lists(bands.ravel(), np.repeat([bands.shape[1], 0], [len(bands), len(floating)])),
+        "bands": as_lists(bands.ravel(), np.repeat([bands.shape[1], 0], [len(bands), len(firsts) - len(bands)])),
     }
     return pa.record_batch(columns)
 
@@ -109,9 +129,9 @@ def shingle_sets(texts: pa.Array, length: int) -> pa.Array:
     return pa.array([np.unique(hashes[first:after]) for first, after in spans], pa.list_(pa.int64()))
 
 
-def _floating_starts(words: Words, shingles: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    """In every passage of ``passage_words``, the start with the least hash among those that keep inside it."""
-    choices = settings.passage_words - settings.min_words + 1
+def _floating_starts(words: Words, shingles: np.ndarray, length: int, passage_words: int) -> np.ndarray:
+    """In every passage of ``passage_words``, the start with the least hash that keeps ``length`` words inside it."""
+    choices = passage_words - length + 1
     positions = np.arange(len(shingles))
     # The position rides in the low half, so that a minimum also says where it lies.
     least, covered = (shingles >> 33 << 32).view(np.int64) | positions, 1
@@ -119,7 +139,7 @@ def _floating_starts(words: Words, shingles: np.ndarray, settings: PassageSettin
         step = min(covered, choices - covered)
         least[:-step] = np.minimum(least[:-step], least[step:])
         covered += step
-    fits = positions + settings.passage_words <= np.repeat(words.text_bounds[1:], words.per_text)
+    fits = positions + passage_words <= np.repeat(words.text_bounds[1:], words.per_text)
     chosen = least[fits] & 0xFFFFFFFF
     return chosen[np.diff(chosen, prepend=-1) != 0]
 

@@ -5,7 +5,10 @@ are verified by their exact Jaccard similarity, and the verified links are close
 In each component the document with the least id keeps its paragraphs and all others lose theirs.
 ``paragraphs`` says what a paragraph is.
 
-Text is shuffled only for the documents that hold a colliding paragraph or lose one.
+Passages that run over short lines or lie within a line have no edges to band them by. A text is
+therefore also laid against the first holder of each of its anchors, and loses what ``alignment`` finds.
+
+Text is shuffled only for the documents that share an anchor, hold a colliding paragraph or lose one.
 """
 
 from __future__ import annotations
@@ -19,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.functions.sql import as_columns, double_literal
+from walletlens.llm.alignment import SPANS, copied_passages
 from walletlens.llm.buckets import collisions, linked_classes, spanning_links
 from walletlens.llm.paragraphs import SCHEMA, PassageSettings, paragraphs_of, shingle_sets
 from walletlens.llm.spans import merged_spans
 from walletlens.llm.text import ROW_KEY, bound_batches, chunks, join_by_row, map_text, text_of, with_row_key
-from walletlens.operators.joins import with_group_totals
+from walletlens.operators.joins import balanced_join, with_group_totals
 from walletlens.operators.key_filter import KeyFilter
 from walletlens.sources.scratch import stage
 
@@ -71,12 +75,30 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
     texts = with_row_key(docs, text_of("text").alias("text"))
     paragraphs = stage(texts.mapInArrow(split, SCHEMA))
     places = paragraphs.select(*ROW_KEY, "start", "stop", "digest", "proof")
-    copies = with_group_totals(places, ["digest", "proof"], {"owner": f"min({_ORDER})"})
+    owned = with_group_totals(places, ["digest", "proof"], {"owner": f"min(struct({_ORDER} AS holder, text_hash))"})
+    spans = (*ROW_KEY, "start", "stop")
+    copies = stage(owned.where(f"{_ORDER} > owner.holder").selectExpr(*spans, "owner.text_hash AS source_hash"))
+    passages = _aligned(copies.where("start = stop"), texts, settings)
 
     banded = paragraphs.where("size(bands) > 0").selectExpr("*", f"{_ORDER} AS holder")
     near_copies = banded.join(_superseded(banded, texts, settings).hint("merge"), ["digest", "holder"])
-    spans = (*ROW_KEY, "start", "stop")
-    return merged_spans(copies.where(f"{_ORDER} > owner").select(*spans).union(near_copies.select(*spans)), ROW_KEY)
+    whole = copies.where("start < stop").select(*spans).union(near_copies.select(*spans))
+    return merged_spans(whole.union(passages), ROW_KEY)
+
+
+def _aligned(matches: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages that some rows have from the texts named by their ``source_hash``. Each pair is compared once."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+        return (copied_passages(part[chunk], settings) for part in parts for chunk in chunks(part["source"]))
+
+    pairs = stage(matches.select(*ROW_KEY, "source_hash").distinct())
+    later = KeyFilter(pairs, ["doc_id"]).possible(texts).dropDuplicates(list(ROW_KEY))
+    sources = texts.selectExpr("text_hash AS source_hash", "text AS source")
+    sources = KeyFilter(pairs, ["source_hash"]).possible(sources).dropDuplicates(["source_hash"])
+    both = balanced_join(join_by_row(later, pairs, "inner"), sources, "source_hash", key_source=pairs)
+    return both.mapInArrow(align, SPANS)
 
 
 def _superseded(paragraphs: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
