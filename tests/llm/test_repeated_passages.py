@@ -132,5 +132,23 @@ def test_near_copies_are_cut_over_short_lines_and_within_lines(spark):
     assert {row.doc_id: row.text.split() for row in result} == dict(enumerate(expected))
 
 
+def test_a_repeat_is_cut_from_its_first_word_to_its_last(spark):
+    writer, host, other_host = Writer(6), Writer(6, "bb"), Writer(6, "dd")
+    cases = []
+    for width, is_quoted in [(7, False), (7, True), (1_000, False), (1_000, True)]:
+        passage, before, after = writer.words(70), host.words(40), host.words(40)
+        if is_quoted:
+            # Earlier texts hold all the anchors, each in a quotation that is too short to be cut.
+            quoting = [other_host.words(20) + passage[first : first + 20] for first in range(0, 60, 10)]
+            cases += [(words, width, words) for words in quoting]
+        original = other_host.words(45) + passage + other_host.words(45)
+        cases += [(original, 1_000, original), (before + passage + after, width, before + after), (passage, width, [])]
+    cases += [([*passage, "tail"], 7, ["tail"]), ([*passage, "tail"], 7, [])]
+
+    texts = [in_lines(words, width) for words, width, _ in cases]
+    result = remove_repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {row.doc_id: row.text.split() for row in result} == {n: left for n, (*_, left) in enumerate(cases)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

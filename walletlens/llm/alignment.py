@@ -2,6 +2,7 @@
 
 The two texts are laid against each other as runs of equal shingles. A passage reaches from one run to
 a later one, and is a near copy if its exact Jaccard similarity to that stretch of the source is enough.
+A run of ``min_words`` is a copy on its own, from its first word to its last.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def copied_passages(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Reco
     found = [
         (row, first, after + settings.shingle_words - 1)
         for row, source in enumerate(sources.indices.to_pylist())
-        for first, after in _near_copies(texts[row], originals[source], settings)
+        for find in (_exact_copies, _near_copies)
+        for first, after in find(texts[row], originals[source], settings)
     ]
     rows, firsts, afters = np.array(found, np.int64).reshape(-1, 3).T
     columns = {
@@ -51,6 +53,14 @@ def _texts(words: Words, settings: PassageSettings) -> list[_Text]:
     ]
 
 
+def _exact_copies(text: _Text, source: _Text, settings: PassageSettings) -> np.ndarray:
+    """The ranges of shingles in which every ``min_words`` words in a row stand in the source too."""
+    length = settings.min_words - settings.shingle_words + 1
+    own, other = (np.cumulative_sum(side.shingles, include_initial=True) for side in (text, source))
+    is_held = np.isin(own[length:] - own[:-length], other[length:] - other[:-length])
+    return np.flatnonzero(np.diff(is_held, prepend=False, append=False)).reshape(-1, 2) + [0, length - 1]
+
+
 def _near_copies(text: _Text, source: _Text, settings: PassageSettings) -> Iterator[tuple[int, int]]:
     """From each common run on, the longest range of shingles that is similar enough to the source's."""
     runs, overlap = _common_runs(text.shingles, source.shingles), settings.shingle_words - 1

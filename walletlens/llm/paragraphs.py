@@ -5,6 +5,7 @@ of a line, or that runs over short lines, has no line breaks to mark it. Texts t
 *floating* paragraphs of exactly ``min_words`` words, which begin at the shingle with the least hash in
 each sliding window. The same words choose the same beginnings wherever they stand, so two texts that
 share ``passage_words`` words always share a floating paragraph (Schleimer and others, "Winnowing", 2003).
+A whole text of ``min_words`` or more counts as a floating paragraph too, so an exact copy always goes entirely.
 
 A near copy need not have ``min_words`` equal words in a row. *Anchors* are chosen in the same way but are
 short enough to fit between its changes. They are never cut: they only say which texts to compare.
@@ -87,7 +88,7 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
 
     ``digest`` and ``proof`` are 96 bits that are equal for paragraphs with the same shingles. Floating
     paragraphs have no bands: at their length one changed word already falls below the similarity.
-    Anchors have no bands either, and an empty byte range.
+    Anchors have no bands either, an empty byte range and, as their texts are compared anyway, no proof.
     """
     words = Words.split(docs["text"], NON_BLANKS)
     shingles = words.shingles(settings.shingle_words)
@@ -95,11 +96,13 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
 
     is_long = np.diff(words.line_bounds) >= settings.min_words
     line_firsts, line_afters = words.line_bounds[:-1][is_long], words.line_bounds[1:][is_long]
+    is_long_text = words.per_text >= settings.min_words
+    text_firsts, text_afters = words.text_bounds[:-1][is_long_text], words.text_bounds[1:][is_long_text]
     floating = _floating_starts(words, shingles, settings.min_words, settings.passage_words)
     anchors = _floating_starts(words, shingles, settings.anchor_words, settings.intact_words)
-    anchors = anchors[np.repeat(words.per_text >= settings.min_words, words.per_text)[anchors]]
-    firsts = np.concatenate([line_firsts, floating, anchors])
-    afters = np.concatenate([line_afters, floating + settings.min_words, anchors + settings.anchor_words])
+    anchors = anchors[np.repeat(is_long_text, words.per_text)[anchors]]
+    firsts = np.concatenate([line_firsts, text_firsts, floating, anchors])
+    afters = np.concatenate([line_afters, text_afters, floating + settings.min_words, anchors + settings.anchor_words])
     is_paragraph = np.arange(len(firsts)) < len(firsts) - len(anchors)
 
     def sums(values: np.ndarray) -> np.ndarray:
@@ -115,7 +118,7 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
         "stop": (words.stops[afters - 1] * is_paragraph).astype(np.int32),
         "words": (afters - firsts).astype(np.int32),
         "digest": sums(shingles),
-        "proof": sums(scramble(shingles)).astype(np.int32),
+        "proof": (sums(scramble(shingles)) * is_paragraph).astype(np.int32),
         "bands": as_lists(bands.ravel(), np.repeat([bands.shape[1], 0], [len(bands), len(firsts) - len(bands)])),
     }
     return pa.record_batch(columns)

@@ -7,6 +7,7 @@ In each component the document with the least id keeps its paragraphs and all ot
 
 Passages that run over short lines or lie within a line have no edges to band them by. A text is
 therefore also laid against the first holder of each of its anchors, and loses what ``alignment`` finds.
+The same is done for its equal paragraphs, which extends each of them to the whole run that both texts hold.
 
 Text is shuffled only for the documents that share an anchor, hold a colliding paragraph or lose one.
 """
@@ -78,7 +79,7 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
     owned = with_group_totals(places, ["digest", "proof"], {"owner": f"min(struct({_ORDER} AS holder, text_hash))"})
     spans = (*ROW_KEY, "start", "stop")
     copies = stage(owned.where(f"{_ORDER} > owner.holder").selectExpr(*spans, "owner.text_hash AS source_hash"))
-    passages = _aligned(copies.where("start = stop"), texts, settings)
+    passages = _aligned(copies, texts, settings)
 
     banded = paragraphs.where("size(bands) > 0").selectExpr("*", f"{_ORDER} AS holder")
     near_copies = banded.join(_superseded(banded, texts, settings).hint("merge"), ["digest", "holder"])
@@ -93,12 +94,17 @@ def _aligned(matches: DataFrame, texts: DataFrame, settings: PassageSettings) ->
         parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
         return (copied_passages(part[chunk], settings) for part in parts for chunk in chunks(part["source"]))
 
-    pairs = stage(matches.select(*ROW_KEY, "source_hash").distinct())
-    later = KeyFilter(pairs, ["doc_id"]).possible(texts).dropDuplicates(list(ROW_KEY))
+    partners = matches.groupBy(*ROW_KEY).agg(F.collect_set("source_hash").alias("partners"))
+    # A text that an earlier document holds byte for byte is cut whole without being aligned.
+    wanted = stage(partners.where("NOT array_contains(partners, text_hash)"))
+    pairs = wanted.selectExpr("explode(partners) AS source_hash")
+    # Grouping drops repeated rows and attaches the partners in one shuffle of the text.
+    rows = KeyFilter(wanted, ROW_KEY).possible(texts).unionByName(wanted, allowMissingColumns=True)
+    grouped = rows.groupBy(*ROW_KEY).agg(*as_columns({name: f"first({name}, true)" for name in ("text", "partners")}))
+    later = grouped.selectExpr(*ROW_KEY, "text", "explode(partners) AS source_hash")
     sources = texts.selectExpr("text_hash AS source_hash", "text AS source")
     sources = KeyFilter(pairs, ["source_hash"]).possible(sources).dropDuplicates(["source_hash"])
-    both = balanced_join(join_by_row(later, pairs, "inner"), sources, "source_hash", key_source=pairs)
-    return both.mapInArrow(align, SPANS)
+    return balanced_join(later, sources, "source_hash", key_source=pairs).mapInArrow(align, SPANS)
 
 
 def _superseded(paragraphs: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
