@@ -30,5 +30,7 @@ def new_output(spark: SparkSession) -> str:
     return new_shared_folder(spark, "output").path
 
 
-def new_release(spark: SparkSession, file_format: str = "parquet") -> AbstractContextManager[Release]:
-    return publishing(spark, new_output(spark), file_format)
+def new_release(
+    spark: SparkSession, file_format: str = "parquet", gzip: bool = False
+) -> AbstractContextManager[Release]:
+    return publishing(spark, new_output(spark), file_format, gzip)

@@ -55,5 +55,6 @@ def quarterly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four share tables as CSV, and show from the written files that their totals agree."""
-    with new_release(spark, "csv") as release:
-        return stages.share_totals(stages.write_share_tables(study_of(spark, data_dir), release))
+    study = study_of(spark, data_dir)
+    with new_release(spark, "csv", gzip=study.is_large) as release:
+        return stages.share_totals(stages.write_share_tables(study, release))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from walletlens.errors import InputError
+from walletlens.session import rows_per_task
 from walletlens.sources.cells import require_fit, typed_cells
 
 # Standard CSV (RFC 4180). Spark's own defaults escape with backslashes, trim values and drop NUL characters.
@@ -39,9 +40,12 @@ def write_table(
 ) -> None:
     """Write a table into a folder that does not exist yet. CSV has a header and null as an empty field.
 
+    One task reads a whole CSV file, so a long table is cut into files of at most ``rows_per_task`` rows.
     With ``gzip``, CSV files are written as ``.csv.gz``, which ``read_table`` opens like any others.
     """
-    options = WRITE_OPTIONS[file_format] | (_GZIP if gzip and file_format == "csv" else {})
+    options = WRITE_OPTIONS[file_format]
+    if file_format == "csv":
+        options = options | {"maxRecordsPerFile": rows_per_task(table.sparkSession)} | (_GZIP if gzip else {})
     # A table built from a few collected figures would otherwise become one file per row.
     rows = table.coalesce(1) if table.isLocal() else table
     if partition_by:
