@@ -11,8 +11,9 @@ from walletlens.functions.dates import fiscal_month, fiscal_periods, fiscal_year
 from walletlens.functions.numbers import finite
 from walletlens.functions.sql import aliased, as_columns
 from walletlens.operators.joins import with_group_totals
-from walletlens.operators.key_filter import KeyFilter
+from walletlens.operators.key_filter import KeyFilter, repeated_keys
 from walletlens.operators.lookups import Lookups
+from walletlens.session import is_large
 from walletlens.settings import DEFAULTS, Settings
 from walletlens.sources.schemas import CUSTOMERS, TRANSACTION_VALUES
 from walletlens.sources.scratch import checkpoint
@@ -27,6 +28,14 @@ TRANSACTION_RULES = {
     "bad_type": "coalesce(transaction_type NOT IN ('Sale', 'Return'), false)",
 }
 
+_TYPED_VALUES = (
+    "customer_id",
+    "parsed_date",
+    "transaction_amount",
+    "number_of_transactions",
+    "category_code",
+    "payment_code",
+)
 # What a valid row's typed values do not tell, as bits: its type, its date's padding and its optional nulls.
 _ROW_TRAITS = (
     "transaction_type = 'Sale'",
@@ -89,18 +98,34 @@ def typed_transactions(valid: DataFrame, settings: Settings = DEFAULTS, keep: Se
 def summarize_ids(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per transaction id. It ``is_clean``, and has typed values, if its rows are valid and all copies.
 
+    In a large feed only the rows whose id may be repeated are compared. Any other row is the summary
+    of its own id, and is not shuffled.
+    """
+    if not is_large(transactions.sparkSession, transactions.count()):
+        return _compare_rows_of_ids(transactions, lookups)
+    repeated, single = repeated_keys(transactions, "transaction_id").split(transactions)
+    own_summaries = inspect_transactions(single, lookups).selectExpr(
+        "transaction_id",
+        *_TYPED_VALUES,
+        "if(is_valid, transaction_type, NULL) AS transaction_type",
+        "is_valid AS is_clean",
+    )
+    return own_summaries.unionByName(_compare_rows_of_ids(repeated, lookups))
+
+
+def _compare_rows_of_ids(transactions: DataFrame, lookups: Lookups) -> DataFrame:
+    """The result of ``summarize_ids``, for any number of rows per id.
+
     A valid row is fully described by fixed-width values, and the rows of an id are copies when each
     value's minimum equals its maximum. That makes this one hash aggregation: it is combined before
     the shuffle, so an id or a resend that fills much of the feed leaves each task as a single row.
     """
-    codes = ["category_code", "payment_code"]
-    typed = ["customer_id", "parsed_date", "transaction_amount", "number_of_transactions", *codes]
     traits = " | ".join(f"if({trait}, {1 << bit}, 0)" for bit, trait in enumerate(_ROW_TRAITS))
     packed = inspect_transactions(transactions, lookups).selectExpr(
-        "transaction_id", *typed, f"if(is_valid, {traits}, -1) AS traits"
+        "transaction_id", *_TYPED_VALUES, f"if(is_valid, {traits}, -1) AS traits"
     )
-    all_copies = " AND ".join(f"min({name}) <=> max({name})" for name in [*typed, "traits"])
-    per_id = {name: f"min({name})" for name in typed} | {
+    all_copies = " AND ".join(f"min({name}) <=> max({name})" for name in [*_TYPED_VALUES, "traits"])
+    per_id = {name: f"min({name})" for name in _TYPED_VALUES} | {
         "transaction_type": "CASE min(traits) & 3 WHEN 1 THEN 'Sale' WHEN 2 THEN 'Return' END",
         "is_clean": f"if(min(traits) < 0, false, {all_copies})",
     }

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from walletlens.functions.dates import date_literal
-from walletlens.functions.sql import aliased, text_literal
+from walletlens.functions.sql import aliased, quoted, text_literal
 from walletlens.operators.joins import join_dimension
 from walletlens.operators.lookups import Lookups
 from walletlens.settings import DEFAULTS, Settings
@@ -59,13 +59,15 @@ def enrich_transactions(
     A row is *focal* if it was paid with the focal card, and *eligible* if the card was open on its
     day. ``size_bound`` and ``key_source`` spare ``join_dimension`` its own measurements.
     """
-    labelled = lookups.payments.describe(lookups.categories.describe(clean))
-    joined = join_dimension(labelled, cardholders, "customer_id", size_bound=size_bound, key_source=key_source)
+    joined = join_dimension(clean, cardholders, "customer_id", size_bound=size_bound, key_source=key_source)
+    # The labels come after the join, so that its shuffle carries codes instead of text.
+    labelled = lookups.payments.describe(lookups.categories.describe(joined))
+    card_details = [name for name in cardholders.columns if name != "customer_id"]
     flags = {
         FOCAL: f"payment_method <=> {text_literal(settings.focal_method)}",
         ELIGIBLE: CARD_IS_OPEN.format(day="transaction_date"),
     }
-    return joined.selectExpr("*", *aliased(flags))
+    return labelled.selectExpr(*map(quoted, labelled.drop(*card_details).columns + card_details), *aliased(flags))
 
 
 def prepare_transactions(enriched: DataFrame, period: StudyPeriod) -> DataFrame:

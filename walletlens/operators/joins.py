@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from walletlens.errors import DataQualityError
 from walletlens.functions.numbers import sum_where
 from walletlens.functions.sql import aliased, as_columns, quoted
-from walletlens.session import shuffle_partitions
+from walletlens.session import partitions_for, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.walletlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -69,12 +69,20 @@ def balanced_join(
     rows too and which Spark repeats exactly on a retry, and the few rows that they match are broadcast.
     Hot keys are looked for in ``key_source``, a table with the facts' keys that is cheaper to scan.
     """
-    hot = hot_keys(facts if key_source is None else key_source, key)
+    spark, keys = facts.sparkSession, facts if key_source is None else key_source
+    hot, partitions = hot_keys(keys, key), partitions_for(spark, keys.count())
+
+    def merged(rows: DataFrame) -> DataFrame:
+        # Spark partitions a null-safe join by keys of its own, so it would shuffle the rows again.
+        if partitions > shuffle_partitions(spark) and not nulls_match:
+            rows = rows.repartition(partitions, quoted(key))
+        return _join_on(rows, dimension.hint("merge"), key, how, nulls_match)
+
     if not hot:
-        return _join_on(facts, dimension.hint("merge"), key, how, nulls_match)
+        return merged(facts)
     is_hot = _is_among(key, hot)
-    dealt = facts.where(is_hot).repartition(shuffle_partitions(facts.sparkSession))
-    ordinary = _join_on(facts.where(~is_hot), dimension.hint("merge"), key, how, nulls_match)
+    dealt = facts.where(is_hot).repartition(partitions)
+    ordinary = merged(facts.where(~is_hot))
     return ordinary.union(_join_on(dealt, F.broadcast(dimension.where(is_hot)), key, how, nulls_match))
 
 
@@ -102,8 +110,9 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     There are at most about four of them per partition, whatever the size of the table. They are found
     from a sample, which can affect the balance of a join but never its result.
     """
-    wanted = shuffle_partitions(rows.sparkSession) * _HOT_KEYS_PER_PARTITION * _SAMPLED_ROWS_PER_HOT_KEY
-    sampled = rows.select(key).sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    count = rows.count()
+    wanted = partitions_for(rows.sparkSession, count) * _HOT_KEYS_PER_PARTITION * _SAMPLED_ROWS_PER_HOT_KEY
+    sampled = rows.select(key).sample(min(1.0, wanted / max(count, 1)), seed=0)
     return [row[0] for row in sampled.groupBy(key).count().where(f"count > {_SAMPLED_ROWS_PER_HOT_KEY}").collect()]
 
 

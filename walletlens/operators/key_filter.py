@@ -1,4 +1,4 @@
-"""A Bloom filter that spares most rows of a large table the shuffle of a selective join."""
+"""A Bloom filter that spares most rows of a large table the shuffle of a selective join or aggregate."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.sql import quoted
+from walletlens.functions.sql import as_columns, quoted
 from walletlens.sources.scratch import checkpoint
 
 FILTER_WORDS_SETTING = "spark.walletlens.keyFilterWords"
@@ -39,3 +39,21 @@ class KeyFilter:
 
     def possible(self, rows: DataFrame) -> DataFrame:
         return self.split(rows)[0]
+
+
+def repeated_keys(table: DataFrame, key: str) -> KeyFilter:
+    """A filter that passes null and every value that occurs more than once in a bigint column.
+
+    Only the keys are shuffled, as one bitmap per 64 neighbouring values. Keys seen an even number of
+    times drop out of a bitmap's XOR. If a second row of each does not explain the bitmap's row count,
+    some key came three times or more, and all the bitmap's keys pass.
+    """
+    value = quoted(key)
+    bit = f"shiftleft(1L, int({value} & 63))"
+    bitmaps = table.groupBy(F.expr(f"shiftright({value}, 6) AS run")).agg(
+        *as_columns({"seen": f"bit_or({bit})", "even": f"bit_or({bit}) ^ bit_xor({bit})", "row_count": "count(*)"})
+    )
+    suspects = "if(run IS NULL, 1L, if(row_count = bit_count(seen) + bit_count(even), even, seen))"
+    repeats = bitmaps.selectExpr("run", f"{suspects} AS suspects").where("suspects != 0")
+    places = repeats.selectExpr("run", "explode(filter(sequence(0, 63), n -> getbit(suspects, n) = 1)) AS place")
+    return KeyFilter(places.selectExpr(f"shiftleft(run, 6) | place AS {value}"), [key])
