@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from walletlens.functions.sql import aliased, as_columns, text_array
 from walletlens.operators import features
 from walletlens.operators.enrichment import CARD_COLUMNS, ELIGIBLE, StudyPeriod
+from walletlens.operators.joins import totals_within_key
 from walletlens.operators.shares import in_first_half
 from walletlens.settings import DEFAULTS, Settings
 
+# A task holds a dozen exact sums for each day and again for each snapshot: several times a transaction's room.
+_ROW_WEIGHT = 4
+
 
 class _UpToSnapshot(StudyPeriod):
     """A study that ends on each row's own ``snapshot_date``."""
@@ -41,13 +45,16 @@ def feature_history(
     mixes = features.FeatureBlock.combining([features.category_block(settings), features.payment_block(settings)])
     blocks = [features.tenure_block(moving), features.activity_block(moving), mixes]
     additive = features.FeatureBlock.combining([*blocks, features.lifetime_block(), features.status_block()])
-    days = enriched.where(ELIGIBLE).groupBy(*CARD_COLUMNS, "transaction_date").agg(*as_columns(additive.sums))
 
     # A day without sums at each card's opening gives idle cards their rows too.
     openings = cardholders.selectExpr(*CARD_COLUMNS, "credit_card_open_date AS transaction_date")
+    rows = enriched.where(ELIGIBLE).unionByName(openings, allowMissingColumns=True)
+    day_sums = {name: f"if({ELIGIBLE}, {total}, NULL)" for name, total in additive.sums.items()}
+    days = totals_within_key(rows, [*CARD_COLUMNS, "transaction_date", ELIGIBLE], day_sums, row_weight=_ROW_WEIGHT)
+
     snapshots = f"CAST({text_array(map(str, snapshot_dates(period, settings.fiscal_start_month)))} AS array<date>)"
     seen_from = f"explode(filter({snapshots}, snapshot -> snapshot >= transaction_date)) AS snapshot_date"
-    known = days.unionByName(openings, allowMissingColumns=True).repartition("customer_id").selectExpr("*", seen_from)
+    known = days.selectExpr("*", seen_from)
     sums = {name: f"coalesce(sum({name}), 0)" for name in additive.sums} | {"last_day": "max(last_day)"}
     sums |= {f"h1_{name}": f"coalesce(sum(if({in_first_half(moving)}, {name}, 0)), 0)" for name in ("total", "focal")}
     totals = known.groupBy(*CARD_COLUMNS, "snapshot_date").agg(*as_columns(sums))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 from walletlens.errors import DataQualityError
 from walletlens.functions.numbers import sum_where
 from walletlens.functions.sql import aliased, as_columns, quoted
-from walletlens.session import partitions_for, shuffle_partitions
+from walletlens.session import is_large, partitions_for, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.walletlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -104,6 +104,36 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str,
     return ordinary.unionByName(crowded.join(F.broadcast(summed), "_group").drop("_group"))
 
 
+def totals_within_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, str],
+    key_source: DataFrame | None = None,
+    row_weight: int = 1,
+) -> DataFrame:
+    """Aggregate by all the keys and partition by the first, so that further steps on it need no shuffle.
+
+    Where groups are small, partial sums are wider than the rows that they replace. The ordinary keys of
+    a large table are therefore shuffled once, as rows, and only hot ones are summed before they move.
+    ``key_source`` is as in ``balanced_join``; without it, the rows should be stored. Where later steps
+    multiply the rows, a ``row_weight`` above 1 gives each task that many times fewer.
+    """
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*as_columns(totals))
+
+    spark, key, source = rows.sparkSession, keys[0], rows if key_source is None else key_source
+    count = source.count()
+    if not is_large(spark, count):
+        return summed(rows).repartition(key)
+    hot, partitions = hot_keys(source, key), partitions_for(spark, count * row_weight)
+    if not hot:
+        return summed(rows.repartition(partitions, key))
+    is_hot = _is_among(key, hot)
+    ordinary = summed(rows.where(~is_hot).repartition(partitions, key))
+    return ordinary.union(summed(rows.where(is_hot)).repartition(partitions, key))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that would fill more than a quarter of an average shuffle partition.
 

@@ -62,4 +62,4 @@ def feature_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     study = study_of(spark, data_dir)
     with new_release(spark) as release:
         snapshots = history.feature_history(study.cardholders, study.ledger, study.period)
-        return release.write("feature_history", snapshots, partition_by="snapshot_date")
+        return release.write("feature_history", snapshots, partition_by="snapshot_date", rebalance=not study.is_large)

@@ -36,19 +36,25 @@ _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_table(
-    table: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None, gzip: bool = False
+    table: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: str | None = None,
+    gzip: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write a table into a folder that does not exist yet. CSV has a header and null as an empty field.
 
     One task reads a whole CSV file, so a long table is cut into files of at most ``rows_per_task`` rows.
     With ``gzip``, CSV files are written as ``.csv.gz``, which ``read_table`` opens like any others.
+    Without ``rebalance``, each task writes its own file per value of ``partition_by``, which saves a shuffle.
     """
     options = WRITE_OPTIONS[file_format]
     if file_format == "csv":
         options = options | {"maxRecordsPerFile": rows_per_task(table.sparkSession)} | (_GZIP if gzip else {})
     # A table built from a few collected figures would otherwise become one file per row.
     rows = table.coalesce(1) if table.isLocal() else table
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", partition_by)
     rows.write.save(path, file_format, partitionBy=partition_by, **options)
 

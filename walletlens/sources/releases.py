@@ -29,11 +29,16 @@ class Release:
         self.folder, self.number, self.file_format, self.gzip = folder, number, file_format, gzip
 
     def write(
-        self, name: str, table: DataFrame, file_format: str | None = None, partition_by: str | None = None
+        self,
+        name: str,
+        table: DataFrame,
+        file_format: str | None = None,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Write a table, in one folder per value of ``partition_by``, and return it as read back from its files."""
         path, file_format = f"{self.folder.path}/{name}", file_format or self.file_format
-        write_table(table, path, file_format, partition_by, self.gzip)
+        write_table(table, path, file_format, partition_by, self.gzip, rebalance)
         return read_table(table.sparkSession, path, file_format, table.schema).select(*map(quoted, table.columns))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
