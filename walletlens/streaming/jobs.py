@@ -28,7 +28,10 @@ STATE_CONFIG = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor keeps one write buffer, outside its heap, for each partition of the state that it holds.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STARTING_STREAM = threading.Lock()
 
 
@@ -57,17 +60,26 @@ def _csv_columns(spark: SparkSession, path: str) -> StructType:
 
 
 @contextmanager
-def _state_config(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_CONFIG`` where the session has no setting, just long enough for a stream to copy it."""
+def _state_config(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply ``STATE_CONFIG`` where the session has no setting, just long enough for a stream to copy it.
+
+    ``partitions`` holds for new state; a stream that resumes keeps the number in its checkpoint.
+    """
     with _STARTING_STREAM:
-        unset = [name for name in STATE_CONFIG if spark.conf.get(name, None) is None]
+        config = {name: value for name, value in STATE_CONFIG.items() if spark.conf.get(name, None) is None}
+        if partitions:
+            config[_PARTITIONS_SETTING] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in config}
         try:
-            for name in unset:
-                spark.conf.set(name, STATE_CONFIG[name])
+            for name, value in config.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob:
@@ -87,7 +99,7 @@ class StreamJob:
         """Process what has arrived and stop, or keep running with a batch ``every`` interval, as in '5 minutes'."""
         writer = self.table.stream(self._feed).writeStream.outputMode("update").foreachBatch(self._apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_config(self.spark):
+        with _state_config(self.spark, self.table.tasks):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self) -> None:
@@ -121,5 +133,5 @@ class StreamJob:
 
 
 def stream_job(table: str, feed: DataFrame, study: WalletStudy, folder: str) -> StreamJob:
-    """The job that keeps one of the ``LIVE_TABLES`` current. ``study`` supplies the fixed tables."""
+    """The job that keeps one of the ``LIVE_TABLES`` current. ``study`` gives the fixed tables and the feed's size."""
     return StreamJob(LIVE_TABLES[table](study), feed, folder)

@@ -21,6 +21,7 @@ from walletlens.operators.enrichment import CARD_COLUMNS, CARD_IS_OPEN, ELIGIBLE
 from walletlens.operators.joins import fits_broadcast
 from walletlens.operators.shares import SPEND, spend_columns
 from walletlens.plans.study import WalletStudy
+from walletlens.session import partitions_for
 from walletlens.sources.cells import UNFIT, fitting_rows
 from walletlens.sources.schemas import TRANSACTION_VALUES, TRANSACTIONS
 from walletlens.sources.scratch import checkpoint
@@ -28,12 +29,17 @@ from walletlens.sources.scratch import checkpoint
 _MONEY = "total decimal(38, 2), focal decimal(38, 2)"
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
+def first_arrivals(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each distinct row of a stream, in the batch that first holds it.
 
     Unlike ``dropDuplicates``, an aggregate is combined before its shuffle, so a flood of copies stays
     in the tasks that read it. A row is new as long as all its sightings bear one batch's time.
+
+    A file split can hold more distinct rows than a task should keep in memory, so with ``tasks`` the
+    rows are first shared out among that many. Copies from different splits stay apart.
     """
+    if tasks:
+        rows = rows.repartition(tasks, *rows.columns, F.spark_partition_id())
     seen = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
     return seen.agg(F.expr("min(_seen) = max(_seen) AS _is_new")).where("_is_new").drop("_is_new")
 
@@ -52,6 +58,11 @@ class LiveTable:
     def __init__(self, study: WalletStudy):
         self.study = study
 
+    @property
+    def tasks(self) -> int | None:
+        """How many tasks share the state of a large feed. Any other feed leaves that to the session."""
+        return partitions_for(self.study.spark, self.study.feed_rows) if self.study.is_large else None
+
     def stream(self, feed: DataFrame) -> DataFrame:
         return feed
 
@@ -70,7 +81,7 @@ class CleanTransactions(LiveTable):
     schema = schema.add(UNFIT, "string").add("parsed_date", "date").add("reasons", "string")
 
     def stream(self, feed: DataFrame) -> DataFrame:
-        return first_arrivals(feed.select(self.keys))
+        return first_arrivals(feed.select(self.keys), self.tasks)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         reasons = cleaning.reasons({**cleaning.TRANSACTION_RULES, UNFIT: f"{UNFIT} IS NOT NULL"})
@@ -135,7 +146,7 @@ class _Spend(LiveTable):
         cards = self.study.cardholders.select(CARD_COLUMNS)
         if fits_broadcast(cards):
             valid = valid.join(F.broadcast(cards), "customer_id").where(CARD_IS_OPEN.format(day="parsed_date"))
-        return first_arrivals(valid.select(*TRANSACTION_VALUES, "parsed_date"))
+        return first_arrivals(valid.select(*TRANSACTION_VALUES, "parsed_date"), self.tasks)
 
     def counted(self, batch: DataFrame) -> DataFrame:
         return self.study.enrich(cleaning.typed_transactions(checkpoint(batch), self.study.settings)).where(ELIGIBLE)
