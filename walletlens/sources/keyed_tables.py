@@ -15,9 +15,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
-from walletlens.session import small_table
+from walletlens.operators.key_filter import KeyFilter, repeated_keys
+from walletlens.session import is_large, small_table
 from walletlens.sources.folders import Folder
 from walletlens.sources.releases import Release, latest_release, publishing
 
@@ -43,6 +44,10 @@ class KeyedTable:
     keys: Sequence[str]
     keys_per_range: int = 1 << 22
 
+    @property
+    def has_plain_id(self) -> bool:
+        return [self.schema[key].dataType for key in self.keys] == [LongType()]
+
     @property
     def bucket(self) -> str:
         key = f"unix_date({self.keys[0]})" if self.schema[self.keys[0]].dataType == DateType() else self.keys[0]
@@ -75,11 +80,11 @@ class KeyedStore:
 
     def read(self, table: KeyedTable, only_keys: DataFrame | None = None) -> DataFrame:
         """The table as published now, or just the rows whose keys occur in ``only_keys``."""
-        stacks = self._manifest()["layers"].get(table.name, {})
-        if stacks and only_keys is not None:
-            wanted = {str(bucket) for (bucket,) in only_keys.selectExpr(table.bucket).distinct().collect()}
-            stacks = {bucket: stack for bucket, stack in stacks.items() if bucket in wanted}
-        return self._newest_rows(table, stacks.values(), only_keys)
+        return self._newest_rows(table, self._stacks(table, only_keys), only_keys)
+
+    def keys_near(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """The stored keys of the buckets that some rows fall into, once for each layer that holds them."""
+        return self._all_versions(table, self._stacks(table, rows)).select(*table.keys)
 
     @contextmanager
     def updating(self) -> Iterator[Update]:
@@ -95,6 +100,13 @@ class KeyedStore:
         release = latest_release(self.spark, self.folder)
         return json.loads(Folder(self.spark, release).read_text(MANIFEST)) if release else {"layers": {}, "batch": -1}
 
+    def _stacks(self, table: KeyedTable, only_keys: DataFrame | None) -> Collection:
+        stacks = self._manifest()["layers"].get(table.name, {})
+        if stacks and only_keys is not None:
+            wanted = {str(bucket) for (bucket,) in only_keys.selectExpr(table.bucket).distinct().collect()}
+            stacks = {bucket: stack for bucket, stack in stacks.items() if bucket in wanted}
+        return stacks.values()
+
     def _compact(self, table: KeyedTable, update: Update) -> None:
         """Merge the newer layers of the buckets that this update has left with too many."""
         merged = []
@@ -108,15 +120,31 @@ class KeyedStore:
         if merged:
             update.write(table, self._newest_rows(table, merged), f"{table.name}-merged")
 
-    def _newest_rows(self, table: KeyedTable, stacks: Collection, only_keys: DataFrame | None = None) -> DataFrame:
+    def _all_versions(self, table: KeyedTable, stacks: Collection) -> DataFrame:
         paths = [f"{self.folder}/{path}" for stack in stacks for path, _ in stack]
-        if not paths:
-            return small_table(self.spark, [], table.schema)
-        rows = self.spark.read.schema(StructType([*table.schema]).add("_release", "long")).parquet(*paths)
+        schema = StructType([*table.schema]).add("_release", "long")
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _newest_rows(self, table: KeyedTable, stacks: Collection, only_keys: DataFrame | None = None) -> DataFrame:
+        """Of a large table, only the rows that may be wanted, or may have another version, are shuffled."""
+        rows, key = self._all_versions(table, stacks), table.keys[0]
+        is_layered = any(len(stack) > 1 for stack in stacks)
+        if only_keys is not None and is_large(self.spark, rows.count()):
+            wanted = only_keys.select([F.col(name).cast(table.schema[name].dataType) for name in table.keys])
+            rows = KeyFilter(wanted, table.keys).possible(rows)
+        elif is_layered and table.has_plain_id and is_large(self.spark, rows.count()):
+            repeated, single = repeated_keys(rows, key).split(rows)
+            return single.select(table.schema.names).union(self._newest_of(table, repeated, is_layered))
+        return self._newest_of(table, rows, is_layered, only_keys)
+
+    @staticmethod
+    def _newest_of(
+        table: KeyedTable, rows: DataFrame, is_layered: bool, only_keys: DataFrame | None = None
+    ) -> DataFrame:
         if only_keys is not None:
             wanted = only_keys.selectExpr(*(f"{key} AS _wanted_{key}" for key in table.keys)).distinct()
             rows = rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in table.keys)), "semi")
-        if any(len(stack) > 1 for stack in stacks):
+        if is_layered:
             values = F.struct([name for name in table.schema.names if name not in table.keys])
             rows = rows.groupBy(*table.keys).agg(F.max_by(values, "_release").alias("row")).select(*table.keys, "row.*")
         return rows.select(table.schema.names)

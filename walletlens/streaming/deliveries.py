@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from walletlens.functions.sql import aliased, as_columns
 from walletlens.operators import cleaning
 from walletlens.operators.joins import join_dimension
+from walletlens.operators.key_filter import repeated_keys
 from walletlens.operators.lookups import Lookups
+from walletlens.session import is_large
 from walletlens.settings import DEFAULTS, Settings
 from walletlens.sources.keyed_tables import KeyedStore, KeyedTable
 from walletlens.sources.schemas import TRANSACTION_VALUES, TRANSACTIONS
@@ -69,6 +71,15 @@ class TransactionStore:
         return self._store.read(_QUARANTINE)
 
     def _merged_ids(self, load: DataFrame) -> DataFrame:
+        """In a large load, a row whose id is neither stored nor repeated is inserted without being compared."""
+        if not is_large(load.sparkSession, load.count()):
+            return self._compared_ids(load)
+        ids = load.select(_ID).union(self._store.keys_near(_IDS, load))
+        repeated, new = repeated_keys(ids, _ID).split(load.withColumn(_ID, F.col(_ID).cast("long")))
+        inserted = dict.fromkeys(_DELIVERED, "delivery_date") | {"is_disputed": "false", "change": "'insert'"}
+        return new.selectExpr(*TRANSACTION_VALUES, *aliased(inserted)).unionByName(self._compared_ids(repeated))
+
+    def _compared_ids(self, load: DataFrame) -> DataFrame:
         """The load is reduced to a row per id before it meets the store, so no id can skew the join."""
         least, greatest = cleaning.version_range(_VALUES)
         summary = {
