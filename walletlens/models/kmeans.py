@@ -24,6 +24,8 @@ from walletlens.settings import ClusteringSettings
 _SETTLED_GAIN = 5e-4
 # The best start of each k goes on until at most this share of the rows would still change cluster.
 _SETTLED_SHARE = 0.002
+# Keeps a bound on a squared distance above the distance, however both are rounded.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -79,17 +81,16 @@ def _seeds(points: DataFrame, starts: int, count: int, seed: int) -> list[np.nda
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix, times = as_matrix(batch["point"]), as_matrix(batch["times"]).T.copy()
-            for start, own_seeds in enumerate(zip(*chosen)):
-                gaps = np.min([np.einsum("ij,ij->i", gap := matrix - point, gap) for point in own_seeds], axis=0)
-                times[start] = np.divide(times[start], gaps, out=np.full(len(gaps), np.inf), where=gaps > 0)
-            winners = as_vectors(matrix[times.argmin(axis=1)])
-            yield pa.record_batch({"start": np.arange(starts), "time": times.min(axis=1), "point": winners})
+            matrix, numbers = as_matrix(batch["point"]), as_matrix(batch["numbers"]).T.copy()
+            waits, norms = -np.log(((numbers.view(np.uint64) >> 11) + 1) / 2**53), np.linalg.norm(matrix, axis=1)
+            own_seeds = list(zip(*chosen)) or [()] * starts
+            rows, times = zip(*(_first_to_finish(matrix, norms, *start) for start in zip(waits, own_seeds)))
+            winners = as_vectors(matrix[list(rows)])
+            yield pa.record_batch({"start": np.arange(starts), "time": np.array(times), "point": winners})
 
     while len(chosen) < count:
-        number = lottery_number(f"seed {len(chosen)}", seed, "customer_id, start")
-        times = f"transform(sequence(1, {starts}), start -> -ln((shiftrightunsigned({number}, 11) + 1) / {2**53}D))"
-        finishers = points.selectExpr("point", f"{times} AS times").mapInArrow(
+        numbers = (lottery_number(f"seed {len(chosen)}", seed, f"customer_id, {n + 1}") for n in range(starts))
+        finishers = points.selectExpr("point", f"array({', '.join(numbers)}) AS numbers").mapInArrow(
             race, "start long, time double, point array<double>"
         )
         drawn = finishers.where("time < double('inf')").groupBy("start").agg(F.min_by("point", "time")).collect()
@@ -99,6 +100,27 @@ def _seeds(points: DataFrame, starts: int, count: int, seed: int) -> list[np.nda
     return chosen
 
 
+def _first_to_finish(
+    matrix: np.ndarray, norms: np.ndarray, waits: np.ndarray, seeds: Sequence[np.ndarray]
+) -> tuple[int, float]:
+    """The row with the least wait per squared distance to its nearest seed, and that time.
+
+    No row is farther from a seed than their two norms together, which gives each row an earliest
+    time. Distances are computed only for the few rows that could then beat the most promising one.
+    """
+    if not seeds:
+        return waits.argmin(), waits.min()
+
+    def times_of(rows: Sequence[int]) -> np.ndarray:
+        gaps = np.min([np.einsum("ij,ij->i", gap := matrix[rows] - point, gap) for point in seeds], axis=0)
+        return np.divide(waits[rows], gaps, out=np.full(len(gaps), np.inf), where=gaps > 0)
+
+    earliest = waits / (np.square(norms + np.linalg.norm(seeds[0])) * (1 + _ROUNDING) + _ROUNDING)
+    contenders = np.flatnonzero(earliest <= times_of([earliest.argmin()]))
+    times = times_of(contenders)
+    return contenders[times.argmin()], times.min()
+
+
 def _refine(points: DataFrame, clusterings: dict[int, Clustering], max_passes: int) -> dict[int, Clustering]:
     """A clustering is kept once the step after it would move hardly any row."""
     refined, moving = dict(clusterings), clusterings
