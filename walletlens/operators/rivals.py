@@ -11,6 +11,7 @@ from walletlens.functions.numbers import share, sum_where
 from walletlens.functions.sql import aliased, as_columns, text_array, text_literal
 from walletlens.operators.enrichment import ELIGIBLE, FOCAL, StudyPeriod
 from walletlens.operators.features import trend_block
+from walletlens.operators.joins import totals_within_key
 from walletlens.settings import DEFAULTS, PaymentMethod, Settings
 
 
@@ -56,12 +57,10 @@ def recapture_opportunities(enriched: DataFrame, period: StudyPeriod, settings:
     trend = trend_block(period, settings)
     carried = {name: f"sum({name})" for name in trend.sums}
     still_open = enriched.where(f"{ELIGIBLE} AND coalesce(credit_card_closed_date > {period.last_day}, true)")
-    per_method = still_open.groupBy("customer_id", "category", "payment_method", FOCAL).agg(*as_columns(trend.sums))
+    per_method = totals_within_key(still_open, ["customer_id", "category", "payment_method", FOCAL], trend.sums)
     rival = f"min(struct(-total, payment_method, total)) FILTER (WHERE NOT {FOCAL})"
-    per_category = (
-        per_method.repartition("customer_id")
-        .groupBy("customer_id", "category")
-        .agg(*as_columns({"off_card": sum_where("total", f"NOT {FOCAL}"), "rival": rival, **carried}))
+    per_category = per_method.groupBy("customer_id", "category").agg(
+        *as_columns({"off_card": sum_where("total", f"NOT {FOCAL}"), "rival": rival, **carried})
     )
     best = {"best": "min(struct(-off_card, category, off_card, total, focal, rival))"}
     figures = {
