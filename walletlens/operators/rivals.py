@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from walletlens.functions.numbers import share, sum_where
 from walletlens.functions.sql import aliased, as_columns, text_array, text_literal
@@ -26,7 +25,7 @@ def method_share_trends(
     """For each spending customer and each method, used or not: its spend, share and trend as if it were focal."""
     trend = trend_block(period, settings)
     sums = {name: trend.sums[name] for name in ("total", "h1_total")}
-    per_method = enriched.where(ELIGIBLE).groupBy("customer_id", "payment_slug").agg(*as_columns(sums))
+    per_method = totals_within_key(enriched.where(ELIGIBLE), ["customer_id", "payment_slug"], sums)
     used = "collect_list(struct(payment_slug, struct(total, h1_total))) FILTER (WHERE payment_slug IS NOT NULL)"
     per_customer = per_method.groupBy("customer_id").agg(
         *as_columns({"used": f"map_from_entries({used})", "total": "sum(total)", "h1_total": "sum(h1_total)"})
@@ -44,9 +43,9 @@ def method_share_trends(
 
 def shares_by_customer(trends: DataFrame, slugs: Sequence[str]) -> DataFrame:
     """The shares of ``method_share_trends`` with one column per method."""
-    by_method = F.expr("map_from_entries(collect_list(struct(method_slug, method_share))) AS shares")
+    by_method = {"shares": "map_from_entries(collect_list(struct(method_slug, method_share)))"}
     columns = {PaymentMethod(name).column: f"shares[{text_literal(name)}]" for name in slugs}
-    return trends.groupBy("customer_id").agg(by_method).selectExpr("customer_id", *aliased(columns))
+    return totals_within_key(trends, ["customer_id"], by_method).selectExpr("customer_id", *aliased(columns))
 
 
 def recapture_opportunities(enriched: DataFrame, period: StudyPeriod, settings: Settings = DEFAULTS) -> DataFrame:
