@@ -12,6 +12,7 @@ from walletlens.functions.numbers import share
 from walletlens.functions.sql import aliased, as_columns, quoted, text_array, text_literal
 from walletlens.operators import features
 from walletlens.operators.enrichment import ELIGIBLE, StudyPeriod
+from walletlens.operators.joins import totals_within_key
 from walletlens.operators.segments import POPULATION, RETURN_HEAVY
 from walletlens.operators.shares import SPEND, month_panel, quarter_panel, spend_columns
 from walletlens.settings import DEFAULTS, Settings
@@ -62,7 +63,7 @@ def payment_drift(enriched: DataFrame, period: StudyPeriod, settings: Settings =
     A customer's trend comes from their own per-method sums, so the transactions are read once.
     """
     trend = features.trend_block(period, settings)
-    per_method = enriched.where(ELIGIBLE).groupBy("customer_id", "payment_method").agg(*as_columns(trend.sums))
+    per_method = totals_within_key(enriched.where(ELIGIBLE), ["customer_id", "payment_method"], trend.sums)
     with_totals = per_method.selectExpr(
         "payment_method",
         "h1_total AS h1",
