@@ -15,8 +15,9 @@ from walletlens.functions.dates import fiscal_periods, fiscal_quarter_start
 from walletlens.functions.numbers import share, sum_where
 from walletlens.functions.sql import aliased, as_columns
 from walletlens.operators.enrichment import CARD_COLUMNS, ELIGIBLE, FOCAL, StudyPeriod
+from walletlens.operators.joins import totals_within_key
 from walletlens.settings import DEFAULTS, Settings
-from walletlens.sources.scratch import checkpoint
+from walletlens.sources.scratch import checkpoint, stage
 
 
 def net_spend(condition: str = "true") -> str:
@@ -137,11 +138,15 @@ def half_window_sow(enriched: DataFrame, period: StudyPeriod) -> DataFrame:
     return totals.selectExpr(*aliased(columns | half_change_columns()))
 
 
-def monthly_ledger(enriched: DataFrame) -> tuple[DataFrame, StudyPeriod]:
-    """Stored rows that stand in for the transactions in the panels, at most four per card and month, and the period."""
+def monthly_ledger(enriched: DataFrame, key_source: DataFrame | None = None) -> tuple[DataFrame, StudyPeriod]:
+    """Stored rows that stand in for the transactions in the panels, at most four per card and month, and the period.
+
+    Unless the rows are stored, give a ``key_source`` with their customers that is cheaper to scan.
+    """
     sums = {"net_amount": "sum(net_amount)", "first_day": "min(transaction_date)", "last_day": "max(transaction_date)"}
-    month = as_columns({"transaction_date": "trunc(transaction_date, 'month')"})
-    months = checkpoint(enriched.groupBy(*CARD_COLUMNS, FOCAL, ELIGIBLE, *month).agg(*as_columns(sums)))
+    dated = enriched.selectExpr("*", "trunc(transaction_date, 'month') AS month_start")
+    summed = totals_within_key(dated, [*CARD_COLUMNS, FOCAL, ELIGIBLE, "month_start"], sums, key_source)
+    months = stage(summed.withColumnRenamed("month_start", "transaction_date"))
     return months, StudyPeriod.of(months, "first_day", "last_day")
 
 
@@ -162,11 +167,9 @@ def _panel(enriched: DataFrame, period: StudyPeriod, first_day: Callable[[str],
     Ineligible rows add nothing but stand in at the window's start, so idle cards keep their rows.
     """
     start, end = period.card_start, period.card_end
-    spent = (
-        enriched.where(f"{start} <= {end}")
-        .groupBy(*CARD_COLUMNS, *as_columns({"spent_in": first_day(f"if({ELIGIBLE}, transaction_date, {start})")}))
-        .agg(*as_columns(SPEND))
-    )
+    spent_in = first_day(f"if({ELIGIBLE}, transaction_date, {start})")
+    observed = enriched.where(f"{start} <= {end}").selectExpr("*", f"{spent_in} AS spent_in")
+    spent = totals_within_key(observed, [*CARD_COLUMNS, "spent_in"], SPEND, key_source=enriched)
     in_order = "OVER (PARTITION BY customer_id ORDER BY spent_in)"
     covered = {
         "covers_from": f"if(lag(spent_in) {in_order} IS NULL, {first_day(start)}, spent_in)",

@@ -112,6 +112,9 @@ class WalletStudy:
         """The analytical base table."""
         return stage(features.customer_features(self.cardholders, self.ledger, self.period, self.settings))
 
+    def monthly_ledger(self) -> tuple[DataFrame, StudyPeriod]:
+        return shares.monthly_ledger(self.enriched, key_source=self.inputs.transactions)
+
     def trends(self) -> DataFrame:
         return features.build_features(self.cardholders, self.ledger, features.trend_block(self.period, self.settings))
 

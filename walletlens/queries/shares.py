@@ -17,7 +17,7 @@ def observed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar month that a customer's window touches, with its fiscal periods."""
-    months, period = shares.monthly_ledger(study_of(spark, data_dir).enriched)
+    months, period = study_of(spark, data_dir).monthly_ledger()
     return shares.month_panel(months, period).selectExpr(*aliased(shares.month_columns(period)))
 
 
@@ -45,12 +45,12 @@ def half_window_sow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free customer-by-month panel of spend and share on the fiscal calendar."""
-    return shares.monthly_sow(*shares.monthly_ledger(study_of(spark, data_dir).enriched))
+    return shares.monthly_sow(*study_of(spark, data_dir).monthly_ledger())
 
 
 def quarterly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and share in every fiscal quarter that a customer's window touches."""
-    return shares.quarterly_sow(*shares.monthly_ledger(study_of(spark, data_dir).enriched))
+    return shares.quarterly_sow(*study_of(spark, data_dir).monthly_ledger())
 
 
 def share_tables_run(spark: SparkSession, data_dir: str) -> DataFrame:
