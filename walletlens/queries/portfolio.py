@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.operators import portfolio, rivals
-from walletlens.operators.shares import monthly_ledger
 from walletlens.queries.context import new_release, study_of
 from walletlens.session import in_parallel
 from walletlens.settings import DEFAULTS
@@ -13,12 +12,12 @@ from walletlens.settings import DEFAULTS
 
 def portfolio_monthly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Focal against total spend by month, and how many cardholders were active."""
-    return portfolio.portfolio_monthly_sow(*monthly_ledger(study_of(spark, data_dir).enriched))
+    return portfolio.portfolio_monthly_sow(*study_of(spark, data_dir).monthly_ledger())
 
 
 def cohort_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of wallet by card-opening cohort and card age."""
-    return portfolio.cohort_sow(*monthly_ledger(study_of(spark, data_dir).enriched))
+    return portfolio.cohort_sow(*study_of(spark, data_dir).monthly_ledger())
 
 
 def payment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
