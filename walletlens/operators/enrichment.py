@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.dates import date_literal
-from walletlens.functions.sql import aliased, quoted, text_literal
+from walletlens.functions.dates import date_literal, parse_day_first
+from walletlens.functions.sql import aliased, as_columns, quoted, text_literal
 from walletlens.operators.joins import join_dimension
 from walletlens.operators.lookups import Lookups
 from walletlens.settings import DEFAULTS, Settings
@@ -18,6 +18,9 @@ FOCAL = "is_abc_bank_credit_card"
 ELIGIBLE = "is_in_active_card_period"
 CARD_IS_OPEN = "{day} BETWEEN credit_card_open_date AND coalesce(credit_card_closed_date, {day})"
 
+_OUTER_SHARE = 0.02
+_SAMPLED_DAYS = 50_000
+
 
 @dataclass(frozen=True)
 class StudyPeriod:
@@ -45,6 +48,35 @@ class StudyPeriod:
         return f"least(credit_card_closed_date, {self.last_day})"
 
 
+def outer_days(transactions: DataFrame, rows: int) -> tuple[date | None, date | None]:
+    """The days that cut off about the earliest and the latest fiftieth of a raw feed's ``rows``."""
+    sampled = transactions.select("transaction_date").sample(min(1.0, _SAMPLED_DAYS / max(rows, 1)), seed=0)
+    days = sampled.selectExpr(f"{parse_day_first('transaction_date')} AS day")
+    early, late = days.selectExpr(*(f"percentile_approx(day, {at})" for at in (_OUTER_SHARE, 1 - _OUTER_SHARE))).first()
+    return early, late
+
+
+def find_study_period(clean: DataFrame, cardholders: DataFrame, early: date | None, late: date | None) -> StudyPeriod:
+    """The exact period of the cardholders' clean rows, without joining those rows.
+
+    Only the rows up to ``early`` and from ``late`` on are grouped. If cardholders have none at one of
+    the two ends, all rows are, so the choice of these days affects the cost but never the result.
+    """
+
+    def period_of(rows: DataFrame) -> StudyPeriod:
+        seen = {"first_seen": "min(transaction_date)", "last_seen": "max(transaction_date)"}
+        spans = rows.groupBy("customer_id").agg(*as_columns(seen))
+        # Spark would move a semi join before the grouping, and so shuffle the rows themselves.
+        return StudyPeriod.of(spans.join(cardholders.hint("merge"), "customer_id"), *seen)
+
+    if early and late:
+        is_outer = f"transaction_date <= {date_literal(early)} OR transaction_date >= {date_literal(late)}"
+        found = period_of(clean.where(is_outer))
+        if found.start and found.start <= early and found.end >= late:
+            return found
+    return period_of(clean)
+
+
 def enrich_transactions(
     clean: DataFrame,
     lookups: Lookups,

@@ -90,7 +90,8 @@ def share_totals(written: Mapping[str, DataFrame]) -> DataFrame:
 
 def write_features(study: WalletStudy, release: Release) -> Tables:
     """The base table, once it is shown to hold each cardholder once and to agree with lifetime spend."""
-    verify_features(study.features, study.cardholders, shares.lifetime_sow(study.ledger, study.period))
+    lifetime = shares.lifetime_sow(study.ledger, study.period)
+    verify_features(study.features, study.cardholders, lifetime)
     return release.write_all({"customer_features": study.features})
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 
 from walletlens.functions.dates import date_literal
 from walletlens.operators import cleaning, features, shares
-from walletlens.operators.enrichment import CARD_COLUMNS, ELIGIBLE, FOCAL, StudyPeriod, enrich_transactions
+from walletlens.operators.enrichment import (
+    CARD_COLUMNS,
+    ELIGIBLE,
+    FOCAL,
+    StudyPeriod,
+    enrich_transactions,
+    find_study_period,
+    outer_days,
+)
 from walletlens.operators.joins import join_dimension, measured_bytes
 from walletlens.operators.lookups import Lookups
 from walletlens.session import in_parallel, is_large
@@ -100,17 +108,28 @@ class WalletStudy:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """The same rows, written once, for results that need the study period before they aggregate."""
+        """The same rows, written once, for results that read them several times."""
         return stage(self.enriched if self.detailed else self.enriched.select(_ANALYSIS_COLUMNS))
 
     @cached_property
     def period(self) -> StudyPeriod:
         return StudyPeriod.of(self.ledger)
 
+    def single_pass(self) -> tuple[DataFrame, StudyPeriod]:
+        """The ledger's rows and their period, for a result that reads the rows once.
+
+        A large feed is not written out just to learn its period, but a ledger that is already stored is used.
+        """
+        if "ledger" in vars(self) or not self.is_large:
+            return self.ledger, self.period
+        cuts = outer_days(self.inputs.transactions, self.feed_rows)
+        return self.enriched, find_study_period(self.clean, self.cardholders, *cuts)
+
     @cached_property
     def features(self) -> DataFrame:
-        """The analytical base table."""
-        return stage(features.customer_features(self.cardholders, self.ledger, self.period, self.settings))
+        """The analytical base table. A detailed study stores its ledger for it, as its other tables read that too."""
+        rows, period = (self.ledger, self.period) if self.detailed else self.single_pass()
+        return stage(features.customer_features(self.cardholders, rows, period, self.settings))
 
     def monthly_ledger(self) -> tuple[DataFrame, StudyPeriod]:
         return shares.monthly_ledger(self.enriched, key_source=self.inputs.transactions)

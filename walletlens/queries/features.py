@@ -48,7 +48,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cardholder's monetary value beside their lifetime spend, which must agree to the cent."""
     study = study_of(spark, data_dir)
-    return features.reconcile_monetary(study.features, shares.lifetime_sow(study.ledger, study.period))
+    lifetime = shares.lifetime_sow(study.ledger, study.period)
+    return features.reconcile_monetary(study.features, lifetime)
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
