@@ -6,12 +6,17 @@ from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from walletlens.errors import InputError
+from walletlens.operators.joins import measured_bytes
 from walletlens.session import rows_per_task
 from walletlens.sources.cells import require_fit, typed_cells
 
+CSV_BYTES_SETTING = "spark.walletlens.csvFileBytes"
+DEFAULT_CSV_BYTES = 128 << 20
+
 # Standard CSV (RFC 4180). Spark's own defaults escape with backslashes, trim values and drop NUL characters.
 _CSV_DIALECT = {
     "header": "true",
@@ -33,6 +38,18 @@ WRITE_OPTIONS = {
     "parquet": {},
 }
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_CELL = r'(?:(?:"[^"\r]*+")++|[^",\r]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
+
+def csv_file_bytes(spark: SparkSession) -> int:
+    """The size up to which a CSV file is left to one task."""
+    return int(spark.conf.get(CSV_BYTES_SETTING, str(DEFAULT_CSV_BYTES)))
+
+
+def mean_row_bytes(table: DataFrame) -> int:
+    """About how long a row of a stored table is as CSV. Raw text can be of any length, so it is measured."""
+    return measured_bytes(table) // max(table.count(), 1) + 1
 
 
 def write_table(
@@ -42,16 +59,19 @@ def write_table(
     partition_by: str | None = None,
     gzip: bool = False,
     rebalance: bool = True,
+    row_bytes: int = 1,
 ) -> None:
     """Write a table into a folder that does not exist yet. CSV has a header and null as an empty field.
 
-    One task reads a whole CSV file, so a long table is cut into files of at most ``rows_per_task`` rows.
+    One task reads a whole CSV file, so a long table is cut into files of at most ``rows_per_task`` rows,
+    or fewer if rows of ``row_bytes`` each would make a file larger than ``csv_file_bytes``.
     With ``gzip``, CSV files are written as ``.csv.gz``, which ``read_table`` opens like any others.
     Without ``rebalance``, each task writes its own file per value of ``partition_by``, which saves a shuffle.
     """
     options = WRITE_OPTIONS[file_format]
     if file_format == "csv":
-        options = options | {"maxRecordsPerFile": rows_per_task(table.sparkSession)} | (_GZIP if gzip else {})
+        file_rows = min(rows_per_task(table.sparkSession), max(csv_file_bytes(table.sparkSession) // row_bytes, 1))
+        options = options | {"maxRecordsPerFile": file_rows} | (_GZIP if gzip else {})
     # A table built from a few collected figures would otherwise become one file per row.
     rows = table.coalesce(1) if table.isLocal() else table
     if partition_by and rebalance:
@@ -82,16 +102,35 @@ def load_delivered(
     """Read a table that someone else wrote under a declared schema, and stop if a column is missing.
 
     Columns are found by name, in any order and case. Extra ones are ignored, and missing ``optional``
-    ones are null. CSV files known to have no ``line_breaks`` within values are split over many tasks.
+    ones are null. CSV files known to have no ``line_breaks`` within values are split over many tasks,
+    and so are large files that turn out to have none.
     Each row comes with its ``unfit_cells``, whose values their columns' types cannot hold.
     """
     delivered = read_table(spark, path, file_format)
     require_columns(delivered.schema, schema, optional, path)
     if file_format == "csv":
-        delivered = read_table(spark, path, file_format, delivered.schema, multiLine=line_breaks)
+        delivered = _read_csv_text(spark, path, delivered.schema, line_breaks)
     return typed_cells(delivered, schema)
 
 
+def _read_csv_text(spark: SparkSession, path: str, header: StructType, line_breaks: bool) -> DataFrame:
+    rows = read_table(spark, path, "csv", header, multiLine=line_breaks)
+    splittable = _large_files_without_line_breaks(spark, path) if line_breaks else []
+    if not splittable:
+        return rows
+    by_line = read_table(spark, path, "csv", header, multiLine=False)
+    whole = rows.where(~rows.metadataColumn("_metadata").file_path.isin(splittable))
+    return by_line.where(by_line.metadataColumn("_metadata").file_path.isin(splittable)).union(whole)
+
+
+def _large_files_without_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files too large for one task in which every line is a whole record. No other file is opened."""
+    is_large = f"_metadata.file_size > {csv_file_bytes(spark)} AND NOT endswith(_metadata.file_name, '.gz')"
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    files = lines.groupBy("_metadata.file_path").agg(F.every(F.col("value").rlike(_WHOLE_RECORD)).alias("is_plain"))
+    return [file.file_path for file in files.where("is_plain").collect()]
+
+
 def read_delivered(spark: SparkSession, path: str, *arguments, **options) -> DataFrame:
     """Like ``load_delivered``, but stops at an unfit cell."""
     return require_fit(load_delivered(spark, path, *arguments, **options), path)
