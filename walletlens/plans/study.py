@@ -44,13 +44,15 @@ class WalletStudy:
     """One delivery under analysis. Nothing runs until a result is asked for.
 
     By default only the columns that the measures need travel with each transaction. A ``detailed``
-    study keeps every transaction and customer column, for jobs that publish the rows themselves.
+    study keeps every transaction and customer column, for jobs that publish the rows themselves. Turn
+    ``audited`` off if such a job writes no quarantine or audit, so that nothing is stored for them.
     """
 
-    def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS, detailed: bool = False):
+    def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS, detailed: bool = False, audited: bool = True):
         self.inputs = inputs
         self.settings = settings
         self.detailed = detailed
+        self.audited = audited
         self.spark = inputs.spark
 
     def before_latest(self, unit: Literal["month", "year"]) -> WalletStudy:
@@ -58,7 +60,7 @@ class WalletStudy:
         transactions = self.inputs.transactions
         [first_day] = transactions.selectExpr(f"trunc(max(delivery_date), '{unit}')").first()
         earlier = transactions.where(f"delivery_date < {date_literal(first_day)}")
-        return WalletStudy(replace(self.inputs, transactions=earlier), self.settings, self.detailed)
+        return WalletStudy(replace(self.inputs, transactions=earlier), self.settings, self.detailed, self.audited)
 
     @cached_property
     def feed_rows(self) -> int:
@@ -80,7 +82,7 @@ class WalletStudy:
     def ids(self) -> DataFrame:
         """The feed reduced to a row per id. A detailed study stores it, as its quarantine and audit read it too."""
         ids = cleaning.summarize_ids(self.inputs.transactions, self.lookups)
-        return stage(ids) if self.detailed else ids
+        return stage(ids) if self.detailed and self.audited else ids
 
     @cached_property
     def clean(self) -> DataFrame:

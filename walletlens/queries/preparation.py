@@ -36,5 +36,5 @@ def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_period_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible rows, on which every measure rests: enriched transactions made while the card was open."""
-    study = WalletStudy(read_inputs(spark, InputPaths.in_folder(data_dir)), detailed=True)
-    return enrichment.prepare_transactions(study.ledger, study.period).where(enrichment.ELIGIBLE)
+    study = WalletStudy(read_inputs(spark, InputPaths.in_folder(data_dir)), detailed=True, audited=False)
+    return enrichment.prepare_transactions(*study.single_pass()).where(enrichment.ELIGIBLE)
