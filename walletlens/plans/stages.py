@@ -39,9 +39,15 @@ SHARE_GRAINS = {
 
 def write_prepared(study: WalletStudy, release: Release) -> Tables:
     """The cleaned and eligible rows of a detailed study, both quarantines, and an account of what was dropped."""
-    prepared = prepare_transactions(study.ledger, study.period)
+    # Parquet is cheap to read back, so the published table itself serves as the stored copy of the rows.
+    reads_back = release.file_format == "parquet"
+    prepared = prepare_transactions(*(study.single_pass() if reads_back else (study.ledger, study.period)))
 
     def write_kept() -> Tables:
+        if reads_back:
+            cleaned = release.write("cleaned_transactions", prepared)
+            eligible = release.write("eligible_transactions", cleaned.where(ELIGIBLE))
+            return {"cleaned_transactions": cleaned, "eligible_transactions": eligible}
         return release.write_all({"cleaned_transactions": prepared, "eligible_transactions": prepared.where(ELIGIBLE)})
 
     def write_rejected() -> Tables:
@@ -55,10 +61,11 @@ def write_prepared(study: WalletStudy, release: Release) -> Tables:
         require_unique(study.cardholders, ["customer_id"], "the cardholders")
 
     kept, rejected, _ = in_parallel(study.spark, write_kept, write_rejected, check_grain)
-    return kept | rejected | release.write_all({"preparation_audit": _preparation_audit(study, rejected)})
+    joined = kept["cleaned_transactions"] if reads_back else prepared
+    return kept | rejected | release.write_all({"preparation_audit": _preparation_audit(study, joined, rejected)})
 
 
-def _preparation_audit(study: WalletStudy, rejected: Tables) -> DataFrame:
+def _preparation_audit(study: WalletStudy, joined: DataFrame, rejected: Tables) -> DataFrame:
     """Every clean transaction is either joined to a cardholder or dropped for lack of one."""
     kept = {
         "joined_rows": "count(*)",
@@ -66,7 +73,7 @@ def _preparation_audit(study: WalletStudy, rejected: Tables) -> DataFrame:
         "focal_rows": f"count_if({ELIGIBLE} AND {FOCAL})",
     }
     counts = side_by_side(
-        study.ledger.selectExpr("max(transaction_date) AS study_end_date", *aliased(kept)),
+        joined.selectExpr("max(transaction_date) AS study_end_date", *aliased(kept)),
         rejected["quarantined_customers"].selectExpr("count(*) AS customers_dropped"),
         rejected["quarantined_transactions"].selectExpr("count(*) AS transactions_rejected"),
         study.clean.selectExpr("count(*) AS clean_rows"),
