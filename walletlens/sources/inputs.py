@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from walletlens.session import in_parallel, small_table
 from walletlens.sources import schemas
 from walletlens.sources.cells import fitting_rows, require_fit, unfit_rows
-from walletlens.sources.files import load_delivered, read_delivered, read_table, write_table
+from walletlens.sources.files import load_delivered, mean_row_bytes, read_delivered, read_table, write_table
 from walletlens.sources.playbook import DEFAULT_PLAYBOOK
 from walletlens.sources.scratch import stage
 
@@ -95,11 +95,11 @@ def open_inputs(spark: SparkSession, folder: str) -> Inputs:
 
 
 def write_inputs(inputs: Inputs, paths: InputPaths) -> None:
-    """Write the four tables as a delivery that ``read_inputs`` reads back unchanged."""
-    in_parallel(
-        inputs.spark,
-        partial(write_table, inputs.transactions, paths.transactions, paths.file_format),
-        partial(write_table, inputs.customers, paths.customers, paths.file_format),
-        partial(write_table, inputs.categories, paths.categories, paths.file_format),
-        partial(write_table, inputs.payments, paths.payments, paths.file_format),
-    )
+    """Write the four tables as a delivery that ``read_inputs`` reads back unchanged. CSV files are cut by size."""
+
+    def write(table: DataFrame, path: str) -> None:
+        row_bytes = mean_row_bytes(table) if paths.file_format == "csv" else 1
+        write_table(table, path, paths.file_format, row_bytes=row_bytes)
+
+    writes = (partial(write, getattr(inputs, name), getattr(paths, name)) for name in schemas.INPUT_TABLES)
+    in_parallel(inputs.spark, *writes)
