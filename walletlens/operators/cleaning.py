@@ -95,6 +95,16 @@ def typed_transactions(valid: DataFrame, settings: Settings = DEFAULTS, keep: Se
     return valid.selectExpr(*aliased(columns), *keep)
 
 
+def rederive_columns(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out again those columns of clean rows that follow from others, so that no earlier shuffle carries them."""
+    rules = {
+        "transaction_amount": "abs(net_amount)",
+        "fiscal_month": fiscal_month("transaction_date", settings.fiscal_start_month),
+        "fiscal_year": fiscal_year("transaction_date", settings.fiscal_start_month),
+    }
+    return rows.withColumns({name: F.expr(rule) for name, rule in rules.items()})
+
+
 def summarize_ids(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     """One row per transaction id. It ``is_clean``, and has typed values, if its rows are valid and all copies.
 

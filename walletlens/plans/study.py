@@ -106,7 +106,7 @@ class WalletStudy:
     def enriched(self) -> DataFrame:
         """The cardholders' clean transactions as a lazy plan, for results that need one pass."""
         clean, *_ = in_parallel(self.spark, lambda: self.clean, lambda: self._customer_bytes, lambda: self.cardholders)
-        return self.enrich(clean, key_source=self.inputs.transactions)
+        return cleaning.rederive_columns(self.enrich(clean, key_source=self.inputs.transactions), self.settings)
 
     @cached_property
     def ledger(self) -> DataFrame:
