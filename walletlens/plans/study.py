@@ -137,7 +137,8 @@ class WalletStudy:
         return shares.monthly_ledger(self.enriched, key_source=self.inputs.transactions)
 
     def trends(self) -> DataFrame:
-        return features.build_features(self.cardholders, self.ledger, features.trend_block(self.period, self.settings))
+        rows, period = self.single_pass()
+        return features.build_features(self.cardholders, rows, features.trend_block(period, self.settings))
 
     def share_tables(self) -> dict[str, DataFrame]:
         return {
