@@ -33,14 +33,12 @@ def lifetime_sow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def half_window_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and share in each half of each customer's window, as two rows per customer."""
-    study = study_of(spark, data_dir)
-    return shares.half_window_spend(study.ledger, study.period)
+    return shares.half_window_spend(*study_of(spark, data_dir).single_pass())
 
 
 def half_window_sow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's share in the first and second half of their own window, and the change."""
-    study = study_of(spark, data_dir)
-    return shares.half_window_sow(study.ledger, study.period)
+    return shares.half_window_sow(*study_of(spark, data_dir).single_pass())
 
 
 def monthly_sow(spark: SparkSession, data_dir: str) -> DataFrame:
