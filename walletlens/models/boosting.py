@@ -141,34 +141,36 @@ class _Pass:
         finishing = self._trees_at(depth)
         predicted = probability(self.log_odds(block))
         derivatives = np.array([predicted - block.labels, predicted * (1 - predicted)])
-        derivatives = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
+        gradients, curvatures = np.rint(derivatives * _RESOLUTION) / _RESOLUTION
+        # As the parts of one complex number, both are summed in a single sweep over the rows.
+        paired = gradients + 1j * curvatures
 
-        bins, levels, frequent = block.columns.dense, block.columns.levels, self.draws.levels
+        bins, levels, frequent = block.columns.dense.astype(np.intp), block.columns.levels, self.draws.levels
         # Each level's place among the frequent ones; all others share one more place.
         places = np.where(np.isin(levels, frequent), frequent.searchsorted(levels), len(frequent))
 
         def drawn_for(tree: int) -> np.ndarray:
             ticket = (block.draws * self.draws.multipliers[tree]) >> 32
-            return derivatives * (ticket < self.settings.row_fraction * 2**32)
+            return ticket < self.settings.row_fraction * 2**32
 
         for level in range(depth):
             for tree in self._trees_at(level):
-                nodes, weights = self.forest.positions(block.columns, tree, level), drawn_for(tree)
-                per_feature = [
-                    _cross_sums(nodes, 2**level, bins[feature], self.draws.bin_counts[feature], weights)
-                    for feature in self.draws.features[tree]
-                ]
-                sums["histograms", tree] = np.dstack(per_feature)
-                per_column = (_cross_sums(nodes, 2**level, row, len(frequent) + 1, weights)[..., :-1] for row in places)
-                sums["levels", tree] = sum(per_column, np.zeros((2, 2**level, len(frequent))))
+                nodes, weights = self.forest.positions(block.columns, tree, level), paired * drawn_for(tree)
+                features = self.draws.features[tree]
+                *starts, cells = np.cumsum([0, *self.draws.bin_counts[features]])
+                side_by_side = [(start, bins[feature]) for start, feature in zip(starts, features, strict=True)]
+                sums["histograms", tree] = _histograms(nodes, 2**level, side_by_side, cells, weights)
+                overlaid = [(0, row) for row in places]
+                sums["levels", tree] = _histograms(nodes, 2**level, overlaid, len(frequent) + 1, weights)[..., :-1]
 
         leaves, width = {tree: self.forest.positions(block.columns, tree, depth) for tree in finishing}, 2**depth
         for tree in finishing:
-            gradient, curvature = drawn_for(tree)
+            drawn, first_cells = drawn_for(tree), leaves[tree] * width
+            gradient, curvature = gradients * drawn, curvatures * drawn
             sums["leaves", tree] = np.array([np.bincount(leaves[tree], w, width) for w in (None, gradient, curvature)])
             for earlier in range(finishing.start, tree):
-                [shared] = _cross_sums(leaves[tree], width, leaves[earlier], width, [curvature])
-                sums["shared curvature", tree, earlier] = shared
+                shared = np.bincount(first_cells + leaves[earlier], curvature, width * width)
+                sums["shared curvature", tree, earlier] = shared.reshape(width, width)
         return sums
 
     def _choose_splits(self, tree: int, level: int, histograms: np.ndarray, by_level: np.ndarray) -> None:
@@ -196,7 +198,11 @@ class _Pass:
         self.forest.threshold[tree, nodes] = np.where(splits, bin_of[best], _NO_SPLIT)
 
 
-def _cross_sums(row: np.ndarray, rows: int, column: np.ndarray, columns: int, weights: Sequence) -> np.ndarray:
-    """For each of the ``weights``, its sums in a cross table of ``rows`` by ``columns``."""
-    cells = row * columns + column
-    return np.array([np.bincount(cells, weight, rows * columns) for weight in weights]).reshape(-1, rows, columns)
+def _histograms(
+    node: np.ndarray, nodes: int, columns: Sequence[tuple[int, np.ndarray]], cells: int, weights: np.ndarray
+) -> np.ndarray:
+    """The real and imaginary sums of the ``weights`` by node and cell. Each column of bins has its own first cell."""
+    totals, first_cells = np.zeros(nodes * cells, complex), node * cells
+    for start, bins in columns:
+        np.add.at(totals[start:], first_cells + bins, weights)
+    return np.array([totals.real, totals.imag]).reshape(2, nodes, cells)

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.models.passes import Sums, as_matrix, as_vectors, sum_batches
+from walletlens.models.passes import Sums, add_sums, as_matrix, as_vectors, sum_batches
 from walletlens.operators.sampling import lottery_number
 from walletlens.settings import ClusteringSettings
+from walletlens.sources.scratch import checkpoint
 
 # A start has settled once a step lowers its inertia by no more than this share.
 _SETTLED_GAIN = 5e-4
@@ -55,12 +56,15 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings, seed: int) -> di
     """Cluster a stored table of ``customer_id`` and ``point`` for each k below its number of distinct points."""
     seeds = _seeds(points, settings.starts, max(settings.candidate_ks) + 1, seed)
     ks = [k for k in settings.candidate_ks if k < len(seeds)]
+    if not ks:
+        return {}
+    blocks = _store_blocks(points)
     moving = [Clustering(start[:k], start[:k], np.inf) for start in map(np.array, zip(*seeds)) for k in ks]
     settled: list[Clustering] = []
     for _ in range(settings.max_iterations):
         if not moving:
             break
-        steps, moving = zip(moving, _lloyd_pass(points, [start.centres for start in moving]), strict=True), []
+        steps, moving = zip(moving, _lloyd_pass(blocks, [start.centres for start in moving]), strict=True), []
         for before, (after, _) in steps:
             if after.inertia < before.inertia * (1 - _SETTLED_GAIN):
                 moving.append(after)
@@ -68,7 +72,7 @@ def fit_kmeans(points: DataFrame, settings: ClusteringSettings, seed: int) -> di
                 settled.append(min(before, after, key=_inertia))
 
     best = {k: min((c for c in settled + moving if len(c.centres) == k), key=_inertia) for k in ks}
-    return {k: _in_order(clustering) for k, clustering in _refine(points, best, settings.max_iterations).items()}
+    return {k: _in_order(clustering) for k, clustering in _refine(blocks, best, settings.max_iterations).items()}
 
 
 def _seeds(points: DataFrame, starts: int, count: int, seed: int) -> list[np.ndarray]:
@@ -121,13 +125,23 @@ def _first_to_finish(
     return contenders[times.argmin()], times.min()
 
 
-def _refine(points: DataFrame, clusterings: dict[int, Clustering], max_passes: int) -> dict[int, Clustering]:
+def _store_blocks(points: DataFrame) -> DataFrame:
+    """The points as one matrix per Arrow batch, so that a pass need not convert them value by value."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"matrix": [as_matrix(batch["point"]).astype(float).tobytes()]})
+
+    return checkpoint(points.select("point").mapInArrow(pack, "matrix binary"))
+
+
+def _refine(blocks: DataFrame, clusterings: dict[int, Clustering], max_passes: int) -> dict[int, Clustering]:
     """A clustering is kept once the step after it would move hardly any row."""
     refined, moving = dict(clusterings), clusterings
     for _ in range(max_passes):
         if not moving:
             break
-        steps = _lloyd_pass(points, [c.centres for c in moving.values()], [c.anchors for c in moving.values()])
+        steps = _lloyd_pass(blocks, [c.centres for c in moving.values()], [c.anchors for c in moving.values()])
         moving = {
             k: step.clustering
             for k, step in zip(moving, steps, strict=True)
@@ -142,22 +156,23 @@ class _Step(NamedTuple):
     moved_share: float
 
 
-def _lloyd_pass(points: DataFrame, anchor_sets: list[np.ndarray], earlier: Sequence[np.ndarray] = ()) -> list[_Step]:
+def _lloyd_pass(blocks: DataFrame, anchor_sets: list[np.ndarray], earlier: Sequence[np.ndarray] = ()) -> list[_Step]:
     """Assign all rows under each set of anchors, and tell what share sat elsewhere under ``earlier``.
 
     A clustering with an empty cluster gets an infinite inertia, so that it is never chosen.
     """
 
-    def summarize(batch: pa.RecordBatch) -> Sums:
-        matrix = as_matrix(batch["point"])
+    def summarize(block: pa.BinaryScalar) -> Sums:
+        matrix = np.frombuffer(block.as_buffer()).reshape(-1, anchor_sets[0].shape[1])
         columns, sums = np.ascontiguousarray(matrix.T), {"squares": np.square(matrix).sum()}
         for number, anchors in enumerate(anchor_sets):
             members = _members(columns, anchors)
-            sums["rows", number], sums["points", number] = members.sum(axis=1), members.astype(float) @ matrix
+            sums["rows", number] = np.array([np.count_nonzero(row) for row in members])
+            sums["points", number] = members.astype(float) @ matrix
             sums["moved", number] = (members & ~_members(columns, earlier[number])).sum() if earlier else 0
         return sums
 
-    totals, steps = sum_batches(points, summarize), []
+    totals, steps = sum_batches(blocks, lambda batch: add_sums(map(summarize, batch["matrix"]))), []
     for number, anchors in enumerate(anchor_sets):
         rows = totals["rows", number]
         centres = totals["points", number] / np.maximum(rows, 1)[:, None]
@@ -168,7 +183,8 @@ def _lloyd_pass(points: DataFrame, anchor_sets: list[np.ndarray], earlier: Seque
 
 def _members(columns: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     """A row per anchor that marks the points, one per column, nearest to it. Ties go to the first anchor."""
-    closeness = anchors @ columns - np.square(anchors).sum(axis=1, keepdims=True) / 2
+    closeness = anchors @ columns
+    closeness -= np.square(anchors).sum(axis=1, keepdims=True) / 2
     members, taken = closeness == closeness.max(axis=0), np.zeros(columns.shape[1], bool)
     for row in members:
         row &= ~taken

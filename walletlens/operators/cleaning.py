@@ -75,11 +75,24 @@ def version_range(values: Sequence[str]) -> tuple[str, str]:
     return f"min({row})", f"max({row})"
 
 
-def inspect_transactions(transactions: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add what the row rules look at, and their result ``is_valid``. Works on streams too."""
+def parsed_days(transactions: DataFrame) -> DataFrame:
+    """Each valid date text of a feed with its ``parsed_date``. The calendar bounds their number, not the feed."""
+    # Spark would move a filter on a plain expression before the distinct, and so parse every row.
+    parsed = f"explode(array({parse_day_first('transaction_date')})) AS parsed_date"
+    return checkpoint(transactions.select("transaction_date").distinct().selectExpr("*", parsed).dropna())
+
+
+def inspect_transactions(transactions: DataFrame, lookups: Lookups, days: DataFrame | None = None) -> DataFrame:
+    """Add what the row rules look at, and their result ``is_valid``. Works on streams too.
+
+    Given the feed's ``parsed_days``, dates are looked up instead of being parsed row by row.
+    """
     flagged = lookups.categories.flag_known(transactions, "known_category")
     flagged = lookups.payments.flag_known(flagged, "known_payment")
-    dated = flagged.selectExpr("*", f"{parse_day_first('transaction_date')} AS parsed_date")
+    if days is None:
+        dated = flagged.selectExpr("*", f"{parse_day_first('transaction_date')} AS parsed_date")
+    else:
+        dated = flagged.join(F.broadcast(days), "transaction_date", "left")
     return dated.selectExpr("*", f"{passes(TRANSACTION_RULES)} AS is_valid")
 
 
@@ -114,7 +127,8 @@ def summarize_ids(transactions: DataFrame, lookups: Lookups) -> DataFrame:
     if not is_large(transactions.sparkSession, transactions.count()):
         return _compare_rows_of_ids(transactions, lookups)
     repeated, single = repeated_keys(transactions, "transaction_id").split(transactions)
-    own_summaries = inspect_transactions(single, lookups).selectExpr(
+    days = parsed_days(transactions)
+    own_summaries = inspect_transactions(single, lookups, days).selectExpr(
         "transaction_id",
         *_TYPED_VALUES,
         "if(is_valid, transaction_type, NULL) AS transaction_type",
