@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import cProfile
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import Writer, awkward_rows, components_of, documents, in_order
+from walletlens.llm.alignment import copied_passages
 from walletlens.llm.paragraphs import PassageSettings, paragraphs_of, tune_bands
 from walletlens.llm.repeated_passages import remove_repeated_passages
 
@@ -32,6 +34,15 @@ def changed(words: list[str], *positions: int) -> list[str]:
     return [f"{word}x" if position in positions else word for position, word in enumerate(words)]
 
 
+def aligned(text: str, source: str) -> tuple[set[str], int]:
+    """The passages that a text has from a source, and the number of function calls that it took to find them."""
+    pair = pa.record_batch({"doc_id": [1], "text_hash": [1], "text": [text], "source": [source]})
+    spans = copied_passages(pair, PassageSettings()).to_pylist()
+    with cProfile.Profile() as profile:
+        copied_passages(pair, PassageSettings())
+    return {text[span["start"] : span["stop"]] for span in spans}, sum(entry.callcount for entry in profile.getstats())
+
+
 def test_bands_reach_their_recall_on_pairs_at_the_threshold():
     assert tune_bands(0.8, 0.99, 64) == (12, 5)
     writer = Writer(1)
@@ -150,5 +161,31 @@ def test_a_repeat_is_cut_from_its_first_word_to_its_last(spark):
     assert {row.doc_id: row.text.split() for row in result} == {n: left for n, (*_, left) in enumerate(cases)}
 
 
+def test_short_shared_phrases_cost_few_calls_each():
+    writer = Writer(7)
+    phrases, passage = writer.words(3_000), writer.line(60)
+    text = " ".join([*changed(phrases, *range(0, 3_000, 10)), writer.line(40), passage])
+    passages, calls = aligned(text, " ".join([*phrases, passage]))
+    assert passages == {passage}
+    assert calls < 300 * 15
+
+
+def test_a_refrain_is_followed_many_words_at_a_time():
+    song = " ".join(Writer(8).words(2_000) * 3)
+    passages, calls = aligned(f"before {song} after", song)
+    assert passages == {song}
+    assert calls < 2_000
+
+
+def test_rows_that_share_an_id_are_told_apart_as_sources_and_as_copies(spark):
+    writer = Writer(9)
+    passages = [writer.words(60) for _ in range(5)]
+    originals = [(doc_id, in_lines(words, 6)) for doc_id, words in zip((1, 1, 1, 2, 3), passages, strict=True)]
+    left = [(doc_id, writer.line(40)) for doc_id in (100, None, 101, None, 100)]
+    copies = [(n, f"{own}\n{in_lines(changed(words, 29), 6)}") for (n, own), words in zip(left, passages, strict=True)]
+    result = remove_repeated_passages(documents(spark, originals + copies)).select("doc_id", "text").collect()
+    assert in_order(result) == in_order(originals + left)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

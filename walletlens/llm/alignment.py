@@ -8,8 +8,9 @@ A run of ``min_words`` is a copy on its own, from its first word to its last.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise, product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,37 @@ from walletlens.llm.paragraphs import PassageSettings
 from walletlens.llm.text import NON_BLANKS, ROW_KEY, Words, offsets_of
 
 SPANS = "doc_id long, text_hash long, start int, stop int"
+_SHINGLES_PER_STEP = 512
 
 
-class _Text(NamedTuple):
+@dataclass
+class _Text:
+    """A text's shingles. What it is searched by is built on first use, and serves all the texts laid against it."""
+
     shingles: np.ndarray
     line_bounds: np.ndarray
+    window: int
+
+    @cached_property
+    def edges(self) -> set[int]:
+        return set(self.line_bounds.tolist())
+
+    @cached_property
+    def order(self) -> np.ndarray:
+        return self.shingles.argsort()
+
+    @cached_property
+    def sorted_shingles(self) -> np.ndarray:
+        return self.shingles[self.order]
+
+    @cached_property
+    def sorted_windows(self) -> np.ndarray:
+        return np.sort(self.windows())
+
+    def windows(self) -> np.ndarray:
+        """The sum of every ``window`` shingles in a row."""
+        running = np.cumulative_sum(self.shingles, include_initial=True)
+        return running[self.window :] - running[: -self.window]
 
 
 def copied_passages(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordBatch:
@@ -32,8 +59,7 @@ def copied_passages(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Reco
     found = [
         (row, first, after + settings.shingle_words - 1)
         for row, source in enumerate(sources.indices.to_pylist())
-        for find in (_exact_copies, _near_copies)
-        for first, after in find(texts[row], originals[source], settings)
+        for first, after in _copies(texts[row], originals[source], settings)
     ]
     rows, firsts, afters = np.array(found, np.int64).reshape(-1, 3).T
     columns = {
@@ -47,64 +73,101 @@ def copied_passages(pairs: pa.RecordBatch, settings: PassageSettings) -> pa.Reco
 def _texts(words: Words, settings: PassageSettings) -> list[_Text]:
     shingles, overlap = words.shingles(settings.shingle_words), settings.shingle_words - 1
     lines = pairwise(np.searchsorted(words.line_bounds, words.text_bounds))
+    window = settings.min_words - overlap
     return [
-        _Text(shingles[first : max(first, after - overlap)], words.line_bounds[top : bottom + 1] - first)
+        _Text(shingles[first : max(first, after - overlap)], words.line_bounds[top : bottom + 1] - first, window)
         for (first, after), (top, bottom) in zip(pairwise(words.text_bounds), lines, strict=True)
     ]
 
 
-def _exact_copies(text: _Text, source: _Text, settings: PassageSettings) -> np.ndarray:
+def _copies(text: _Text, source: _Text, settings: PassageSettings) -> Iterator[tuple[int, int]]:
+    """The ranges of shingles that are exact or near copies. Texts with too little in common for one go no further."""
+    shared = _is_among(text.shingles, source.sorted_shingles).nonzero()[0]
+    if len(shared) >= settings.similarity * text.window:
+        yield from _exact_copies(text, source, shared)
+        yield from _near_copies(text, source, _common_runs(text.shingles, source, shared), settings)
+
+
+def _is_among(values: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    if not len(in_order):
+        return np.zeros(len(values), bool)
+    return in_order.take(in_order.searchsorted(values), mode="clip") == values
+
+
+def _exact_copies(text: _Text, source: _Text, shared: np.ndarray) -> Iterator[tuple[int, int]]:
     """The ranges of shingles in which every ``min_words`` words in a row stand in the source too."""
-    length = settings.min_words - settings.shingle_words + 1
-    own, other = (np.cumulative_sum(side.shingles, include_initial=True) for side in (text, source))
-    is_held = np.isin(own[length:] - own[:-length], other[length:] - other[:-length])
-    return np.flatnonzero(np.diff(is_held, prepend=False, append=False)).reshape(-1, 2) + [0, length - 1]
+    lasts = shared[text.window - 1 :]
+    firsts = shared[: len(lasts)]
+    firsts = firsts[lasts - firsts < text.window]
+    if len(firsts) and len(held := firsts[_is_among(text.windows()[firsts], source.sorted_windows)]):
+        gaps = (held[1:] - held[:-1] > 1).nonzero()[0] + 1
+        for top, bottom in pairwise([0, *gaps.tolist(), len(held)]):
+            yield held[top], held[bottom - 1] + text.window
 
 
-def _near_copies(text: _Text, source: _Text, settings: PassageSettings) -> Iterator[tuple[int, int]]:
+def _near_copies(text: _Text, source: _Text, runs: np.ndarray, settings: PassageSettings) -> Iterator[tuple[int, int]]:
     """From each common run on, the longest range of shingles that is similar enough to the source's."""
-    runs, overlap = _common_runs(text.shingles, source.shingles), settings.shingle_words - 1
+    firsts, afters, origins, ends = runs.T
+    matched, similarity = offsets_of(afters - firsts), settings.similarity
     # New text of ``min_words`` between two copies is a paragraph of its own, and stays.
-    new_words = runs[1:, 0] - runs[:-1, 1] - overlap
-    for chain in np.split(runs, np.flatnonzero(new_words >= settings.min_words) + 1):
-        firsts, afters, origins, ends = chain.T
-        matched, covered = offsets_of(afters - firsts), 0
-        for head in np.flatnonzero(matched[-1] - matched >= settings.similarity * (settings.min_words - overlap)):
-            tails = np.arange(len(chain) - 1, max(head, covered) - 1, -1)
-            # The source's stretch lies between the outer runs, or around all of them if they were reordered.
-            lowest, highest = np.minimum.accumulate(origins[head:]), np.maximum.accumulate(ends[head:])
-            lows = np.column_stack([np.minimum(origins[head], origins[tails]), lowest[tails - head]])
-            highs = np.column_stack([np.maximum(ends[head], ends[tails]), highest[tails - head]])
-            common, size = matched[tails + 1, None] - matched[head], afters[tails, None] - firsts[head]
-            for row, way in np.argwhere(common / (size + np.maximum(highs - lows - common, 0)) >= settings.similarity):
-                begin, end = (firsts[head], lows[row, way]), (afters[tails[row]], highs[row, way])
-                if passage := _verified(text, source, begin, end, settings):
-                    yield passage
-                    covered = tails[row] + 1
-                    break
-
-
-def _common_runs(text: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """Rows of a range in the text and the equal range in the source, which hold all the text's shared shingles."""
-    order = np.argsort(source, kind="stable")
-    lows, highs = (np.searchsorted(source[order], text, side) for side in ("left", "right"))
-    shared = np.flatnonzero(lows < highs)
-    runs, after, end = [], 0, 0
-    while (at := shared.searchsorted(after)) < len(shared):
-        first, length = shared[at], 1
-        origins = order[lows[first] : highs[first]]
-        # Of several places in the source, take the one that goes on longest, and then the nearest.
-        while len(origins) > 1 and first + length < len(text):
-            inside = origins[origins + length < len(source)]
-            if not len(going_on := inside[source[inside + length] == text[first + length]]):
+    chains = offsets_of(firsts[1:] - afters[:-1] - (settings.shingle_words - 1) >= settings.min_words)
+    chain_ends = chains.searchsorted(chains, "right")
+    # Runs fill at least ``similarity`` of a near copy, which limits how far one reaches. The half allows for rounding.
+    best_surplus = np.maximum.accumulate((matched[1:] - similarity * afters)[::-1])
+    limits = np.minimum(chain_ends, len(runs) - best_surplus.searchsorted(matched[:-1] - similarity * firsts - 0.5))
+    # Going on to the edges of its lines adds at most a shingle's length to either end.
+    shortest = text.window - 2 * settings.shingle_words
+    has_enough = matched[chain_ends] - matched[:-1] >= similarity * text.window
+
+    covered = 0
+    for head in (has_enough & (afters[limits - 1] - firsts >= shortest)).nonzero()[0].tolist():
+        if (limit := limits[head]) <= covered:
+            continue
+        tails, skipped = slice(head, limit), max(covered - head, 0)
+        # The source's stretch lies between the outer runs, or around all of them if they were reordered.
+        lows = np.array([np.minimum(origins[head], origins[tails]), np.minimum.accumulate(origins[tails])])
+        highs = np.array([np.maximum(ends[head], ends[tails]), np.maximum.accumulate(ends[tails])])
+        common, size = matched[1:][tails] - matched[head], afters[tails] - firsts[head]
+        is_close = (common / (size + np.maximum(highs - lows - common, 0)) >= similarity) & (size >= shortest)
+        for from_last, way in zip(*is_close.T[skipped:][::-1].nonzero(), strict=True):
+            tail = limit - 1 - from_last
+            begin = int(firsts[head]), int(lows[way, tail - head])
+            end = int(afters[tail]), int(highs[way, tail - head])
+            if passage := _verified(text, source, begin, end, settings):
+                yield passage
+                covered = tail + 1
                 break
-            origins, length = going_on, length + 1
-        origin = origins[np.abs(origins - end - (first - after)).argmin()]
-        room = min(len(text) - first, len(source) - origin)
-        length = np.append(text[first : first + room] != source[origin : origin + room], True).argmax()
-        after, end = first + length, origin + length
-        runs.append((first, after, origin, end))
-    return np.array(runs, np.int64).reshape(-1, 4)
+
+
+def _common_runs(text: np.ndarray, source: _Text, shared: np.ndarray) -> np.ndarray:
+    """Rows of a range in the text and the equal range in the source, which hold all the text's ``shared`` shingles."""
+    lows, highs = (source.sorted_shingles.searchsorted(text[shared], side) for side in ("left", "right"))
+    runs, at, shift = [], 0, 0
+    while at < len(shared):
+        first, origins = int(shared[at]), source.order[lows[at] : highs[at]]
+        origin = int(origins[0])
+        if len(origins) > 1:
+            # Of several places in the source, take the one that goes on longest, and then the nearest.
+            origins = np.sort(_going_on_longest(text[first:], source.shingles, origins))
+            origin = int(origins[np.abs(origins - (first + shift)).argmin()])
+        room = min(len(shared) - at, len(source.shingles) - origin)
+        length = int((text[first : first + room] != source.shingles[origin : origin + room]).argmax()) or room
+        runs.append((first, first + length, origin, origin + length))
+        at, shift = at + length, origin - first
+    return np.array(runs, np.int64)
+
+
+def _going_on_longest(text: np.ndarray, source: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Of the places that hold the text's first shingle, those from which the source agrees with it furthest."""
+    length = 1
+    while len(origins) > 1 and len(ahead := text[length : length + _SHINGLES_PER_STEP // len(origins) + 1]):
+        places = np.arange(length, length + len(ahead))[:, None] + origins
+        agrees = (source.take(places, mode="clip") == ahead[:, None]) & (places < len(source))
+        if not (going_on := agrees.all(axis=0)).any():
+            lengths = agrees.argmin(axis=0)
+            return origins[lengths == lengths.max()]
+        origins, length = origins[going_on], length + len(ahead)
+    return origins
 
 
 def _verified(
@@ -117,16 +180,20 @@ def _verified(
     """
     overlap = settings.shingle_words - 1
 
-    def to_edge(words: np.ndarray, direction: int) -> int:
+    def to_edge(word: int, source_word: int, direction: int) -> int:
         for step in range(0, direction * (settings.shingle_words + 1), direction):
-            if words[0] + step in text.line_bounds:
-                return step if words[1] + step in source.line_bounds else 0
+            if word + step in text.edges:
+                return step if source_word + step in source.edges else 0
         return 0
 
-    for back, on in dict.fromkeys(product((to_edge(np.array(begin), -1), 0), (to_edge(np.array(end) + overlap, 1), 0))):
+    to_start, to_end = to_edge(*begin, -1), to_edge(end[0] + overlap, end[1] + overlap, 1)
+    for back, on in dict.fromkeys(product((to_start, 0), (to_end, 0))):
         first, after = begin[0] + back, end[0] + on
+        if after - first < text.window:
+            continue
         own = set(text.shingles[first:after].tolist())
         other = set(source.shingles[begin[1] + back : end[1] + on].tolist())
-        if after - first + overlap >= settings.min_words and len(own & other) / len(own | other) >= settings.similarity:
+        common = len(own & other)
+        if common / (len(own) + len(other) - common) >= settings.similarity:
             return first, after
     return None

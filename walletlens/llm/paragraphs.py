@@ -22,7 +22,10 @@ import pyarrow as pa
 
 from walletlens.llm.text import NON_BLANKS, Words, as_lists, scramble
 
-SCHEMA = "doc_id long, text_hash long, start int, stop int, words int, digest long, proof int, bands array<long>"
+SCHEMA = (
+    "doc_id long, text_hash long, start int, stop int, words int, is_text boolean, "
+    "digest long, proof int, bands array<long>"
+)
 
 
 class Banding(NamedTuple):
@@ -89,6 +92,7 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
     ``digest`` and ``proof`` are 96 bits that are equal for paragraphs with the same shingles. Floating
     paragraphs have no bands: at their length one changed word already falls below the similarity.
     Anchors have no bands either, an empty byte range and, as their texts are compared anyway, no proof.
+    ``is_text`` marks the paragraphs that hold all the words of their text.
     """
     words = Words.split(docs["text"], NON_BLANKS)
     shingles = words.shingles(settings.shingle_words)
@@ -117,6 +121,7 @@ def paragraphs_of(docs: pa.RecordBatch, settings: PassageSettings) -> pa.RecordB
         "start": (words.starts[firsts] * is_paragraph).astype(np.int32),
         "stop": (words.stops[afters - 1] * is_paragraph).astype(np.int32),
         "words": (afters - firsts).astype(np.int32),
+        "is_text": (afters - firsts == words.per_text[rows]) & is_paragraph,
         "digest": sums(shingles),
         "proof": (sums(scramble(shingles)) * is_paragraph).astype(np.int32),
         "bands": as_lists(bands.ravel(), np.repeat([bands.shape[1], 0], [len(bands), len(firsts) - len(bands)])),

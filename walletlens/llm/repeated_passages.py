@@ -29,7 +29,7 @@ from walletlens.llm.paragraphs import SCHEMA, PassageSettings, paragraphs_of, sh
 from walletlens.llm.spans import merged_spans
 from walletlens.llm.text import ROW_KEY, bound_batches, chunks, join_by_row, map_text, text_of, with_row_key
 from walletlens.operators.joins import balanced_join, with_group_totals
-from walletlens.operators.key_filter import KeyFilter
+from walletlens.operators.key_filter import KeyFilter, repeated_keys
 from walletlens.sources.scratch import stage
 
 # Documents without an id come after all others.
@@ -47,8 +47,8 @@ def remove_repeated_passages(
     null and empty ones among them, come back unchanged. Repeats within one document are left alone.
     Rows with the same id do not cut each other, and rows without an id count as one last document.
     """
-    cuts = stage(repeated_spans(docs, settings))
-    rows = with_row_key(docs, "text", F.struct("doc_id", *keep).alias("kept"))
+    rows = _with_short_keys(with_row_key(docs, "text", F.struct("doc_id", *keep).alias("kept")))
+    cuts = stage(repeated_spans(rows, settings))
     suspect, untouched = KeyFilter(cuts, ["doc_id"]).split(rows)
     marked = join_by_row(suspect, cuts).unionByName(untouched, allowMissingColumns=True)
 
@@ -66,19 +66,26 @@ def remove_repeated_passages(
     )
 
 
-def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """``ROW_KEY`` and the disjoint byte ``spans`` to remove, for the documents that have any."""
+def _with_short_keys(rows: DataFrame) -> DataFrame:
+    """Zero the ``text_hash`` where the id alone tells a row apart. Every paragraph carries it, and zeros compress."""
+    marked = repeated_keys(rows, "doc_id").marked(rows, "shares_id")
+    return marked.withColumn("text_hash", F.expr("if(shares_id, text_hash, 0L)")).drop("shares_id")
+
+
+def repeated_spans(rows: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
+    """From rows of ``ROW_KEY`` and ``text``, the key and disjoint byte ``spans`` to remove, for those that have any."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (paragraphs_of(batch[chunk], settings) for batch in batches for chunk in chunks(batch["text"]))
 
-    bound_batches(docs.sparkSession)
-    texts = with_row_key(docs, text_of("text").alias("text"))
+    bound_batches(rows.sparkSession)
+    texts = rows.select(*ROW_KEY, text_of("text").alias("text"))
     paragraphs = stage(texts.mapInArrow(split, SCHEMA))
-    places = paragraphs.select(*ROW_KEY, "start", "stop", "digest", "proof")
+    places = paragraphs.select(*ROW_KEY, "start", "stop", "is_text", "digest", "proof")
     owned = with_group_totals(places, ["digest", "proof"], {"owner": f"min(struct({_ORDER} AS holder, text_hash))"})
     spans = (*ROW_KEY, "start", "stop")
-    copies = stage(owned.where(f"{_ORDER} > owner.holder").selectExpr(*spans, "owner.text_hash AS source_hash"))
+    source = "xxhash64(owner.holder, owner.text_hash) AS source_hash"
+    copies = stage(owned.where(f"{_ORDER} > owner.holder").selectExpr(*spans, "is_text", source))
     passages = _aligned(copies, texts, settings)
 
     banded = paragraphs.where("size(bands) > 0").selectExpr("*", f"{_ORDER} AS holder")
@@ -88,21 +95,21 @@ def repeated_spans(docs: DataFrame, settings: PassageSettings = PassageSettings(
 
 
 def _aligned(matches: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The passages that some rows have from the texts named by their ``source_hash``. Each pair is compared once."""
+    """The passages that some rows have from the rows named by their ``source_hash``. Each pair is compared once."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
         return (copied_passages(part[chunk], settings) for part in parts for chunk in chunks(part["source"]))
 
-    partners = matches.groupBy(*ROW_KEY).agg(F.collect_set("source_hash").alias("partners"))
-    # A text that an earlier document holds byte for byte is cut whole without being aligned.
-    wanted = stage(partners.where("NOT array_contains(partners, text_hash)"))
+    per_row = {"partners": "collect_set(source_hash)", "is_copy": "bool_or(is_text)"}
+    # A text that an earlier document holds word for word is cut whole without being aligned.
+    wanted = stage(matches.groupBy(*ROW_KEY).agg(*as_columns(per_row)).where("NOT is_copy").drop("is_copy"))
     pairs = wanted.selectExpr("explode(partners) AS source_hash")
     # Grouping drops repeated rows and attaches the partners in one shuffle of the text.
     rows = KeyFilter(wanted, ROW_KEY).possible(texts).unionByName(wanted, allowMissingColumns=True)
     grouped = rows.groupBy(*ROW_KEY).agg(*as_columns({name: f"first({name}, true)" for name in ("text", "partners")}))
     later = grouped.selectExpr(*ROW_KEY, "text", "explode(partners) AS source_hash")
-    sources = texts.selectExpr("text_hash AS source_hash", "text AS source")
+    sources = texts.selectExpr(f"xxhash64({_ORDER}, text_hash) AS source_hash", "text AS source")
     sources = KeyFilter(pairs, ["source_hash"]).possible(sources).dropDuplicates(["source_hash"])
     return balanced_join(later, sources, "source_hash", key_source=pairs).mapInArrow(align, SPANS)
 
