@@ -69,12 +69,14 @@ class FourierMap:
         return cls(frequencies, random.uniform(0, 2 * math.pi, features))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        waves = np.cos(points @ self.frequencies + self.phases) * math.sqrt(2 / len(self.phases))
+        # A matrix product rounds a row by its place in the batch, so equal texts could get unequal scores.
+        angles = np.einsum("ij,jk->ik", points, self.frequencies) + self.phases
+        waves = np.cos(angles) * math.sqrt(2 / len(self.phases))
         return np.column_stack([waves, np.ones(len(points))])
 
     def times(self, statistics: pa.Array, coefficients: np.ndarray) -> np.ndarray:
         parts = np.array_split(as_matrix(statistics), math.ceil(len(statistics) / _ROWS_AT_ONCE))
-        return np.concatenate([self(points) @ coefficients for points in parts])
+        return np.concatenate([np.einsum("ij,j...->i...", self(points), coefficients) for points in parts])
 
 
 @dataclass(frozen=True)
